@@ -1,0 +1,73 @@
+"""Choosing complementary cells in one small table with totals.
+
+Rows and columns are the nodes of a graph and cells its edges. Sending one unit around a cycle of hidden cells
+changes them all and no visible figure, so a hidden cell is safe exactly if it lies on such a cycle. A count can
+only be crossed in a direction in which it has room to move. See Gusfield, "A Graph Theoretic Approach to
+Statistical Data Security" (1988).
+"""
+
+from __future__ import annotations
+
+import heapq
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+Arcs = Mapping[int, list[tuple[int, int]]]
+Cell = tuple[int, int]
+
+
+def further_cells(patterns: Sequence[str], weights: Sequence[int]) -> list[list[str | None]]:
+    """For each row, the questions to hide besides its primary cells. Earlier rows are given up first."""
+    arcs, costs, primary, questions = _graph(patterns, weights)
+    hidden = set(primary)
+    for cell in primary:
+        if not _cheapest_cycle(arcs, cell, dict.fromkeys(hidden, 0)):
+            hidden |= _cheapest_cycle(arcs, cell, costs | dict.fromkeys(hidden, 0))
+    # A cell chosen early may have been made unnecessary by later choices.
+    for cell in sorted(hidden.difference(primary), key=lambda cell: (costs[cell], cell), reverse=True):
+        remaining = dict.fromkeys(hidden - {cell}, 0)
+        if all(_cheapest_cycle(arcs, other, remaining) for other in primary):
+            hidden.remove(cell)
+
+    chosen: list[list[str | None]] = [[] for _ in patterns]
+    for row, column in sorted(hidden.difference(primary)):
+        chosen[row].append(questions[~column])
+    return chosen
+
+
+def _graph(patterns: Sequence[str], weights: Sequence[int]):
+    """Rows are the nodes from 0 upwards and columns those from -1 downwards."""
+    arcs, costs, primary, columns = defaultdict(list), {}, [], {}
+    for row, (pattern, weight) in enumerate(zip(map(json.loads, patterns), weights, strict=True)):
+        for state in pattern["cells"]:
+            question = state.get("question_code")
+            cell = row, columns.setdefault(question, ~len(columns))
+            totals = pattern["is_total"] + (question is None)
+            # Every cell costs about 1; among equally few, totals and later rows are the dearer ones.
+            costs[cell] = weight * (1 + 0.01 * totals + 0.001 * row / len(patterns))
+            start, end = cell[::-1] if totals == 1 else cell
+            if state["can_rise"]:
+                arcs[start].append((end, cell))
+            if state["can_fall"]:
+                arcs[end].append((start, cell))
+            if state["is_primary"] and (state["can_rise"] or state["can_fall"]):
+                primary.append(cell)
+    return arcs, costs, primary, list(columns)
+
+
+def _cheapest_cycle(arcs: Arcs, through: Cell, costs: Mapping[Cell, float]) -> set[Cell]:
+    """The other cells of the cheapest cycle through a cell, using only cells with a cost; empty if there is none."""
+    queue = [(0, end, start, ()) for start, end in (through, through[::-1]) if (end, through) in arcs[start]]
+    heapq.heapify(queue)
+    reached = set()
+    while queue:
+        cost, node, goal, path = heapq.heappop(queue)
+        if node == goal:
+            return set(path)
+        if (node, goal) not in reached:
+            reached.add((node, goal))
+            for neighbour, cell in arcs[node]:
+                if cell != through and cell in costs and (neighbour, goal) not in reached:
+                    heapq.heappush(queue, (cost + costs[cell], neighbour, goal, (*path, cell)))
+    return set()
