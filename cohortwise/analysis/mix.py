@@ -24,7 +24,9 @@ _MARGINS = ["school_id", "year_group"]
 _CELL = [*_GROUP, *_MARGINS]
 
 
-def raking_weights(submissions: DataFrame, max_cells_per_task: int = MAX_CELLS_PER_TASK) -> DataFrame:
+def raking_weights(
+    submissions: DataFrame, passes: int = RAKING_PASSES, max_cells_per_task: int = MAX_CELLS_PER_TASK
+) -> DataFrame:
     """The ``weight`` of a submission for every trust, period, school and year group.
 
     Submissions of one such cell always share their weight, so only cells are raked. A trust and period with few
@@ -38,13 +40,13 @@ def raking_weights(submissions: DataFrame, max_cells_per_task: int = MAX_CELLS_P
     targeted = staged(targeted)
 
     raked = targeted.where(~F.col("is_large")).repartition(*_GROUP)
-    for margin in _MARGINS * RAKING_PASSES:
+    for margin in _MARGINS * passes:
         total = F.sum("mass").over(Window.partitionBy(*_GROUP, margin))
         raked = raked.withColumn("mass", F.col("mass") * F.col(f"{margin}_target") / total)
 
     large = targeted.where("is_large")
     if not large.isEmpty():
-        for margin in _MARGINS * RAKING_PASSES:
+        for margin in _MARGINS * passes:
             totals = large.groupBy(*_GROUP, margin).agg(F.sum("mass").alias("total"))
             scaled = F.col("mass") * F.col(f"{margin}_target") / F.col("total")
             large = staged(null_safe_join(large, totals, [*_GROUP, margin]).withColumn("mass", scaled).drop("total"))

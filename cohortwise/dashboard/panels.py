@@ -76,9 +76,23 @@ def indicator_trend(
 ) -> DataFrame:
     """One tenant's trend panel for a question, numbered by period and school."""
     rows = only(tenant_rows(indicators, trust_id), question_code=question_code, school_id=school_id)
-    panel = conform(rows.where(periods.includes()), PANEL_SCHEMAS["trend"])
-    school, period, *figures = panel.columns
-    return with_position(panel, [], [period_order(), school]).select(school, period, "sort_position", *figures)
+    return _in_reading_order(conform(rows.where(periods.includes()), PANEL_SCHEMAS["trend"]))
+
+
+def category_trend(
+    categories: DataFrame, trust_id: str, category_code: str, periods: PeriodRange, school_id: str | None = None
+) -> DataFrame:
+    """One tenant's panel for a category, numbered by period and school."""
+    rows = only(tenant_rows(categories, trust_id), category_code=category_code, school_id=school_id)
+    return _in_reading_order(conform(rows.where(periods.includes()), PANEL_SCHEMAS["categories"]))
+
+
+def answer_panel(
+    distribution: DataFrame, trust_id: str, question_code: str, period: str, school_id: str | None = None
+) -> DataFrame:
+    """One tenant's answers to a question in one period, over all its schools or a single one."""
+    rows = only(tenant_rows(distribution, trust_id), question_code=question_code, survey_period=period)
+    return conform(combined_distribution(only(rows, school_id=school_id), ["trust_id"]), PANEL_SCHEMAS["distribution"])
 
 
 def combined_distribution(distribution: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -134,3 +148,9 @@ def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFram
         "freshness": chosen.join(marts[FRESHNESS], "trust_id"),
     }
     return {name: conform(rows, f"selection_id string, {PANEL_SCHEMAS[name]}") for name, rows in panels.items()}
+
+
+def _in_reading_order(panel: DataFrame) -> DataFrame:
+    figures = panel.drop("school_id", "survey_period").columns
+    numbered = with_position(panel, [], [period_order(), "school_id"])
+    return numbered.select("school_id", "survey_period", "sort_position", *figures)

@@ -1,13 +1,21 @@
 """Failures that callers are expected to handle."""
 
 
-class CheckFailed(RuntimeError):
+class JobError(RuntimeError):
+    """A job stopped for a reason that its message explains."""
+
+
+class CheckFailed(JobError):
     """Data broke a rule that later steps rely on."""
 
 
-class ConcurrentRun(RuntimeError):
+class ConcurrentRun(JobError):
     """Another run committed to the same store first. Nothing of this run is visible; start it again."""
 
 
-class ConfirmationRequired(RuntimeError):
+class ConfirmationRequired(JobError):
     """A job that discards data was called without the caller's explicit consent."""
+
+
+class MissingTable(JobError):
+    """A job needs a table that no earlier job has stored."""

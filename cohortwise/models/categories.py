@@ -12,6 +12,7 @@ from cohortwise.models.privacy import (
     SCHOOL_PERIOD,
     common_classification,
     is_small,
+    placed,
     protected,
     reportable,
 )
@@ -26,9 +27,9 @@ _ADVERSE = "adverse_question_response_count"
 _RATE = "adverse_question_response_rate"
 
 
-def category_analysis(fact: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
+def category_analysis(submissions: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
     """Pool each category's questions per school and period, and compare with the last period and the trust."""
-    counts = _category_counts(fact, trend, dimension)
+    counts = _category_counts(submissions, trend, dimension)
     trusts = counts.groupBy(*TRUST_CATEGORY_KEY).agg(
         F.sum("eligible_submission_count").alias("trust_size"),
         F.sum(_ANSWERED).alias(f"trust_{_ANSWERED}"),
@@ -99,20 +100,13 @@ def change_drivers(indicators: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _category_counts(fact: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Answers add up over the questions of the trend; only distinct submissions need the fact itself."""
-    group = (*CATEGORY_KEY, "school_classification")
-    submissions = (
-        reportable(fact, dimension, "category_code")
-        .select(*group, "document_id")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("submissions"))
-    )
+def _category_counts(submissions: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Answers add up over the questions of the trend, but a submission counts once however many it was asked."""
     questions = reportable(trend, dimension, "category_code", "category_label")
     return (
-        stack([submissions, questions])
-        .repartition("trust_id", "school_id", "category_code")
+        stack([_submissions_per_category(submissions, dimension), questions])
+        .where(F.isnotnull("category_code"))
+        .repartition("trust_id", "school_id")
         .groupBy(*CATEGORY_KEY)
         .agg(
             F.max("category_label").alias("category_label"),
@@ -124,3 +118,16 @@ def _category_counts(fact: DataFrame, trend: DataFrame, dimension: DataFrame) ->
             F.sum("adverse_response_count").alias(_ADVERSE),
         )
     )
+
+
+def _submissions_per_category(submissions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """A submission's distinct categories are found within its own row, which spares a distinct count of ids."""
+    category_of = dimension.select(F.map_from_entries(F.collect_set(F.struct("question_code", "category_code"))))
+    asked = F.transform(F.map_keys("answers"), lambda question: F.try_element_at("category_of", question))
+    return (
+        placed(submissions)
+        .withColumn("category_of", category_of.scalar())
+        .groupBy(*SCHOOL_PERIOD, "school_classification", F.array_distinct(asked).alias("categories"))
+        .agg(F.count("*").alias("submissions"))
+        .withColumn("category_code", F.explode("categories"))
+    )

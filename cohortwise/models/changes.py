@@ -20,6 +20,7 @@ from cohortwise.operators.sizing import spread
 UPSERT, WITHDRAWAL = "upsert", "delete"
 ARRIVAL_ORDER = ("loaded_at", "source_file", "source_file_row_number")
 VERSION_ORDER = ("source_version", "source_updated_at", "event_id")
+SUBMISSION_COLUMNS = ("trust_id", "school_id", "school_classification", "year_group", "survey_period", "submitted_at")
 
 # Versions and times are read as text first, so that a bad value can be told from an absent one.
 ENVELOPE_SCHEMA = """
@@ -78,7 +79,7 @@ def type_deliveries(raw: DataFrame) -> DataFrame:
         "sent.payload.survey_period",
         "submitted_at",
         "sent.payload.answers",
-        F.array_size(F.map_keys("sent.payload.answers")).alias("answer_count"),
+        F.when(sent.payload.answers.isNotNull(), F.size("sent.payload.answers")).alias("answer_count"),
         *raw.columns,
         reason.alias("reason"),
     )
@@ -111,4 +112,6 @@ def latest_versions(events: DataFrame) -> DataFrame:
 
 
 def live_submissions(latest: DataFrame) -> DataFrame:
-    return latest.where(F.col("operation") == UPSERT)
+    """The content of the submissions whose winning event is not a withdrawal."""
+    live = latest.where(F.col("operation") == UPSERT)
+    return live.select("document_id", "event_id", "source_version", *SUBMISSION_COLUMNS, "answers", "answer_count")

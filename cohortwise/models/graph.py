@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from cohortwise.models import calendar, catalog, categories, changes, distribution, indicators, responses
 from cohortwise.models.privacy import COHORT_KEY
-from cohortwise.storage.scratch import staged
+from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.store import Snapshot
 
+RAW = "raw_deliveries"
 VALID = "valid_deliveries"
 EVENTS = "typed_changes"
 LATEST = "latest_submissions"
@@ -50,10 +52,10 @@ MODELS = {
     DIMENSION: Model(
         catalog.answer_dimension, ("indicator_catalog", "answer_scales"), ("question_code", "answer_value")
     ),
-    FACT: Model(responses.response_fact, (CURRENT, DIMENSION), responses.FACT_KEY),
+    FACT: Model(responses.clustered_fact, (CURRENT, DIMENSION), responses.FACT_KEY),
     TREND: Model(responses.school_trend, (FACT,), responses.TREND_KEY),
     INDICATORS: Model(indicators.indicator_analysis, (TREND, DIMENSION), COHORT_KEY),
-    CATEGORIES: Model(categories.category_analysis, (FACT, TREND, DIMENSION), categories.CATEGORY_KEY),
+    CATEGORIES: Model(categories.category_analysis, (CURRENT, TREND, DIMENSION), categories.CATEGORY_KEY),
     CHANGE_DRIVERS: Model(categories.change_drivers, (INDICATORS, CATEGORIES), COHORT_KEY),
     DISTRIBUTION: Model(distribution.response_distribution, (FACT, DIMENSION), distribution.DISTRIBUTION_KEY),
     SIGNALS: Model(indicators.support_signals, (TREND, DIMENSION), responses.TREND_KEY),
@@ -61,20 +63,28 @@ MODELS = {
 }
 
 
-class DerivedModels(dict[str, DataFrame]):
-    """The models as lazy views: each is derived, on first use, from the tables that this dict was given."""
+class DerivedModels:
+    """The given tables, and every other model as a lazy view that is derived from them on first use."""
+
+    def __init__(self, given: Mapping[str, DataFrame] | Snapshot) -> None:
+        self._given = given
+        self._resolved: dict[str, DataFrame] = {}
 
     @classmethod
     def from_history(cls, raw: DataFrame, questions: DataFrame, scales: DataFrame) -> DerivedModels:
         valid = changes.valid_deliveries(changes.type_deliveries(raw)).drop("envelope")
         return cls({VALID: valid, "indicator_catalog": questions, "answer_scales": scales})
 
-    def __missing__(self, name: str) -> DataFrame:
-        self[name] = MODELS[name].derive(self)
-        return self[name]
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._resolved:
+            self._resolved[name] = self._given[name] if name in self._given else MODELS[name].derive(self)
+        return self._resolved[name]
+
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        self._resolved[name] = rows
 
-    def staging(self, *names: str) -> DerivedModels:
+    def checkpointing(self, *names: str) -> DerivedModels:
         """Compute the named models now, so that everything derived afterwards shares one result."""
         for name in names:
-            self[name] = staged(self[name])
+            self[name] = checkpointed(self[name])
         return self

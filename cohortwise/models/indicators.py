@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import points_between, rate
@@ -35,17 +35,17 @@ def protected_cohorts(trend: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def trust_benchmark(trend: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each trust's pooled rate per period and catalogued question: weighted by responses, not by schools."""
-    benchmarks = _pool(cohort_counts(trend))
+    benchmarks = _pool(trend, F.count_distinct("school_id").alias("school_count"))
     return with_question(benchmarks, dimension).select(*benchmarks.columns)
 
 
 def indicator_analysis(trend: DataFrame, dimension: DataFrame) -> DataFrame:
     """Compare each protected cohort with the school's previous period and with its trust."""
-    counts = cohort_counts(trend)
-    cohorts = _protect(counts)
+    # A school's trend rows are few however many pupils it has, so one shuffle serves grouping and window.
+    cohorts = _protect(cohort_counts(trend.repartition("trust_id", "school_id")))
     compared = ("adverse_response_count", "answered_response_count", "adverse_response_rate")
     rows = with_previous_period(cohorts, ["trust_id", "school_id", "question_code"], compared)
-    rows = rows.join(_pool(counts), list(BENCHMARK_KEY), "left")
+    rows = rows.join(_pool(trend), list(BENCHMARK_KEY), "left")
 
     change = points_between("adverse_response_rate", "previous_adverse_response_rate")
     movement = {
@@ -115,9 +115,9 @@ def _protect(counts: DataFrame) -> DataFrame:
     )
 
 
-def _pool(counts: DataFrame) -> DataFrame:
+def _pool(trend: DataFrame, *extra: Column) -> DataFrame:
     totals = [F.sum(count).alias(f"trust_{count}") for count in COUNTS]
-    return protect_benchmark(counts.groupBy(*BENCHMARK_KEY).agg(F.count("*").alias("school_count"), *totals))
+    return protect_benchmark(placed(trend).groupBy(*BENCHMARK_KEY).agg(*extra, *totals))
 
 
 def protect_benchmark(totals: DataFrame) -> DataFrame:

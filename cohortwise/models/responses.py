@@ -8,17 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import rate
+from cohortwise.models.changes import SUBMISSION_COLUMNS
 from cohortwise.operators.sizing import as_lookup
 
 FACT_KEY = ("document_id", "question_code")
-SUBMISSION_COLUMNS = (
-    "trust_id",
-    "school_id",
-    "school_classification",
-    "year_group",
-    "survey_period",
-    "submitted_at",
-)
 # A fact row has changed when one of these differs; its two flags follow from them.
 FACT_CONTENT = (*SUBMISSION_COLUMNS, "answer_value")
 TREND_KEY = ("trust_id", "school_id", "school_classification", "survey_period", "question_code")
@@ -54,6 +47,15 @@ def response_fact(submissions: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def clustered_fact(submissions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The response fact with the rows of each school and period kept together, for the marts to aggregate.
+
+    Scattered by id, a cohort has about one submission per task and nothing combines on the map side. Moving each
+    submission once before it is flattened is cheaper. The hint lets adaptive execution split a very large school.
+    """
+    return response_fact(submissions.hint("rebalance", "trust_id", "school_id", "survey_period"), dimension)
+
+
 def count_responses(fact: DataFrame, key: Sequence[str]) -> DataFrame:
     """The three additive counts per ``key``, which must include the question.
 

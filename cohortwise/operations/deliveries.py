@@ -113,7 +113,8 @@ def linked_files(valid: DataFrame) -> DataFrame:
     links = deliveries.join(as_lookup(homes.withColumnRenamed("source_file", "home_file")), "event_id")
     components = connected_components(links.select("source_file", "home_file")).toDF("source_file", "group_file")
 
-    files = stack([deliveries.select("source_file"), homes]).groupBy("source_file").agg(F.count("event_id").alias("events"))
+    counted_at_home = stack([deliveries.select("source_file"), homes])
+    files = counted_at_home.groupBy("source_file").agg(F.count("event_id").alias("events"))
     members = checkpointed(
         files.join(components, "source_file", "left").withColumn("group_file", F.coalesce("group_file", "source_file"))
     )

@@ -28,11 +28,11 @@ def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Data
 
 
 def spread(rows: DataFrame, *identity: str) -> DataFrame:
-    """Give every core a share of an input that is too small to be split that far, before costly parsing.
+    """Before costly parsing, share out an input so small that its scan would leave most cores idle.
 
     Larger inputs are returned as they are, so this never shuffles more than a few megabytes per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES / 2:
         return rows
     return rows.repartition(cores, *identity)

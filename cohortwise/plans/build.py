@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import CheckFailed
 from cohortwise.models import changes
-from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, LATEST, MODELS, VALID, Model
+from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, LATEST, MODELS, RAW, VALID, Model
 from cohortwise.operators.concurrent import background_actions
-from cohortwise.plans.history import RAW
 from cohortwise.quality.invariants import ambiguous_answers
 from cohortwise.quality.payloads import incomplete_upserts
-from cohortwise.storage.scratch import staged
+from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Run
 
 QUARANTINE = "invalid_deliveries"
@@ -45,7 +44,7 @@ class BuildFailed(CheckFailed):
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the envelopes once and return the valid and the invalid deliveries."""
     envelope_if_invalid = F.when(F.isnotnull("reason"), F.col("envelope"))
-    typed = staged(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid))
+    typed = checkpointed(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid))
     return changes.valid_deliveries(typed).drop("envelope"), changes.invalid_deliveries(typed)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.errors import MissingTable
 from cohortwise.functions.rules import first_that_applies
 from cohortwise.models import graph
 from cohortwise.models.changes import (
@@ -20,7 +21,7 @@ from cohortwise.models.changes import (
     latest_versions,
     live_submissions,
 )
-from cohortwise.models.graph import DIMENSION, EVENTS, FACT, LATEST, MODELS, TREND
+from cohortwise.models.graph import DIMENSION, EVENTS, FACT, LATEST, MODELS, RAW, TREND, DerivedModels
 from cohortwise.models.responses import (
     COUNTS,
     FACT_CONTENT,
@@ -35,30 +36,28 @@ from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.keyed import null_safe_join
 from cohortwise.operators.sizing import as_lookup
 from cohortwise.plans.build import MODEL_CONSUMER, QUARANTINE, split_deliveries
-from cohortwise.plans.history import RAW
 from cohortwise.storage.store import Run, Store
 
 INCREMENTS = "increments"
-# These marts compare rows with one another and are small next to the fact, so each run rebuilds them.
-REBUILT_MARTS = (
-    graph.INDICATORS,
-    graph.CATEGORIES,
-    graph.CHANGE_DRIVERS,
-    graph.DISTRIBUTION,
-    graph.SIGNALS,
-    graph.FRESHNESS,
+# These marts compare rows with one another, so each run rebuilds them, one layer after the other.
+REBUILT_LAYERS = (
+    (graph.INDICATORS, graph.CATEGORIES, graph.DISTRIBUTION, graph.SIGNALS, graph.FRESHNESS),
+    (graph.CHANGE_DRIVERS,),
 )
 
 
 def refresh_models(run: Run) -> None:
     """Bring every model of an earlier build up to date with the deliveries appended since."""
     if LATEST not in run:
-        raise LookupError("The store has no models yet; start with a full refresh")
+        raise MissingTable("The store has no models yet; start with a full refresh")
     dimension = run[DIMENSION] if DIMENSION in run else None
     apply_deliveries(run, run.take_unread(RAW, MODEL_CONSUMER), next_increment(run), dimension, set(run))
-    for name in REBUILT_MARTS:
-        if name in run:
-            run.replace(name, MODELS[name].derive(run))
+    for layer in REBUILT_LAYERS:
+        tables = DerivedModels(run)
+        with background_actions(run.spark) as submit:
+            for name in layer:
+                if name in run:
+                    submit(run.replace, name, MODELS[name].derive(tables))
 
 
 def run_increment(

@@ -12,10 +12,11 @@ from cohortwise.functions.json import object_fields
 from cohortwise.functions.rules import first_that_applies
 from cohortwise.functions.text import matches
 from cohortwise.functions.times import instant
+from cohortwise.models.graph import RAW
 from cohortwise.operations.loads import FAILED, RUNNING, SUCCEEDED
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.sizing import spread
-from cohortwise.plans.history import LOADED, RAW, loaded_files, log_files
+from cohortwise.plans.history import LOADED, loaded_files, log_files
 from cohortwise.sources import batches
 from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN
 from cohortwise.storage.scratch import checkpointed

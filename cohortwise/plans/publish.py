@@ -43,14 +43,14 @@ def publish_batches(manifests: DataFrame, lines: DataFrame, root: str) -> DataFr
         {"publish": F.isnotnull("published"), "noop": F.col("data_file_sha256") == F.col("sha256")}, "reject"
     )
     actions = (
-        valid.join(stored, F.col("data_key") == F.col("key"))
+        valid.join(stored, F.col("data_key") == F.col("key"), "left")
         .join(publishers.select("manifest_file", F.lit(True).alias("published")), "manifest_file", "left")
         .select(
             "manifest_file",
             action.alias("action"),
             "data_key",
             "manifest_key",
-            F.col("line_count").alias("stored_line_count"),
+            F.zeroifnull("line_count").alias("stored_line_count"),
         )
     )
     invalid = validated.where(F.col("status") != "ok").select("manifest_file", F.lit("invalid").alias("action"))
@@ -65,10 +65,10 @@ def write_daily_batches(events: DataFrame, root: str, events_per_file: int = EVE
     day = utc_date("source_updated_at")
     batch_id = F.concat(F.lit("batch_"), F.replace(day.cast("string"), F.lit("-")))
     folder = landing.batch_folder(F.col("region"), F.col("collection_name"), day.cast("string"), batch_id)
-    fileable = matches("region", landing.FOLDER_VALUE_PATTERN) & matches("collection_name", landing.FOLDER_VALUE_PATTERN)
+    shape = landing.FOLDER_VALUE_PATTERN
     batch = ("folder", "region", "collection_name", "batch_date", "batch_id")
-    rows = staged(
-        events.where(fileable)
+    rows = checkpointed(
+        events.where(matches("region", shape) & matches("collection_name", shape))
         .withColumns({"folder": folder, "batch_date": day, "batch_id": batch_id})
         .select(*batch, "event_id", "document_id", "source_updated_at", "envelope")
     )

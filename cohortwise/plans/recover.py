@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.errors import ConfirmationRequired
+from cohortwise.models.graph import RAW
 from cohortwise.plans.build import full_refresh
-from cohortwise.plans.history import FILE_LOG, LOADED, RAW, ingest_files
+from cohortwise.plans.history import FILE_LOG, LOADED, ingest_files
 from cohortwise.plans.load import BATCH_COUNTS
 from cohortwise.storage.store import Store
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.periods import period_order
 from cohortwise.functions.rules import first_that_applies
+from cohortwise.functions.text import display_label
 from cohortwise.models.catalog import with_scale_answer
 from cohortwise.models.changes import UPSERT
 
@@ -50,6 +52,24 @@ def catalog_coverage(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def question_usage(trend: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every question that is curated or asked, with a label and how widely it is used.
+
+    It shows which unknown codes deserve a catalogue entry, and which entries nobody is asked any more.
+    """
+    period = F.when(F.isnotnull("survey_period"), period_order())
+    usage = trend.groupBy("question_code").agg(
+        F.sum("eligible_submission_count").alias("submission_count"),
+        F.sum("answered_response_count").alias("answered_response_count"),
+        F.count_distinct("school_id").alias("school_count"),
+        F.min(period).period.alias("first_period"),
+        F.max(period).period.alias("last_period"),
+    )
+    label = F.coalesce("indicator_label", display_label("question_code")).alias("question_label")
+    labelled = usage.join(questions.select("question_code", "indicator_label"), "question_code", "full")
+    return labelled.select(*usage.columns, label, F.isnotnull("indicator_label").alias("is_curated")).fillna(0)
+
+
 def _is_coded_adverse() -> Column:
     def applies(codes: str) -> Column:
         question = F.col("question_code")

@@ -51,6 +51,16 @@ def tenant_trend_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.indicator_trend(models(spark, data_dir)[INDICATORS], TRUST, QUESTION, periods)
 
 
+def tenant_category_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trust's results for one category over the recent periods."""
+    return panels.category_trend(models(spark, data_dir)[CATEGORIES], TRUST, CATEGORY, RECENT_PERIODS)
+
+
+def school_answer_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One school's answers to one question in the latest period."""
+    return panels.answer_panel(models(spark, data_dir)[DISTRIBUTION], TRUST, QUESTION, LATEST_PERIOD, SCHOOLS[0])
+
+
 def trust_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible schools' answers combined per trust, period and question."""
     return panels.combined_distribution(models(spark, data_dir)[DISTRIBUTION], BENCHMARK_KEY)

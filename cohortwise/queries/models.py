@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.models import calendar, changes, graph, indicators
-from cohortwise.models.responses import SUBMISSION_COLUMNS
+from cohortwise.models import calendar, changes, graph, indicators, responses
 from cohortwise.plans.build import QUARANTINE, store_dimension
 from cohortwise.queries import inputs
 from cohortwise.sources.catalog_files import CATALOG_TABLES, read_catalog_csv, write_catalog_csv
@@ -35,7 +34,7 @@ def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_version",
         "source_updated_at",
         "batch_id",
-        *SUBMISSION_COLUMNS,
+        *changes.SUBMISSION_COLUMNS,
         "answer_count",
         "source_file",
         "source_file_row_number",
@@ -45,8 +44,7 @@ def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions whose winning version is not a withdrawal."""
-    live = changes.live_submissions(changes.latest_versions(typed_changes(spark, data_dir)))
-    return live.select("document_id", "event_id", "source_version", *SUBMISSION_COLUMNS, "answers", "answer_count")
+    return changes.live_submissions(changes.latest_versions(typed_changes(spark, data_dir)))
 
 
 def indicator_answer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,8 @@ def indicator_answer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per live submission and question, flagged as answered and as adverse."""
-    return inputs.models(spark, data_dir)[graph.FACT]
+    models = inputs.models(spark, data_dir)
+    return responses.response_fact(models[graph.CURRENT], models[graph.DIMENSION])
 
 
 def school_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +91,12 @@ def indicator_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison with the questions of each category pooled."""
-    return inputs.models(spark, data_dir)[graph.CATEGORIES]
+    return inputs.models(spark, data_dir).checkpointing(graph.CURRENT, graph.TREND)[graph.CATEGORIES]
 
 
 def change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's ranked contribution to its category's movement."""
-    return inputs.models(spark, data_dir)[graph.CHANGE_DRIVERS]
+    return inputs.models(spark, data_dir).checkpointing(graph.CURRENT, graph.TREND)[graph.CHANGE_DRIVERS]
 
 
 def response_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

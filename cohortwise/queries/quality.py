@@ -5,45 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.models import graph
+from cohortwise.models.catalog import answer_dimension
 from cohortwise.models.changes import latest_versions
-from cohortwise.models.graph import DIMENSION, EVENTS, FACT, LATEST, TREND, DerivedModels
+from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, FACT, LATEST, TREND, DerivedModels
 from cohortwise.models.indicators import protected_cohorts
 from cohortwise.quality import checks, invariants, payloads, reconcile, snapshots
-from cohortwise.quality.suite import KEY_COLUMN_TESTS
+from cohortwise.quality.suite import INTEGRITY_CHECKS, KEY_COLUMN_TESTS
 from cohortwise.queries import inputs
+from cohortwise.queries.models import change_drivers, response_fact
 from cohortwise.sources.tables import read_table
-from cohortwise.storage.scratch import staged
+from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Store
 
 
 def column_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each not-null, unique, accepted-value and relationship test on key columns."""
-    tables = inputs.models(spark, data_dir).staging(EVENTS, LATEST)
+    tables = inputs.models(spark, data_dir).checkpointing(EVENTS, LATEST)
     tables["load_runs"] = read_table(spark, data_dir, "load_runs")
     return checks.run_checks(KEY_COLUMN_TESTS, tables)
 
 
+def build_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store all models, then run every check that must pass whatever the input was."""
+    return checks.run_checks(INTEGRITY_CHECKS, inputs.history_store(spark, data_dir, build=graph.MODELS).snapshot())
+
+
+def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every curated or asked question with a label, its reach and the periods in which it was asked."""
+    models = inputs.models(spark, data_dir)
+    return payloads.question_usage(models[TREND], models["indicator_catalog"])
+
+
 def mart_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grain, count arithmetic and suppression of the built models, with the rows examined and found."""
-    tables = inputs.models(spark, data_dir).staging(FACT, TREND, graph.INDICATORS, graph.CATEGORIES)
+    tables = inputs.models(spark, data_dir).checkpointing(CURRENT, TREND, graph.INDICATORS, graph.CATEGORIES)
     return invariants.invariant_report(tables)
 
 
 def incomplete_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts whose payload lacks a field that the marts need."""
-    events = staged(inputs.events(spark, data_dir).drop("envelope"))
+    events = checkpointed(inputs.events(spark, data_dir).drop("envelope"))
     return payloads.incomplete_upserts(events, latest_versions(events))
 
 
 def catalog_covers_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the catalogue knows every answer given and agrees with the coded rule on which are adverse."""
-    models = inputs.models(spark, data_dir)
-    return payloads.catalog_coverage(models[FACT], models[DIMENSION])
+    return payloads.catalog_coverage(response_fact(spark, data_dir), answer_dimension(*inputs.catalog(spark, data_dir)))
 
 
 def driver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the questions' contributions add up to each category's movement."""
-    return reconcile.contribution_totals(inputs.models(spark, data_dir)[graph.CHANGE_DRIVERS])
+    return reconcile.contribution_totals(change_drivers(spark, data_dir))
 
 
 def distribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +106,6 @@ def _cohorts(models: DerivedModels) -> DataFrame:
 
 def _then_and_now(spark: SparkSession, data_dir: str) -> tuple[DerivedModels, DerivedModels]:
     """The models as of the last build and as of now. The events of then are those first loaded before it."""
-    now = inputs.models(spark, data_dir).staging(EVENTS)
+    now = inputs.models(spark, data_dir).checkpointing(EVENTS)
     earlier_events, _ = inputs.split_by_load_time(now[EVENTS], inputs.LAST_BUILD)
     return DerivedModels({EVENTS: earlier_events, DIMENSION: now[DIMENSION]}), now

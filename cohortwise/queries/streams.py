@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.models.catalog import answer_dimension
-from cohortwise.models.graph import EVENTS, INDICATORS, TREND
+from cohortwise.models.graph import EVENTS, INDICATORS, RAW, TREND
 from cohortwise.models.privacy import COHORT_KEY
-from cohortwise.plans.history import RAW
 from cohortwise.queries import inputs
 from cohortwise.sources.tables import read_table
 from cohortwise.storage.store import Store
@@ -25,8 +24,8 @@ def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(lambda: follow_landing(store, feed.folder), feed)
 
     appended = store.snapshot().appended_since(before, RAW)
-    ids = F.from_json("envelope", "event_id string, batch_id string").alias("ids")
-    return appended.select("*", ids).select("source_file", "source_file_row_number", "load_run_id", "loaded_at", "ids.*")
+    identified = appended.withColumn("ids", F.from_json("envelope", "event_id string, batch_id string"))
+    return identified.select("source_file", "source_file_row_number", "load_run_id", "loaded_at", "ids.*")
 
 
 def stream_landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The question catalogue and the answer scales as CSV files, the form in which analysts maintain them."""
+"""The lists that people maintain by hand, such as the question catalogue and the answer scales, as CSV files."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from cohortwise.sources.tables import SCHEMAS
 
 CATALOG_TABLES = ("indicator_catalog", "answer_scales")
 
-# RFC 4180 with every character kept. No catalogue value may be null, so an empty cell is an empty text.
+# RFC 4180 with every character kept. No value in these lists may be null, so an empty cell is an empty text.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -18,7 +18,7 @@ _CSV_OPTIONS = {
 
 
 def read_catalog_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one of the two lists with its declared types. A wrong header or a mistyped value fails the read."""
+    """Read a list with its declared types. A wrong header or a mistyped value fails the read."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(SCHEMAS[table]).options(**_CSV_OPTIONS, **strict).csv(path).fillna("")
 

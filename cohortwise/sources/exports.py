@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortwise.functions.csv import split_record, unquoted
 from cohortwise.functions.rules import first_that_applies
 from cohortwise.functions.text import empty_to_null, snake_case, trimmed
+from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.projection import computed_once
 from cohortwise.operators.sizing import as_lookup, spread
+from cohortwise.sources.text_files import number_lines, scan_text
 from cohortwise.storage.objects import file_lines, summarise_files
 
 # The layout of an export: its width, and the positions of the fields that describe a respondent.
@@ -20,6 +22,32 @@ RECORD_ENDING = "\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files below ``root`` in the shape of the ``survey_exports`` table.
+
+    Spark's multi-line CSV reader gives each file to one task. Here files are split freely, and a line continues
+    the record before it if an odd number of quotes precede it.
+    """
+    lines = number_lines(scan_text(spark, root, "*.csv", line_ending=RECORD_ENDING), root)
+    text, in_file = F.col("line_text"), (["data_file"], ["line_number"])
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    lines = with_preceding(lines, *in_file, quotes_before=Running.total(quotes))
+    ends_record = ((F.col("quotes_before") + quotes) % 2 == 0).cast("int")
+    lines = with_preceding(lines, *in_file, records_before=Running.total(ends_record))
+    pieces = F.sort_array(F.collect_list(F.struct("line_number", "line_text"))).line_text
+    records = lines.groupBy("data_file", "records_before").agg(F.array_join(pieces, RECORD_ENDING).alias("record"))
+
+    # The scan drops a byte-order mark, which the checksum covers. It shows as bytes that no line accounts for.
+    unaccounted = F.max("file_bytes") - F.sum(F.octet_length(text) + len(RECORD_ENDING))
+    marks = lines.groupBy("data_file").agg((unaccounted > 0).alias("has_mark"))
+    mark = F.when(F.col("has_mark") & (F.col("records_before") == 0), BYTE_ORDER_MARK).otherwise("")
+    return records.join(as_lookup(marks), "data_file").select(
+        F.col("data_file").alias("export_file"),
+        (F.col("records_before") + 1).alias("record_number"),
+        F.concat(mark, "record").alias("csv_record"),
+    )
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Replace ``csv_record`` by the array ``fields``, for use with :func:`field`."""
     record = F.col("csv_record")
@@ -39,14 +67,10 @@ def as_file_lines(records: DataFrame) -> DataFrame:
 
 def filled_cells(records: DataFrame) -> DataFrame:
     """One row per field that is not empty, with its untrimmed text and the width of its record."""
-    cells = with_fields(records).select(
-        "export_file",
-        "record_number",
-        F.size("fields").alias("field_count"),
-        "fields",
-    )
     return (
-        cells.select("*", F.posexplode("fields").alias("field_position", "cell"))
+        with_fields(records)
+        .withColumn("field_count", F.size("fields"))
+        .select("*", F.posexplode("fields").alias("field_position", "cell"))
         .where(~F.col("cell").isin("", '""'))
         .select(
             "export_file",
@@ -172,5 +196,5 @@ def column_profile(responses: DataFrame) -> DataFrame:
     )
 
 
-def _by_position(*group: str):
+def _by_position(*group: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("field_position")

@@ -19,8 +19,9 @@ def scan_text(
     return lines.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line_text"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_size").alias("file_bytes"),
     )
 
 
@@ -36,11 +37,11 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
         scanned_key(rows.sparkSession, root, F.col("file_uri")).alias("data_file"),
         (F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min("row_id") + 1).alias("offset"),
     )
-    return rows.join(as_lookup(blocks), ["file_uri", "block_start"]).select(
-        "data_file", (F.col("row_id") + F.col("offset")).alias("line_number"), "line_text", "landed_at"
-    )
+    line_number = (F.col("row_id") + F.col("offset")).alias("line_number")
+    located = rows.join(as_lookup(blocks), ["file_uri", "block_start"])
+    return located.select("data_file", line_number, "line_text", "landed_at", "file_bytes")
 
 
-def read_lines(spark: SparkSession, root: str, pattern: str = "*", *, line_ending: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The files below ``root`` in the shape of the ``batch_lines`` table."""
-    return number_lines(scan_text(spark, root, pattern, line_ending=line_ending), root)
+    return number_lines(scan_text(spark, root, pattern), root).drop("file_bytes")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwise.errors import CheckFailed, ConcurrentRun
+from cohortwise.errors import CheckFailed, ConcurrentRun, MissingTable
 from cohortwise.operators.compare import CHANGE, DELETE, INSERT, UPDATE
 from cohortwise.storage import paths
 from cohortwise.storage.scratch import scratch_folder
@@ -57,7 +57,7 @@ class Snapshot:
         return iter(sorted(self._tables))
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._tables[name]
+        table = self._table(name)
         schema = StructType.fromJson(table.schema)
         if not table.upserts:
             return self._scan(schema, table.folders)
@@ -80,15 +80,20 @@ class Snapshot:
 
     def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows of an append-only table that an earlier snapshot does not have."""
-        table = self._tables[name]
+        table = self._table(name)
         known = set(earlier._tables[name].folders) if name in earlier else set()
         return self._scan(StructType.fromJson(table.schema), [f for f in table.folders if f not in known])
 
     def folders(self, name: str) -> list[str]:
         """Where the table's files are. A retention job may remove the folders that no kept commit lists."""
-        table = self._tables[name]
+        table = self._table(name)
         return [self._location(folder) for folder in table.folders + table.upserts]
 
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise MissingTable(f"{self.store.root} has no table {name}")
+        return self._tables[name]
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._location, folders))
 
@@ -144,7 +149,7 @@ class Run(Snapshot):
 
     def take_unread(self, name: str, consumer: str) -> DataFrame:
         """The rows appended since ``consumer`` last took any, or since the table was last replaced."""
-        table = self._tables[name]
+        table = self._table(name)
         unread = table.folders[table.read_by.get(consumer, 0) :]
         self._tables[name] = replace(table, read_by={**table.read_by, consumer: len(table.folders)})
         return self._scan(StructType.fromJson(table.schema), unread)
