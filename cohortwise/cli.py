@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -12,15 +13,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.dashboard import bundles
 from cohortwise.dashboard.export import write_exports
 from cohortwise.dashboard.panels import PeriodRange, only
 from cohortwise.errors import JobError
+from cohortwise.models.changes import type_deliveries
 from cohortwise.models.graph import INDICATORS, RAW
-from cohortwise.operations import health
+from cohortwise.operations import feeds, health
 from cohortwise.operations.loads import SUCCEEDED
-from cohortwise.plans import adapt, build, history, incremental, load, publish, recover, tenants
+from cohortwise.plans import adapt, build, history, incremental, load, publish, recover, tenants, views
 from cohortwise.quality.checks import run_checks
-from cohortwise.quality.suite import INTEGRITY_CHECKS
+from cohortwise.quality.suite import integrity_checks
 from cohortwise.queries.registry import all_queries
 from cohortwise.session import get_session
 from cohortwise.sources.batches import BATCH_ENDING
@@ -42,7 +45,7 @@ _PATHS = {
     "register": "CSV file that pins each export's checksum, size and authority",
     "batches": "folder of batch files and their manifests",
     "landing": "root of the landing area",
-    "tables": "folder of Parquet input tables",
+    "tables": "folder of Parquet input tables, each named <table>.parquet",
     "output": "folder to write to",
 }
 
@@ -73,12 +76,22 @@ def ingest_landing(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def bootstrap_store(spark: SparkSession, args: Namespace) -> int:
+    """Adapt CSV exports, load their batches and build every model."""
+    store, records = Store(spark, args.store), read_export_files(spark, args.exports)
+    register = read_catalog_csv(spark, args.register, "export_register")
+    adapt.first_build(store, records, register, *_catalog(spark, args), args.batches)
+    return _report(store[adapt.REFUSED_EXPORTS], F.lit(True))
+
+
 def build_models(spark: SparkSession, args: Namespace) -> int:
     """Rebuild every model from the raw history."""
     with Store(spark, args.store).run() as run:
         if args.adopt and RAW not in run:
             history.adopt_history(run, args.adopt)
         outcomes = build.full_refresh(run, *_catalog(spark, args))
+        if args.strict:
+            build.require_empty_quarantine(run)
     build.outcome_report(spark, outcomes).show(truncate=False)
     return 0
 
@@ -99,7 +112,31 @@ def recover_store(spark: SparkSession, args: Namespace) -> int:
 
 def check_store(spark: SparkSession, args: Namespace) -> int:
     """Run the integrity checks on the stored tables."""
-    return _report(run_checks(INTEGRITY_CHECKS, Store(spark, args.store).snapshot()), ~F.col("passed"))
+    tables = Store(spark, args.store).snapshot()
+    return _report(run_checks(integrity_checks(tables), tables), ~F.col("passed"))
+
+
+def check_freshness(spark: SparkSession, args: Namespace) -> int:
+    """List the feeds without a load for a week, and fail if one has had none for thirty days."""
+    ages = checkpointed(feeds.source_freshness(type_deliveries(Store(spark, args.store)[RAW]), args.as_of))
+    _report(ages, F.col("status") != "pass")
+    return int(not ages.where(F.col("status") == "error").isEmpty())
+
+
+def compact_store(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite the tables that incremental runs have spread over many folders."""
+    with Store(spark, args.store).run() as run:
+        compacted = [name for name in run if len(run.folders(name)) >= args.min_folders and run.compact(name)]
+    print(f"Compacted: {', '.join(compacted) or 'nothing'}")
+    return 0
+
+
+def answer_requests(spark: SparkSession, args: Namespace) -> int:
+    """Answer a backlog of dashboard requests from the marts, and store their panels."""
+    requests = read_table(spark, args.tables, "dashboard_requests")
+    with Store(spark, args.output).run() as run:
+        bundles.answer_requests(run, requests, Store(spark, args.store).snapshot())
+    return _report(run[bundles.REFUSED], F.lit(True))
 
 
 def publish_marts(spark: SparkSession, args: Namespace) -> int:
@@ -127,12 +164,14 @@ def report_health(spark: SparkSession, args: Namespace) -> int:
 
 def run_query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(ROWS_SHOWN, truncate=40)
-    return 0
+    return _deliver(all_queries()[args.name](spark, args.tables), args.save)
+
+
+def run_sql(spark: SparkSession, args: Namespace) -> int:
+    """Run Spark SQL over the stored tables, or over one trust's rows of the marts."""
+    tables = Store(spark, args.store).snapshot()
+    session = views.operator_session(tables) if args.trust is None else views.tenant_session(tables, args.trust)
+    return _deliver(session.sql(args.statement, args=dict(args.bind)), args.save)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -154,27 +193,41 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     rebuild = command("build", build_models, "store", "catalog")
     rebuild.add_argument("--adopt", help="Parquet table of raw deliveries with which an empty store starts")
+    rebuild.add_argument("--strict", action="store_true", help="keep the earlier build if any delivery is invalid")
+    command("bootstrap", bootstrap_store, "exports", "register", "catalog", "batches", "store")
     command("refresh", refresh_models, "store")
+    compaction = command("compact", compact_store, "store")
+    compaction.add_argument("--min-folders", type=int, default=32, help="leave tables of fewer folders as they are")
     recovery = command("recover", recover_store, "landing", "store", "catalog")
     recovery.add_argument("--discard-history", action="store_true", help="confirm that the raw history may go")
     command("check", check_store, "store")
+    freshness = command("freshness", check_freshness, "store")
     command("tenants", publish_marts, "store", "output")
+    command("answer", answer_requests, "store", "tables", "output")
     export = command("export", export_trends, "store", "output")
     export.add_argument("--question", required=True)
     export.add_argument("--trust")
     export.add_argument("--school")
     export.add_argument("--periods", nargs=2, metavar=("FIRST", "LAST"))
     status = command("health", report_health, "store", "tables")
-    status.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-    status.add_argument("--credit-price", type=Decimal)
+    status.add_argument("--credit-price", type=Decimal, help="price of one credit; without it there is no cost")
     query = command("query", run_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+    sql = command("sql", run_sql, "store")
+    sql.add_argument("statement")
+    sql.add_argument("--trust", help="offer only this trust's rows of the aggregate marts")
+    sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="value of :NAME")
+    for timed in (freshness, status):
+        timed.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+    for reading in (query, sql):
+        reading.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return root
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cohortwise").setLevel(logging.INFO)
     try:
         return args.job(SparkSession.getActiveSession() or get_session(), args)
     except JobError as error:
@@ -190,6 +243,14 @@ def _batch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder, f"*{BATCH_ENDING}")
 
 
+def _deliver(result: DataFrame, folder: str | None) -> int:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(ROWS_SHOWN, truncate=40)
+    return 0
+
+
 def _report(results: DataFrame, needs_attention: Column) -> int:
     """Show the results that need attention, and give the exit code."""
     results = checkpointed(results)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from cohortwise.operators.ordered import with_position
 from cohortwise.operators.projection import conform
 
 TOP_CONTRIBUTIONS = 100
+_AUDIENCE = ("trust_id", "chosen_school")
 
 # What each panel promises its readers. Figures that suppression can hide are the nullable ones.
 PANEL_SCHEMAS = {
@@ -113,10 +114,10 @@ def combined_distribution(distribution: DataFrame, group: Sequence[str]) -> Data
     )
 
 
-def largest_contributions(change_drivers: DataFrame, group: str, limit: int = TOP_CONTRIBUTIONS) -> DataFrame:
+def largest_contributions(change_drivers: DataFrame, group: Sequence[str], limit: int = TOP_CONTRIBUTIONS) -> DataFrame:
     """The school-and-question pairs of each group that moved their category most, in either direction."""
     order = [F.abs("category_change_contribution_pp").desc_nulls_last(), "school_id", "question_code"]
-    return top_per_key(change_drivers, [group], order, limit, "sort_position")
+    return top_per_key(change_drivers, group, order, limit, "sort_position")
 
 
 def with_selection_id(accepted: DataFrame) -> DataFrame:
@@ -125,31 +126,45 @@ def with_selection_id(accepted: DataFrame) -> DataFrame:
 
 
 def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFrame]:
-    """The five panels of every distinct selection, as five tables keyed by ``selection_id``."""
-    chosen = selections.withColumnRenamed("school_id", "chosen_school")
-
-    def seen_by_selections(mart: str, subject: str, *, last_period_only: bool = False) -> DataFrame:
-        # A row is offered once to the selections of its school and once to those of the whole trust. That keeps
-        # the join an equality join, in which a school's selection never meets the rows of other schools.
-        rows = marts[mart].withColumn("chosen_school", F.explode(F.array("school_id", F.lit(None))))
-        key = ["trust_id", "chosen_school", subject]
-        wanted = chosen.select("selection_id", *key, "period_from", "period_to")
-        if last_period_only:
-            return null_safe_join(rows.withColumn("period_to", F.col("survey_period")), wanted, [*key, "period_to"])
-        return null_safe_join(rows, wanted, key).where(period_between(F.col("period_from"), F.col("period_to")))
-
-    answers = seen_by_selections(DISTRIBUTION, "question_code", last_period_only=True)
-    contributions = seen_by_selections(CHANGE_DRIVERS, "category_code", last_period_only=True)
+    """The five panels of every distinct selection, as five tables keyed by ``selection_id``.
+
+    The distribution and the largest contributions are reduced first and handed to the selections afterwards, so
+    a large trust's rows are not copied for every selection that asks about them.
+    """
+    chosen = selections.withColumn("period_range", F.struct("period_from", "period_to")).withColumnsRenamed(
+        {"school_id": "chosen_school", "period_to": "survey_period"}
+    )
+
+    def for_selections(rows: DataFrame, key: list[str]) -> DataFrame:
+        return null_safe_join(rows, chosen.select("selection_id", *key, "period_range"), key)
+
+    def over_the_range(mart: str, subject: str) -> DataFrame:
+        rows = for_selections(_by_audience(marts[mart]), [*_AUDIENCE, subject])
+        return rows.where(period_between(F.col("period_range.period_from"), F.col("period_range.period_to")))
+
+    def in_the_last_period(mart: str, subject: str, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        key = [*_AUDIENCE, subject, "survey_period"]
+        asked_for = null_safe_join(_by_audience(marts[mart]), chosen.select(*key), key, "semi")
+        return for_selections(reduce(asked_for, key), key)
+
     panels = {
-        "trend": seen_by_selections(INDICATORS, "question_code"),
-        "categories": seen_by_selections(CATEGORIES, "category_code"),
-        "distribution": combined_distribution(answers, ["selection_id"]),
-        "contributions": largest_contributions(contributions, "selection_id"),
+        "trend": over_the_range(INDICATORS, "question_code"),
+        "categories": over_the_range(CATEGORIES, "category_code"),
+        "distribution": in_the_last_period(DISTRIBUTION, "question_code", combined_distribution),
+        "contributions": in_the_last_period(CHANGE_DRIVERS, "category_code", largest_contributions),
         "freshness": chosen.join(marts[FRESHNESS], "trust_id"),
     }
     return {name: conform(rows, f"selection_id string, {PANEL_SCHEMAS[name]}") for name, rows in panels.items()}
 
 
+def _by_audience(mart: DataFrame) -> DataFrame:
+    """Offer each row once to the selections of its school, and once to those of the whole trust.
+
+    That keeps the join an equality join, in which a school's selection never meets the rows of other schools.
+    """
+    return mart.withColumn("chosen_school", F.explode(F.array("school_id", F.lit(None))))
+
+
 def _in_reading_order(panel: DataFrame) -> DataFrame:
     figures = panel.drop("school_id", "survey_period").columns
     numbered = with_position(panel, [], [period_order(), "school_id"])

@@ -17,6 +17,7 @@ from cohortwise.models.privacy import (
     reportable,
 )
 from cohortwise.operators.compare import stack
+from cohortwise.operators.skew import with_group_totals
 
 CATEGORY_KEY = (*SCHOOL_PERIOD, "category_code")
 TRUST_CATEGORY_KEY = ("trust_id", "survey_period", "category_code")
@@ -28,14 +29,23 @@ _RATE = "adverse_question_response_rate"
 
 
 def category_analysis(submissions: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Pool each category's questions per school and period, and compare with the last period and the trust."""
-    counts = _category_counts(submissions, trend, dimension)
-    trusts = counts.groupBy(*TRUST_CATEGORY_KEY).agg(
-        F.sum("eligible_submission_count").alias("trust_size"),
-        F.sum(_ANSWERED).alias(f"trust_{_ANSWERED}"),
-        F.sum(_ADVERSE).alias("trust_adverse"),
+    """Pool each category's questions per school and period, and compare with the last period and the trust.
+
+    Rates are over answers, so a pupil counts once per question. Suppression goes by pupils: the cohort is the
+    submissions that were asked any question of the category.
+    """
+    cohorts = _category_counts(submissions, trend, dimension).withColumns(
+        {
+            "is_suppressed": is_small(),
+            _ADVERSE: protected(F.col(_ADVERSE)),
+            _RATE: protected(rate(_ADVERSE, _ANSWERED)),
+            "missing_question_response_rate": protected(rate(_MISSING, F.col(_ANSWERED) + F.col(_MISSING))),
+        }
     )
-    schools = counts.select(
+    compared = (_ADVERSE, _ANSWERED, _RATE)
+    trust_adverse = protected(F.col("trust_adverse"), "trust_size")
+    trust_rate = rate(trust_adverse, "trust_answered")
+    return with_previous_period(cohorts, ["trust_id", "school_id", "category_code"], compared).select(
         *CATEGORY_KEY,
         "category_label",
         "school_classification",
@@ -43,26 +53,16 @@ def category_analysis(submissions: DataFrame, trend: DataFrame, dimension: DataF
         "indicator_count",
         _ANSWERED,
         _MISSING,
-        is_small().alias("is_suppressed"),
-        protected(F.col(_ADVERSE)).alias(_ADVERSE),
-        protected(rate(_ADVERSE, _ANSWERED)).alias(_RATE),
-        protected(rate(_MISSING, F.col(_ANSWERED) + F.col(_MISSING))).alias("missing_question_response_rate"),
-    )
-    compared = (_ADVERSE, _ANSWERED, _RATE)
-    trust_adverse = protected(F.col("trust_adverse"), "trust_size")
-    trust_rate = rate(trust_adverse, f"trust_{_ANSWERED}")
-    return (
-        with_previous_period(schools, ["trust_id", "school_id", "category_code"], compared)
-        .join(trusts, list(TRUST_CATEGORY_KEY), "left")
-        .select(
-            *schools.columns,
-            f"trust_{_ANSWERED}",
-            trust_adverse.alias(f"trust_{_ADVERSE}"),
-            trust_rate.alias(f"trust_{_RATE}"),
-            *(f"previous_{name}" for name in compared),
-            points_between(_RATE, f"previous_{_RATE}").alias("period_change_pp"),
-            points_between(_RATE, trust_rate).alias("trust_gap_pp"),
-        )
+        "is_suppressed",
+        _ADVERSE,
+        _RATE,
+        "missing_question_response_rate",
+        F.col("trust_answered").alias(f"trust_{_ANSWERED}"),
+        trust_adverse.alias(f"trust_{_ADVERSE}"),
+        trust_rate.alias(f"trust_{_RATE}"),
+        *(f"previous_{name}" for name in compared),
+        points_between(_RATE, f"previous_{_RATE}").alias("period_change_pp"),
+        points_between(_RATE, trust_rate).alias("trust_gap_pp"),
     )
 
 
@@ -103,16 +103,21 @@ def change_drivers(indicators: DataFrame, categories: DataFrame) -> DataFrame:
 def _category_counts(submissions: DataFrame, trend: DataFrame, dimension: DataFrame) -> DataFrame:
     """Answers add up over the questions of the trend, but a submission counts once however many it was asked."""
     questions = reportable(trend, dimension, "category_code", "category_label")
+    parts = stack([_submissions_per_category(submissions, dimension), questions])
+    trust_totals = {
+        "trust_size": F.sum("submissions"),
+        "trust_answered": F.sum("answered_response_count"),
+        "trust_adverse": F.sum("adverse_response_count"),
+    }
     return (
-        stack([_submissions_per_category(submissions, dimension), questions])
-        .where(F.isnotnull("category_code"))
+        with_group_totals(parts.where(F.isnotnull("category_code")), TRUST_CATEGORY_KEY, "school_id", **trust_totals)
         .repartition("trust_id", "school_id")
-        .groupBy(*CATEGORY_KEY)
+        .groupBy(*CATEGORY_KEY, *trust_totals)
         .agg(
             F.max("category_label").alias("category_label"),
             common_classification(),
             F.sum("submissions").alias("eligible_submission_count"),
-            F.size(F.collect_set("question_code")).cast("bigint").alias("indicator_count"),
+            F.count_distinct("question_code").alias("indicator_count"),
             F.sum("answered_response_count").alias(_ANSWERED),
             F.sum("missing_response_count").alias(_MISSING),
             F.sum("adverse_response_count").alias(_ADVERSE),
@@ -121,13 +126,15 @@ def _category_counts(submissions: DataFrame, trend: DataFrame, dimension: DataFr
 
 
 def _submissions_per_category(submissions: DataFrame, dimension: DataFrame) -> DataFrame:
-    """A submission's distinct categories are found within its own row, which spares a distinct count of ids."""
-    category_of = dimension.select(F.map_from_entries(F.collect_set(F.struct("question_code", "category_code"))))
-    asked = F.transform(F.map_keys("answers"), lambda question: F.try_element_at("category_of", question))
+    """A submission's categories are found within its own row, which spares a distinct count of ids."""
+    categories = dimension.groupBy("category_code").agg(F.collect_set("question_code").alias("questions"))
+    catalogue = categories.select(F.collect_list(F.struct("category_code", "questions"))).scalar()
+    asked = F.filter("catalogue", lambda category: F.arrays_overlap(category.questions, F.map_keys("answers")))
     return (
         placed(submissions)
-        .withColumn("category_of", category_of.scalar())
-        .groupBy(*SCHOOL_PERIOD, "school_classification", F.array_distinct(asked).alias("categories"))
+        .withColumn("catalogue", catalogue)
+        .groupBy(*SCHOOL_PERIOD, "school_classification", asked.category_code.alias("categories"))
         .agg(F.count("*").alias("submissions"))
         .withColumn("category_code", F.explode("categories"))
+        .drop("categories")
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import points_between, rate
@@ -16,9 +16,11 @@ from cohortwise.functions.rules import first_that_applies
 from cohortwise.models.catalog import QUESTION_TEXTS, with_question
 from cohortwise.models.privacy import COHORT_KEY, common_classification, is_small, placed, protected, reportable
 from cohortwise.models.responses import COUNTS, TREND_KEY
+from cohortwise.operators.skew import with_group_totals
 
 BENCHMARK_KEY = ("trust_id", "survey_period", "question_code")
-BENCHMARK_FIGURES = (*(f"trust_{count}" for count in COUNTS), "trust_adverse_response_rate")
+TRUST_COUNTS = {f"trust_{count}": count for count in COUNTS}
+BENCHMARK_FIGURES = (*TRUST_COUNTS, "trust_adverse_response_rate")
 
 # Reporting thresholds: the missing rate that limits coverage, the movement that counts as a change, and the
 # adverse rates in percent from which a support signal is raised.
@@ -28,24 +30,39 @@ SIGNAL_PERCENT = {"elevated": 20, "watch": 10}
 
 
 def protected_cohorts(trend: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per school, period and catalogued question, with the figures of small cohorts hidden."""
+    """One row per school, period and catalogued question, with the figures of small cohorts hidden.
+
+    A small cohort keeps its size but loses its adverse count and both rates. ``coverage_status`` warns readers:
+    it is ``suppressed`` for such a cohort, ``limited`` where many left the question open, else ``adequate``.
+    """
     cohorts = _protect(cohort_counts(trend))
     return with_question(cohorts, dimension).select(*cohorts.columns)
 
 
 def trust_benchmark(trend: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each trust's pooled rate per period and catalogued question: weighted by responses, not by schools."""
-    benchmarks = _pool(trend, F.count_distinct("school_id").alias("school_count"))
+    """Each trust's pooled rate per period and catalogued question.
+
+    Counts are added before they are divided, so the rate is weighted by responses and not by schools. Schools too
+    small to be shown themselves are included.
+    """
+    totals = [F.sum(count).alias(name) for name, count in TRUST_COUNTS.items()]
+    pooled = placed(trend).groupBy(*BENCHMARK_KEY).agg(F.count_distinct("school_id").alias("school_count"), *totals)
+    benchmarks = protect_benchmark(pooled)
     return with_question(benchmarks, dimension).select(*benchmarks.columns)
 
 
 def indicator_analysis(trend: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Compare each protected cohort with the school's previous period and with its trust."""
+    """Compare each protected cohort with the school's previous period and with its trust.
+
+    Changes and gaps are percentage points between the rounded, protected rates, so they reveal nothing that
+    suppression hides. The previous period is the nearest earlier one in which the school was asked the question.
+    """
+    totals = {name: F.sum(count) for name, count in TRUST_COUNTS.items()}
+    pooled = with_group_totals(placed(trend), BENCHMARK_KEY, "school_id", **totals)
     # A school's trend rows are few however many pupils it has, so one shuffle serves grouping and window.
-    cohorts = _protect(cohort_counts(trend.repartition("trust_id", "school_id")))
+    cohorts = _protect(cohort_counts(pooled.repartition("trust_id", "school_id"), *totals), *totals)
     compared = ("adverse_response_count", "answered_response_count", "adverse_response_rate")
-    rows = with_previous_period(cohorts, ["trust_id", "school_id", "question_code"], compared)
-    rows = rows.join(_pool(trend), list(BENCHMARK_KEY), "left")
+    rows = with_previous_period(protect_benchmark(cohorts), ["trust_id", "school_id", "question_code"], compared)
 
     change = points_between("adverse_response_rate", "previous_adverse_response_rate")
     movement = {
@@ -54,7 +71,7 @@ def indicator_analysis(trend: DataFrame, dimension: DataFrame) -> DataFrame:
         "improving": change <= -MOVEMENT_POINTS,
     }
     return with_question(rows, dimension, *QUESTION_TEXTS).select(
-        *cohorts.columns,
+        *(name for name in cohorts.columns if name not in TRUST_COUNTS),
         *QUESTION_TEXTS,
         *BENCHMARK_FIGURES,
         *(f"previous_{name}" for name in compared),
@@ -84,10 +101,10 @@ def support_signals(trend: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def cohort_counts(trend: DataFrame) -> DataFrame:
-    """The unprotected counts of each placed cohort, over all its classifications."""
+def cohort_counts(trend: DataFrame, *carried: str) -> DataFrame:
+    """The unprotected counts of each placed cohort, with ``carried`` columns that are constant within it."""
     totals = [F.sum(count).alias(count) for count in COUNTS]
-    return placed(trend).groupBy(*COHORT_KEY).agg(common_classification(), *totals)
+    return placed(trend).groupBy(*COHORT_KEY, *carried).agg(common_classification(), *totals)
 
 
 def with_previous_period(rows: DataFrame, series: Sequence[str], figures: Sequence[str]) -> DataFrame:
@@ -97,7 +114,7 @@ def with_previous_period(rows: DataFrame, series: Sequence[str], figures: Sequen
     return rows.withColumn("_period_order", period_order()).withColumns(previous).drop("_period_order")
 
 
-def _protect(counts: DataFrame) -> DataFrame:
+def _protect(counts: DataFrame, *carried: str) -> DataFrame:
     eligible, answered, adverse = map(F.col, COUNTS)
     missing_rate = rate(eligible - answered, eligible)
     coverage = {"suppressed": is_small(), "limited": missing_rate >= LIMITED_COVERAGE_RATE}
@@ -112,14 +129,10 @@ def _protect(counts: DataFrame) -> DataFrame:
         protected(rate(adverse, answered)).alias("adverse_response_rate"),
         protected(missing_rate).alias("missing_response_rate"),
         first_that_applies(coverage, otherwise="adequate").alias("coverage_status"),
+        *carried,
     )
 
 
-def _pool(trend: DataFrame, *extra: Column) -> DataFrame:
-    totals = [F.sum(count).alias(f"trust_{count}") for count in COUNTS]
-    return protect_benchmark(placed(trend).groupBy(*BENCHMARK_KEY).agg(*extra, *totals))
-
-
 def protect_benchmark(totals: DataFrame) -> DataFrame:
     """Add the rate to a trust's counts, and hide it and the adverse count if the whole trust is small."""
     adverse = protected(F.col("trust_adverse_response_count"), "trust_eligible_submission_count")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import rate
 from cohortwise.models.changes import SUBMISSION_COLUMNS
+from cohortwise.models.privacy import SCHOOL_PERIOD
 from cohortwise.operators.sizing import as_lookup
+from cohortwise.operators.skew import clustered
 
 FACT_KEY = ("document_id", "question_code")
 # A fact row has changed when one of these differs; its two flags follow from them.
@@ -51,9 +53,9 @@ def clustered_fact(submissions: DataFrame, dimension: DataFrame) -> DataFrame:
     """The response fact with the rows of each school and period kept together, for the marts to aggregate.
 
     Scattered by id, a cohort has about one submission per task and nothing combines on the map side. Moving each
-    submission once before it is flattened is cheaper. The hint lets adaptive execution split a very large school.
+    submission once before it is flattened is far cheaper than moving all its answers afterwards.
     """
-    return response_fact(submissions.hint("rebalance", "trust_id", "school_id", "survey_period"), dimension)
+    return response_fact(clustered(submissions, SCHOOL_PERIOD, "document_id"), dimension)
 
 
 def count_responses(fact: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.projection import computed_once
 from cohortwise.operators.sizing import spread
 
+AUDIT = "load_runs"
 RUNNING, SUCCEEDED, FAILED = "RUNNING", "SUCCEEDED", "FAILED"
 
 # Statuses of the copy log, as copy_status spells them.

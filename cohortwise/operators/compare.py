@@ -54,6 +54,17 @@ def keyed_changes(old: DataFrame, new: DataFrame, key: Sequence[str], compared:
     return paired.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull())
 
 
+def without_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
+    """The rows whose key no change with a greater ``sequence`` updates or deletes. A null sequence is the oldest.
+
+    Inserts supersede nothing and stay out of the join, so its smaller side grows only with the revisions.
+    """
+    revisions = changes.where(F.col(CHANGE) != INSERT)
+    same_key = [F.col(f"row.{column}").eqNullSafe(F.col(f"revision.{column}")) for column in key]
+    is_older = F.zeroifnull(f"row.{sequence}") < F.col(f"revision.{sequence}")
+    return rows.alias("row").join(revisions.alias("revision"), [*same_key, is_older], "anti")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that occur more than once, nulls being equal, with their ``occurrences``."""
     return rows.groupBy(*key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from cohortwise.quality.payloads import incomplete_upserts
 from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Run
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "invalid_deliveries"
 INCOMPLETE = "incomplete_upserts"
 MODEL_CONSUMER = "models"
@@ -27,6 +30,8 @@ BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
 @dataclass(frozen=True)
 class ModelOutcome:
+    """What became of one model in a build. A skipped model has no counts."""
+
     model: str
     status: str
     row_count: int | None = None
@@ -104,7 +109,14 @@ def full_refresh(
     return outcomes
 
 
+def require_empty_quarantine(run: Run) -> None:
+    """Fail the run if any delivery was set aside, for feeds where no figures are better than incomplete ones."""
+    if refused := run[QUARANTINE].drop("envelope").first():
+        raise CheckFailed(f"Line {refused.source_file_row_number} of {refused.source_file} has a bad {refused.reason}")
+
+
 def outcome_report(spark: SparkSession, outcomes: Iterable[ModelOutcome]) -> DataFrame:
+    """The outcomes of a build as one row per model."""
     schema = "model string, status string, row_count bigint, repeated_keys bigint"
     return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]), schema)
 
@@ -112,4 +124,5 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[ModelOutcome]) -> Dat
 def _check_grain(name: str, rows: DataFrame, key: tuple[str, ...]) -> ModelOutcome:
     per_key = rows.groupBy(*key).count()
     row_count, repeated = per_key.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 1)).first()
+    log.info("Built %s with %d rows and %d repeated keys", name, row_count, repeated)
     return ModelOutcome(name, FAILED if repeated else BUILT, row_count, repeated)

@@ -13,7 +13,7 @@ from cohortwise.functions.rules import first_that_applies
 from cohortwise.functions.text import matches
 from cohortwise.functions.times import instant
 from cohortwise.models.graph import RAW
-from cohortwise.operations.loads import FAILED, RUNNING, SUCCEEDED
+from cohortwise.operations.loads import AUDIT, FAILED, RUNNING, SUCCEEDED
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.sizing import spread
 from cohortwise.plans.history import LOADED, loaded_files, log_files
@@ -22,7 +22,6 @@ from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN
 from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Run, Store
 
-AUDIT = "load_runs"
 BATCH_COUNTS = "batch_row_counts"
 REFUSED, ABORTED = "REFUSED", "aborted"
 

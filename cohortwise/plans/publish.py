@@ -15,11 +15,11 @@ from cohortwise.sources import landing
 from cohortwise.sources.batches import BATCH_ENDING, as_file_lines
 from cohortwise.sources.envelopes import SCHEMA_VERSION
 from cohortwise.sources.manifests import manifest_json, validate_manifests, write_manifests
-from cohortwise.storage.objects import create_files, file_lines, inspect_files
+from cohortwise.storage.objects import create_files, create_one_line_files, file_lines, inspect_files
 from cohortwise.storage.scratch import checkpointed, staged
 
 # A gzip file is read by a single task, so a busy day is written as several files of about this many events.
-EVENTS_PER_FILE = 1_000_000
+EVENTS_PER_FILE = 100_000
 
 
 def publish_batches(manifests: DataFrame, lines: DataFrame, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def publish_batches(manifests: DataFrame, lines: DataFrame, root: str) -> DataFr
 
     found = inspect_files(valid.select(F.explode(F.array("data_key", "manifest_key")).alias("key")), root)
     publishers = staged(first_per_key(_unclaimed(valid, found), ["data_key"], ["uploaded_at", "manifest_file"]))
-    create_files(file_lines(publishers, F.col("manifest_key"), F.lit(1), F.col("text")), root)
+    create_one_line_files(publishers, F.col("manifest_key"), F.col("text"), root)
     routed = lines.join(as_lookup(publishers.select("data_file", "data_key")), "data_file")
     stored = create_files(as_file_lines(routed, key="data_key"), root).unionByName(found)
 
@@ -81,12 +81,14 @@ def write_daily_batches(events: DataFrame, root: str, events_per_file: int = EVE
         )
     )
 
-    part = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("row_count") / events_per_file))
+    # Hashing gives each event a repeatable place in its day without numbering the day's events in order.
+    place = F.pmod(F.xxhash64("event_id"), "row_count")
+    part = F.floor(place / events_per_file)
     key = F.concat("folder", F.lit("/submissions-"), part.cast("string"), F.lit(BATCH_ENDING))
     # In well-formed JSON a raw line break can only be spacing between tokens.
     one_line = F.replace(F.replace("envelope", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     sized = rows.join(as_lookup(batches.select("folder", "row_count")), "folder")
-    written = create_files(file_lines(sized, key, F.col("event_id"), one_line), root)
+    written = create_files(file_lines(sized, key, place, one_line), root)
 
     file_entry = F.struct(F.substring_index("key", "/", -1).alias("name"), "sha256", "line_count")
     read_back = (

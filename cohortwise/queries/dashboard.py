@@ -74,7 +74,7 @@ def latest_category_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trust's hundred school-and-question pairs that moved one category most in the latest period."""
     rows = panels.only(models(spark, data_dir)[CHANGE_DRIVERS], category_code=CATEGORY, survey_period=LATEST_PERIOD)
-    largest = panels.largest_contributions(rows, "trust_id")
+    largest = panels.largest_contributions(rows, ["trust_id"])
     return conform(largest, f"trust_id string, {panels.PANEL_SCHEMAS['contributions']}").drop("indicator_label")
 
 

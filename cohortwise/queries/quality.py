@@ -10,7 +10,7 @@ from cohortwise.models.changes import latest_versions
 from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, FACT, LATEST, TREND, DerivedModels
 from cohortwise.models.indicators import protected_cohorts
 from cohortwise.quality import checks, invariants, payloads, reconcile, snapshots
-from cohortwise.quality.suite import INTEGRITY_CHECKS, KEY_COLUMN_TESTS
+from cohortwise.quality.suite import KEY_COLUMN_TESTS, integrity_checks
 from cohortwise.queries import inputs
 from cohortwise.queries.models import change_drivers, response_fact
 from cohortwise.sources.tables import read_table
@@ -27,7 +27,8 @@ def column_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all models, then run every check that must pass whatever the input was."""
-    return checks.run_checks(INTEGRITY_CHECKS, inputs.history_store(spark, data_dir, build=graph.MODELS).snapshot())
+    tables = inputs.history_store(spark, data_dir, build=graph.MODELS).snapshot()
+    return checks.run_checks(integrity_checks(tables), tables)
 
 
 def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Incremental runs repeat the same plans, and the default cache holds too few of their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression costs several JVM calls.

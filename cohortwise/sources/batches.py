@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.json import is_json_object
 from cohortwise.functions.rules import first_that_applies
+from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.sizing import as_lookup, spread
 from cohortwise.storage.objects import create_files, file_lines
 
@@ -19,11 +20,8 @@ def as_file_lines(lines: DataFrame, key: str = "data_file") -> DataFrame:
 
 
 def write_batch_files(lines: DataFrame, root: str) -> DataFrame:
-    """Turn rows of ``batch_lines`` back into files. A gap in the numbers becomes empty lines, keeping them."""
-    in_file = Window.partitionBy("data_file").orderBy("line_number")
-    gap = F.col("line_number") - F.lag("line_number", default=0).over(in_file) - 1
-    padded = lines.withColumn("line_text", F.concat(F.repeat(F.lit("\n"), gap.cast("int")), "line_text"))
-    return create_files(as_file_lines(padded), root)
+    """Turn rows of ``batch_lines`` back into files in which every line has its number again."""
+    return create_files(as_file_lines(_with_gaps_filled(lines)), root)
 
 
 def assess_files(lines: DataFrame) -> DataFrame:
@@ -81,3 +79,18 @@ def as_deliveries(lines: DataFrame, loads: DataFrame) -> DataFrame:
 def own_run_deliveries(lines: DataFrame, files: DataFrame, run_prefix: str) -> DataFrame:
     """Raw history rows for the given files, each file being a load run named after it."""
     return as_deliveries(lines, files.withColumn("load_run_id", F.concat(F.lit(run_prefix), "data_file")))
+
+
+def _with_gaps_filled(lines: DataFrame) -> DataFrame:
+    """Add empty lines wherever a file's line numbers skip some."""
+    number = F.col("line_number")
+    files = lines.groupBy("data_file").agg((F.max(number) > F.count("*")).alias("has_gap"))
+    if files.where("has_gap").isEmpty():
+        return lines
+    numbers = lines.select("data_file", "line_number")
+    numbers = with_preceding(numbers, ["data_file"], ["line_number"], line_before=Running.greatest(number))
+    skipped = (number - F.zeroifnull("line_before") - 1).cast("int")
+    fillers = numbers.where(skipped > 0).select(
+        "data_file", (number - 1).alias("line_number"), F.repeat(F.lit("\n"), skipped - 1).alias("line_text")
+    )
+    return lines.unionByName(fillers, allowMissingColumns=True)

@@ -28,7 +28,7 @@ def read_export_files(spark: SparkSession, root: str) -> DataFrame:
     Spark's multi-line CSV reader gives each file to one task. Here files are split freely, and a line continues
     the record before it if an odd number of quotes precede it.
     """
-    lines = number_lines(scan_text(spark, root, "*.csv", line_ending=RECORD_ENDING), root)
+    lines = number_lines(scan_text(spark.read, root, "*.csv", RECORD_ENDING), root)
     text, in_file = F.col("line_text"), (["data_file"], ["line_number"])
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = with_preceding(lines, *in_file, quotes_before=Running.total(quotes))

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cohortwise.operators.sizing import as_lookup
 from cohortwise.storage.objects import scanned_key
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.scratch import staged
 
 
-def scan_text(
-    spark: SparkSession, root: str, pattern: str = "*", *, line_ending: str = "\n", streaming: bool = False
-) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, root: str, pattern: str, ending: str = "\n") -> DataFrame:
     """The lines of all files below ``root`` whose names match the glob, ready for :func:`number_lines`."""
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.text(root, lineSep=line_ending, pathGlobFilter=pattern, recursiveFileLookup=True)
+    lines = reader.text(root, lineSep=ending, pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -29,9 +27,10 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     """Give each scanned line its ``data_file``, relative to the root, and its ``line_number`` from 1.
 
     A task reads a block of a file in order, so consecutive row ids number the block's lines. Adding the lines
-    of the earlier blocks gives the place in the file without shuffling any text.
+    of the earlier blocks gives the place in the file without shuffling any text. A gzip file is a single block
+    however large it is; staged as Parquet, its lines can be split among tasks for everything that follows.
     """
-    rows = checkpointed(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = staged(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("file_uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("file_uri", "block_start").agg(
         scanned_key(rows.sparkSession, root, F.col("file_uri")).alias("data_file"),
@@ -44,4 +43,4 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The files below ``root`` in the shape of the ``batch_lines`` table."""
-    return number_lines(scan_text(spark, root, pattern), root).drop("file_bytes")
+    return number_lines(scan_text(spark.read, root, pattern), root).drop("file_bytes")

@@ -1,4 +1,4 @@
-"""What a task does with one named file. Content always passes through in chunks, never whole."""
+"""What a task does with a named file. Content always passes through one block at a time, never whole."""
 
 from __future__ import annotations
 
@@ -7,17 +7,17 @@ import hashlib
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import nullcontext
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
-CHUNK_BYTES = 4 * 2**20
-GZIP_LEVEL = 4
+READ_BYTES = 4 * 2**20
+GZIP_LEVEL = 3
 
 _UNSAFE = re.compile(
     r"""
@@ -34,14 +34,16 @@ def stored_name(key: str) -> str:
     return _UNSAFE.sub(lambda found: "".join(f"%{byte:02X}" for byte in found[0].encode()), key)
 
 
-def keyed_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Concatenate each run of rows with the same ``key`` within a batch."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["key"])
-        content = batch["content"]
-        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], content)
-        joined = pc.binary_join(grouped, pa.scalar(b"", content.type))
-        yield from zip(runs.values.to_pylist(), joined.to_pylist(), strict=True)
+def pack(content: bytes) -> bytes:
+    """Gzip one block. Gzipped blocks written one after another are themselves a valid gzip file."""
+    return gzip.compress(content, GZIP_LEVEL, mtime=0)
+
+
+def blocks_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each ``key`` of the sorted rows with a stream of its ``packed`` blocks."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for key, blocks in groupby(rows, itemgetter("key")):
+        yield key, map(itemgetter("packed"), blocks)
 
 
 def summarise(key: str, chunks: Iterable[bytes]) -> dict:
@@ -61,6 +63,10 @@ def summarise(key: str, chunks: Iterable[bytes]) -> dict:
     }
 
 
+def summarise_packed(key: str, blocks: Iterable[bytes]) -> dict:
+    return summarise(key, map(gzip.decompress, blocks))
+
+
 class Folder:
     """Files under a fully qualified root, addressed by key and gzipped if the key ends in ``.gz``."""
 
@@ -75,22 +81,28 @@ class Folder:
         if not self.files.get_file_info(path).is_file:
             return None
         with self.files.open_input_stream(path, compression="gzip" if _is_gzip(key) else None) as stream:
-            return summarise(key, iter(partial(stream.read, CHUNK_BYTES), b""))
+            return summarise(key, iter(partial(stream.read, READ_BYTES), b""))
 
-    def create(self, key: str, chunks: Iterable[bytes]) -> dict:
-        """Write a file under a hidden name and move it into place, so that it appears whole.
+    def create(self, key: str, blocks: Iterable[bytes]) -> dict:
+        """Write packed blocks under a hidden name and move the file into place, so that it appears whole.
 
         Finding the same content there is success, which makes retried tasks and reruns harmless.
         """
         if stored := self.inspect(key):
-            if stored != summarise(key, chunks):
+            if stored != summarise_packed(key, blocks):
                 raise FileExistsError(f"{key} exists with other content")
             return stored
         path = self._path(key)
         self.files.create_dir(posixpath.dirname(path))
         draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.draft")
-        with self.files.open_output_stream(draft, compression=None) as stream, _encoder(key, stream) as out:
-            summary = summarise(key, _copied_to(out, chunks))
+        with self.files.open_output_stream(draft, compression=None) as stream:
+
+            def written(block: bytes) -> bytes:
+                content = gzip.decompress(block)
+                stream.write(block if _is_gzip(key) else content)
+                return content
+
+            summary = summarise(key, map(written, blocks))
         self.files.move(draft, path)
         return summary
 
@@ -100,13 +112,3 @@ class Folder:
 
 def _is_gzip(key: str) -> bool:
     return key.lower().endswith(".gz")
-
-
-def _encoder(key: str, stream: pa.NativeFile):
-    return gzip.GzipFile("", "wb", GZIP_LEVEL, stream, mtime=0) if _is_gzip(key) else nullcontext(stream)
-
-
-def _copied_to(out, chunks: Iterable[bytes]) -> Iterator[bytes]:
-    for chunk in chunks:
-        out.write(chunk)
-        yield chunk

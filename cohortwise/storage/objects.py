@@ -1,16 +1,16 @@
 """Checksums and sinks for text files that must have exact names, such as batches and their manifests.
 
-Spark's own writers choose their file names, and SHA-256 cannot be assembled from parts. Spark therefore
-shuffles and sorts the lines by file, spilling as needed, and each task streams its files in constant memory.
+Spark's own writers choose their file names, so these files are written by tasks. However large a file is, its
+lines are sorted, joined and compressed in blocks all over the cluster. SHA-256 cannot be assembled from parts,
+so one task then streams the file's compressed blocks through the checksum and into storage, in constant memory.
 
-The input of these functions has the columns that :func:`file_lines` gives.
+Every function returns one summary per file: ``key``, ``sha256``, ``line_count`` and ``content_line_count``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +24,8 @@ from cohortwise.storage.scratch import checkpointed
 # Tasks receive this helper with their closure, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(object_io)
 
+LINES_PER_BLOCK = 2_000
+
 _SUMMARY = pa.schema(
     {"key": pa.string(), "sha256": pa.string(), "line_count": pa.int64(), "content_line_count": pa.int64()}
 )
@@ -31,32 +33,41 @@ _SUMMARIES_PER_BATCH = 10_000
 
 
 def file_lines(rows: DataFrame, key: Column, position: Column, text: Column, ending: str = "\n") -> DataFrame:
-    """Describe each row as one line: which file it is in, where in that file, and its bytes."""
+    """Describe each row as one line: which file it is in, a whole number that orders it there, and its bytes."""
     content = F.concat(text, F.lit(ending)).cast("binary")
     return rows.select(key.alias("key"), position.alias("position"), content.alias("content"))
 
 
 def summarise_files(lines: DataFrame) -> DataFrame:
-    """Each file's ``sha256``, ``line_count`` and ``content_line_count``, without writing it."""
+    """Summarise the files that the result of :func:`file_lines` describes, without writing them."""
 
     def summarise(batches):
-        for key, chunks in groupby(object_io.keyed_chunks(batches), itemgetter(0)):
-            yield object_io.summarise(key, map(itemgetter(1), chunks))
+        return starmap(object_io.summarise_packed, object_io.blocks_by_file(batches))
 
-    return _summaries(_in_file_order(lines), summarise)
+    return _summaries(_packed_blocks(lines), summarise)
 
 
 def create_files(lines: DataFrame, root: str) -> DataFrame:
-    """Write the files now and return their summaries. A file that exists with other content fails the job."""
-    paths.make_folder(lines.sparkSession, root)
-    location = paths.qualified(lines.sparkSession, root)
+    """Write the result of :func:`file_lines` now. A file that exists with other content fails the job."""
+    location = _prepared_folder(lines.sparkSession, root)
+
+    def create(batches):
+        return starmap(object_io.Folder(location).create, object_io.blocks_by_file(batches))
+
+    return checkpointed(_summaries(_packed_blocks(lines), create))
+
+
+def create_one_line_files(rows: DataFrame, key: Column, text: Column, root: str) -> DataFrame:
+    """Like :func:`create_files` for rows that are each a whole file, which leaves nothing to sort or join."""
+    location = _prepared_folder(rows.sparkSession, root)
 
     def create(batches):
         folder = object_io.Folder(location)
-        for key, chunks in groupby(object_io.keyed_chunks(batches), itemgetter(0)):
-            yield folder.create(key, map(itemgetter(1), chunks))
+        for batch in batches:
+            for file in batch.to_pylist():
+                yield folder.create(file["key"], [object_io.pack(file["content"])])
 
-    return checkpointed(_summaries(_in_file_order(lines), create))
+    return checkpointed(_summaries(_on_every_core(file_lines(rows, key, F.lit(1), text)), create))
 
 
 def inspect_files(keys: DataFrame, root: str) -> DataFrame:
@@ -68,9 +79,7 @@ def inspect_files(keys: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             yield from filter(None, map(folder.inspect, batch["key"].to_pylist()))
 
-    # Keys are tiny but their files are not, so the number of tasks must not follow the size of this shuffle.
-    tasks = keys.sparkSession.sparkContext.defaultParallelism
-    return checkpointed(_summaries(keys.select("key").distinct().repartition(tasks, "key"), inspect))
+    return checkpointed(_summaries(_on_every_core(keys.select("key")).distinct(), inspect))
 
 
 def scanned_key(spark: SparkSession, root: str, file_uri: Column) -> Column:
@@ -86,8 +95,31 @@ def scanned_key(spark: SparkSession, root: str, file_uri: Column) -> Column:
     return decoded(F.substr(without_scheme(decoded(file_uri)), F.length(prefix) + 1))
 
 
-def _in_file_order(lines: DataFrame) -> DataFrame:
-    return lines.repartition("key").sortWithinPartitions("key", "position").select("key", "content")
+def _packed_blocks(lines: DataFrame) -> DataFrame:
+    """Compress the lines block by block, then bring each file's blocks together in their order."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        in_order = block.sort_by([("position", "ascending"), ("content", "ascending")])
+        packed = object_io.pack(b"".join(in_order["content"].to_pylist()))
+        return block.select(["key", "block"]).slice(0, 1).append_column("packed", pa.array([packed]))
+
+    return (
+        lines.withColumn("block", F.floor(F.col("position") / LINES_PER_BLOCK))
+        .groupBy("key", "block")
+        .applyInArrow(pack, "key string, block bigint, packed binary")
+        .repartition("key")
+        .sortWithinPartitions("key", "block")
+    )
+
+
+def _on_every_core(files: DataFrame) -> DataFrame:
+    """The work lies in opening files, so the number of tasks must not follow the few bytes that name them."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "key")
+
+
+def _prepared_folder(spark: SparkSession, root: str) -> str:
+    paths.make_folder(spark, root)
+    return paths.qualified(spark, root)
 
 
 def _summaries(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]) -> DataFrame:

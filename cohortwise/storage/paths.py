@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Of the folder's file names that match the glob, the one that sorts last."""
+    file_system, resolved = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    found = file_system.globStatus(resolved)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
+def glob_literal(path: str) -> str:
+    """The path as a glob that matches only itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,17 +1,17 @@
 """Named Parquet tables that a job changes together or not at all.
 
-Plain Parquet has neither MERGE nor transactions. A run therefore only ever writes new folders, and ends by
-creating one small commit file that lists the folders of every table. Until that file exists, readers see the
-previous state; if the run is stopped, its folders are simply never listed. Nothing is overwritten or deleted.
+Overwriting a Parquet folder in place leaves a broken table if the job stops midway. A run therefore only writes
+new folders, with Spark's own writer, and ends by creating one small JSON file that lists the folders of every
+table. Readers follow the newest such file. The folders of a stopped run are simply never listed.
 
-An upsert writes just the changed rows, and readers leave out the rows that later changes supersede. Its cost
-follows the size of the change, not of the table.
+This is the only module that knows where tables live, so it is the one to replace on a platform that has a table
+format with ``MERGE``.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.errors import CheckFailed, ConcurrentRun, MissingTable
-from cohortwise.operators.compare import CHANGE, DELETE, INSERT, UPDATE
+from cohortwise.operators.compare import CHANGE, DELETE, UPDATE, without_superseded
 from cohortwise.storage import paths
 from cohortwise.storage.scratch import scratch_folder
 
-UPSERTS_BEFORE_COMPACTION = 32
-_SEQUENCE = "_upsert_number"
+log = logging.getLogger(__name__)
+
+_UPSERT_NUMBER = "_upsert_number"
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in a commit file. ``read_by`` says how many of its folders each consumer has taken."""
+    """A table's entry in a commit file.
+
+    ``folders`` hold plain rows and ``upserts`` hold later changes to them by ``key``. ``read_by`` says how many
+    of the folders each consumer has taken.
+    """
 
     schema: dict
     folders: list[str]
@@ -62,13 +67,10 @@ class Snapshot:
         if not table.upserts:
             return self._scan(schema, table.folders)
 
-        tracked = StructType(list(schema)).add(CHANGE, "string").add(_SEQUENCE, "integer")
+        tracked = StructType(list(schema)).add(CHANGE, "string").add(_UPSERT_NUMBER, "integer")
         rows = self._scan(tracked, table.folders + table.upserts).where(~F.col(CHANGE).eqNullSafe(DELETE))
-        if superseding := table.upserts if table.folders else table.upserts[1:]:
-            later = self._scan(tracked, superseding).where(F.col(CHANGE) != INSERT)
-            same_key = [F.col(f"row.{column}").eqNullSafe(F.col(f"later.{column}")) for column in table.key]
-            is_older = F.zeroifnull(f"row.{_SEQUENCE}") < F.col(f"later.{_SEQUENCE}")
-            rows = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "anti")
+        if later := table.upserts if table.folders else table.upserts[1:]:
+            rows = without_superseded(rows, self._scan(tracked, later), table.key, _UPSERT_NUMBER)
         return rows.select(schema.names)
 
     def table_like(self, name: str, template: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ class Snapshot:
         return table.withColumns({c: F.lit(None).cast(t) for c, t in template.dtypes if c not in table.columns})
 
     def appended_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The rows of an append-only table that an earlier snapshot does not have."""
+        """The rows of an append-only table that an earlier snapshot, taken after its last compaction, lacks."""
         table = self._table(name)
         known = set(earlier._tables[name].folders) if name in earlier else set()
         return self._scan(StructType.fromJson(table.schema), [f for f in table.folders if f not in known])
@@ -89,6 +91,10 @@ class Snapshot:
         table = self._table(name)
         return [self._location(folder) for folder in table.folders + table.upserts]
 
+    def in_new_session(self) -> Snapshot:
+        """The same commit in a session that shares no temporary views with this one."""
+        return Store(self.spark.newSession(), self.store.root).snapshot(self.version)
+
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise MissingTable(f"{self.store.root} has no table {name}")
@@ -112,6 +118,7 @@ class Run(Snapshot):
         self._unchanged = self._commit_text()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
         return self[name]
 
@@ -125,6 +132,7 @@ class Run(Snapshot):
         self._tables.pop(name, None)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if need be. New columns are null in its older rows."""
         table = self._widened(name, rows.schema)
         if table.upserts:
             raise ValueError(f"{name} is maintained by upserts and cannot be appended to")
@@ -133,17 +141,16 @@ class Run(Snapshot):
         return self._scan(rows.schema, [folder])
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Apply at most one change per key. New columns extend the table and are null in its older rows.
+        """Apply at most one change per key by writing only the changes, however large the table is.
 
         ``change_type`` says whether a row is an insert, an update or a delete. Without that column every row
-        is an update, which also inserts an unknown key but makes reading dearer than a declared insert.
+        is an update, which also inserts an unknown key but makes reading dearer than a declared insert. New
+        columns extend the table and are null in its older rows.
         """
         if CHANGE not in changes.columns:
             changes = changes.withColumn(CHANGE, F.lit(UPDATE))
-        if name in self and len(self._tables[name].upserts) >= self.store.upserts_before_compaction:
-            self.replace(name, self[name])
         table = self._widened(name, changes.drop(CHANGE).schema)
-        folder = self._write(name, changes.withColumn(_SEQUENCE, F.lit(len(table.upserts) + 1)))
+        folder = self._write(name, changes.withColumn(_UPSERT_NUMBER, F.lit(len(table.upserts) + 1)))
         self._tables[name] = replace(table, key=list(key), upserts=[*table.upserts, folder])
         return self._scan(changes.schema, [folder])
 
@@ -154,7 +161,17 @@ class Run(Snapshot):
         self._tables[name] = replace(table, read_by={**table.read_by, consumer: len(table.folders)})
         return self._scan(StructType.fromJson(table.schema), unread)
 
+    def compact(self, name: str) -> bool:
+        """Rewrite a table of several folders as one, unless a consumer has yet to take some of them."""
+        table = self._table(name)
+        if len(self.folders(name)) < 2 or any(taken < len(table.folders) for taken in table.read_by.values()):
+            return False
+        self.replace(name, self[name])
+        self._tables[name] = replace(self._tables[name], read_by=dict.fromkeys(table.read_by, 1))
+        return True
+
     def commit(self) -> None:
+        """Make the run's changes visible. A run that changed nothing leaves no commit."""
         text = self._commit_text()
         if text == self._unchanged:
             return
@@ -162,6 +179,7 @@ class Run(Snapshot):
             paths.create_text(self.spark, self.store.commit_file(self.version + 1), text)
         except FileExistsError:
             raise ConcurrentRun(f"{self.store.root} has moved on from version {self.version}") from None
+        log.info("Committed version %d of %s", self.version + 1, self.store.root)
 
     def _commit_text(self) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
@@ -184,14 +202,19 @@ class Run(Snapshot):
 
 
 class Store:
-    """A folder of tables, written by one job at a time and read by any number."""
+    """A folder of tables, written by one job at a time and read by any number.
 
-    def __init__(
-        self, spark: SparkSession, root: str, upserts_before_compaction: int = UPSERTS_BEFORE_COMPACTION
-    ) -> None:
+    ::
+
+        with store.run() as run:
+            run.append("raw_deliveries", deliveries)
+            run.upsert("load_runs", attempts, key=["run_id"])
+        store["load_runs"].show()
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.upserts_before_compaction = upserts_before_compaction
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -202,6 +225,7 @@ class Store:
         return self.snapshot()[name]
 
     def snapshot(self, version: int | None = None) -> Snapshot:
+        """All tables as of one commit, the latest unless another is named."""
         return Snapshot(self, self.latest_version() if version is None else version)
 
     @contextmanager
@@ -211,23 +235,19 @@ class Store:
         yield run
         run.commit()
 
-    def apply_once(self, feed: str, number: int, work: Callable[[Run], object]) -> None:
-        """Do the work for one numbered portion of a feed, unless a commit has recorded it already."""
+    def apply_once(self, feed: str, number: int, work: Callable[[Run], object]) -> bool:
+        """Do the work for one numbered portion of a feed. Returns False if a commit had recorded it already."""
         with self.run() as run:
-            if number > run.marks.get(feed, -1):
+            is_new = number > run.marks.get(feed, -1)
+            if is_new:
                 work(run)
                 run.marks[feed] = number
+        return is_new
 
     def latest_version(self) -> int:
-        """Commits are numbered from 1 without gaps, so the last is found without listing them all."""
-
-        def is_missing(version: int) -> bool:
-            return not paths.exists(self.spark, self.commit_file(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
+        """The number of the newest commit; 0 for an empty store."""
+        newest = paths.last_name(self.spark, f"{self.root}/commits", "*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}.json"

@@ -18,6 +18,8 @@ from cohortwise.streaming.sink import start_stream
 
 AUTO_RUN_PREFIX = "auto:"
 PAUSE_POLL_SECONDS = 2
+# A backlog is worked off in commits of this many files, so that a failure late in it loses little work.
+FILES_PER_BATCH = 100_000
 
 
 def follow_landing(
@@ -27,6 +29,7 @@ def follow_landing(
     refresh: bool = False,
     arrivals: DataFrame | None = None,
     every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each new, sound batch file below ``folder`` to the raw history once, and log every file's outcome.
 
@@ -49,5 +52,5 @@ def follow_landing(
         while is_ingest_paused(store):
             time.sleep(PAUSE_POLL_SECONDS)
 
-    files = scan_text(store.spark, folder, f"*{BATCH_ENDING}", streaming=True)
+    files = scan_text(store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, f"*{BATCH_ENDING}")
     return start_stream(files, store, "landing", ingest, every=every, wait_for_turn=wait_while_paused)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwise.errors import ConcurrentRun
 from cohortwise.storage.store import Run, Store
 
+log = logging.getLogger(__name__)
+
 COMMIT_ATTEMPTS = 5
 
 
@@ -25,23 +28,29 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch inside a run of the store.
 
-    The batch's number is committed with its tables, so a batch that Spark repeats after a restart is skipped.
-    With ``every``, such as ``"5 minutes"``, the query keeps running; otherwise it ends once it has caught up.
+    The batch's number is committed with its tables, so a batch that Spark repeats after a restart is not applied
+    again. With ``every``, such as ``"5 minutes"``, the query keeps running; otherwise it ends once it has caught up.
     """
 
     def commit(rows: DataFrame, number: int) -> None:
-        for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
-            wait_for_turn()
+        wait_for_turn()
+        if not store.apply_once(feed, number, lambda run: apply(run, rows)):
+            log.info("Batch %d of %s was committed before the restart", number, feed)
+            # An aggregation saves its state only when its rows are read, and the next batch starts from that state.
+            rows.write.format("noop").mode("append").save()
+
+    def commit_with_retries(rows: DataFrame, number: int) -> None:
+        for _ in range(COMMIT_ATTEMPTS - 1):
             try:
-                return store.apply_once(feed, number, lambda run: apply(run, rows))
+                return commit(rows, number)
             except ConcurrentRun:
-                if not attempts_left:
-                    raise
+                log.warning("Another run committed first; applying batch %d of %s again", number, feed)
+        return commit(rows, number)
 
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{feed}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(commit)
+        .foreachBatch(commit_with_retries)
         .start()
     )

@@ -15,7 +15,7 @@ from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.checks import run_checks
 from cohortwise.quality.invariants import invariant_report
 from cohortwise.quality.snapshots import stale_documents
-from cohortwise.quality.suite import INTEGRITY_CHECKS
+from cohortwise.quality.suite import INTEGRITY_CHECKS, integrity_checks
 from cohortwise.storage.store import Store
 from tests.rows import BAD, FINE, SCALES, bag, by, cohort, deliveries, envelope, table, withdrawal
 
@@ -71,7 +71,9 @@ def built(spark, catalog, tmp_path_factory):
 
 def test_a_build_reports_bad_input_and_passes_every_integrity_check(built):
     assert (built[build.QUARANTINE].count(), built[build.INCOMPLETE].count()) == (1, 2)
-    assert bag(run_checks(INTEGRITY_CHECKS, built.snapshot()), "passed") == {(True,): len(INTEGRITY_CHECKS)}
+    checks = integrity_checks(built.snapshot())
+    assert {check.model for check in checks} == {RAW, *MODELS} - {graph.CURRENT}
+    assert bag(run_checks(checks, built.snapshot()), "passed") == {(True,): len(checks)}
 
 
 def test_damaged_tables_are_found(built):

@@ -18,7 +18,7 @@ CHANGES = "key string, value int, change_type string"
 
 
 def test_upserts_behave_like_a_dict_across_compactions_and_old_versions_stay(spark, tmp_path):
-    store, rng, states = Store(spark, str(tmp_path), upserts_before_compaction=3), random.Random(4), [{}]
+    store, rng, states = Store(spark, str(tmp_path)), random.Random(4), [{}]
     for value in range(5):
         state, changes = dict(states[-1]), []
         for key in rng.sample([None, *"abcde"], 4):
@@ -27,6 +27,8 @@ def test_upserts_behave_like_a_dict_across_compactions_and_old_versions_stay(spa
             state.pop(key, None)
             state |= {} if change == "delete" else {key: value}
         with store.run() as run:
+            if value == 3:
+                assert run.compact("items")
             run.upsert("items", frame(spark, changes, CHANGES), ["key"])
         states.append(state)
     for version, state in enumerate(states[1:], 1):

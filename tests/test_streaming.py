@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,7 @@ from cohortwise.plans.recover import ingest_paused
 from cohortwise.storage.store import Store
 from cohortwise.streaming import changes, monitors
 from cohortwise.streaming.ingest import follow_landing
-from tests.rows import bag, by, day, deliveries, envelope, frame, withdrawal, write_gzip
+from tests.rows import bag, by, day, deliveries, envelope, frame, table, withdrawal, write_gzip
 
 
 def arrive(rows, folder):
@@ -18,20 +20,27 @@ def arrive(rows, folder):
     return rows.sparkSession.readStream.schema(rows.schema).parquet(str(folder))
 
 
-def test_ingest_waits_while_paused_and_repeats_nothing_after_a_stop(store, tmp_path, monkeypatch):
-    landing = tmp_path / "landing"
-    write_gzip(landing / "date=1/a.ndjson.gz", [envelope("e1", "d1"), "", envelope("e2", "d2")])
-    # The cut-off line is made up for this test.
-    write_gzip(landing / "bad.ndjson.gz", [envelope("e3", "d3"), '{"event_id":'])
-    write_gzip(landing / "partial.ndjson.gz.tmp", [envelope("e4", "d4")])
+@contextmanager
+def stopped_after_the_commit():
+    """Stop a stream at its worst moment: the store has the batch, but Spark has not yet recorded that."""
     apply_once = Store.apply_once
 
-    def stop_before_spark_records_the_batch(*args):
+    def commit_and_stop(*args):
         apply_once(*args)
         raise InterruptedError
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Store, "apply_once", stop_before_spark_records_the_batch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "apply_once", commit_and_stop)
+        yield
+
+
+def test_ingest_waits_while_paused_and_repeats_nothing_after_a_stop(store, tmp_path):
+    landing = tmp_path / "landing"
+    write_gzip(landing / "date=1/a.ndjson.gz", [envelope("e1", "d1"), "", envelope("e2", "d2")])
+    # The cut-off line is made up for this test.
+    write_gzip(landing / "bad.ndjson.gz", [envelope("e3", "d3"), '{"event_id":'])
+    write_gzip(landing / "partial.ndjson.gz.tmp", [envelope("e4", "d4")])
+    with stopped_after_the_commit():
         with ingest_paused(store):
             query = follow_landing(store, str(landing))
             assert not query.awaitTermination(3)
@@ -67,3 +76,14 @@ def test_a_start_notice_never_reopens_an_ended_run(spark, store, tmp_path):
     for notices in ([end, end], starts):
         monitors.follow_run_notices(arrive(frame(spark, notices, schema), tmp_path / "feed"), store).awaitTermination()
     assert bag(monitors.batch_attempts(store[monitors.RUN_STATES])) == {("b", 1, 0, 1, "r2", "RUNNING", None): 1}
+
+
+def test_an_aggregating_stream_keeps_its_counts_when_stopped_between_commit_and_checkpoint(spark, store, tmp_path):
+    def catch_up(*queries):
+        log = table(spark, "query_history", queries)
+        monitors.follow_failed_queries(arrive(log, tmp_path / "feed"), store).awaitTermination()
+
+    with stopped_after_the_commit(), pytest.raises(StreamingQueryException):
+        catch_up((1, "APP_WH", "FAIL", None, day(0)))
+    catch_up((2, "APP_WH", "SUCCESS", "", day(0)), (3, "APP_WH", "FAIL", "expected_failure", day(0)))
+    assert bag(store[monitors.FAILED_QUERY_WINDOWS], "query_count", "failed_query_count") == {(2, 1): 24}
