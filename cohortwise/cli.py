@@ -141,7 +141,8 @@ def answer_requests(spark: SparkSession, args: Namespace) -> int:
 
 def publish_marts(spark: SparkSession, args: Namespace) -> int:
     """Publish the aggregate marts with one folder per trust."""
-    report = tenants.publish_to_tenants(Store(spark, args.store).snapshot(), Store(spark, args.output))
+    marts, publication = Store(spark, args.store).snapshot(), Store(spark, args.output)
+    report = tenants.publish_to_tenants(marts, publication, protect_trend=args.protect_trend)
     return _report(report, F.col("leaked_rows") > 0)
 
 
@@ -202,7 +203,8 @@ def parser() -> argparse.ArgumentParser:
     recovery.add_argument("--discard-history", action="store_true", help="confirm that the raw history may go")
     command("check", check_store, "store")
     freshness = command("freshness", check_freshness, "store")
-    command("tenants", publish_marts, "store", "output")
+    publication = command("tenants", publish_marts, "store", "output")
+    publication.add_argument("--protect-trend", action="store_true", help="hide small groups in the trend as well")
     command("answer", answer_requests, "store", "tables", "output")
     export = command("export", export_trends, "store", "output")
     export.add_argument("--question", required=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numbers import rate
 from cohortwise.models.changes import SUBMISSION_COLUMNS
-from cohortwise.models.privacy import SCHOOL_PERIOD
+from cohortwise.models.privacy import SCHOOL_PERIOD, is_small, protected
 from cohortwise.operators.sizing import as_lookup
 from cohortwise.operators.skew import clustered
 
@@ -88,3 +88,9 @@ def trend_from_counts(counts: DataFrame, *extra: Column) -> DataFrame:
 def school_trend(fact: DataFrame) -> DataFrame:
     """Counts and adverse rate per school, classification, period and question. Nothing is suppressed here."""
     return trend_from_counts(count_responses(fact, TREND_KEY))
+
+
+def protected_trend(trend: DataFrame) -> DataFrame:
+    """The trend without the adverse count and rate of small groups, which are flagged ``is_suppressed``."""
+    hidden = {name: protected(F.col(name)) for name in ("adverse_response_count", "adverse_response_rate")}
+    return trend.withColumns({**hidden, "is_suppressed": is_small()})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.json import canonical_json
 from cohortwise.models.changes import (
+    ARRIVAL_ORDER,
     VERSION_ORDER,
     first_deliveries,
     latest_versions,
@@ -14,14 +15,14 @@ from cohortwise.models.changes import (
     valid_deliveries,
 )
 from cohortwise.operations.drift import ANNOUNCED_REVISION
-from cohortwise.operators.compare import stack
+from cohortwise.operators.compare import repeated_keys, stack
 from cohortwise.operators.components import connected_components
 from cohortwise.operators.keyed import first_per_key
 from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.sizing import as_lookup
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.scratch import checkpointed, staged
 
-_LINEAGE = ("event_id", "source_file", "source_file_row_number", "loaded_at")
+_LINEAGE = ("event_id", *ARRIVAL_ORDER)
 
 
 def late_versions(events: DataFrame) -> DataFrame:
@@ -45,18 +46,27 @@ def late_versions(events: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_deliveries(valid: DataFrame) -> DataFrame:
-    """The lineage of events delivered more than once, and whether their payloads differ as JSON values."""
+def duplicate_deliveries(raw: DataFrame) -> DataFrame:
+    """The lineage of events with several valid deliveries, and whether their payloads differ as JSON values.
+
+    Comparing payloads costs more than typing them, so only the envelopes of repeated events are read again.
+    """
+    deliveries = checkpointed(valid_deliveries(type_deliveries(raw)).select(*_LINEAGE))
+    repeats = staged(deliveries.join(as_lookup(repeated_keys(deliveries, ["event_id"])), "event_id", "semi"))
     payload = F.sha2(F.coalesce(canonical_json("envelope", "$.payload"), F.lit("")), 256)
-    deliveries = checkpointed(valid.select(*_LINEAGE, payload.alias("payload")))
-    physical = deliveries.groupBy("event_id").agg(
-        F.count("*").alias("physical_delivery_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        (F.min("payload") != F.max("payload")).alias("payload_differs"),
+    physical = (
+        raw.join(as_lookup(repeats.distinct()), list(ARRIVAL_ORDER))
+        .withColumn("payload", payload)
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("physical_delivery_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            (F.min("payload") != F.max("payload")).alias("payload_differs"),
+        )
     )
     logical = (
-        first_deliveries(deliveries)
+        first_deliveries(repeats)
         .groupBy("event_id")
         .agg(
             F.min("source_file").alias("first_source_file"),
@@ -64,8 +74,7 @@ def duplicate_deliveries(valid: DataFrame) -> DataFrame:
             F.count("*").alias("logical_event_count"),
         )
     )
-    repeated = physical.where(F.col("physical_delivery_count") > 1)
-    return repeated.join(logical, "event_id").select(
+    return physical.join(logical, "event_id").select(
         "event_id",
         "physical_delivery_count",
         "file_count",

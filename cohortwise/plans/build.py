@@ -112,7 +112,8 @@ def full_refresh(
 def require_empty_quarantine(run: Run) -> None:
     """Fail the run if any delivery was set aside, for feeds where no figures are better than incomplete ones."""
     if refused := run[QUARANTINE].drop("envelope").first():
-        raise CheckFailed(f"Line {refused.source_file_row_number} of {refused.source_file} has a bad {refused.reason}")
+        place = f"Line {refused.source_file_row_number} of {refused.source_file}"
+        raise CheckFailed(f"{place} fails the requirement {refused.reason!r}")
 
 
 def outcome_report(spark: SparkSession, outcomes: Iterable[ModelOutcome]) -> DataFrame:

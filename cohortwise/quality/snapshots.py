@@ -24,11 +24,17 @@ def fact_changes(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
 
 
 def stale_documents(snapshot: Tables, truth: Tables) -> DataFrame:
-    """The submissions whose stored winner or stored fact rows are not those that the history gives."""
+    """The submissions whose stored winner or stored fact rows are not those that the history gives.
+
+    ``missing_fact_rows`` and ``surplus_fact_rows`` count the rows that the snapshot lacks or should not have, so a
+    changed answer counts in both. ``withdrawn_but_present`` marks answers that outlived their withdrawal.
+    """
     sides = stack([snapshot[FACT].withColumn("is_stored", F.lit(True)), truth[FACT].withColumn("is_true", F.lit(True))])
     stored, true = F.col("stored"), F.col("true")
+    # A submission has one row per question, so a single shuffle by submission serves both groupings and the joins.
     fact_rows = (
-        sides.groupBy(*FACT_KEY, *FACT_CONTENT)
+        sides.repartition("document_id")
+        .groupBy(*FACT_KEY, *FACT_CONTENT)
         .agg(F.count("is_stored").alias("stored"), F.count("is_true").alias("true"))
         .groupBy("document_id")
         .agg(

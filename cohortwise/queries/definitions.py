@@ -15,11 +15,12 @@ _INCLUDE = re.compile(r"\{([a-z_]+)(?::([a-z_]+))?\}")
 
 @cache
 def sql_files() -> dict[str, Path]:
+    """The SQL files by the name of what they compute."""
     return {path.stem: path for path in sorted(Path(__file__).with_name("sql").glob("*/*.sql"))}
 
 
-def definition(name: str) -> str:
-    """One self-contained statement over views that are named like the input tables."""
+def definition_steps(name: str) -> dict[str, str]:
+    """The named statements that lead up to a result, in order. The last is the result itself."""
     steps: dict[str, str] = {}
 
     def include(step: str, history: str | None) -> str:
@@ -31,5 +32,11 @@ def definition(name: str) -> str:
             steps[alias] = _INCLUDE.sub(lambda found: include(found[1], found[2] or history), text)
         return alias
 
-    result = include(name, None)
-    return "with " + ",\n".join(f"{alias} as (\n{text})" for alias, text in steps.items()) + f"\nselect * from {result}"
+    include(name, None)
+    return steps
+
+
+def definition(name: str) -> str:
+    """One self-contained statement over views that are named like the input tables."""
+    steps = ",\n".join(f"{alias} as (\n{text})" for alias, text in definition_steps(name).items())
+    return f"with {steps}\nselect * from {name}"

@@ -67,6 +67,11 @@ def school_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.models(spark, data_dir)[graph.TREND]
 
 
+def protected_school_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school trend with the adverse figures of groups under ten hidden, for readers outside the data team."""
+    return responses.protected_trend(school_trend(spark, data_dir))
+
+
 def survey_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in use, in season order and with display labels."""
     return calendar.survey_periods(changes.live_submissions(changes.latest_versions(inputs.events(spark, data_dir))))

@@ -5,7 +5,8 @@ with answers as (
     from (
         select
             export_file, record_number, nullif(trimmed[3], '') as school_classification,
-            unnest(range(569)) as source_position, unnest(trimmed) as cell
+            unnest(range((select max(source_position) + 1 from indicator_catalog))) as source_position,
+            unnest(trimmed) as cell
         from {accepted_responses}
     )
     join indicator_catalog using (source_position)

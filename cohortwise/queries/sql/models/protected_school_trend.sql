@@ -1,0 +1,7 @@
+select
+    * replace (
+        case when eligible_submission_count >= 10 then adverse_response_count end as adverse_response_count,
+        case when eligible_submission_count >= 10 then adverse_response_rate end as adverse_response_rate
+    ),
+    eligible_submission_count < 10 as is_suppressed
+from {school_trend}

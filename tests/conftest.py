@@ -9,6 +9,7 @@ from cohortwise.models.catalog import answer_dimension
 from cohortwise.session import local_session
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
+from tests.odd_tables import write_odd_tables
 from tests.rows import QUESTIONS, SCALES, table
 
 
@@ -30,6 +31,13 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def catalog(spark):
     """Three questions and their scales."""

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import hashlib
+import io
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.queries.definitions import definition
-from cohortwise.sources.tables import SCHEMAS, table_path
+from cohortwise.sources.exports import FIELD_COUNT
+from cohortwise.sources.tables import SCHEMAS
 
 BAD, FINE = "Very often", "Not once"
 QUESTIONS = [
@@ -31,10 +32,14 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
-def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+def arrow_rows(rows, schema: str) -> pa.Table:
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return pa.Table.from_pylist(records, to_arrow_schema(declared))
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
@@ -87,7 +92,7 @@ def batch_lines(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
     return table(spark, "batch_lines", rows)
 
 
-def manifest(name: str, batch_id: str, data_file: str, lines: list[str], **changed) -> tuple:
+def manifest(name: str, batch_id: str, data_file: str, lines: list[str], /, **changed) -> tuple:
     """A row of ``batch_manifests`` that describes the lines truthfully, apart from what is changed."""
     declared = {
         "manifest_file": name,
@@ -102,6 +107,21 @@ def manifest(name: str, batch_id: str, data_file: str, lines: list[str], **chang
     return tuple((declared | changed).values())
 
 
+def csv_record(cells: dict[int, str]) -> str:
+    """A record of an export's full width that is blank but for the given positions."""
+    out = io.StringIO()
+    csv.writer(out).writerow(cells.get(position, "") for position in range(FIELD_COUNT))
+    return out.getvalue().removesuffix("\r\n")
+
+
+def export(*responses: str) -> list[str]:
+    return ["\ufeff" + csv_record({1: "About you", 2: "Unnamed: 2"}), csv_record({1: "Form", 2: "School"}), *responses]
+
+
+def response(form: str, authority: str = "Vale") -> str:
+    return csv_record({1: form, 2: " Upper ", 3: authority, 4: "Année 7", 293: BAD, 568: 'private "text"\r\nhere'})
+
+
 def sha256(lines, ending: str = "\n") -> str:
     return hashlib.sha256("".join(line + ending for line in lines).encode()).hexdigest()
 
@@ -131,12 +151,3 @@ def by(rows: DataFrame, key: str, *values: str) -> dict:
     keyed = {row[0]: row[1] if len(values) == 1 else row[1:] for row in found}
     assert len(keyed) == len(found), f"{key} is not unique"
     return keyed
-
-
-def defined_rows(name: str, data_dir: str) -> pa.Table:
-    """What DuckDB gives for the SQL definition of that name."""
-    with duckdb.connect() as connection:
-        connection.sql("set timezone = 'UTC'")
-        for source in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, source)).create_view(source)
-        return connection.sql(definition(name)).to_arrow_table()

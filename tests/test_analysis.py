@@ -12,7 +12,8 @@ from cohortwise.analysis import disclosure, forecast, mix, peers
 from cohortwise.models.graph import INDICATORS
 from cohortwise.queries import analysis as analysis_queries
 from cohortwise.queries import inputs
-from tests.rows import by, defined_rows, frame
+from tests.definitions import defined_rows
+from tests.rows import by, frame
 
 CELLS = """trust_id string, school_id string, survey_period string, category_code string, question_code string,
     eligible_submission_count long, answered_response_count long, adverse_response_count long"""

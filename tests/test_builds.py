@@ -4,13 +4,14 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortwise.errors import CheckFailed
 from cohortwise.models import graph
 from cohortwise.models.graph import EVENTS, FACT, LATEST, MODELS, RAW, TREND, DerivedModels
 from cohortwise.operators.compare import stack
-from cohortwise.plans import build, incremental, tenants
+from cohortwise.plans import build, incremental, tenants, views
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.checks import run_checks
 from cohortwise.quality.invariants import invariant_report
@@ -126,3 +127,23 @@ def test_each_tenant_reads_only_its_own_rows_of_the_latest_publication(built, st
     with pytest.raises(CheckFailed, match="document_id"):
         tenants.publish_to_tenants(marts | {TREND: built[FACT]}, store)
     assert store.latest_version() == 2
+
+
+def test_small_groups_can_be_hidden_in_the_published_trend(built, store):
+    tenants.publish_to_tenants(built.snapshot(), store, protect_trend=True)
+    assert by(store[TREND], "trust_id", "adverse_response_count") == {"north": 2, "North": 2, "../x=y": None}
+
+
+def test_a_tenants_sql_sees_only_its_own_aggregates(spark, built):
+    operator, tenant = views.operator_session(built.snapshot()), views.tenant_session(built.snapshot(), "North")
+    assert operator.table(graph.CURRENT).count() == 28
+    assert {view.name for view in tenant.catalog.listTables()} == set(tenants.DATASETS)
+    assert set(bag(tenant.sql(f"select trust_id from {graph.INDICATORS}"))) == {("North",)}
+    with pytest.raises(AnalysisException):
+        tenant.sql(f"select * from {FACT}")
+    assert not spark.catalog.tableExists(FACT)
+
+
+def test_a_strict_build_fails_on_an_invalid_delivery(built):
+    with pytest.raises(CheckFailed, match="Line 31 of day_0.ndjson.gz"), built.run() as run:
+        build.require_empty_quarantine(run)

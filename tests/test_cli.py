@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from cohortwise.cli import main
 from cohortwise.models.graph import FACT, LATEST
 from cohortwise.sources.tables import SCHEMAS
-from tests.rows import QUESTIONS, SCALES, sha256, withdrawal, write_gzip
-from tests.test_exports import export, response
+from tests.rows import QUESTIONS, SCALES, export, response, sha256, withdrawal, write_gzip
 
 
 def test_from_csv_exports_through_a_withdrawal_to_a_trust_export(spark, store, tmp_path, capsys):

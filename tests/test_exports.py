@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import csv
-import io
 import json
 import re
 import unicodedata
@@ -14,21 +13,8 @@ from cohortwise.queries import exports as export_queries
 from cohortwise.sources import exports
 from cohortwise.sources.catalog_files import read_catalog_csv, write_catalog_csv
 from cohortwise.sources.tables import table_path
-from tests.rows import BAD, bag, by, defined_rows, folder_state, read_gzip, sha256, table
-
-
-def record(cells: dict[int, str], width: int = exports.FIELD_COUNT) -> str:
-    out = io.StringIO()
-    csv.writer(out).writerow(cells.get(position, "") for position in range(width))
-    return out.getvalue().removesuffix("\r\n")
-
-
-def export(*responses: str) -> list[str]:
-    return ["\ufeff" + record({1: "About you", 2: "Unnamed: 2"}), record({1: "Form", 2: "School"}), *responses]
-
-
-def response(form: str, authority: str = "Vale") -> str:
-    return record({1: form, 2: " Upper ", 3: authority, 4: "Année 7", 293: BAD, 568: 'private "text"\r\nhere'})
+from tests.definitions import defined_rows
+from tests.rows import BAD, bag, by, export, folder_state, read_gzip, response, sha256, table
 
 
 def as_tables(spark, files: dict[str, list[str]]):

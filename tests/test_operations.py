@@ -9,7 +9,8 @@ from cohortwise.models.changes import type_deliveries
 from cohortwise.operations import feeds, health, spend
 from cohortwise.operators.compare import stack
 from cohortwise.queries import operations as operation_queries
-from tests.rows import bag, by, day, defined_rows, deliveries, envelope, table
+from tests.definitions import defined_rows
+from tests.rows import bag, by, day, deliveries, envelope, table
 
 NOW = day(100)
 

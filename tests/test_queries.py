@@ -1,16 +1,15 @@
-"""Every ready-made query that SQL can state gives the rows of its DuckDB definition."""
+"""Every ready-made query that SQL can state gives the rows of its DuckDB definition, on sample and on odd tables."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortwise.queries.definitions import sql_files
+from cohortwise.queries.definitions import definition, sql_files
 from cohortwise.queries.registry import all_queries
-from tests.rows import defined_rows
+from tests.definitions import assert_same_rows, defined_rows, input_views
 
 QUERIES = all_queries()
 # Automatic ingest stamps rows with the present time, so its definition leaves that column out.
@@ -18,31 +17,32 @@ DEFINITIONS = {name: name for name in QUERIES if name in sql_files()} | {"stream
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def folders(data_dir, odd_dir) -> dict[str, str]:
+    return {"sample": data_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     """Small queries spend their time on planning, so the selected ones are run several at a time."""
 
-    def both(name: str) -> tuple[pa.Table, pa.Table]:
-        return QUERIES[name](spark, data_dir).toArrow(), defined_rows(DEFINITIONS[name], data_dir)
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(both, name) for name in selected}
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(results, name):
-    actual, expected = results[name].result()
-    if DEFINITIONS[name] != name:
-        actual = actual.select(expected.column_names)
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows > 0
-
-    exact_first = sorted(actual.schema, key=lambda column: pa.types.is_floating(column.type))
-    actual, expected = (rows.sort_by([(c.name, "ascending") for c in exact_first]) for rows in (actual, expected))
-    for column in actual.schema:
-        got, wanted = actual[column.name], expected[column.name].cast(column.type)
-        if pa.types.is_floating(column.type):
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-12, err_msg=column.name)
-        else:
-            assert got.equals(wanted), column.name
+def test_query_matches_its_definition(results, folders, name, tables):
+    expected = defined_rows(DEFINITIONS[name], folders[tables])
+    actual = results[name, tables].result()
+    assert expected.num_rows > 0
+    assert_same_rows(actual if DEFINITIONS[name] == name else actual.drop_columns("loaded_at"), expected)
+
+
+def test_a_definition_gives_the_same_rows_as_one_statement_and_step_by_step(odd_dir):
+    whole = input_views(odd_dir).sql(definition("trend_restatements")).to_arrow_table()
+    assert_same_rows(whole, defined_rows("trend_restatements", odd_dir))

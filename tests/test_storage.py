@@ -74,6 +74,18 @@ def test_a_consumer_takes_each_appended_row_once(spark, store):
         assert (run.take_unread("log", "reader").count(), run.take_unread("log", "other").count()) == (3, 5)
 
 
+def test_compaction_waits_for_consumers_and_repeats_no_row_for_them(spark, store):
+    with store.run() as run:
+        run.append("log", spark.range(2))
+        run.take_unread("log", "reader")
+        run.append("log", spark.range(3))
+        assert not run.compact("log")
+        assert run.take_unread("log", "reader").count() == 3
+        assert run.compact("log")
+        run.append("log", spark.range(4))
+        assert (run.take_unread("log", "reader").count(), run["log"].count()) == (4, 9)
+
+
 def test_new_columns_extend_a_table_but_types_cannot_change(spark, store):
     with store.run() as run:
         run.upsert("items", spark.range(2), ["id"])
@@ -115,6 +127,13 @@ def test_checksums_stream_over_many_batches(spark):
     }
 
 
+def test_lines_keep_their_numbers_across_gaps(spark, tmp_path):
+    numbered = {2: "a", 3: "b", 5: "c", 5_000: "d"}
+    rows = [("gaps.gz", number, text, day(0)) for number, text in numbered.items()]
+    write_batch_files(table(spark, "batch_lines", rows), str(tmp_path))
+    assert by(read_lines(spark, str(tmp_path)).where("line_text != ''"), "line_number", "line_text") == numbered
+
+
 def test_a_file_is_never_overwritten(spark, tmp_path):
     write_batch_files(batch_lines(spark, {"a.gz": ["one"]}), str(tmp_path))
     before = folder_state(tmp_path)
