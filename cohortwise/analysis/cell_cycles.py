@@ -46,6 +46,7 @@ def _graph(patterns: Sequence[str], weights: Sequence[int]):
             totals = pattern["is_total"] + (question is None)
             # Every cell costs about 1; among equally few, totals and later rows are the dearer ones.
             costs[cell] = weight * (1 + 0.01 * totals + 0.001 * row / len(patterns))
+            # A row or column total stands on the other side of its equation, so it is crossed the other way round.
             start, end = cell[::-1] if totals == 1 else cell
             if state["can_rise"]:
                 arcs[start].append((end, cell))

@@ -6,15 +6,15 @@ period to the trust's usual mix of both, so that what movement remains lies in t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.models.catalog import with_question
 from cohortwise.models.privacy import placed, protected
 from cohortwise.models.responses import count_responses, response_fact
 from cohortwise.operators.keyed import null_safe_join
-from cohortwise.operators.sizing import as_lookup
-from cohortwise.storage.scratch import checkpointed, staged
+from cohortwise.operators.skew import with_group_totals
+from cohortwise.storage.scratch import staged
 
 RAKING_PASSES = 10
 MAX_CELLS_PER_TASK = 200_000
@@ -32,25 +32,16 @@ def raking_weights(
     Submissions of one such cell always share their weight, so only cells are raked. A trust and period with few
     enough of them is raked inside one partition without further shuffles; larger ones are raked by joins.
     """
-    cells = checkpointed(placed(submissions).groupBy(*_CELL).agg(F.count("*").alias("submissions")))
-    sizes = cells.groupBy(*_GROUP).agg((F.count("*") > max_cells_per_task).alias("is_large"))
-    targeted = cells.join(as_lookup(sizes), _GROUP).withColumn("mass", F.col("submissions").cast("double"))
+    cells = staged(placed(submissions).groupBy(*_CELL).agg(F.count("*").alias("submissions")))
+    targeted = with_group_totals(cells, _GROUP, "school_id", is_large=F.count("*") > max_cells_per_task)
     for margin in _MARGINS:
         targeted = null_safe_join(targeted, _targets(cells, margin), [*_GROUP, margin])
-    targeted = staged(targeted)
-
-    raked = targeted.where(~F.col("is_large")).repartition(*_GROUP)
-    for margin in _MARGINS * passes:
-        total = F.sum("mass").over(Window.partitionBy(*_GROUP, margin))
-        raked = raked.withColumn("mass", F.col("mass") * F.col(f"{margin}_target") / total)
+    targeted = staged(targeted.withColumn("mass", F.col("submissions").cast("double")))
 
+    raked = _raked_in_place(targeted.where(~F.col("is_large")), passes)
     large = targeted.where("is_large")
     if not large.isEmpty():
-        for margin in _MARGINS * passes:
-            totals = large.groupBy(*_GROUP, margin).agg(F.sum("mass").alias("total"))
-            scaled = F.col("mass") * F.col(f"{margin}_target") / F.col("total")
-            large = staged(null_safe_join(large, totals, [*_GROUP, margin]).withColumn("mass", scaled).drop("total"))
-        raked = raked.unionByName(large)
+        raked = raked.unionByName(_raked_by_joins(large, passes))
     return raked.select(*_CELL, (F.col("mass") / F.col("submissions")).alias("weight"))
 
 
@@ -75,6 +66,28 @@ def _targets(cells: DataFrame, margin: str) -> DataFrame:
     """Share each period's submissions among the margin's values present, by their size over all periods."""
     present = cells.groupBy(*_GROUP, margin).agg(F.sum("submissions").alias("present"))
     usual = present.withColumn("usual", F.sum("present").over(Window.partitionBy("trust_id", margin)))
-    scales = usual.groupBy(*_GROUP).agg((F.sum("present") / F.sum("usual")).alias("scale"))
-    target = (F.col("usual") * F.col("scale")).alias(f"{margin}_target")
-    return usual.join(as_lookup(scales), _GROUP).select(*_GROUP, margin, target)
+    scaled = with_group_totals(usual, _GROUP, margin, scale=F.sum("present") / F.sum("usual"))
+    return scaled.select(*_GROUP, margin, (F.col("usual") * F.col("scale")).alias(f"{margin}_target"))
+
+
+def _raked_in_place(cells: DataFrame, passes: int) -> DataFrame:
+    """One shuffle brings each group together; all the windows after it run in that same task."""
+    cells = cells.repartition(*_GROUP)
+    for margin in _MARGINS * passes:
+        cells = _scaled_to_target(cells, margin, F.sum("mass").over(Window.partitionBy(*_GROUP, margin)))
+    return cells
+
+
+def _raked_by_joins(cells: DataFrame, passes: int) -> DataFrame:
+    """Each step aggregates and joins, and is stored so that the plan does not double with every step."""
+    for margin in _MARGINS * passes:
+        # Inside an array, a null year group is a key like any other.
+        keyed = cells.withColumn("value", F.array(margin))
+        with_total = with_group_totals(keyed, [*_GROUP, "value"], "school_id", total=F.sum("mass"))
+        cells = staged(_scaled_to_target(with_total, margin, F.col("total")).drop("value", "total"))
+    return cells
+
+
+def _scaled_to_target(cells: DataFrame, margin: str, total: Column) -> DataFrame:
+    """A cell's ``mass`` is the sum of its submissions' weights."""
+    return cells.withColumn("mass", F.col("mass") * F.col(f"{margin}_target") / total)

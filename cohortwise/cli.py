@@ -13,19 +13,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.dashboard import bundles
+from cohortwise.dashboard import bundles, page
 from cohortwise.dashboard.export import write_exports
+from cohortwise.dashboard.options import FILTER_PATTERNS
 from cohortwise.dashboard.panels import PeriodRange, only
 from cohortwise.errors import JobError
 from cohortwise.models.changes import type_deliveries
 from cohortwise.models.graph import INDICATORS, RAW
-from cohortwise.operations import feeds, health
+from cohortwise.operations import feeds, health, spend
 from cohortwise.operations.loads import SUCCEEDED
-from cohortwise.plans import adapt, build, history, incremental, load, publish, recover, tenants, views
+from cohortwise.plans import adapt, build, history, incremental, load, pause, publish, recover, tenants, views
 from cohortwise.quality.checks import run_checks
 from cohortwise.quality.suite import integrity_checks
 from cohortwise.queries.registry import all_queries
-from cohortwise.session import get_session
+from cohortwise.session import get_session, local_session
 from cohortwise.sources.batches import BATCH_ENDING
 from cohortwise.sources.catalog_files import CATALOG_TABLES, read_catalog_csv
 from cohortwise.sources.exports import read_export_files
@@ -67,7 +68,10 @@ def publish_batches(spark: SparkSession, args: Namespace) -> int:
 def load_batches(spark: SparkSession, args: Namespace) -> int:
     """Load manifested batches into the raw history, with a run audit."""
     manifests, lines = read_manifests(spark, args.batches), _batch_lines(spark, args.batches)
-    return _report(load.load_batches(Store(spark, args.store), manifests, lines), F.col("status") != SUCCEEDED)
+    store = Store(spark, args.store)
+    with pause.ingest_paused(store):
+        results = load.load_batches(store, manifests, lines)
+    return _report(results, F.col("status") != SUCCEEDED)
 
 
 def ingest_landing(spark: SparkSession, args: Namespace) -> int:
@@ -81,12 +85,12 @@ def bootstrap_store(spark: SparkSession, args: Namespace) -> int:
     store, records = Store(spark, args.store), read_export_files(spark, args.exports)
     register = read_catalog_csv(spark, args.register, "export_register")
     adapt.first_build(store, records, register, *_catalog(spark, args), args.batches)
-    return _report(store[adapt.REFUSED_EXPORTS], F.lit(True))
+    return _list_findings(store[adapt.REFUSED_EXPORTS], "exports were refused")
 
 
 def build_models(spark: SparkSession, args: Namespace) -> int:
     """Rebuild every model from the raw history."""
-    with Store(spark, args.store).run() as run:
+    with pause.undisturbed_run(Store(spark, args.store)) as run:
         if args.adopt and RAW not in run:
             history.adopt_history(run, args.adopt)
         outcomes = build.full_refresh(run, *_catalog(spark, args))
@@ -98,7 +102,7 @@ def build_models(spark: SparkSession, args: Namespace) -> int:
 
 def refresh_models(spark: SparkSession, args: Namespace) -> int:
     """Apply the deliveries loaded since the last build to the models."""
-    with Store(spark, args.store).run() as run:
+    with pause.undisturbed_run(Store(spark, args.store)) as run:
         incremental.refresh_models(run)
     return 0
 
@@ -107,7 +111,7 @@ def recover_store(spark: SparkSession, args: Namespace) -> int:
     """Replace the raw history by the landing files and rebuild every model."""
     store, lines = Store(spark, args.store), _batch_lines(spark, args.landing)
     skipped = recover.recover(store, lines, *_catalog(spark, args), discard_history=args.discard_history)
-    return _report(skipped, F.lit(True))
+    return _list_findings(skipped, "files were skipped")
 
 
 def check_store(spark: SparkSession, args: Namespace) -> int:
@@ -125,18 +129,29 @@ def check_freshness(spark: SparkSession, args: Namespace) -> int:
 
 def compact_store(spark: SparkSession, args: Namespace) -> int:
     """Rewrite the tables that incremental runs have spread over many folders."""
-    with Store(spark, args.store).run() as run:
+    with pause.undisturbed_run(Store(spark, args.store)) as run:
         compacted = [name for name in run if len(run.folders(name)) >= args.min_folders and run.compact(name)]
     print(f"Compacted: {', '.join(compacted) or 'nothing'}")
     return 0
 
 
+def show_dashboard(spark: SparkSession, args: Namespace) -> int:
+    """Validate one reader's filters and show the five panels of the selection."""
+    marts = Store(spark, args.store).snapshot()
+    selection = page.select(marts, args.trust, **{name: getattr(args, name) for name in FILTER_PATTERNS})
+    print(selection)
+    for name, panel in page.read_panels(marts, selection).items():
+        print(name)
+        panel.show(ROWS_SHOWN, truncate=40)
+    return 0
+
+
 def answer_requests(spark: SparkSession, args: Namespace) -> int:
     """Answer a backlog of dashboard requests from the marts, and store their panels."""
     requests = read_table(spark, args.tables, "dashboard_requests")
     with Store(spark, args.output).run() as run:
         bundles.answer_requests(run, requests, Store(spark, args.store).snapshot())
-    return _report(run[bundles.REFUSED], F.lit(True))
+    return _list_findings(run[bundles.REFUSED], "requests were refused")
 
 
 def publish_marts(spark: SparkSession, args: Namespace) -> int:
@@ -156,10 +171,12 @@ def export_trends(spark: SparkSession, args: Namespace) -> int:
 
 def report_health(spark: SparkSession, args: Namespace) -> int:
     """Store and show the operational status. Logs that the store does not keep come from the input tables."""
-    with Store(spark, args.store).run() as run:
+    with pause.undisturbed_run(Store(spark, args.store)) as run:
         logs = {name: run[name] if name in run else read_table(spark, args.tables, name) for name in health.SOURCES}
+        logs["copy_history"] = logs["copy_history"].unionByName(history.own_copy_history(run))
         summary = health.store_health(run, health.health_summary(logs, args.as_of, args.credit_price))
     summary.show(vertical=True, truncate=False)
+    spend.recent_spend(logs["warehouse_metering"], args.as_of, args.credit_price).show()
     return int(summary.first().operational_status != "HEALTHY")
 
 
@@ -177,6 +194,7 @@ def run_sql(spark: SparkSession, args: Namespace) -> int:
 
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="cohortwise", description=__doc__)
+    root.add_argument("--cores", type=int, help="run on this machine alone, with shuffles sized for so many cores")
     commands = root.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[[SparkSession, Namespace], int], *paths: str) -> argparse.ArgumentParser:
@@ -205,6 +223,10 @@ def parser() -> argparse.ArgumentParser:
     freshness = command("freshness", check_freshness, "store")
     publication = command("tenants", publish_marts, "store", "output")
     publication.add_argument("--protect-trend", action="store_true", help="hide small groups in the trend as well")
+    dashboard = command("dashboard", show_dashboard, "store")
+    dashboard.add_argument("--trust", required=True)
+    for name in FILTER_PATTERNS:
+        dashboard.add_argument(f"--{name.replace('_', '-')}")
     command("answer", answer_requests, "store", "tables", "output")
     export = command("export", export_trends, "store", "output")
     export.add_argument("--question", required=True)
@@ -230,8 +252,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cohortwise").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or (local_session(args.cores) if args.cores else get_session())
     try:
-        return args.job(SparkSession.getActiveSession() or get_session(), args)
+        return args.job(spark, args)
     except JobError as error:
         print(f"cohortwise: {error}", file=sys.stderr)
         return 1
@@ -254,10 +277,14 @@ def _deliver(result: DataFrame, folder: str | None) -> int:
 
 
 def _report(results: DataFrame, needs_attention: Column) -> int:
-    """Show the results that need attention, and give the exit code."""
     results = checkpointed(results)
-    total, flagged = results.agg(F.count("*"), F.count_if(needs_attention)).first()
-    print(f"{flagged} of {total} results need attention")
-    if flagged:
-        results.where(needs_attention).show(ROWS_SHOWN, truncate=False)
-    return int(flagged > 0)
+    return _list_findings(results.where(needs_attention), f"of {results.count()} results need attention")
+
+
+def _list_findings(findings: DataFrame, meaning: str) -> int:
+    """Say how many findings there are, show the first of them, and give the exit code."""
+    count = findings.count()
+    print(count, meaning)
+    if count:
+        findings.show(ROWS_SHOWN, truncate=False)
+    return int(count > 0)

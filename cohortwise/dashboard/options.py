@@ -65,6 +65,10 @@ def filter_options(indicators: DataFrame) -> DataFrame:
 def resolve_requests(requests: DataFrame, indicators: DataFrame) -> DataFrame:
     """Give each request its ``outcome`` and, if that is ``ok``, its filters with the defaults filled in.
 
+    The category defaults to that of the sent question, the question to one of the category, and the periods to all
+    that the trust has. A category, period or school that the trust is not offered refuses the request, with the
+    same outcome whether or not another trust has it.
+
     Sent values are only ever compared with the tenant's own options; none becomes part of a query's text.
     """
     options = staged(offered_options(indicators))

@@ -91,9 +91,24 @@ def category_trend(
 def answer_panel(
     distribution: DataFrame, trust_id: str, question_code: str, period: str, school_id: str | None = None
 ) -> DataFrame:
-    """One tenant's answers to a question in one period, over all its schools or a single one."""
+    """One tenant's answers to a question in one period, in the order of the scale."""
     rows = only(tenant_rows(distribution, trust_id), question_code=question_code, survey_period=period)
-    return conform(combined_distribution(only(rows, school_id=school_id), ["trust_id"]), PANEL_SCHEMAS["distribution"])
+    answers = combined_distribution(only(rows, school_id=school_id), ["trust_id"])
+    return conform(answers, PANEL_SCHEMAS["distribution"]).orderBy("answer_display_order", "answer_value")
+
+
+def contribution_panel(
+    change_drivers: DataFrame, trust_id: str, category_code: str, period: str, school_id: str | None = None
+) -> DataFrame:
+    """The schools and questions that moved one tenant's category most in one period."""
+    rows = only(tenant_rows(change_drivers, trust_id), category_code=category_code, survey_period=period)
+    largest = largest_contributions(only(rows, school_id=school_id), ["trust_id"])
+    return conform(largest, PANEL_SCHEMAS["contributions"])
+
+
+def freshness_panel(freshness: DataFrame, trust_id: str) -> DataFrame:
+    """How current one tenant's data is."""
+    return conform(tenant_rows(freshness, trust_id), PANEL_SCHEMAS["freshness"])
 
 
 def combined_distribution(distribution: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -113,7 +113,11 @@ def rate_increases(trend: DataFrame) -> DataFrame:
 
 
 def headline_figures(indicators: DataFrame, periods: PeriodRange) -> DataFrame:
-    """The headline cards of every trust and question, from each school's latest result within the range."""
+    """The headline cards of every trust and question, from each school's latest result within the range.
+
+    The cards count the schools, those that are worsening and those whose coverage is not adequate, total their
+    answers, and name the school that lies furthest above the trust's benchmark.
+    """
     gap = F.col("trust_gap_pp")
     widest = F.min(F.when(gap.isNotNull(), F.struct((-gap).alias("order"), "school_id")))
     return (

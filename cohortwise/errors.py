@@ -19,3 +19,11 @@ class ConfirmationRequired(JobError):
 
 class MissingTable(JobError):
     """A job needs a table that no earlier job has stored."""
+
+
+class RequestRefused(JobError):
+    """A reader's filters are malformed or name something that the trust is not offered."""
+
+    def __init__(self, outcome: str) -> None:
+        super().__init__(f"The request was refused: {outcome}")
+        self.outcome = outcome

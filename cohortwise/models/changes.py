@@ -36,6 +36,9 @@ ENVELOPE_SCHEMA = """
 def type_deliveries(raw: DataFrame) -> DataFrame:
     """Add the envelope's typed fields to every delivery, and the ``reason`` if it cannot be used.
 
+    The reason is the first requirement that fails: one strict JSON object, both ids, a known operation, a whole
+    version and real times. Other fields may be absent, and unknown ones are ignored.
+
     ``answers`` is a map from question to text, which a columnar store encodes far better than JSON.
     """
     rows = spread(raw, "source_file", "source_file_row_number")
@@ -86,6 +89,7 @@ def type_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def valid_deliveries(typed: DataFrame) -> DataFrame:
+    """The deliveries that meet every requirement, repeats included."""
     return typed.where(F.isnull("reason")).drop("reason")
 
 

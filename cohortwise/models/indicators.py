@@ -58,7 +58,7 @@ def indicator_analysis(trend: DataFrame, dimension: DataFrame) -> DataFrame:
     suppression hides. The previous period is the nearest earlier one in which the school was asked the question.
     """
     totals = {name: F.sum(count) for name, count in TRUST_COUNTS.items()}
-    pooled = with_group_totals(placed(trend), BENCHMARK_KEY, "school_id", **totals)
+    pooled = with_group_totals(reportable(trend, dimension), BENCHMARK_KEY, "school_id", **totals)
     # A school's trend rows are few however many pupils it has, so one shuffle serves grouping and window.
     cohorts = _protect(cohort_counts(pooled.repartition("trust_id", "school_id"), *totals), *totals)
     compared = ("adverse_response_count", "answered_response_count", "adverse_response_rate")

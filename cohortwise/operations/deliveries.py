@@ -26,7 +26,11 @@ _LINEAGE = ("event_id", *ARRIVAL_ORDER)
 
 
 def late_versions(events: DataFrame) -> DataFrame:
-    """The events that were loaded after an event outranking them, and so never became current."""
+    """The events that were loaded after an event outranking them, and so never became current.
+
+    They do no harm, but many of them point to a producer that sends out of order. ``outranked_since`` is the first
+    load of any higher version; it is a running minimum down the versions, so events are never compared in pairs.
+    """
     ranked = with_preceding(
         events.select("document_id", "operation", "loaded_at", *VERSION_ORDER),
         ["document_id"],
@@ -87,7 +91,10 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def ingest_acceptance(history: DataFrame, appended: DataFrame) -> DataFrame:
-    """Per appended file, how many deliveries were invalid, new events, replays, winners and drifted."""
+    """Per appended file, how many deliveries were invalid, new events, replays, winners and drifted.
+
+    Every delivery is exactly one of the first three, which shows that replaying a file adds no logical event.
+    """
     extended = stack([history, appended.withColumn("appended_file", F.col("source_file"))])
     columns = (*_LINEAGE, "document_id", "source_version", "source_updated_at", "contract_revision", "reason")
     typed = checkpointed(type_deliveries(extended).select(*columns, "appended_file"))

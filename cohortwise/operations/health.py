@@ -24,6 +24,9 @@ SOURCES = ("raw_deliveries", "load_runs", "copy_history", "query_history", "ware
 def health_summary(logs: Tables, as_of: datetime, credit_price: Decimal | None = None) -> DataFrame:
     """Summarise the five ``SOURCES`` over spans that reach back from ``as_of``.
 
+    ``operational_status`` is ``NO_DATA`` if nothing was ever loaded, ``ATTENTION`` after a failed load in the last
+    week or a failed query in the last day, ``STALE`` after a week without a load, and ``HEALTHY`` otherwise.
+
     Each source is reduced to a single row with its own columns; stacking and merging these needs no join.
     """
 

@@ -19,9 +19,8 @@ AUDIT = "load_runs"
 RUNNING, SUCCEEDED, FAILED = "RUNNING", "SUCCEEDED", "FAILED"
 
 # Statuses of the copy log, as copy_status spells them.
-COPY_LOADED = "LOADED"
-COPY_FAILURES = ("LOAD_FAILED", "PARTIALLY_LOADED")
-COPY_SKIPPED = "LOAD_SKIPPED"
+COPY_LOADED, COPY_FAILED, COPY_SKIPPED = "LOADED", "LOAD_FAILED", "LOAD_SKIPPED"
+COPY_FAILURES = (COPY_FAILED, "PARTIALLY_LOADED")
 
 
 def copy_status() -> Column:
@@ -47,7 +46,11 @@ def run_audit_violations(runs: DataFrame) -> DataFrame:
 
 
 def batch_count_findings(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Deliveries of a batch whose row count is not an expected one, and expected batches with no rows at all."""
+    """Deliveries of a batch whose row count is not an expected one, and expected batches with no rows at all.
+
+    ``runs`` gives the expectations as ``batch_id`` and ``expected_row_count``. Rows are counted per batch and file
+    before any deduplication, so a cut-off file shows up as too few and a file loaded twice as too many.
+    """
     batch_id = object_fields("envelope", "batch_id string").batch_id
     delivered = (
         computed_once(spread(raw, "source_file", "source_file_row_number"), batch_id=batch_id)
@@ -68,7 +71,11 @@ def batch_count_findings(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def recent_automatic_loads(copies: DataFrame, since: datetime) -> DataFrame:
-    """The automatic batch loads from ``since`` on, ranked from the newest, with rejected files flagged."""
+    """The automatic batch loads from ``since`` on, ranked from the newest, with rejected files flagged.
+
+    Automatic ingest skips a bad file without failing, so this list is where an operator notices one. Loads at the
+    same moment share a ``recency_rank``.
+    """
     loads = history_copies(copies).where(
         F.isnotnull("pipe_received_time")
         & F.col("file_name").contains("batch_")
@@ -85,7 +92,12 @@ def recent_automatic_loads(copies: DataFrame, since: datetime) -> DataFrame:
 
 
 def file_load_evidence(raw: DataFrame, runs: DataFrame, copies: DataFrame) -> DataFrame:
-    """What each of the three records says about every file, and whether they agree."""
+    """What each of the three records says about every file, and whether they agree.
+
+    ``finding`` is ``not_loaded`` if only the logs know the file, ``loaded_twice`` if it has several load times,
+    ``unlogged`` if the copy log lacks it, ``disputed`` if it has rows although its last run or copy did not
+    succeed, and ``ok`` otherwise.
+    """
     delivered = raw.groupBy("source_file").agg(
         F.count("*").alias("raw_row_count"), F.count_distinct("loaded_at").alias("raw_load_count")
     )

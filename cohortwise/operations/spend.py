@@ -50,7 +50,11 @@ def recent_spend(metering: DataFrame, as_of: datetime, credit_price: Decimal | N
 
 
 def credits_by_workload(metering: DataFrame, queries: DataFrame) -> DataFrame:
-    """Share each warehouse hour's credits among its query tags by number of queries, and total them per day."""
+    """Share each warehouse hour's credits among its query tags by number of queries, and total them per day.
+
+    Credits are metered per hour, not per query, so this is an attribution rather than a measurement. Hours without
+    queries go to the tag ``(idle)``, which makes each day add up to what was metered.
+    """
     hour = utc_hour("start_time").alias("hour")
     warehouse_hour = ["warehouse_name", "hour"]
     tag = F.coalesce(empty_to_null("query_tag"), F.lit("(untagged)")).alias("query_tag")

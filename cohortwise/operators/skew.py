@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 256
+# As many as a bigint has bits, so that the set of a group's salts is an ordinary, fixed-size aggregate.
+SALTS = 64
 
 
 def clustered(rows: DataFrame, group: Sequence[str], identity: str) -> DataFrame:
@@ -26,10 +27,12 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **tot
     by ``spread_by``, a column with many values in a large group. A group's totals are copied only for the salts
     that its rows have, so the copies never outnumber the rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salts_in_use = F.bit_or(F.expr("shiftleft(1L, _salt)"))
     copies = (
         salted.groupBy(*key)
-        .agg(*(total.alias(name) for name, total in totals.items()), F.collect_set("_salt").alias("_salts"))
-        .select(*key, *totals, F.explode("_salts").alias("_salt"))
+        .agg(*(total.alias(name) for name, total in totals.items()), salts_in_use.alias("_in_use"))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .where(F.bit_get("_in_use", "_salt") == 1)
     )
     return salted.join(copies, [*key, "_salt"], "left").select(*rows.columns, *totals)

@@ -1,7 +1,8 @@
 """Incremental builds: apply new deliveries so that the tables equal a full refresh over everything so far.
 
-Each step reads only the key columns of a stored table, or only the rows of the submissions concerned, and
-writes only the rows that change. Deliveries may come in any order.
+New deliveries give new events, new events give new winners, and the difference between a submission's old and
+new winner gives the changes to the fact and the trend. Each step writes only the rows that change. Deliveries may
+come in any order.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from cohortwise.models.responses import (
     FACT_KEY,
     TREND_KEY,
     count_responses,
+    flatten_answers,
     response_fact,
     trend_from_counts,
 )
@@ -82,19 +84,24 @@ def apply_deliveries(
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
         winners = merge_latest_state(run, valid, number)
+        replaced = matching(state_before, winners.where(F.col(CHANGE) != INSERT), "document_id")
         if FACT in maintain:
-            submit(merge_fact, run, winners, dimension, number)
+            submit(merge_fact, run, replaced, winners, dimension, number)
         if TREND in maintain:
-            submit(merge_trend, run, state_before, winners, dimension)
+            submit(merge_trend, run, replaced, winners, dimension)
 
 
 def merge_latest_state(run: Run, valid: DataFrame, number: int) -> DataFrame:
-    """Upsert the submissions that get a new winner, and return those changes."""
+    """Upsert the submissions that get a new winner, and return those changes.
+
+    Every event is stored, not only the winners: otherwise a replay of a losing event with other content could win.
+    """
     had_events = EVENTS in run
     accepted = run.upsert(EVENTS, _first_seen(valid, run.table_like(EVENTS, valid)), ["event_id"])
     state = run.table_like(LATEST, valid.withColumn("inserted_in_run", F.lit(number)))
     winners = _outranking(accepted.drop(CHANGE), state)
 
+    # Rare: an increment that was loaded earlier but is applied later can displace an event's first delivery.
     displaced = accepted.where(F.col(CHANGE) == UPDATE)
     if had_events and not displaced.isEmpty():
         dethroned = matching(state, displaced, "event_id").select("document_id", "inserted_in_run")
@@ -105,23 +112,26 @@ def merge_latest_state(run: Run, valid: DataFrame, number: int) -> DataFrame:
     return run.upsert(LATEST, stamped, ["document_id"])
 
 
-def merge_fact(run: Run, winners: DataFrame, dimension: DataFrame, number: int) -> DataFrame:
+def merge_fact(run: Run, replaced: DataFrame, winners: DataFrame, dimension: DataFrame, number: int) -> DataFrame:
     """Insert, update and delete the fact rows of the submissions whose winner changed.
 
-    Rows of submissions never seen before cannot be in the fact and go straight in, without a comparison.
+    A submission's stored rows are the answers of its ``replaced`` winner, so the fact, which is by far the largest
+    model, is never read. Rows of submissions not seen before go straight in, without a comparison.
     """
     is_new = F.col(CHANGE) == INSERT
     added = response_fact(live_submissions(winners.where(is_new)), dimension)
     revised = response_fact(live_submissions(winners.where(~is_new)), dimension)
-    stored = matching(run.table_like(FACT, added), winners.where(~is_new), "document_id")
+    stored = flatten_answers(live_submissions(replaced))
     differences = keyed_changes(stored, revised, FACT_KEY, FACT_CONTENT).select(*FACT_KEY, "new.*", CHANGE)
     changes = stack([added.withColumn(CHANGE, F.lit(INSERT)), differences])
     return run.upsert(FACT, changes.withColumn("written_in_run", F.lit(number)), FACT_KEY)
 
 
-def merge_trend(run: Run, state_before: DataFrame, winners: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Take the old winners' answers out of the trend counts and put the new winners' answers in."""
-    replaced = matching(state_before, winners.where(F.col(CHANGE) != INSERT), "document_id")
+def merge_trend(run: Run, replaced: DataFrame, winners: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Take the old winners' answers out of the trend counts and put the new winners' answers in.
+
+    A group whose counts do not move is not written, and one that is left without submissions is deleted.
+    """
     gained, lost = (
         count_responses(response_fact(live_submissions(side), dimension), TREND_KEY) for side in (winners, replaced)
     )

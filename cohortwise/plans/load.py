@@ -16,19 +16,23 @@ from cohortwise.models.graph import RAW
 from cohortwise.operations.loads import AUDIT, FAILED, RUNNING, SUCCEEDED
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.sizing import spread
-from cohortwise.plans.history import LOADED, loaded_files, log_files
+from cohortwise.plans.history import ABORTED, LOADED, loaded_files, log_files
 from cohortwise.sources import batches
 from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN
 from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Run, Store
 
 BATCH_COUNTS = "batch_row_counts"
-REFUSED, ABORTED = "REFUSED", "aborted"
+REFUSED = "REFUSED"
 
 
 def load_batches(store: Store, manifests: DataFrame, lines: DataFrame) -> DataFrame:
     """Load all manifested files together, each whole or not at all, and return one result per manifest.
 
+    A manifest with unsafe names or without its file is ``REFUSED``. Otherwise its file is ``skipped`` if the history
+    has it, ``aborted`` if it has a bad line, or ``loaded``; the attempt succeeds if the history then holds exactly
+    the declared number of rows for the batch. Rows of a load that fails this count stay, as evidence.
+
     The attempts are committed as running first. Rows, file log and closed attempts then share a second commit,
     so after a stop at any point a rerun appends no file twice.
     """

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +10,13 @@ from cohortwise.models.graph import RAW
 from cohortwise.plans.build import full_refresh
 from cohortwise.plans.history import FILE_LOG, LOADED, ingest_files
 from cohortwise.plans.load import BATCH_COUNTS
+from cohortwise.plans.pause import undisturbed_run
 from cohortwise.storage.store import Store
 
-INGEST_PAUSED = "ingest_paused"
+# Marks the load runs of rows that came back through a recovery.
 RECOVERY_RUN_PREFIX = "s3-recovery:"
 
 
-def is_ingest_paused(store: Store) -> bool:
-    return bool(store.snapshot().marks.get(INGEST_PAUSED))
-
-
-@contextmanager
-def ingest_paused(store: Store) -> Iterator[None]:
-    """Hold back automatic ingest, in whichever process it runs, and let it go on even if the block fails."""
-    with store.run() as run:
-        run.marks[INGEST_PAUSED] = True
-    try:
-        yield
-    finally:
-        with store.run() as run:
-            run.marks[INGEST_PAUSED] = False
-
-
 def recover(
     store: Store, lines: DataFrame, questions: DataFrame, scales: DataFrame, *, discard_history: bool = False
 ) -> DataFrame:
@@ -45,7 +27,7 @@ def recover(
     """
     if not discard_history:
         raise ConfirmationRequired("Recovery empties the raw history; confirm that the landing area is complete")
-    with ingest_paused(store), store.run() as run:
+    with undisturbed_run(store) as run:
         for name in (RAW, FILE_LOG, BATCH_COUNTS):
             run.forget(name)
         ingest_files(run, lines, RECOVERY_RUN_PREFIX)

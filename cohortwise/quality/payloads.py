@@ -27,7 +27,11 @@ CODED_ADVERSE_ANSWERS = {
 
 
 def incomplete_upserts(events: DataFrame, latest: DataFrame) -> DataFrame:
-    """The upserts that lack a field the marts need, and whether each is still its submission's winner."""
+    """The upserts that lack a field the marts need, and whether each is still its submission's winner.
+
+    Such events are valid and stay in the state, but their answers cannot all be reported. The current ones are
+    worth sending back to their producer.
+    """
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_FIELDS))
     incomplete = events.where((F.col("operation") == UPSERT) & (missing != ""))
     winners = latest.select("event_id", F.lit(True).alias("is_current"))

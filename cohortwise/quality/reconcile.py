@@ -18,7 +18,11 @@ DISTRIBUTION_TOLERANCE = 10
 
 
 def contribution_totals(change_drivers: DataFrame) -> DataFrame:
-    """Per category with a visible change, whether its questions' contributions add up to that change."""
+    """Per category with a visible change, whether its questions' contributions add up to that change.
+
+    They differ by more than rounding where only some of a category's questions are suppressed, or where a question
+    was last asked in another period than its category.
+    """
     contribution, change = F.col("category_change_contribution_pp"), F.col("category_change_pp")
     total = F.sum(basis_points(contribution / 100))
     is_off = F.abs(total - F.max(basis_points(change / 100))) > CONTRIBUTION_TOLERANCE
@@ -36,7 +40,10 @@ def contribution_totals(change_drivers: DataFrame) -> DataFrame:
 
 
 def distribution_mismatches(cohorts: DataFrame, distribution: DataFrame) -> DataFrame:
-    """The visible cohorts whose published answers add up neither to the answers given nor to a rate of one."""
+    """The visible cohorts whose published answers add up neither to the answers given nor to a rate of one.
+
+    The usual cause is answers off the scale, which count in the denominator but have no row of their own.
+    """
     published = distribution.groupBy(*COHORT_KEY).agg(
         F.sum("response_count").alias("responses"), F.sum(basis_points("response_rate")).alias("points")
     )
@@ -57,7 +64,11 @@ def distribution_mismatches(cohorts: DataFrame, distribution: DataFrame) -> Data
 
 
 def benchmark_differences(fact: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The trust benchmarks that only the whole fact, or only the mart, has."""
+    """The trust benchmarks that only the whole fact, or only the mart, has.
+
+    The fact side deliberately leaves nothing out, so the differences show what unplaced submissions and
+    uncatalogued questions would change. A benchmark with different figures appears once for each ``side``.
+    """
     totals = count_responses(fact, BENCHMARK_KEY).withColumnsRenamed({c: f"trust_{c}" for c in COUNTS})
     return one_sided_rows(fact=protect_benchmark(totals), mart=indicators.select(*BENCHMARK_KEY, *BENCHMARK_FIGURES))
 

@@ -57,7 +57,11 @@ def stale_documents(snapshot: Tables, truth: Tables) -> DataFrame:
 
 
 def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
-    """The published cohorts whose size, rate or coverage has changed since, or that no longer exist."""
+    """The published cohorts whose size, rate or coverage has changed since, or that no longer exist.
+
+    Corrections, withdrawals and late submissions change closed periods, and readers who quoted a figure need to be
+    told. Only protected figures are compared, and a cohort that is merely new is no restatement.
+    """
     figures = {
         "eligible_submission_count": "eligible_count",
         "adverse_response_rate": "adverse_rate",

@@ -9,7 +9,7 @@ from cohortwise.dashboard.panels import PeriodRange
 from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DIMENSION, DISTRIBUTION, FRESHNESS, INDICATORS, TREND
 from cohortwise.models.indicators import BENCHMARK_KEY
 from cohortwise.operators.projection import conform
-from cohortwise.queries.inputs import LATEST_PERIOD, history_store, models
+from cohortwise.queries.inputs import LATEST_PERIOD, category_models, history_store, models
 from cohortwise.sources.tables import read_table
 from cohortwise.storage.scratch import scratch_folder
 from cohortwise.storage.store import Store
@@ -53,7 +53,7 @@ def tenant_trend_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenant_category_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trust's results for one category over the recent periods."""
-    return panels.category_trend(models(spark, data_dir)[CATEGORIES], TRUST, CATEGORY, RECENT_PERIODS)
+    return panels.category_trend(category_models(spark, data_dir)[CATEGORIES], TRUST, CATEGORY, RECENT_PERIODS)
 
 
 def school_answer_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,13 @@ def trust_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_category_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trust's schools ranked by the movement in their most recent result per category."""
-    return reports.latest_category_ranking(models(spark, data_dir)[CATEGORIES], RECENT_PERIODS)
+    return reports.latest_category_ranking(category_models(spark, data_dir)[CATEGORIES], RECENT_PERIODS)
 
 
 def top_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trust's hundred school-and-question pairs that moved one category most in the latest period."""
-    rows = panels.only(models(spark, data_dir)[CHANGE_DRIVERS], category_code=CATEGORY, survey_period=LATEST_PERIOD)
+    mart = category_models(spark, data_dir)[CHANGE_DRIVERS]
+    rows = panels.only(mart, category_code=CATEGORY, survey_period=LATEST_PERIOD)
     largest = panels.largest_contributions(rows, ["trust_id"])
     return conform(largest, f"trust_id string, {panels.PANEL_SCHEMAS['contributions']}").drop("indicator_label")
 
@@ -90,7 +91,7 @@ def benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_driver_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One school's movement in one category, question by question and with reading notes."""
-    marts = models(spark, data_dir)
+    marts = category_models(spark, data_dir)
     return reports.explain_category(marts[CHANGE_DRIVERS], marts[DIMENSION], TRUST, SCHOOLS[0], CATEGORY, LATEST_PERIOD)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.times import instant
 from cohortwise.models import changes
-from cohortwise.models.graph import DerivedModels
+from cohortwise.models.graph import CURRENT, TREND, DerivedModels
 from cohortwise.plans.build import full_refresh, needed_for
 from cohortwise.plans.history import adopt_history
 from cohortwise.sources.tables import read_table, table_path
@@ -52,6 +52,11 @@ def models(spark: SparkSession, data_dir: str) -> DerivedModels:
     return DerivedModels.from_history(read_table(spark, data_dir, "raw_deliveries"), *catalog(spark, data_dir))
 
 
+def category_models(spark: SparkSession, data_dir: str) -> DerivedModels:
+    """Like :func:`models`, with the two models that the category marts read more than once computed up front."""
+    return models(spark, data_dir).checkpointing(CURRENT, TREND)
+
+
 def history_store(spark: SparkSession, data_dir: str, build: Iterable[str] = ()) -> Store:
     """A new store whose raw history starts as ``raw_deliveries``, with the named models built on it."""
     store = Store.scratch(spark)

@@ -96,12 +96,12 @@ def indicator_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison with the questions of each category pooled."""
-    return inputs.models(spark, data_dir).checkpointing(graph.CURRENT, graph.TREND)[graph.CATEGORIES]
+    return inputs.category_models(spark, data_dir)[graph.CATEGORIES]
 
 
 def change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's ranked contribution to its category's movement."""
-    return inputs.models(spark, data_dir).checkpointing(graph.CURRENT, graph.TREND)[graph.CHANGE_DRIVERS]
+    return inputs.category_models(spark, data_dir)[graph.CHANGE_DRIVERS]
 
 
 def response_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.models import graph
 from cohortwise.models.catalog import answer_dimension
 from cohortwise.models.changes import latest_versions
-from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, FACT, LATEST, TREND, DerivedModels
+from cohortwise.models.graph import DIMENSION, EVENTS, FACT, LATEST, TREND, DerivedModels
 from cohortwise.models.indicators import protected_cohorts
 from cohortwise.quality import checks, invariants, payloads, reconcile, snapshots
 from cohortwise.quality.suite import KEY_COLUMN_TESTS, integrity_checks
@@ -39,7 +39,7 @@ def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grain, count arithmetic and suppression of the built models, with the rows examined and found."""
-    tables = inputs.models(spark, data_dir).checkpointing(CURRENT, TREND, graph.INDICATORS, graph.CATEGORIES)
+    tables = inputs.category_models(spark, data_dir).checkpointing(graph.INDICATORS, graph.CATEGORIES)
     return invariants.invariant_report(tables)
 
 

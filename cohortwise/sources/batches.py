@@ -47,7 +47,11 @@ def with_loaded_flag(files: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def triage_files(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Decide for each landed file whether automatic ingest ignores, skips, rejects or loads it."""
+    """Decide for each landed file whether automatic ingest ignores, skips, rejects or loads it.
+
+    ``status`` is ``ignored`` for a name without the batch ending, ``already_loaded`` for a name that the history
+    has, ``rejected`` if even one line is not a strict JSON object, and ``new`` otherwise.
+    """
     status = first_that_applies(
         {
             "ignored": ~F.col("data_file").endswith(BATCH_ENDING),

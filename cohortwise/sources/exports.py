@@ -83,7 +83,12 @@ def filled_cells(records: DataFrame) -> DataFrame:
 
 
 def validate_exports(records: DataFrame, register: DataFrame) -> DataFrame:
-    """Check each export against what the register pins for it. ``status`` names the first fault, or ``ok``."""
+    """Check each export against what the register pins for it. ``status`` names the first fault, or ``ok``.
+
+    Questions are found by position, so a file that is not exactly the pinned one could silently swap answers. An
+    export must therefore be registered and present, have the pinned checksum and number of records, have every
+    record at full width, give each response its own form number, and come from a single local authority.
+    """
     is_response = F.col("record_number") > HEADER_RECORDS
     authorities = as_lookup(register.select("export_file", "local_authority"))
     observed = (
@@ -176,7 +181,11 @@ def header_dictionary(records: DataFrame) -> DataFrame:
 
 
 def column_profile(responses: DataFrame) -> DataFrame:
-    """Coverage and variety of every field over responses of equal width. No cell's text is returned."""
+    """Coverage and variety of every field over responses of equal width. No cell's text is returned.
+
+    Most fields are tick boxes that pupils were routed past; the profile shows which are worth curating. Equal cells
+    are counted before they are trimmed, so that the blank majority is reduced on the map side.
+    """
     value = F.col("value")
     occurrences = F.col("occurrences")
     values = (

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.plans.history import ingest_files
 from cohortwise.plans.incremental import refresh_models
-from cohortwise.plans.recover import is_ingest_paused
+from cohortwise.plans.pause import wait_while_paused
 from cohortwise.sources.batches import BATCH_ENDING
 from cohortwise.sources.text_files import number_lines, scan_text
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
 
 AUTO_RUN_PREFIX = "auto:"
-PAUSE_POLL_SECONDS = 2
 # A backlog is worked off in commits of this many files, so that a failure late in it loses little work.
 FILES_PER_BATCH = 100_000
 
@@ -48,9 +45,5 @@ def follow_landing(
         if refresh:
             refresh_models(run)
 
-    def wait_while_paused() -> None:
-        while is_ingest_paused(store):
-            time.sleep(PAUSE_POLL_SECONDS)
-
     files = scan_text(store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, f"*{BATCH_ENDING}")
-    return start_stream(files, store, "landing", ingest, every=every, wait_for_turn=wait_while_paused)
+    return start_stream(files, store, "landing", ingest, every=every, wait_for_turn=lambda: wait_while_paused(store))

@@ -38,6 +38,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def each_dir(request) -> str:
+    """The sample tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def catalog(spark):
     """Three questions and their scales."""

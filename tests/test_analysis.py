@@ -32,16 +32,16 @@ def raked(submissions: pd.DataFrame, passes: int) -> pd.Series:
     return rows.weight
 
 
-def test_adjusted_rates_equal_those_from_raking_single_submissions(spark, data_dir):
-    live = defined_rows("current_submissions", data_dir).to_pandas()
+def test_adjusted_rates_equal_those_from_raking_single_submissions(spark, each_dir):
+    live = defined_rows("current_submissions", each_dir).to_pandas()
     live = live.dropna(subset=["trust_id", "school_id", "survey_period"]).set_index("document_id")
-    fact = defined_rows("reportable_fact", data_dir).to_pandas()
+    fact = defined_rows("reportable_fact", each_dir).to_pandas()
     weight = fact.document_id.map(raked(live, 10))
     fact = fact.assign(size=1, answered=weight * fact.is_answered, adverse=weight * fact.is_adverse_response.eq(True))
     key = ["trust_id", "survey_period", "question_code"]
     sums = fact.groupby(key)[["size", "answered", "adverse"]].sum()
 
-    actual = analysis_queries.mix_adjusted_benchmark(spark, data_dir).toPandas().set_index(key).sort_index()
+    actual = analysis_queries.mix_adjusted_benchmark(spark, each_dir).toPandas().set_index(key).sort_index()
     assert actual.eligible_submission_count.to_dict() == sums["size"].to_dict()
     np.testing.assert_allclose(actual.adjusted_rate, (sums.adverse / sums.answered).where(sums["size"] >= 10), 1e-9)
 
@@ -147,10 +147,10 @@ def test_no_more_is_hidden_than_needed(spark):
     assert by(further, "question_code", "trust_id", "school_id") == dict.fromkeys(["0", "1", None], ("exposed", "1"))
 
 
-def test_released_counts_are_those_of_the_marts_and_leave_no_lone_hidden_cell(spark, data_dir):
-    cells = analysis_queries.complementary_suppression(spark, data_dir).toPandas()
+def test_released_counts_are_those_of_the_marts_and_leave_no_lone_hidden_cell(spark, each_dir):
+    cells = analysis_queries.complementary_suppression(spark, each_dir).toPandas()
     key = ["trust_id", "school_id", "survey_period", "question_code"]
-    mart = defined_rows("protected_cohorts", data_dir).to_pandas().set_index(key).sort_index()
+    mart = defined_rows("protected_cohorts", each_dir).to_pandas().set_index(key).sort_index()
     own = cells.dropna(subset=key).set_index(key).sort_index()
     assert (own.suppression == "primary").equals(mart.is_suppressed)
     assert own.adverse_response_count.equals(mart.adverse_response_count.where(own.suppression == "visible"))

@@ -1,40 +1,103 @@
+"""The commands, run in the order in which a data team would, on real files."""
+
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 
+import pytest
 from pyspark.sql.types import StructType
 
 from cohortwise.cli import main
 from cohortwise.models.graph import FACT, LATEST
+from cohortwise.operations.health import HEALTH
+from cohortwise.queries.registry import all_queries
 from cohortwise.sources.tables import SCHEMAS
-from tests.rows import QUESTIONS, SCALES, export, response, sha256, withdrawal, write_gzip
+from cohortwise.storage.store import Store
+from tests.odd_tables import write_tables
+from tests.rows import QUESTIONS, SCALES, bag, export, response, sha256, withdrawal, write_gzip
+
+
+class Workspace:
+    """A folder in which every path option of a command is the entry of the same name."""
+
+    def __init__(self, spark, folder: Path) -> None:
+        self.folder = folder
+        self.store = Store(spark, str(folder / "store"))
+
+    def run(self, command: str, *paths: str, extra: tuple[str, ...] = ()) -> int:
+        places = {"catalog": self.folder, "register": self.folder / "export_register.csv"}
+        return main([*command.split(), *extra, *(f"--{name}={places.get(name, self.folder / name)}" for name in paths)])
 
 
-def test_from_csv_exports_through_a_withdrawal_to_a_trust_export(spark, store, tmp_path, capsys):
+@pytest.fixture(scope="module")
+def workspace(spark, tmp_path_factory) -> Workspace:
+    """A store built from twenty exported responses, after which a withdrawal and a broken file have landed."""
+    folder = tmp_path_factory.mktemp("workspace")
     records = export(*(response(f"F{n}") for n in range(20)))
-    (tmp_path / "exports").mkdir()
-    (tmp_path / "exports/vale.csv").write_bytes("".join(f"{record}\r\n" for record in records).encode())
+    (folder / "exports").mkdir()
+    (folder / "exports/vale.csv").write_bytes("".join(f"{record}\r\n" for record in records).encode())
     register = [("vale.csv", sha256(records, "\r\n"), 20, "Vale")]
     for name, rows in {"indicator_catalog": QUESTIONS, "answer_scales": SCALES, "export_register": register}.items():
-        with (tmp_path / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
+        with (folder / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([StructType.fromDDL(SCHEMAS[name]).names, *rows])
-    places = {"catalog": tmp_path, "register": tmp_path / "export_register.csv"}
 
-    def run(command: str, *paths: str) -> int:
-        return main([*command.split(), *(f"--{name}={places.get(name, tmp_path / name)}" for name in paths)])
+    work = Workspace(spark, folder)
+    assert work.run("adapt", "exports", "register", "catalog", "batches") == 0
+    assert work.run("publish", "batches", "landing") == 0
+    assert work.run("ingest", "landing", "store") == 0
+    assert work.run("build --strict", "store", "catalog") == 0
+    assert work.store[FACT].count() == 60
 
-    assert run("refresh", "store") == 1
+    write_gzip(folder / "landing/late.ndjson.gz", [withdrawal("gone", work.store[LATEST].first().document_id, 2)])
+    # The cut-off line is made up for this test.
+    write_gzip(folder / "landing/broken.ndjson.gz", ['{"event_id":'])
+    assert work.run("ingest --refresh", "landing", "store") == 0
+    return work
+
+
+def test_a_refresh_needs_an_earlier_build(spark, tmp_path, capsys):
+    assert Workspace(spark, tmp_path).run("refresh", "store") == 1
     assert "start with a full refresh" in capsys.readouterr().err
-    assert run("adapt", "exports", "register", "catalog", "batches") == 0
-    assert run("publish", "batches", "landing") == 0
-    assert run("ingest", "landing", "store") == 0
-    assert run("build", "store", "catalog") == 0
-    assert store[FACT].count() == 60
-
-    write_gzip(tmp_path / "landing/late.ndjson.gz", [withdrawal("gone", store[LATEST].first().document_id, 2)])
-    assert run("ingest --refresh", "landing", "store") == 0
-    assert store[FACT].count() == 57
-    assert run("check", "store") == 0
-    assert run("recover", "landing", "store", "catalog") == 1
-    assert run("export --question feels_low --trust trust_south", "store", "output") == 0
-    assert [path.name for path in (tmp_path / "output").iterdir()] == ["trust_south.csv"]
+
+
+def test_a_withdrawal_leaves_the_fact_and_the_compacted_store_passes_its_checks(workspace):
+    fact = bag(workspace.store[FACT])
+    assert fact.total() == 57
+    assert workspace.run("compact --min-folders 2", "store") == 0
+    assert len(workspace.store.snapshot().folders(FACT)) == 1
+    assert bag(workspace.store[FACT]) == fact
+    assert workspace.run("check", "store") == 0
+
+
+def test_a_file_that_ingest_rejected_needs_attention(workspace):
+    (workspace.folder / "tables").mkdir()
+    write_tables(workspace.folder / "tables", {})
+    assert workspace.run("health", "store", "tables") == 1
+    status = bag(workspace.store[HEALTH], "operational_status", "last_failed_file")
+    assert status == {("ATTENTION", "broken.ndjson.gz"): 1}
+
+
+def test_freshness_fails_once_the_feed_has_long_been_quiet(workspace):
+    assert workspace.run("freshness", "store") == 0
+    assert workspace.run("freshness --as-of 2999-01-01", "store") == 1
+
+
+def test_recovery_is_refused_without_consent(workspace):
+    version = workspace.store.latest_version()
+    assert workspace.run("recover", "landing", "store", "catalog") == 1
+    assert workspace.store.latest_version() == version
+
+
+def test_one_trust_can_be_exported_and_queried(spark, workspace):
+    assert workspace.run("export --question feels_low --trust trust_south", "store", "output") == 0
+    assert [path.name for path in (workspace.folder / "output").iterdir()] == ["trust_south.csv"]
+
+    statement = "select distinct trust_id, question_code from indicator_analysis where question_code = :code"
+    assert workspace.run("sql --trust trust_south --bind code feels_low", "store", "save", extra=(statement,)) == 0
+    assert bag(spark.read.parquet(str(workspace.folder / "save"))) == {("trust_south", "feels_low"): 1}
+
+
+def test_every_ready_made_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []

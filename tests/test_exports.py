@@ -80,8 +80,8 @@ def test_the_catalogue_survives_a_round_trip_through_csv(spark, tmp_path):
     assert bag(read_catalog_csv(spark, str(tmp_path / "catalog"), "indicator_catalog")) == bag(rows)
 
 
-def test_header_dictionary_equals_a_walk_along_the_headers(spark, data_dir):
-    records = pq.read_table(table_path(data_dir, "survey_exports"), filters=[("record_number", "<", 3)])
+def test_header_dictionary_equals_a_walk_along_the_headers(spark, each_dir):
+    records = pq.read_table(table_path(each_dir, "survey_exports"), filters=[("record_number", "<", 3)])
     headers = {
         (row["export_file"], row["record_number"]): next(csv.reader([row["csv_record"].removeprefix("\ufeff")]))
         for row in records.to_pylist()
@@ -95,12 +95,12 @@ def test_header_dictionary_equals_a_walk_along_the_headers(spark, data_dir):
             names.append(plain_name(" ".join([*labels[-1:], item])) or f"column_{position}")
             suffix = f"_{names.count(names[-1])}" if names[-1] in names[:-1] else ""
             expected[name, position, labels[-1] if labels else None, item, names[-1] + suffix] += 1
-    assert bag(export_queries.export_header_dictionary(spark, data_dir)) == expected
+    assert bag(export_queries.export_header_dictionary(spark, each_dir)) == expected
 
 
-def test_written_envelopes_hold_each_accepted_response(spark, data_dir):
-    questions = pq.read_table(table_path(data_dir, "indicator_catalog")).to_pylist()
-    identities = defined_rows("export_identity_assignment", data_dir).to_pylist()
+def test_written_envelopes_hold_each_accepted_response(spark, each_dir):
+    questions = pq.read_table(table_path(each_dir, "indicator_catalog")).to_pylist()
+    identities = defined_rows("export_identity_assignment", each_dir).to_pylist()
     ids = {(row["export_file"], row["record_number"]): row["event_id"] for row in identities}
     expected = Counter(
         (
@@ -108,10 +108,10 @@ def test_written_envelopes_hold_each_accepted_response(spark, data_dir):
             ids[row["export_file"], row["record_number"]],
             plain_name(row["trimmed"][4]) or None,
             question["question_code"],
-            row["trimmed"][question["source_position"]] or None,
+            dict(enumerate(row["trimmed"])).get(question["source_position"]) or None,
         )
-        for row in defined_rows("accepted_responses", data_dir).to_pylist()
+        for row in defined_rows("accepted_responses", each_dir).to_pylist()
         for question in questions
     )
-    written = export_queries.survey_export_to_batches(spark, data_dir)
+    written = export_queries.survey_export_to_batches(spark, each_dir)
     assert bag(written, "export_file", "event_id", "year_group", "question_code", "answer_value") == expected

@@ -8,7 +8,7 @@ import pytest
 from cohortwise.errors import ConfirmationRequired
 from cohortwise.models import changes
 from cohortwise.models.graph import LATEST, RAW
-from cohortwise.plans import load, recover
+from cohortwise.plans import load, pause, recover
 from cohortwise.plans.publish import publish_batches, write_daily_batches
 from cohortwise.sources.landing import count_operations, read_landed_days
 from cohortwise.sources.manifests import validate_manifests
@@ -142,13 +142,13 @@ def test_recovery_needs_consent_resumes_ingest_and_keeps_only_what_landed(spark,
         recover.recover(*inputs)
 
     def stop(*_):
-        assert recover.is_ingest_paused(store)
+        assert pause.is_ingest_paused(store)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(recover, "full_refresh", stop)
         recover.recover(*inputs, discard_history=True)
-    assert not recover.is_ingest_paused(store)
+    assert not pause.is_ingest_paused(store)
     assert set(bag(store[RAW], "source_file")) == {("day_0.ndjson.gz",)}
 
     skipped = recover.recover(*inputs, discard_history=True)

@@ -62,10 +62,10 @@ def test_freshness_limits_are_exclusive_and_an_empty_history_is_an_error(spark):
     assert by(feeds.source_freshness(nothing, NOW), "scope", "status") == {"source": "error"}
 
 
-def test_estimated_volumes_are_close_to_exact_counts(spark, data_dir):
-    valid = defined_rows("valid_deliveries", data_dir).to_pandas().dropna(subset="trust_id")
+def test_estimated_volumes_are_close_to_exact_counts(spark, each_dir):
+    valid = defined_rows("valid_deliveries", each_dir).to_pandas().dropna(subset="trust_id")
     valid["load_month"] = valid.loaded_at.dt.to_period("M").dt.start_time.dt.date
-    estimates = operation_queries.approx_feed_volumes(spark, data_dir).collect()
+    estimates = operation_queries.approx_feed_volumes(spark, each_dir).collect()
     groups = valid.groupby(["trust_id", "load_month"]).ngroups + valid.trust_id.nunique() + valid.load_month.nunique()
     assert len(estimates) == groups + 1
     for row in estimates:
@@ -76,10 +76,10 @@ def test_estimated_volumes_are_close_to_exact_counts(spark, data_dir):
         assert row.approx_document_count == pytest.approx(rows.document_id.nunique(), rel=0.03)
 
 
-def test_estimated_delays_have_nearly_the_right_rank(spark, data_dir):
-    events = defined_rows("typed_changes", data_dir).to_pandas()
+def test_estimated_delays_have_nearly_the_right_rank(spark, each_dir):
+    events = defined_rows("typed_changes", each_dir).to_pandas()
     events["delay"] = (events.loaded_at - events.source_updated_at).dt.total_seconds().round(6)
-    estimates = operation_queries.approx_arrival_delay(spark, data_dir).collect()
+    estimates = operation_queries.approx_arrival_delay(spark, each_dir).collect()
     assert len(estimates) == events.trust_id.nunique()
     for row in estimates:
         delays = events.delay[events.trust_id == row.trust_id]

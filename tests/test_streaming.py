@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cohortwise.models.graph import EVENTS, RAW
 from cohortwise.plans.history import FILE_LOG
-from cohortwise.plans.recover import ingest_paused
+from cohortwise.plans.pause import ingest_paused
 from cohortwise.storage.store import Store
 from cohortwise.streaming import changes, monitors
 from cohortwise.streaming.ingest import follow_landing
