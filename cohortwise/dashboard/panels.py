@@ -146,16 +146,15 @@ def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFram
     The distribution and the largest contributions are reduced first and handed to the selections afterwards, so
     a large trust's rows are not copied for every selection that asks about them.
     """
-    chosen = selections.withColumn("period_range", F.struct("period_from", "period_to")).withColumnsRenamed(
-        {"school_id": "chosen_school", "period_to": "survey_period"}
-    )
+    bounded = selections.withColumns({"earliest": period_order("period_from"), "latest": period_order("period_to")})
+    chosen = bounded.withColumnsRenamed({"school_id": "chosen_school", "period_to": "survey_period"})
 
     def for_selections(rows: DataFrame, key: list[str]) -> DataFrame:
-        return null_safe_join(rows, chosen.select("selection_id", *key, "period_range"), key)
+        return null_safe_join(rows, chosen.select("selection_id", *key, "earliest", "latest"), key)
 
     def over_the_range(mart: str, subject: str) -> DataFrame:
-        rows = for_selections(_by_audience(marts[mart]), [*_AUDIENCE, subject])
-        return rows.where(period_between(F.col("period_range.period_from"), F.col("period_range.period_to")))
+        rows = _by_audience(marts[mart].withColumn("period", period_order()))
+        return for_selections(rows, [*_AUDIENCE, subject]).where("period between earliest and latest")
 
     def in_the_last_period(mart: str, subject: str, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
         key = [*_AUDIENCE, subject, "survey_period"]

@@ -41,7 +41,7 @@ def type_deliveries(raw: DataFrame) -> DataFrame:
 
     ``answers`` is a map from question to text, which a columnar store encodes far better than JSON.
     """
-    rows = spread(raw, "source_file", "source_file_row_number")
+    rows = spread(raw)
     rows = computed_once(rows, sent=object_fields("envelope", ENVELOPE_SCHEMA))
     sent = F.col("sent")
     rows = computed_once(

@@ -18,7 +18,7 @@ def revision_counts(raw: DataFrame) -> DataFrame:
     sent = object_fields("envelope", "batch_id string, producer_metadata struct<contract_revision: string>")
     revision = F.col("sent.producer_metadata.contract_revision")
     return (
-        computed_once(spread(raw, "source_file", "source_file_row_number"), sent=sent)
+        computed_once(spread(raw), sent=sent)
         .groupBy(F.col("sent.batch_id").alias("batch_id"))
         .agg(
             F.count("*").alias("raw_row_count"),
@@ -37,7 +37,7 @@ def field_inventory(raw: DataFrame) -> DataFrame:
 
     document = F.when(is_json_object("envelope"), F.try_parse_json("envelope"))
     per_file = (
-        computed_once(spread(raw, "source_file", "source_file_row_number"), document=document)
+        computed_once(spread(raw), document=document)
         .select("source_file", "loaded_at", F.inline(F.array(level("envelope", "$"), level("payload", "$.payload"))))
         .select("source_file", "loaded_at", "level", F.explode("members").alias("field_name", "value"))
         .groupBy("level", "field_name", F.schema_of_variant("value").alias("value_schema"), "source_file")

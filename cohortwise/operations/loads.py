@@ -53,7 +53,7 @@ def batch_count_findings(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """
     batch_id = object_fields("envelope", "batch_id string").batch_id
     delivered = (
-        computed_once(spread(raw, "source_file", "source_file_row_number"), batch_id=batch_id)
+        computed_once(spread(raw), batch_id=batch_id)
         .groupBy("batch_id", "source_file")
         .agg(F.count("*").alias("actual_row_count"))
     )

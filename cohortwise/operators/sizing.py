@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohortwise.storage.scratch import staged
 
 BROADCAST_LIMIT_BYTES = 10 * 2**20
-SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Input per core below which a scan is sure to leave most cores idle, and from which it is sure to occupy them all.
+TINY_SHARE_BYTES = 2 * 2**20
+FULL_SHARE_BYTES = 128 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,12 +29,12 @@ def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Data
     return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
 
 
-def spread(rows: DataFrame, *identity: str) -> DataFrame:
-    """Before costly parsing, share out an input so small that its scan would leave most cores idle.
+def spread(rows: DataFrame, below_bytes_per_core: int = TINY_SHARE_BYTES) -> DataFrame:
+    """Before costly parsing, deal an input that is small for the cluster evenly to all its cores.
 
-    Larger inputs are returned as they are, so this never shuffles more than a few megabytes per core.
+    Larger inputs are returned as they are, so what this shuffles is bounded by the cluster and not by the data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES / 2:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * below_bytes_per_core:
         return rows
-    return rows.repartition(cores, *identity)
+    return rows.repartition(cores)

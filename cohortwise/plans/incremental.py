@@ -36,7 +36,7 @@ from cohortwise.models.responses import (
 from cohortwise.operators.compare import CHANGE, DELETE, INSERT, UPDATE, keyed_changes, stack
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.keyed import null_safe_join
-from cohortwise.operators.sizing import as_lookup
+from cohortwise.operators.sizing import FULL_SHARE_BYTES, as_lookup, spread
 from cohortwise.plans.build import MODEL_CONSUMER, QUARANTINE, split_deliveries
 from cohortwise.storage.store import Run, Store
 
@@ -79,7 +79,7 @@ def apply_deliveries(
     run: Run, raw: DataFrame, number: int, dimension: DataFrame | None = None, maintain: Collection[str] = ()
 ) -> None:
     """Apply increment ``number`` to the events and the latest state, and to the fact and trend if named."""
-    valid, invalid = split_deliveries(raw)
+    valid, invalid = split_increment(raw)
     state_before = run.table_like(LATEST, valid)
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
@@ -91,6 +91,11 @@ def apply_deliveries(
             submit(merge_trend, run, replaced, winners, dimension)
 
 
+def split_increment(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid and the invalid deliveries of an increment, which often lies in too few files to occupy all cores."""
+    return split_deliveries(spread(raw, FULL_SHARE_BYTES))
+
+
 def merge_latest_state(run: Run, valid: DataFrame, number: int) -> DataFrame:
     """Upsert the submissions that get a new winner, and return those changes.
 

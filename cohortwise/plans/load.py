@@ -15,7 +15,7 @@ from cohortwise.functions.times import instant
 from cohortwise.models.graph import RAW
 from cohortwise.operations.loads import AUDIT, FAILED, RUNNING, SUCCEEDED
 from cohortwise.operators.concurrent import background_actions
-from cohortwise.operators.sizing import spread
+from cohortwise.operators.sizing import FULL_SHARE_BYTES, spread
 from cohortwise.plans.history import ABORTED, LOADED, loaded_files, log_files
 from cohortwise.sources import batches
 from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN
@@ -83,7 +83,7 @@ def _reconciled(run: Run, attempts: DataFrame) -> DataFrame:
 
     Only history rows that no earlier load has counted are parsed; their counts are kept for the next load.
     """
-    uncounted = spread(run.take_unread(RAW, BATCH_COUNTS), "source_file", "source_file_row_number")
+    uncounted = spread(run.take_unread(RAW, BATCH_COUNTS), FULL_SHARE_BYTES)
     batch_id = object_fields("envelope", "batch_id string").batch_id
     run.append(BATCH_COUNTS, uncounted.groupBy(batch_id.alias("batch_id")).agg(F.count("*").alias("batch_rows")))
     totals = run[BATCH_COUNTS].groupBy("batch_id").agg(F.sum("batch_rows").alias("batch_rows"))

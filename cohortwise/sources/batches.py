@@ -29,7 +29,7 @@ def assess_files(lines: DataFrame) -> DataFrame:
     filled = F.col("line_text") != ""
     bad_line = F.when(filled & ~is_json_object("line_text"), F.col("line_number"))
     return (
-        spread(lines, "data_file", "line_number")
+        spread(lines)
         .select("data_file", filled.alias("filled"), bad_line.alias("bad_line"))
         .groupBy("data_file")
         .agg(

@@ -53,7 +53,7 @@ def with_fields(records: DataFrame) -> DataFrame:
     record = F.col("csv_record")
     has_mark = (F.col("record_number") == 1) & record.startswith(BYTE_ORDER_MARK)
     fields = split_record(F.when(has_mark, F.substr(record, F.lit(2))).otherwise(record))
-    return computed_once(spread(records, "export_file", "record_number"), fields=fields).drop("csv_record")
+    return computed_once(spread(records), fields=fields).drop("csv_record")
 
 
 def field(position: Column | int, fields: str = "fields") -> Column:

@@ -14,8 +14,8 @@ from cohortwise.models.changes import ARRIVAL_ORDER, UPSERT, VERSION_ORDER, firs
 from cohortwise.models.graph import EVENTS, TREND, Tables
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.ordered import Running, with_preceding
-from cohortwise.plans.build import QUARANTINE, split_deliveries
-from cohortwise.plans.incremental import apply_deliveries, matching, next_increment
+from cohortwise.plans.build import QUARANTINE
+from cohortwise.plans.incremental import apply_deliveries, matching, next_increment, split_increment
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
 
@@ -66,7 +66,7 @@ def follow_trend(
 
 
 def _append_new_events(run: Run, raw: DataFrame) -> DataFrame:
-    valid, invalid = split_deliveries(raw)
+    valid, invalid = split_increment(raw)
     known = matching(run.table_like(EVENTS, valid), valid, "event_id")
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
