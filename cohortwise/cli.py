@@ -193,6 +193,7 @@ def run_sql(spark: SparkSession, args: Namespace) -> int:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The commands and their options. A command's help is the docstring of its job."""
     root = argparse.ArgumentParser(prog="cohortwise", description=__doc__)
     root.add_argument("--cores", type=int, help="run on this machine alone, with shuffles sized for so many cores")
     commands = root.add_subparsers(required=True, metavar="command")
@@ -249,6 +250,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cohortwise").setLevel(logging.INFO)

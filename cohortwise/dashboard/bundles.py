@@ -18,6 +18,7 @@ ACCEPTED, REFUSED = "accepted_requests", "refused_requests"
 
 
 def panel_table(panel: str) -> str:
+    """The name under which a panel is stored."""
     return f"{panel}_panel"
 
 

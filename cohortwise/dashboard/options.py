@@ -26,7 +26,10 @@ FILTER_PATTERNS = {
 
 
 def offered_options(indicators: DataFrame) -> DataFrame:
-    """Each trust's own schools, periods, categories and questions, including those with suppressed figures."""
+    """Each trust's own schools, periods, categories and questions, including those with suppressed figures.
+
+    A school is labelled with the classification of its last row, and a question names its category as its parent.
+    """
 
     def option(kind: str, value: str, label: str | None = None, parent: str | None = None) -> Column:
         absent = F.lit(None).cast("string")
@@ -37,18 +40,16 @@ def offered_options(indicators: DataFrame) -> DataFrame:
             (F.col(parent) if parent else absent).alias("parent_category"),
         )
 
-    options = F.array(
-        option(SCHOOL, "school_id", "school_classification"),
-        option(PERIOD, "survey_period"),
-        option(CATEGORY, "category_code", "category_label"),
-        option(QUESTION, "question_code", "indicator_label", "category_code"),
-    )
-    row_order = F.struct("survey_period", "category_code", "question_code")
-    return (
-        indicators.select("trust_id", row_order.alias("row_order"), F.inline(options))
-        .groupBy("trust_id", "option_kind", "option_value")
-        .agg(*(F.max_by(name, "row_order").alias(name) for name in ("option_label", "parent_category")))
+    last_row = F.struct("survey_period", "category_code", "question_code")
+    options = F.concat(
+        F.array(F.max_by(option(SCHOOL, "school_id", "school_classification"), last_row)),
+        F.collect_set(option(PERIOD, "survey_period")),
+        F.collect_set(option(CATEGORY, "category_code", "category_label")),
+        F.collect_set(option(QUESTION, "question_code", "indicator_label", "category_code")),
     )
+    # One school has no more options than there are periods and catalogued questions, however large its trust is.
+    per_school = indicators.groupBy("trust_id", "school_id").agg(options.alias("options"))
+    return per_school.select("trust_id", F.inline("options")).distinct()
 
 
 def filter_options(indicators: DataFrame) -> DataFrame:

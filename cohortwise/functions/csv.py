@@ -22,6 +22,7 @@ def split_record(record: Column) -> Column:
 
 
 def unquoted(field: Column) -> Column:
+    """A field's text without its enclosing quotes, and with each doubled quote made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -13,6 +13,7 @@ SEASONS = ("winter", "spring", "summer", "autumn")
 
 
 def period_year(period: Column | str) -> Column:
+    """The part before the first underscore as a number; null if it is not one."""
     return parse_whole_number(_piece(period, 1), "int")
 
 

@@ -18,6 +18,7 @@ def trimmed(text: Column | str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for the empty text. White space is not empty."""
     return F.nullif(text, F.lit(""))
 
 

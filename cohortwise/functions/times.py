@@ -37,6 +37,7 @@ def parse_instant(text: Column) -> Column:
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The instant's UTC calendar day."""
     return F.date_from_unix_date(_floor_div(F.unix_micros(moment), 86_400 * _MICROS_PER_SECOND).cast("int"))
 
 

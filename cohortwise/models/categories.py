@@ -112,7 +112,7 @@ def _category_counts(submissions: DataFrame, trend: DataFrame, dimension: DataFr
     return (
         with_group_totals(parts.where(F.isnotnull("category_code")), TRUST_CATEGORY_KEY, "school_id", **trust_totals)
         .repartition("trust_id", "school_id")
-        .groupBy(*CATEGORY_KEY, *trust_totals)
+        .groupBy(*CATEGORY_KEY)
         .agg(
             F.max("category_label").alias("category_label"),
             common_classification(),
@@ -121,6 +121,7 @@ def _category_counts(submissions: DataFrame, trend: DataFrame, dimension: DataFr
             F.sum("answered_response_count").alias(_ANSWERED),
             F.sum("missing_response_count").alias(_MISSING),
             F.sum("adverse_response_count").alias(_ADVERSE),
+            *(F.max(name).alias(name) for name in trust_totals),
         )
     )
 

@@ -37,6 +37,8 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Model:
+    """A function of the tables named in ``inputs`` whose result has one row per ``key``."""
+
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: tuple[str, ...]

@@ -104,7 +104,8 @@ def support_signals(trend: DataFrame, dimension: DataFrame) -> DataFrame:
 def cohort_counts(trend: DataFrame, *carried: str) -> DataFrame:
     """The unprotected counts of each placed cohort, with ``carried`` columns that are constant within it."""
     totals = [F.sum(count).alias(count) for count in COUNTS]
-    return placed(trend).groupBy(*COHORT_KEY, *carried).agg(common_classification(), *totals)
+    constants = [F.max(name).alias(name) for name in carried]
+    return placed(trend).groupBy(*COHORT_KEY).agg(common_classification(), *totals, *constants)
 
 
 def with_previous_period(rows: DataFrame, series: Sequence[str], figures: Sequence[str]) -> DataFrame:

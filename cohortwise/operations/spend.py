@@ -17,6 +17,7 @@ DRILL_TAG = "expected_failure"
 
 
 def on_own_warehouses(rows: DataFrame) -> DataFrame:
+    """Leave out the other warehouses that share the account's logs."""
     return rows.where(F.col("warehouse_name").isin(*WAREHOUSES))
 
 
@@ -26,6 +27,7 @@ def watched_queries(queries: DataFrame) -> DataFrame:
 
 
 def query_failed() -> Column:
+    """Whether a logged query ended in anything but success."""
     return F.col("execution_status") != "SUCCESS"
 
 

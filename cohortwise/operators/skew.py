@@ -34,5 +34,7 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **tot
         .agg(*(total.alias(name) for name, total in totals.items()), salts_in_use.alias("_in_use"))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         .where(F.bit_get("_in_use", "_salt") == 1)
+        # There are no duplicates, but knowing that lets the optimizer drop the join if no total is selected.
+        .dropDuplicates([*key, "_salt"])
     )
     return salted.join(copies, [*key, "_salt"], "left").select(*rows.columns, *totals)

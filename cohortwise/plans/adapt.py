@@ -21,6 +21,7 @@ from cohortwise.storage.objects import create_files, file_lines
 from cohortwise.storage.scratch import checkpointed, staged
 from cohortwise.storage.store import Store
 
+# What the ids of batches made from exports begin with.
 BATCH_PREFIX = "batch_m1_"
 REFUSED_EXPORTS = "refused_exports"
 

@@ -19,6 +19,7 @@ POLL_SECONDS = 2
 
 
 def is_ingest_paused(store: Store) -> bool:
+    """Whether some job is holding ingest back right now."""
     return bool(store.snapshot().marks.get(INGEST_PAUSED))
 
 

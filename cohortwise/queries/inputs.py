@@ -27,6 +27,7 @@ LAST_BUILD = datetime(2025, 3, 15, tzinfo=UTC)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The named input tables, in that order."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -36,14 +37,17 @@ def catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def typed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the raw history with its typed fields, valid or not."""
     return changes.type_deliveries(read_table(spark, data_dir, "raw_deliveries"))
 
 
 def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed deliveries that can be used, repeats included."""
     return changes.valid_deliveries(typed_deliveries(spark, data_dir))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's first valid delivery, still with its envelope."""
     return changes.first_deliveries(valid_deliveries(spark, data_dir))
 
 

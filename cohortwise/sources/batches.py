@@ -16,6 +16,7 @@ NEW, REJECTED = "new", "rejected"
 
 
 def as_file_lines(lines: DataFrame, key: str = "data_file") -> DataFrame:
+    """Batch lines as the lines of the files named in the column ``key``, ready to be checksummed or written."""
     return file_lines(lines, F.col(key), F.col("line_number"), F.col("line_text"))
 
 

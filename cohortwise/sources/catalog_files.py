@@ -24,4 +24,5 @@ def read_catalog_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_catalog_csv(rows: DataFrame, path: str) -> None:
+    """Write a list so that :func:`read_catalog_csv` gives the same rows back."""
     rows.write.options(**_CSV_OPTIONS, quoteAll=True).csv(path)

@@ -62,6 +62,7 @@ def field(position: Column | int, fields: str = "fields") -> Column:
 
 
 def as_file_lines(records: DataFrame) -> DataFrame:
+    """Export records as the lines of their files, ready to be checksummed."""
     return file_lines(records, F.col("export_file"), F.col("record_number"), F.col("csv_record"), RECORD_ENDING)
 
 
@@ -134,6 +135,7 @@ def validate_exports(records: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def accepted_exports(validation: DataFrame) -> DataFrame:
+    """The name and checksum of each export that passed validation."""
     return validation.where(F.col("status") == "ok").select("export_file", "file_sha256")
 
 

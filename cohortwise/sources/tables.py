@@ -37,6 +37,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies within a folder of tables."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

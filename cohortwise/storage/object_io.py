@@ -64,6 +64,7 @@ def summarise(key: str, chunks: Iterable[bytes]) -> dict:
 
 
 def summarise_packed(key: str, blocks: Iterable[bytes]) -> dict:
+    """Like :func:`summarise`, for gzipped blocks."""
     return summarise(key, map(gzip.decompress, blocks))
 
 

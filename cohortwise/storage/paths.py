@@ -27,6 +27,7 @@ def glob_literal(path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, resolved = _resolve(spark, path)
     file_system.mkdirs(resolved)
 

@@ -58,6 +58,11 @@ def test_group_totals_equal_a_window_without_its_hot_task(skewed):
     assert busiest_share(salted) < 0.15 < 0.5 <= busiest_share(windowed)
 
 
+def test_group_totals_cost_nothing_unless_they_are_selected(skewed, capsys):
+    unused = with_group_totals(skewed, ["group"], "id", total=F.sum("id")).drop("total")
+    assert "Exchange" not in plan_of(unused, capsys)
+
+
 def test_clustering_splits_a_hot_group_and_keeps_small_ones_together(skewed):
     rows = clustered(skewed, ["group"], "id")
     pieces = rows.select("group", F.spark_partition_id()).distinct().count()
@@ -81,6 +86,11 @@ def test_models_stay_in_the_jvm_and_join_only_on_keys(cluster, data_dir, name, c
         assert node not in plan
 
 
+def test_reading_no_trust_figure_leaves_out_the_benchmark_altogether(spark, data_dir, capsys):
+    movement = inputs.models(spark, data_dir)[graph.INDICATORS].select("school_id", "movement_status")
+    assert "_salt" not in plan_of(movement, capsys)
+
+
 def test_a_panel_pushes_its_selection_into_the_scan_of_the_stored_mart(spark, store, catalog, capsys):
     mart = DerivedModels.from_history(deliveries(spark, cohort("a", 12)), *catalog)[graph.DISTRIBUTION]
     with store.run() as run:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from cohortwise.errors import CheckFailed, ConcurrentRun, MissingTable
 from cohortwise.sources.batches import as_file_lines, write_batch_files
 from cohortwise.sources.text_files import read_lines
+from cohortwise.storage import object_io
 from cohortwise.storage.objects import summarise_files
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
-from tests.rows import bag, batch_lines, by, day, folder_state, frame, sha256, table
+from tests.rows import bag, batch_lines, by, day, folder_state, frame, read_gzip, sha256, table
 
 CHANGES = "key string, value int, change_type string"
 
@@ -141,3 +142,17 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(PythonException, match="other content"):
         write_batch_files(batch_lines(spark, {"a.gz": ["two"]}), str(tmp_path))
     assert folder_state(tmp_path) == before
+
+
+def test_a_task_that_dies_midway_leaves_no_file_and_its_retry_succeeds(tmp_path):
+    folder, block = object_io.Folder(f"file:{tmp_path}"), object_io.pack(b"line\n")
+
+    def dying_after_one_block():
+        yield block
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        folder.create("a.gz", dying_after_one_block())
+    assert [path.name for path in tmp_path.iterdir() if not path.name.startswith(".")] == []
+    folder.create("a.gz", [block, block])
+    assert read_gzip(tmp_path / "a.gz") == ["line", "line"]

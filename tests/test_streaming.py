@@ -5,12 +5,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortwise.models.graph import EVENTS, RAW
+from cohortwise.models.graph import EVENTS, RAW, TREND
 from cohortwise.plans.history import FILE_LOG
 from cohortwise.plans.pause import ingest_paused
 from cohortwise.storage.store import Store
 from cohortwise.streaming import changes, monitors
 from cohortwise.streaming.ingest import follow_landing
+from cohortwise.streaming.sink import start_stream
 from tests.rows import bag, by, day, deliveries, envelope, frame, table, withdrawal, write_gzip
 
 
@@ -58,6 +59,20 @@ def test_ingest_waits_while_paused_and_repeats_nothing_after_a_stop(store, tmp_p
     assert (outcome, errors, message[:6]) == ("rejected", 1, "Line 2")
 
 
+def test_a_cut_off_gzip_file_stores_nothing_until_it_is_replaced(store, tmp_path):
+    landed, lines = tmp_path / "landing/a.ndjson.gz", [envelope(f"e{n}", "d") for n in range(500)]
+    write_gzip(landed, lines)
+    # The file is deliberately cut off for this test.
+    landed.write_bytes(landed.read_bytes()[:-100])
+    with pytest.raises(StreamingQueryException, match="a.ndjson.gz"):
+        follow_landing(store, str(landed.parent)).awaitTermination()
+    assert RAW not in store.snapshot()
+
+    write_gzip(landed, lines)
+    follow_landing(store, str(landed.parent)).awaitTermination()
+    assert store[RAW].count() == 500
+
+
 def test_winners_change_only_for_higher_versions_and_tombstones_never_expire(spark, store, tmp_path):
     first = [envelope("v2", "d", 2), envelope("v1", "d", 1), withdrawal("v5", "d", 5)]
     years_later = [envelope("v3", "d", 3), envelope("v4", "d", 4), envelope("v1", "d", 9), envelope("new", "other")]
@@ -87,3 +102,26 @@ def test_an_aggregating_stream_keeps_its_counts_when_stopped_between_commit_and_
         catch_up((1, "APP_WH", "FAIL", None, day(0)))
     catch_up((2, "APP_WH", "SUCCESS", "", day(0)), (3, "APP_WH", "FAIL", "expected_failure", day(0)))
     assert bag(store[monitors.FAILED_QUERY_WINDOWS], "query_count", "failed_query_count") == {(2, 1): 24}
+
+
+def test_a_batch_that_another_run_overtakes_is_applied_again_and_stored_once(spark, store, tmp_path):
+    def append_while_overtaken(run, rows):
+        run.append("numbers", rows)
+        if run.version == 0:
+            with store.run() as other:
+                other.marks["other"] = 1
+
+    start_stream(arrive(spark.range(3), tmp_path / "feed"), store, "numbers", append_while_overtaken).awaitTermination()
+    assert store["numbers"].count() == 3
+    assert store.snapshot().marks == {"other": 1, "numbers": 0}
+
+
+def test_a_live_trend_takes_back_moved_and_withdrawn_answers(spark, store, dimension, tmp_path):
+    portions = [
+        ([envelope("e1", "moves", school_id="a"), envelope("e2", "goes", school_id="a")], {"a": 2}),
+        ([envelope("e3", "moves", 2, school_id="b"), withdrawal("e4", "goes", 2), envelope("e0", "goes")], {"b": 1}),
+    ]
+    for loaded, (envelopes, expected) in enumerate(portions):
+        stream = arrive(deliveries(spark, envelopes, loaded), tmp_path / "feed")
+        changes.follow_trend(stream, dimension, store).awaitTermination()
+        assert by(store[TREND], "school_id", "eligible_submission_count") == expected
