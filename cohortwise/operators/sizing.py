@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortwise.storage.scratch import staged
 
-BROADCAST_LIMIT_BYTES = 10 * 2**20
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+# Files that would stay within the limit even at this ratio are not worth a job to measure them.
+WORST_COMPRESSION = 256
 # Input per core below which a scan is sure to leave most cores idle, and from which it is sure to occupy them all.
 TINY_SHARE_BYTES = 2 * 2**20
 FULL_SHARE_BYTES = 128 * 2**20
@@ -18,15 +21,49 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory, found by reading them. Files can be a hundred times smaller."""
+    widths = [_variable_width(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema]
+    return rows.agg(F.zeroifnull(F.sum(sum(widths, F.lit(8 * (len(widths) + 1)))))).first()[0]
+
+
+def _variable_width(value: Column, kind: DataType) -> Column:
+    """The bytes that a value needs beyond the eight of its slot."""
+    if isinstance(kind, (StringType, BinaryType)):
+        width = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        width = sum((8 + _variable_width(value[field.name], field.dataType) for field in kind), F.lit(8))
+    elif isinstance(kind, ArrayType):
+        widths = F.transform(value, lambda element: 8 + _variable_width(element, kind.elementType))
+        width = F.aggregate(widths, F.lit(16).cast("long"), lambda total, one: total + one)
+    elif isinstance(kind, MapType):
+        width = _variable_width(F.map_keys(value), ArrayType(kind.keyType))
+        width += _variable_width(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        width = F.lit(0)
+    return F.coalesce(width.cast("long"), F.lit(0))
+
+
 def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Prepare the smaller side of a join: broadcast it if, and only if, its size is within the limit.
+    """Prepare the smaller side of a join: broadcast it if, and only if, its decoded size is within the limit.
 
-    Rows that might exceed the limit are staged to learn their true size. If they really do, the join becomes a
-    shuffle join of two plain scans, which is the form in which adaptive execution can split hot keys.
+    All but tiny inputs are staged and measured. If they exceed the limit, the join becomes a shuffle join of two
+    plain scans, which is the form in which adaptive execution can split hot keys.
     """
-    if estimated_bytes(rows) > limit_bytes:
+    tiny_bytes = limit_bytes // WORST_COMPRESSION
+    if estimated_bytes(rows) > tiny_bytes and not _is_plain_scan(rows):
         rows = staged(rows)
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
+    stored_bytes = estimated_bytes(rows)
+    if stored_bytes > limit_bytes:
+        return rows
+    if stored_bytes <= tiny_bytes or decoded_bytes(rows) <= limit_bytes:
+        return F.broadcast(rows)
+    # Left to itself, Spark would go by the size of the files and broadcast these rows after all.
+    return rows.hint("merge")
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
 
 
 def spread(rows: DataFrame, below_bytes_per_core: int = TINY_SHARE_BYTES) -> DataFrame:

@@ -32,6 +32,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(resolved)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name within ``parent``. That new folder alone is removed when the JVM ends."""
+    folder = f"{parent}/cohortwise-{uuid4().hex}"
+    file_system, resolved = _resolve(spark, folder)
+    file_system.mkdirs(resolved)
+    file_system.deleteOnExit(resolved)
+    return folder
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small control file."""
     file_system, resolved = _resolve(spark, path)

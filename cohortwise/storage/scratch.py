@@ -5,12 +5,19 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.storage.paths import make_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A path in the shared folder that nothing else uses. It lasts as long as the application."""
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        _application_folders[key] = make_temporary_folder(spark, shared_folder(spark))
+    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -47,6 +57,20 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they stay until the JVM happens to collect garbage, and a job of many steps needs disk for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @cache
 def _own_local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cohortwise-")
