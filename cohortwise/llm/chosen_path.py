@@ -88,7 +88,7 @@ def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
             elements = sets.hashes.astype(np.uint32) | 1
             tokens, digests = np.zeros((len(batch), TOKENS), np.uint32), np.zeros((len(batch), 2), np.uint64)
             tokens[filled] = np.transpose([np.minimum.reduceat(elements * factor, starts) for factor in factors])
-            digests[filled] = np.transpose([np.add.reduceat(half, starts) for half in (sets.hashes, mixed(sets.hashes))])
+            digests[filled] = np.add.reduceat([sets.hashes, mixed(sets.hashes)], starts, axis=1).T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

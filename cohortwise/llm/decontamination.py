@@ -109,8 +109,8 @@ def _weighted_passages(parts: DataFrame, matching: Matching) -> DataFrame:
     shingles = passages.select("passage", F.explode(_shingles("words", matching.shingle_words)).alias("shingle"))
     repeated = stored(shingles.groupBy("shingle").count().where("count > 1"))
     weight = F.log1p(F.lit(passages.count()) / F.coalesce("count", F.lit(1)))
-    weights = shingles.join(as_lookup(repeated), "shingle", "left").groupBy("passage")
-    weights = weights.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("shingle", weight)))).alias("weights"))
+    by_shingle = F.map_from_entries(F.array_sort(F.collect_list(F.struct("shingle", weight))))
+    weights = shingles.join(as_lookup(repeated), "shingle", "left").groupBy("passage").agg(by_shingle.alias("weights"))
     length = F.expr(f"int((size(words) - {STRIDE - 2}) div {STRIDE} * {STRIDE} - 1)")
     return passages.join(weights, "passage").withColumn("length", length)
 

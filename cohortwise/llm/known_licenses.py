@@ -32,7 +32,12 @@ _COMMONS_VARIANTS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _SUBJECTS = ["", "This work is", "This project is", "This software is"]
 _VERBS = ["licensed", "released", "distributed"]
 _ARTICLES = ["", "a", "the", "the terms of the"]
-_RESERVATIONS = ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"]
+_RESERVATIONS = [
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Todos los derechos reservados",
+    "Tous droits réservés",
+]
 
 
 def license_wordings() -> list[tuple[str, str]]:
@@ -57,7 +62,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def _license_names() -> dict[str, list[str]]:
     names = dict(_NAMES)
     for family, (title, versions) in _GNU_FAMILIES.items():
-        stems = [f"GNU {title}, version ", f"GNU {title} v", f"GNU {family} v", f"{family} v", f"{family}v", f"{family} "]
+        stems = [f"GNU {title}, version ", f"GNU {title} v", f"GNU {family} v"]
+        stems += [family + mark for mark in (" v", "v", " ")]
         for version in versions:
             exact = [stem + number for stem in stems for number in sorted({version, version.removesuffix(".0")})]
             names[f"{family}-{version}-only"] = exact

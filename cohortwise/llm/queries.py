@@ -91,7 +91,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. A third of the labels is held out, to measure the model by."""
     docs = read_corpus_table(spark, data_dir, "documents")
     score = quality_score(quality_model(docs, read_corpus_table(spark, data_dir, "labels")))
-    scored = spread(docs.select("doc_id", "text")).select("doc_id", in_fold(1, 3).alias("held_out"), score.alias("score"))
+    texts = spread(docs.select("doc_id", "text"))
+    scored = texts.select("doc_id", in_fold(1, 3).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -93,7 +93,8 @@ def top_k_search(
     all. Shorter vectors are padded with zeros. Rows take no part if their id or vector is null, a component is null
     or not finite, or their score could overflow. Of rows that share an id, the smallest vector stands for it.
     """
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (vectors, queries))
+    component_types = (side.schema["embedding"].dataType.elementType for side in (vectors, queries))
+    integral = all(isinstance(kind, IntegralType) for kind in component_types)
     number = "bigint" if integral else "double"
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_queries))

@@ -64,11 +64,12 @@ def screen_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     entries = _parsed(intervals.select(*_ENTRY).distinct(), "pattern")
     entries = stored(entries.select(*_ENTRY, F.size("labels").alias("labels"), F.size("segments").alias("segments")))
     depths = entries.agg(F.coalesce(F.max("labels"), F.lit(1)), F.zeroifnull(F.max("segments"))).first()
-    covering = parsed.where(F.size("labels") > 0).select(*fetch, F.explode(_covering_patterns(*depths)).alias("pattern"))
+    patterns = F.explode(_covering_patterns(*depths)).alias("pattern")
+    covering = parsed.where(F.size("labels") > 0).select(*fetch, patterns)
     probes = stored(covering.join(as_lookup(entries), "pattern").distinct())
 
     # An interval sorts before the fetches at its own start, so the latest one before a fetch is the one to test.
-    openings = intervals.select(*_ENTRY, F.col("valid_from").alias("at"), F.struct("valid_from", "valid_to").alias("span"))
+    openings = intervals.selectExpr(*_ENTRY, "valid_from as at", "struct(valid_from, valid_to) as span")
     timeline = probes.withColumn("at", F.coalesce("fetched_at", F.expr(_END_OF_TIME)))
     timeline = timeline.unionByName(openings, allowMissingColumns=True)
     as_of = with_preceding(timeline, _ENTRY, ["at", *fetch], latest=Running.greatest(F.col("span")))

@@ -38,8 +38,9 @@ def test_the_index_yields_every_fingerprint_within_the_radius(spark, radius):
     evenly = [16 * (number % 4) + number // 4 for number in range(radius)]
     flips = [evenly, *(draw.sample(range(64), radius) for _ in originals[1:])]
     moved = [value ^ sum(1 << bit for bit in bits) for value, bits in zip(originals, flips)]
+    schema = "n int, size_class int, fingerprint long"
     indexed, probing = (
-        spark.createDataFrame([(n, 1, signed(value)) for n, value in enumerate(side)], "n int, size_class int, fingerprint long")
+        spark.createDataFrame([(n, 1, signed(value)) for n, value in enumerate(side)], schema)
         for side in (originals, moved)
     )
     met = with_probe_keys(probing).join(with_index_keys(indexed, radius), ["key", "n"])
@@ -50,7 +51,8 @@ def test_copies_of_every_size_are_found_at_every_alignment_in_several_scans(spar
     sizes = [*range(8, 20), 41, 66, 67, 200]
     benchmark = [prose(size, size) for size in sizes]
     cases = [(item, lead) for item in range(len(sizes)) for lead in range(5)]
-    texts = [f"{prose(1000, lead)} {benchmark[item].upper().replace(' ', ', ')}! {prose(1001, lead % 2)}" for item, lead in cases]
+    copies = [text.upper().replace(" ", ", ") for text in benchmark]
+    texts = [f"{prose(1000, lead)} {copies[item]}! {prose(1001, lead % 2)}" for item, lead in cases]
     docs = documents(spark, texts + [prose(seed, 300) for seed in range(2000, 2050)])
     found = benchmark_matches(docs, items(spark, benchmark), Matching(max_index_rows=5000))
     assert sorted(found.collect()) == [(number, item, 1.0, 0, lead) for number, (item, lead) in enumerate(cases)]
@@ -84,9 +86,9 @@ def test_empty_tables(spark):
 
 
 def test_the_query_finds_just_the_documents_that_hold_an_item(spark, data_dir):
-    docs, benchmark = (
-        {row[key]: f" {' '.join(re.findall(r'[^\W_]+', row['text'].casefold()))} " for row in sample_rows(data_dir, table)}
-        for table, key in (("documents", "doc_id"), ("benchmark", "item_id"))
-    )
+    def folded(table: str, key: str) -> dict:
+        return {row[key]: re.sub(r"[\W_]+", " ", f" {row['text'].casefold()} ") for row in sample_rows(data_dir, table)}
+
+    docs, benchmark = folded("documents", "doc_id"), folded("benchmark", "item_id")
     expected = {(key, item_id) for key, text in docs.items() for item_id, item in benchmark.items() if item in text}
     assert expected and {row[:2] for row in contaminated_documents(spark, data_dir).collect()} == expected

@@ -27,7 +27,8 @@ def test_layout_holder_and_spelling_do_not_matter_but_wording_does(spark, catalo
         (mit.replace("<year> <copyright holders>", "2031 Made-up Ltd"), ["MIT"]),
         (mit.upper().replace("LICENSE", "LICENCE").replace("SUBLIC", "SUB-LIC").replace("\n", "\r\n"), ["MIT"]),
         ("# © 2031 Nobody\n" + textwrap.indent(textwrap.fill(body, 9, break_long_words=False), "# "), ["MIT"]),
-        (bsd.replace("holders>", "holders>\nAll rights reserved.").replace("HOLDER OR", "\nOWNER OR"), ["BSD-3-Clause"]),
+        (bsd.replace("holders>", "holders>\nAll rights reserved."), ["BSD-3-Clause"]),
+        (bsd.replace("HOLDER OR", "\nOWNER OR"), ["BSD-3-Clause"]),
         (bsd.replace("1. ", " * ").replace("2. ", "(b) ").replace(" and ", " & "), ["BSD-3-Clause"]),
         (mit.replace("without restriction", "with restriction"), []),
         (mit + "The Software shall not be used on Sundays.", []),
