@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.models import calendar, catalog, categories, changes, distribution, indicators, responses
 from cohortwise.models.privacy import COHORT_KEY
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Snapshot
 
 RAW = "raw_deliveries"
@@ -28,6 +28,8 @@ DISTRIBUTION = "response_distribution"
 SIGNALS = "support_signals"
 FRESHNESS = "data_freshness"
 
+READ_BY_TRUST = (INDICATORS, CATEGORIES, CHANGE_DRIVERS, DISTRIBUTION, SIGNALS)
+
 
 class Tables(Protocol):
     """Anything that gives a table by name: a store, :class:`DerivedModels` or a plain dict."""
@@ -85,8 +87,8 @@ class DerivedModels:
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._resolved[name] = rows
 
-    def checkpointing(self, *names: str) -> DerivedModels:
+    def staging(self, *names: str) -> DerivedModels:
         """Compute the named models now, so that everything derived afterwards shares one result."""
         for name in names:
-            self[name] = checkpointed(self[name])
+            self[name] = staged(self[name])
         return self

@@ -51,14 +51,20 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.first_deliveries(valid_deliveries(spark, data_dir))
 
 
-def models(spark: SparkSession, data_dir: str) -> DerivedModels:
-    """All models as lazy views over the raw history."""
-    return DerivedModels.from_history(read_table(spark, data_dir, "raw_deliveries"), *catalog(spark, data_dir))
+def models(spark: SparkSession, data_dir: str, trust_id: str | None = None) -> DerivedModels:
+    """All models as lazy views over the raw history, from the live submissions on for one trust if it is named.
 
+    A submission can move between trusts, so the others cannot be left out before the winners are chosen.
+    """
+    derived = DerivedModels.from_history(read_table(spark, data_dir, "raw_deliveries"), *catalog(spark, data_dir))
+    if trust_id is not None:
+        derived[CURRENT] = derived[CURRENT].where(F.col("trust_id") == trust_id)
+    return derived
 
-def category_models(spark: SparkSession, data_dir: str) -> DerivedModels:
+
+def category_models(spark: SparkSession, data_dir: str, trust_id: str | None = None) -> DerivedModels:
     """Like :func:`models`, with the two models that the category marts read more than once computed up front."""
-    return models(spark, data_dir).checkpointing(CURRENT, TREND)
+    return models(spark, data_dir, trust_id).staging(CURRENT, TREND)
 
 
 def history_store(spark: SparkSession, data_dir: str, build: Iterable[str] = ()) -> Store:

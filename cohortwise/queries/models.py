@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.analysis.protection import mask_of, protected_trend
 from cohortwise.models import calendar, changes, graph, indicators, responses
 from cohortwise.plans.build import QUARANTINE, store_dimension
 from cohortwise.queries import inputs
@@ -68,8 +69,9 @@ def school_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protected_school_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The school trend with the adverse figures of groups under ten hidden, for readers outside the data team."""
-    return responses.protected_trend(school_trend(spark, data_dir))
+    """The school trend as a protected publication shows it: without small groups and what would give them away."""
+    models = inputs.category_models(spark, data_dir)
+    return protected_trend(models[graph.TREND], mask_of(models))
 
 
 def survey_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from cohortwise.quality.suite import KEY_COLUMN_TESTS, integrity_checks
 from cohortwise.queries import inputs
 from cohortwise.queries.models import change_drivers, response_fact
 from cohortwise.sources.tables import read_table
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
 
 
 def column_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each not-null, unique, accepted-value and relationship test on key columns."""
-    tables = inputs.models(spark, data_dir).checkpointing(EVENTS, LATEST)
+    tables = inputs.models(spark, data_dir).staging(EVENTS, LATEST)
     tables["load_runs"] = read_table(spark, data_dir, "load_runs")
     return checks.run_checks(KEY_COLUMN_TESTS, tables)
 
@@ -39,13 +39,13 @@ def question_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grain, count arithmetic and suppression of the built models, with the rows examined and found."""
-    tables = inputs.category_models(spark, data_dir).checkpointing(graph.INDICATORS, graph.CATEGORIES)
+    tables = inputs.category_models(spark, data_dir).staging(graph.INDICATORS, graph.CATEGORIES)
     return invariants.invariant_report(tables)
 
 
 def incomplete_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts whose payload lacks a field that the marts need."""
-    events = checkpointed(inputs.events(spark, data_dir).drop("envelope"))
+    events = staged(inputs.events(spark, data_dir).drop("envelope"))
     return payloads.incomplete_upserts(events, latest_versions(events))
 
 
@@ -61,19 +61,19 @@ def driver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohorts whose published distribution does not account for all their answers."""
-    models = inputs.models(spark, data_dir)
+    models = inputs.models(spark, data_dir).staging(graph.CURRENT)
     return reconcile.distribution_mismatches(_cohorts(models), models[graph.DISTRIBUTION])
 
 
 def benchmark_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between the published trust benchmarks and a direct aggregation of the fact."""
-    models = inputs.models(spark, data_dir)
+    models = inputs.models(spark, data_dir).staging(graph.CURRENT)
     return reconcile.benchmark_differences(models[FACT], models[graph.INDICATORS])
 
 
 def support_signal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between the support-signal counts and the answered rows of the fact."""
-    models = inputs.models(spark, data_dir)
+    models = inputs.models(spark, data_dir).staging(graph.CURRENT)
     return reconcile.signal_differences(models[FACT], models[graph.SIGNALS])
 
 
@@ -107,6 +107,6 @@ def _cohorts(models: DerivedModels) -> DataFrame:
 
 def _then_and_now(spark: SparkSession, data_dir: str) -> tuple[DerivedModels, DerivedModels]:
     """The models as of the last build and as of now. The events of then are those first loaded before it."""
-    now = inputs.models(spark, data_dir).checkpointing(EVENTS)
+    now = inputs.models(spark, data_dir).staging(EVENTS)
     earlier_events, _ = inputs.split_by_load_time(now[EVENTS], inputs.LAST_BUILD)
     return DerivedModels({EVENTS: earlier_events, DIMENSION: now[DIMENSION]}), now

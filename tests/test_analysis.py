@@ -37,13 +37,15 @@ def test_adjusted_rates_equal_those_from_raking_single_submissions(spark, each_d
     live = live.dropna(subset=["trust_id", "school_id", "survey_period"]).set_index("document_id")
     fact = defined_rows("reportable_fact", each_dir).to_pandas()
     weight = fact.document_id.map(raked(live, 10))
-    fact = fact.assign(size=1, answered=weight * fact.is_answered, adverse=weight * fact.is_adverse_response.eq(True))
+    fact = fact.assign(size=1, plain=fact.is_adverse_response.eq(True))
+    fact = fact.assign(answered=weight * fact.is_answered, adverse=weight * fact.plain)
     key = ["trust_id", "survey_period", "question_code"]
-    sums = fact.groupby(key)[["size", "answered", "adverse"]].sum()
+    sums = fact.groupby(key)[["size", "answered", "adverse", "plain", "is_answered"]].sum()
 
     actual = analysis_queries.mix_adjusted_benchmark(spark, each_dir).toPandas().set_index(key).sort_index()
     assert actual.eligible_submission_count.to_dict() == sums["size"].to_dict()
     np.testing.assert_allclose(actual.adjusted_rate, (sums.adverse / sums.answered).where(sums["size"] >= 10), 1e-9)
+    np.testing.assert_allclose(actual.plain_rate, (sums.plain / sums.is_answered).where(sums["size"] >= 10), 1e-9)
 
 
 def test_large_groups_are_raked_by_joins_to_the_same_weights(spark):
@@ -81,7 +83,7 @@ def test_peer_groups_cope_with_few_or_no_schools(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_rate_without_seeing_its_own_period(spark, data_dir):
-    indicators = inputs.models(spark, data_dir).checkpointing(INDICATORS)[INDICATORS]
+    indicators = inputs.models(spark, data_dir).staging(INDICATORS)[INDICATORS]
     key = ["trust_id", "school_id", "question_code"]
 
     def predicted(mart):
@@ -91,6 +93,7 @@ def test_the_forecast_beats_repeating_the_last_rate_without_seeing_its_own_perio
     error = ((rows.adverse_response_rate - rows.predicted_rate) ** 2).mean()
     assert error <= 0.8 * ((rows.adverse_response_rate - rows.previous_adverse_response_rate) ** 2).mean()
     assert len(rows) >= 200 and rows.predicted_rate.between(0, 1).all()
+    np.testing.assert_allclose(rows.surprise_pp, 100 * (rows.adverse_response_rate - rows.predicted_rate))
 
     is_held_out = F.col("survey_period") == "2025_summer"
     figures = ("adverse_response_count", "answered_response_count", "adverse_response_rate")

@@ -79,8 +79,8 @@ def marts(spark, catalog):
         *cohort("upper", 1, school_id="ten", school_classification="Upper", survey_period="2024_autumn"),
         *cohort("nowhere", 20, adverse=20, school_id=None, survey_period="2024_autumn"),
     ]
-    models = DerivedModels.from_history(deliveries(spark, raw), *catalog).checkpointing(graph.CURRENT, graph.TREND)
-    return models.checkpointing(graph.INDICATORS, graph.CATEGORIES)
+    models = DerivedModels.from_history(deliveries(spark, raw), *catalog).staging(graph.CURRENT, graph.TREND)
+    return models.staging(graph.INDICATORS, graph.CATEGORIES)
 
 
 def test_cohorts_under_ten_show_no_figure_but_count_in_the_benchmark(marts):
