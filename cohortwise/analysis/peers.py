@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.operators.concurrent import background_actions
 from cohortwise.storage.scratch import checkpointed
 
 PEER_GROUPS = 4
 SEEDS = (11, 23, 37, 41, 59)
 MAX_ITERATIONS = 100
-# A grouping is good enough once it leaves no more than this share of the profiles' spread within the groups.
-ACCEPTABLE_SPREAD_SHARE = 0.68
 
 
 def school_profiles(categories: DataFrame, questions: DataFrame) -> DataFrame:
@@ -38,14 +37,12 @@ def peer_groups(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
     ``distance`` is a school's distance from its group's mean profile, ``overall_distance`` from that of all.
     """
     points = checkpointed(profiles.withColumn("features", array_to_vector("profile")))
-    schools = points.count()
-    if not schools:
+    if points.isEmpty():
         nothing = {"peer_group": F.lit(1), "distance": F.lit(0.0), "overall_distance": F.lit(0.0)}
         return points.select("trust_id", "school_id").withColumns(nothing)
-    overall = points.select(Summarizer.metrics("mean", "variance").summary(F.col("features"))).first()[0]
-    spread = sum(overall.variance) * (schools - 1)
+    overall = points.select(Summarizer.mean(F.col("features"))).first()[0]
 
-    assigned = _best_model(points, groups, spread).transform(points)
+    assigned = _best_model(points, groups).transform(points)
     means = assigned.groupBy("prediction").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     ordered = sorted(means.take(groups), key=lambda group: sum(group.mean))
     number = F.array_position(F.lit([group.prediction for group in ordered]), F.col("prediction")).cast("int")
@@ -55,20 +52,16 @@ def peer_groups(profiles: DataFrame, groups: int = PEER_GROUPS) -> DataFrame:
         "school_id",
         number.alias("peer_group"),
         _distance_to(own_mean).alias("distance"),
-        _distance_to(F.lit(overall.mean.tolist())).alias("overall_distance"),
+        _distance_to(F.lit(overall.toArray().tolist())).alias("overall_distance"),
     )
 
 
-def _best_model(points: DataFrame, groups: int, spread: float):
-    """K-means can stall in a poor optimum or leave a group empty; then it is started again from other seeds."""
-    fits = []
-    for seed in SEEDS:
-        model = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS).fit(points)
-        unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
-        fits.append((unused, model.summary.trainingCost, model))
-        if not unused and model.summary.trainingCost <= ACCEPTABLE_SPREAD_SHARE * spread:
-            break
-    return min(fits, key=lambda fit: fit[:2])[2]
+def _best_model(points: DataFrame, groups: int) -> KMeansModel:
+    """K-means can stall in a poor optimum or leave a group empty, so it runs from every seed and the best is kept."""
+    with background_actions(points.sparkSession) as submit:
+        fits = [submit(KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS).fit, points) for seed in SEEDS]
+    models = (fit.result() for fit in fits)
+    return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
 
 
 def _distance_to(centre: Column) -> Column:

@@ -9,17 +9,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NO_LIMIT = str(2**31 - 1)
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+# No shorter text can reach any limit of the variant parser.
+_WITHIN_ALL_LIMITS = 1_000
+# The one limit that no option lifts is the length of a key, so longer keys are read by their beginning.
+LONGEST_KEY = 24_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# A code point that Unicode reserves for use within a program. It marks numbers while they travel as strings.
+_NUMBER_MARK = "\ufdd0"
+
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one well-formed JSON object with no key twice at any depth.
+    """Whether the text is exactly one well-formed JSON object with no key twice at any depth, however large.
 
     The variant parser stops after the first value. To notice anything behind it, the text is parsed as the
-    first element of an array whose second element must turn out to be the text's own hash.
+    first element of an array whose second element must turn out to be the text's own hash. That parser also
+    refuses very long strings, keys and numbers and very deep nesting, so a long text gets a second, slower check.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return opens_object & F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
+    is_accepted = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
+
+    wrapped = F.concat(F.lit("["), _with_keys_cut(text), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    is_well_formed = F.get(F.from_json(wrapped, "array<struct<seal: bigint>>", _STRICT_AND_UNLIMITED), 1).seal == seal
+    is_large = F.octet_length(text) > _WITHIN_ALL_LIMITS
+    is_only_large = is_large & is_well_formed.eqNullSafe(True) & _has_unique_keys(text)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (is_accepted | is_only_large)
 
 
 def object_fields(text: Column | str, schema: str) -> Column:
@@ -27,7 +51,46 @@ def object_fields(text: Column | str, schema: str) -> Column:
 
     Unknown fields are ignored. A field declared as a string that holds another type gives its JSON text.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    return F.when(is_json_object(text), sound_object_fields(text, schema))
+
+
+def sound_object_fields(text: Column | str, schema: str) -> Column:
+    """Like :func:`object_fields`, for a text that is known to pass :func:`is_json_object`."""
+    return F.from_json(_with_keys_cut(text), schema, _STRICT_AND_UNLIMITED)
+
+
+def with_decimals_marked(text: Column | str) -> Column:
+    """Turn the numbers with a fraction or exponent into marked strings, which parsing will not round to doubles."""
+    up_to_next = rf'\G((?:{_STRING}|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
+    return F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')
+
+
+def with_decimals_restored(value: Column) -> Column:
+    """Undo :func:`with_decimals_marked` in a value that was read as a string."""
+    return F.regexp_replace(value, rf'\A{_NUMBER_MARK}([0-9.eE+-]+)\z|"{_NUMBER_MARK}([0-9.eE+-]+)"', "$1$2")
+
+
+def _with_keys_cut(text: Column | str) -> Column:
+    next_string = rf'\G([^"]*+)(?:("{_CHARACTER}{{{LONGEST_KEY}}}+){_CHARACTER}++("\s*+:)|({_STRING}))'
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.octet_length(text) > LONGEST_KEY, F.regexp_replace(text, next_string, "$1$2$3$4")).otherwise(text)
+
+
+def _has_unique_keys(well_formed: Column | str) -> Column:
+    """Walk the braces and keys with a stack of the open objects' keys, which becomes null at the first repeat."""
+    next_token = rf'\G(?:[^"{{}}]++|{_STRING}(?!\s*+:))*+([{{}}]|{_STRING})'
+    no_keys = F.array().cast("array<bigint>")
+
+    def step(stack: Column, token: Column) -> Column:
+        innermost, outer = F.get(stack, 0), F.slice(stack, 2, F.size(stack))
+        key = F.xxhash64(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _STRICT_AND_UNLIMITED))
+        return (
+            F.when(token == "{", F.array_prepend(stack, no_keys))
+            .when(token == "}", outer)
+            .when(~F.array_contains(innermost, key), F.array_prepend(outer, F.array_append(innermost, key)))
+        )
+
+    return F.isnotnull(F.aggregate(F.regexp_extract_all(well_formed, F.lit(next_token)), F.array(no_keys), step))
 
 
 def canonical_json(text: Column | str, path: str) -> Column:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.text import matches
 
-_TO_MINUTES = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_SECONDS = r"\d\d(?:[.,]\d+)?"
+_USUAL_FORM = rf"\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}"
+# The extended form has separators and the basic form has none. Both may lack seconds and offset.
+_ANY_FORM = rf"(?:\d{{4}}-\d\d-\d\dT\d\d:\d\d(?::{_SECONDS})?|\d{{8}}T\d{{4}}(?:{_SECONDS})?){_OFFSET}?"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_SECOND = 1_000_000
 
@@ -27,13 +29,10 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast would also accept bare dates and years, and would apply the session's time zone.
     """
-    with_seconds = F.regexp_replace(text, rf"\A({_TO_MINUTES})(?!:)", "$1:00")
+    extended = F.regexp_replace(text, r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?", "$1-$2-$3T$4:$5:")
+    with_seconds = F.regexp_replace(F.translate(extended, ",", "."), r":(?!\d)", ":00")
     completed = F.regexp_replace(with_seconds, r"(T[\d:.]+)\z", "$1Z")
-    return (
-        F.when(matches(text, _TO_MINUTES + _SECONDS + _OFFSET), text)
-        .when(matches(text, f"{_TO_MINUTES}(?:{_SECONDS})?{_OFFSET}?"), completed)
-        .try_cast("timestamp")
-    )
+    return F.when(matches(text, _USUAL_FORM), text).when(matches(text, _ANY_FORM), completed).try_cast("timestamp")
 
 
 def utc_date(moment: Column | str) -> Column:

@@ -6,10 +6,10 @@ first delivery, and a submission is represented by its highest version whenever
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.json import object_fields
+from cohortwise.functions.json import object_fields, sound_object_fields, with_decimals_marked, with_decimals_restored
 from cohortwise.functions.numbers import parse_whole_number
 from cohortwise.functions.rules import first_that_applies
 from cohortwise.functions.times import parse_instant
@@ -31,6 +31,8 @@ ENVELOPE_SCHEMA = """
         trust_id: string, school_id: string, school_classification: string, year_group: string,
         survey_period: string, submitted_at: string, answers: map<string, string>
     >"""
+# How the parser writes a number that it has passed through a double.
+_DECIMAL = r"[0-9]\.[0-9]|Infinity"
 
 
 def type_deliveries(raw: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def type_deliveries(raw: DataFrame) -> DataFrame:
         "sent.payload.year_group",
         "sent.payload.survey_period",
         "submitted_at",
-        "sent.payload.answers",
+        _with_sent_digits(sent.payload.answers).alias("answers"),
         F.when(sent.payload.answers.isNotNull(), F.size("sent.payload.answers")).alias("answer_count"),
         *raw.columns,
         reason.alias("reason"),
@@ -101,8 +103,10 @@ def invalid_deliveries(typed: DataFrame) -> DataFrame:
 
 def with_answers_as_sent(typed: DataFrame) -> DataFrame:
     """Replace the ``answers`` map by the object's JSON text, in which numbers are still numbers."""
-    as_sent = F.when(F.isnotnull("answers"), F.get_json_object("envelope", "$.payload.answers"))
-    return typed.withColumn("answers", as_sent)
+    rows = computed_once(typed, quick=F.when(F.isnotnull("answer_count"), _answers_in("envelope", "string")))
+    exact = with_decimals_restored(_answers_in(with_decimals_marked("envelope"), "string"))
+    as_sent = F.when(F.col("quick").rlike(_DECIMAL), exact).otherwise(F.col("quick"))
+    return rows.withColumn("answers", as_sent).drop("quick")
 
 
 def first_deliveries(valid: DataFrame) -> DataFrame:
@@ -119,3 +123,16 @@ def live_submissions(latest: DataFrame) -> DataFrame:
     """The content of the submissions whose winning event is not a withdrawal."""
     live = latest.where(F.col("operation") == UPSERT)
     return live.select("document_id", "event_id", "source_version", *SUBMISSION_COLUMNS, "answers", "answer_count")
+
+
+def _with_sent_digits(answers: Column) -> Column:
+    """Read the envelope again in the rare case that an answer may be a rounded number."""
+    marked = _answers_in(with_decimals_marked("envelope"), "map<string, string>")
+    exact = F.transform_values(marked, lambda _, value: with_decimals_restored(value))
+    values = F.array_join(F.map_values(answers), " ")
+    may_be_rounded = (values.contains(".") | values.contains("Infinity")) & values.rlike(_DECIMAL)
+    return F.when(may_be_rounded, exact).otherwise(answers)
+
+
+def _answers_in(envelope: Column | str, data_type: str) -> Column:
+    return sound_object_fields(envelope, f"payload struct<answers: {data_type}>").payload.answers

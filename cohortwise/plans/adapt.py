@@ -42,7 +42,7 @@ def exports_to_batches(records: DataFrame, register: DataFrame, questions: DataF
     with background_actions(records.sparkSession) as submit:
         dictionaries = submit(checkpointed, _dictionaries(records))
         identified = envelopes.with_identity(exports.responses_of(records, sources))
-        lines = checkpointed(envelopes.build_envelopes(identified, envelopes.question_positions(questions)))
+        lines = staged(envelopes.build_envelopes(identified, questions))
         written = create_files(file_lines(lines, data_file, F.col("record_number"), F.col("envelope")), folder)
 
     spans = lines.groupBy("batch_id").agg(

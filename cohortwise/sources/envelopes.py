@@ -6,13 +6,11 @@ is repeatable, and every envelope says in its provenance which fields were gener
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.errors import CheckFailed
 from cohortwise.functions.text import empty_to_null, snake_case
 from cohortwise.functions.times import instant
 from cohortwise.models.changes import UPSERT
@@ -37,7 +35,6 @@ PERIOD_MINUTES = 100_800
 SCHEMA_VERSION = "1.0.0"
 FIRST_VERSION = 1
 GENERATED_FIELDS = ("trust_id", "school_id", "survey_period", "timestamps")
-MAX_QUESTIONS = 10_000
 
 
 def with_identity(responses: DataFrame) -> DataFrame:
@@ -70,25 +67,16 @@ def with_identity(responses: DataFrame) -> DataFrame:
     )
 
 
-def question_positions(questions: DataFrame) -> dict[str, int]:
-    """Where each curated question stands in an export. The list shapes the plan, so its length is bounded."""
-    rows = questions.select("question_code", "source_position").take(MAX_QUESTIONS + 1)
-    if len(rows) > MAX_QUESTIONS:
-        raise CheckFailed(f"An envelope cannot hold more than {MAX_QUESTIONS} questions")
-    return dict(sorted(rows))
-
-
-def build_envelopes(identified: DataFrame, positions: Mapping[str, int]) -> DataFrame:
+def build_envelopes(identified: DataFrame, questions: DataFrame) -> DataFrame:
     """One upsert envelope per identified response that has a ``batch_id``.
 
     Only the classification, the year group and the curated questions are taken from the record. The form
     number and all free text stay behind.
     """
-    answers = F.map_from_arrays(
-        F.lit(list(positions)).cast("array<string>"),
-        F.transform(F.lit(list(positions.values())).cast("array<int>"), lambda at: empty_to_null(exports.field(at))),
-    )
-    chosen = identified.withColumns(
+    catalogue = questions.select(F.sort_array(F.collect_list(F.struct("question_code", "source_position")))).scalar()
+    values = F.transform("catalogue.source_position", lambda position: empty_to_null(exports.field(position)))
+    answers = F.map_from_arrays("catalogue.question_code", values)
+    chosen = identified.withColumn("catalogue", catalogue).withColumns(
         {
             "school_classification": empty_to_null(exports.field(exports.CLASSIFICATION)),
             "year_group": exports.field(exports.YEAR_GROUP),

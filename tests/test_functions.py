@@ -29,6 +29,30 @@ def test_only_one_whole_object_with_unique_keys_is_json(spark):
     assert applied(spark, is_json_object, expected) == expected
 
 
+def test_size_alone_never_makes_a_text_malformed(spark):
+    # The oversized and broken texts are made up for this test.
+    large = {
+        "key": f'"{"k" * 60_000}a": 1, "{"k" * 60_000}b": 2',
+        "arrays": f'"x": {"[" * 1_200}{"]" * 1_200}',
+        "objects": '"x": ' + '{"x": ' * 1_200 + "1" + "}" * 1_200,
+        "number": f'"x": {"9" * 1_500}',
+    }
+    endings = {
+        ', "a": "}\\"{", "b": [{"a": 1}, {"a": 2}]}': True,
+        ', "a": 1, "\\u0061": 2}': False,
+        ', "a": [{"b": {}, "b": 2}]}': False,
+        ", 'a': 1}": False,
+        ', "a": NaN}': False,
+        ', "a": "\t"}': False,
+        '}, "more": {}': False,
+        "} x": False,
+        "": False,
+    }
+    texts = [(name + ending, "{" + start + ending) for name, start in large.items() for ending in endings]
+    found = by(frame(spark, texts, "name string, text string").withColumn("ok", is_json_object("text")), "name", "ok")
+    assert found == {name + ending: sound for name in large for ending, sound in endings.items()}
+
+
 def test_canonical_json_ignores_order_spacing_and_escapes_but_not_nulls(spark):
     inputs = ['{"p":{"b":"é","a":1}}', '{"p": {"a": 1, "b": "\\u00e9"}}', '{"p":{"a":1,"b":"é","c":null}}', "{}"]
     one, same, other, absent = map(applied(spark, lambda value: canonical_json(value, "$.p"), inputs).get, inputs)
@@ -41,6 +65,8 @@ def test_instants_need_a_real_date_and_time_and_default_to_utc(spark):
     spellings = ["12:00:00Z", "12:00:00", "12:00", "12:00Z", "13:00:00.000+01:00", "06:30-0530", "14:00:00+02"]
     unreal = ["2023-02-29T12:00:00Z", "2024-02-29T25:00:00Z", "2024-02-29T12:00:00+25:00", "2024-02-29", "now", None]
     expected = {f"2024-02-29T{time}": noon for time in spellings} | dict.fromkeys(unreal)
+    expected |= {"20240229T120000Z": noon, "20240229T1300+01": noon, "20240229T12:00": None, "2024-02-29T12:00:": None}
+    expected |= dict.fromkeys(["2024-02-29T12:00:00,5Z", "20240229T120000.5"], noon.replace(microsecond=500_000))
     assert applied(spark, times.parse_instant, expected) == expected
 
 
