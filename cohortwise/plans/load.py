@@ -18,7 +18,8 @@ from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.sizing import FULL_SHARE_BYTES, spread
 from cohortwise.plans.history import ABORTED, LOADED, loaded_files, log_files
 from cohortwise.sources import batches
-from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN
+from cohortwise.sources.manifests import BATCH_ID_PATTERN, DATA_FILE_PATTERN, PART_FOLDER
+from cohortwise.sources.text_files import DAMAGE
 from cohortwise.storage.scratch import checkpointed
 from cohortwise.storage.store import Run, Store
 
@@ -30,8 +31,9 @@ def load_batches(store: Store, manifests: DataFrame, lines: DataFrame) -> DataFr
     """Load all manifested files together, each whole or not at all, and return one result per manifest.
 
     A manifest with unsafe names or without its file is ``REFUSED``. Otherwise its file is ``skipped`` if the history
-    has it, ``aborted`` if it has a bad line, or ``loaded``; the attempt succeeds if the history then holds exactly
-    the declared number of rows for the batch. Rows of a load that fails this count stay, as evidence.
+    has it, ``aborted`` if it is damaged or has a bad line, or ``loaded``; the attempt succeeds if the history then
+    holds exactly the declared number of rows for the batch. Rows of a load that fails this count stay, as evidence.
+    The envelopes of a daily batch name the batches that first brought them, so its parts are counted by file.
 
     The attempts are committed as running first. Rows, file log and closed attempts then share a second commit,
     so after a stop at any point a rerun appends no file twice.
@@ -53,14 +55,22 @@ def load_batches(store: Store, manifests: DataFrame, lines: DataFrame) -> DataFr
     return everything.select(*reported).fillna({"status": REFUSED})
 
 
+def count_new_rows(run: Run) -> None:
+    """Bring the rows per batch up to date. Only history rows that were not counted before are parsed."""
+    uncounted = spread(run.take_unread(RAW, BATCH_COUNTS), FULL_SHARE_BYTES)
+    batch_id = object_fields("envelope", "batch_id string").batch_id
+    run.append(BATCH_COUNTS, uncounted.groupBy(batch_id.alias("batch_id")).agg(F.count("*").alias("batch_rows")))
+
+
 def _attempts(manifests: DataFrame, lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """One attempt per acceptable manifest whose file is there, with what loading that file will come to."""
     acceptable = manifests.where(
         matches("batch_id", BATCH_ID_PATTERN) & matches("data_file", DATA_FILE_PATTERN) & (F.col("row_count") >= 0)
     )
-    outcome = first_that_applies(
-        {"skipped": F.col("was_loaded"), ABORTED: F.col("bad_line_count") > 0}, otherwise=LOADED
-    )
+    folder = F.col(PART_FOLDER) if PART_FOLDER in manifests.columns else F.lit(None).cast("string")
+    acceptable = acceptable.withColumns({"data_file": F.concat_ws("", folder, "data_file"), PART_FOLDER: folder})
+    is_bad = F.isnotnull(DAMAGE) | (F.col("bad_line_count") > 0)
+    outcome = first_that_applies({"skipped": F.col("was_loaded"), ABORTED: is_bad}, otherwise=LOADED)
     files = batches.with_loaded_flag(batches.assess_files(lines), loaded).withColumn("load_outcome", outcome)
     started = datetime.now(UTC)
     attempt_id = F.substring(F.sha2(F.concat(F.lit(uuid4().hex), "manifest_file"), 256), 1, 16)
@@ -70,7 +80,7 @@ def _attempts(manifests: DataFrame, lines: DataFrame, loaded: DataFrame) -> Data
 
 def _append_files(run: Run, attempts: DataFrame, lines: DataFrame) -> None:
     files = attempts.groupBy(
-        "data_file", F.col("load_outcome").alias("outcome"), "line_count", "bad_line_count", "first_bad_line"
+        "data_file", F.col("load_outcome").alias("outcome"), "line_count", "bad_line_count", "first_bad_line", DAMAGE
     ).agg(F.min("run_id").alias("load_run_id"))
     loading_now = lines.withColumn("landed_at", F.current_timestamp())
     with background_actions(run.spark) as submit:
@@ -79,16 +89,11 @@ def _append_files(run: Run, attempts: DataFrame, lines: DataFrame) -> None:
 
 
 def _reconciled(run: Run, attempts: DataFrame) -> DataFrame:
-    """Compare each manifest's count with the rows of its batch in the whole history.
-
-    Only history rows that no earlier load has counted are parsed; their counts are kept for the next load.
-    """
-    uncounted = spread(run.take_unread(RAW, BATCH_COUNTS), FULL_SHARE_BYTES)
-    batch_id = object_fields("envelope", "batch_id string").batch_id
-    run.append(BATCH_COUNTS, uncounted.groupBy(batch_id.alias("batch_id")).agg(F.count("*").alias("batch_rows")))
+    """Compare each manifest's count with the rows of its batch in the whole history."""
+    count_new_rows(run)
     totals = run[BATCH_COUNTS].groupBy("batch_id").agg(F.sum("batch_rows").alias("batch_rows"))
 
-    observed = F.zeroifnull("batch_rows")
+    observed = F.zeroifnull(F.nvl2(PART_FOLDER, "file_row_count", "batch_rows"))
     succeeded = (F.col("load_outcome") != ABORTED) & (observed == F.col("row_count"))
     return (
         attempts.join(totals, "batch_id", "left")

@@ -12,7 +12,7 @@ from cohortwise.functions.times import utc_date
 from cohortwise.operators.keyed import first_per_key
 from cohortwise.operators.sizing import as_lookup
 from cohortwise.sources import landing
-from cohortwise.sources.batches import BATCH_ENDING, as_file_lines
+from cohortwise.sources.batches import as_file_lines
 from cohortwise.sources.envelopes import SCHEMA_VERSION
 from cohortwise.sources.manifests import manifest_json, validate_manifests, write_manifests
 from cohortwise.storage.objects import create_files, create_one_line_files, file_lines, inspect_files
@@ -67,7 +67,7 @@ def write_daily_batches(events: DataFrame, root: str, events_per_file: int = EVE
     folder = landing.batch_folder(F.col("region"), F.col("collection_name"), day.cast("string"), batch_id)
     shape = landing.FOLDER_VALUE_PATTERN
     batch = ("folder", "region", "collection_name", "batch_date", "batch_id")
-    rows = checkpointed(
+    rows = staged(
         events.where(matches("region", shape) & matches("collection_name", shape))
         .withColumns({"folder": folder, "batch_date": day, "batch_id": batch_id})
         .select(*batch, "event_id", "document_id", "source_updated_at", "envelope")
@@ -84,7 +84,7 @@ def write_daily_batches(events: DataFrame, root: str, events_per_file: int = EVE
     # Hashing gives each event a repeatable place in its day without numbering the day's events in order.
     place = F.pmod(F.xxhash64("event_id"), "row_count")
     part = F.floor(place / events_per_file)
-    key = F.concat("folder", F.lit("/submissions-"), part.cast("string"), F.lit(BATCH_ENDING))
+    key = F.format_string(f"%s/{landing.PART_NAME}", "folder", part)
     # In well-formed JSON a raw line break can only be spacing between tokens.
     one_line = F.replace(F.replace("envelope", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     sized = rows.join(as_lookup(batches.select("folder", "row_count")), "folder")

@@ -28,8 +28,13 @@ def recover(
     if not discard_history:
         raise ConfirmationRequired("Recovery empties the raw history; confirm that the landing area is complete")
     with undisturbed_run(store) as run:
-        for name in (RAW, FILE_LOG, BATCH_COUNTS):
-            run.forget(name)
-        ingest_files(run, lines, RECOVERY_RUN_PREFIX)
+        replay_landing(run, lines)
         full_refresh(run, questions, scales)
     return run[FILE_LOG].where(F.col("outcome") != LOADED)
+
+
+def replay_landing(run: Run, lines: DataFrame) -> None:
+    """Start the raw history and the file log afresh from the given files, skipping and logging the bad ones."""
+    for name in (RAW, FILE_LOG, BATCH_COUNTS):
+        run.forget(name)
+    ingest_files(run, lines, RECOVERY_RUN_PREFIX)

@@ -16,7 +16,7 @@ from cohortwise.plans.recover import recover
 from cohortwise.queries import inputs
 from cohortwise.sources import batches, landing, manifests
 from cohortwise.sources.tables import read_table
-from cohortwise.sources.text_files import read_lines
+from cohortwise.sources.text_files import DAMAGE, read_lines
 from cohortwise.storage.scratch import scratch_folder
 from cohortwise.streaming.ingest import AUTO_RUN_PREFIX
 
@@ -31,7 +31,7 @@ def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed file would be ignored, skipped as loaded, rejected or loaded."""
-    return batches.triage_files(*inputs.read_tables(spark, data_dir, "batch_lines", "raw_deliveries"))
+    return batches.triage_files(*inputs.read_tables(spark, data_dir, "batch_lines", "raw_deliveries")).drop(DAMAGE)
 
 
 def publish_batches_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from cohortwise.functions.json import is_json_object
 from cohortwise.functions.rules import first_that_applies
 from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.sizing import as_lookup, spread
+from cohortwise.sources.text_files import DAMAGE
 from cohortwise.storage.objects import create_files, file_lines
 
 BATCH_ENDING = ".ndjson.gz"
-NEW, REJECTED = "new", "rejected"
+NEW, REJECTED, UNREADABLE = "new", "rejected", "unreadable"
 
 
 def as_file_lines(lines: DataFrame, key: str = "data_file") -> DataFrame:
@@ -26,17 +27,19 @@ def write_batch_files(lines: DataFrame, root: str) -> DataFrame:
 
 
 def assess_files(lines: DataFrame) -> DataFrame:
-    """Per file, count the non-empty lines and those among them that are not a strict JSON object."""
+    """Per file, count the non-empty lines and those that are not a strict JSON object, and note any ``damage``."""
+    damage = F.col(DAMAGE) if DAMAGE in lines.columns else F.lit(None).cast("string")
     filled = F.col("line_text") != ""
     bad_line = F.when(filled & ~is_json_object("line_text"), F.col("line_number"))
     return (
         spread(lines)
-        .select("data_file", filled.alias("filled"), bad_line.alias("bad_line"))
+        .select("data_file", filled.alias("filled"), bad_line.alias("bad_line"), damage.alias(DAMAGE))
         .groupBy("data_file")
         .agg(
             F.count_if("filled").alias("line_count"),
             F.count("bad_line").alias("bad_line_count"),
             F.min("bad_line").alias("first_bad_line"),
+            F.max(DAMAGE).alias(DAMAGE),
         )
     )
 
@@ -51,18 +54,20 @@ def triage_files(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Decide for each landed file whether automatic ingest ignores, skips, rejects or loads it.
 
     ``status`` is ``ignored`` for a name without the batch ending, ``already_loaded`` for a name that the history
-    has, ``rejected`` if even one line is not a strict JSON object, and ``new`` otherwise.
+    has, ``unreadable`` for a damaged archive, ``rejected`` if even one line is not a strict JSON object, and ``new``
+    otherwise.
     """
     status = first_that_applies(
         {
             "ignored": ~F.col("data_file").endswith(BATCH_ENDING),
             "already_loaded": F.col("was_loaded"),
+            UNREADABLE: F.isnotnull(DAMAGE),
             REJECTED: F.col("bad_line_count") > 0,
         },
         otherwise=NEW,
     )
     return with_loaded_flag(assess_files(lines), history).select(
-        "data_file", status.alias("status"), "line_count", "bad_line_count", "first_bad_line"
+        "data_file", status.alias("status"), "line_count", "bad_line_count", "first_bad_line", DAMAGE
     )
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.json import object_fields
 from cohortwise.models.changes import UPSERT, WITHDRAWAL
+from cohortwise.sources.text_files import BINARY_FILES, DAMAGE, listed, unpack_lines
 
 # The names that producers and loaders agree on.
 REGION = "uk"
 COLLECTION = "survey_submissions"
 DATA_NAME = "submissions.ndjson.gz"
+PART_NAME = "submissions-%s.ndjson.gz"
 MANIFEST_NAME = "manifest.json"
 FOLDER_VALUE_PATTERN = "[a-z0-9_-]+"
 
-_SCHEMA = "value string, region string, collection string, date string, batch_id string"
+_FOLDER_VALUES = ("region", "collection", "date", "batch_id")
 
 
 def batch_folder(region: Column, collection: Column, day: Column, batch_id: Column) -> Column:
@@ -31,18 +33,23 @@ def batch_folder(region: Column, collection: Column, day: Column, batch_id: Colu
 def read_landed_days(spark: SparkSession, root: str, first: date, last: date) -> DataFrame:
     """The lines of the batches filed under an inclusive range of dates, with the values from their paths.
 
-    The dates' common beginning narrows the listing, and partition pruning keeps the remaining days unopened.
+    A batch is one file, or several parts. The dates' common beginning narrows the listing, and partition pruning
+    keeps the remaining days unopened. A damaged file within the range fails the read.
     """
     bounds = first.isoformat(), last.isoformat()
-    pattern = f"{root}/region=?*/collection=?*/date={commonprefix(bounds)[:9]}?*/batch_id=?*/{DATA_NAME}"
+    folders = f"{root}/region=?*/collection=?*/date={commonprefix(bounds)[:9]}?*/batch_id=?*"
+    values = ", ".join(f"{name} string" for name in _FOLDER_VALUES)
     try:
-        lines = spark.read.schema(_SCHEMA).option("basePath", root).text(pattern, lineSep="\n")
+        reader = spark.read.format("binaryFile").schema(f"{BINARY_FILES}, {values}").option("basePath", root)
+        files = listed(reader.load(f"{folders}/{{{DATA_NAME},{PART_NAME % '*'}}}"), root, *_FOLDER_VALUES)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        lines = spark.createDataFrame([], _SCHEMA)
-    renamed = {"value": "line_text", "collection": "collection_name", "date": "landing_date"}
-    return lines.where(F.col("date").between(*bounds)).withColumnsRenamed(renamed)
+        files = spark.createDataFrame([], f"path string, data_file string, {values}")
+    failure = F.raise_error(F.concat_ws(": ", "data_file", DAMAGE))
+    text = F.when(F.isnull(DAMAGE), F.col("line_text")).otherwise(failure).alias("line_text")
+    lines = unpack_lines(files.where(F.col("date").between(*bounds)), root).select(text, *_FOLDER_VALUES)
+    return lines.withColumnsRenamed({"collection": "collection_name", "date": "landing_date"})
 
 
 def count_operations(landed: DataFrame) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortwise.operators.sizing import as_lookup
+from cohortwise.storage import object_io, paths
 from cohortwise.storage.objects import scanned_key
 from cohortwise.storage.scratch import staged
 
+DAMAGE = "damage"
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-def scan_text(reader: DataFrameReader | DataStreamReader, root: str, pattern: str, ending: str = "\n") -> DataFrame:
+_UNPACKED = pa.schema({"line_number": pa.int64(), "content": pa.binary(), DAMAGE: pa.string()})
+
+
+def scan_text(reader: DataFrameReader, root: str, pattern: str, ending: str = "\n") -> DataFrame:
     """The lines of all files below ``root`` whose names match the glob, ready for :func:`number_lines`."""
     lines = reader.text(root, lineSep=ending, pathGlobFilter=pattern, recursiveFileLookup=True)
     return lines.select(
@@ -27,8 +34,7 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     """Give each scanned line its ``data_file``, relative to the root, and its ``line_number`` from 1.
 
     A task reads a block of a file in order, so consecutive row ids number the block's lines. Adding the lines
-    of the earlier blocks gives the place in the file without shuffling any text. A gzip file is a single block
-    however large it is; staged as Parquet, its lines can be split among tasks for everything that follows.
+    of the earlier blocks gives the place in the file without shuffling any text.
     """
     rows = staged(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("file_uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,6 +47,52 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     return located.select("data_file", line_number, "line_text", "landed_at", "file_bytes")
 
 
+def list_files(reader: DataFrameReader | DataStreamReader, root: str, pattern: str) -> DataFrame:
+    """The files below ``root`` whose names match the glob, ready for :func:`unpack_lines`. None is opened."""
+    return listed(reader.load(root, "binaryFile", BINARY_FILES, pathGlobFilter=pattern, recursiveFileLookup=True), root)
+
+
+def listed(files: DataFrame, root: str, *kept: str) -> DataFrame:
+    """Reduce a scan of binary files to their ``path``, ``data_file``, ``landed_at`` and the ``kept`` columns."""
+    data_file = scanned_key(files.sparkSession, root, F.col("_metadata.file_path"))
+    return files.select("path", data_file.alias("data_file"), F.col("modificationTime").alias("landed_at"), *kept)
+
+
+def unpack_lines(files: DataFrame, root: str) -> DataFrame:
+    """Stream each listed file into rows with its ``line_number`` and ``line_text``, exactly as they were written.
+
+    Spark's text reader would drop a byte-order mark, and a damaged archive would either fail the job or pass for a
+    shorter file. Here such a file ends in an empty line whose ``damage`` says what is wrong, so that it can be left
+    out whole. A gzip file cannot be split, so this costs no parallelism.
+    """
+    location = paths.qualified(files.sparkSession, root)
+
+    def unpack(batches):
+        folder = object_io.Folder(location)
+        for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+
+            def numbered(lines: list[bytes], first: int, damage: str | None = None) -> pa.RecordBatch:
+                own = pa.record_batch([range(first, first + len(lines)), lines, [damage] * len(lines)], _UNPACKED)
+                carried = file.drop_columns("path").take(pa.repeat(0, len(lines)))
+                return pa.record_batch(carried.columns + own.columns, carried.column_names + own.column_names)
+
+            number = 1
+            try:
+                for lines in folder.read_lines(file["path"][0].as_py().removeprefix(location).lstrip("/")):
+                    yield numbered(lines, number)
+                    number += len(lines)
+            except object_io.DAMAGE as error:
+                yield numbered([b""], number, f"The archive is damaged: {error}")
+
+    schema = f"{files.drop('path').schema.toNullable().toDDL()}, line_number bigint, content binary, {DAMAGE} string"
+    text = F.col("content").cast("string").alias("line_text")
+    others = files.drop("path", "data_file").columns
+    return files.mapInArrow(unpack, schema).select("data_file", "line_number", text, *others, DAMAGE)
+
+
 def read_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files below ``root`` in the shape of the ``batch_lines`` table."""
-    return number_lines(scan_text(spark.read, root, pattern), root).drop("file_bytes")
+    """The files below ``root`` in the shape of the ``batch_lines`` table, with the column ``damage``.
+
+    The lines are staged, so that those of one large file are split among tasks for everything that follows.
+    """
+    return staged(unpack_lines(list_files(spark.read, root, pattern), root))

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import posixpath
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -18,7 +19,10 @@ from pyarrow import fs
 
 READ_BYTES = 4 * 2**20
 GZIP_LEVEL = 3
+# What unzipping raises for cut-off or corrupt bytes. A failure of the storage is none of these, and fails the task.
+DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
 
+_SYSTEMS_WITH_FOLDERS = ("local", "hdfs")
 _UNSAFE = re.compile(
     r"""
     [^A-Za-z0-9_.=/-]                                 # not portable between file systems
@@ -84,8 +88,22 @@ class Folder:
         with self.files.open_input_stream(path, compression="gzip" if _is_gzip(key) else None) as stream:
             return summarise(key, iter(partial(stream.read, READ_BYTES), b""))
 
+    def read_lines(self, name: str) -> Iterator[list[bytes]]:
+        """The unzipped lines of the file stored under that name, some at a time. May raise one of ``DAMAGE``."""
+        with self.files.open_input_stream(posixpath.join(self.base, name), None, READ_BYTES) as stored:
+            stream = gzip.GzipFile(fileobj=stored, mode="rb") if _is_gzip(name) else stored
+            unfinished: list[bytes] = []
+            while chunk := stream.read(READ_BYTES):
+                *lines, rest = chunk.split(b"\n")
+                if lines:
+                    yield [b"".join([*unfinished, lines[0]]), *lines[1:]]
+                    unfinished = []
+                unfinished.append(rest)
+            if last := b"".join(unfinished):
+                yield [last]
+
     def create(self, key: str, blocks: Iterable[bytes]) -> dict:
-        """Write packed blocks under a hidden name and move the file into place, so that it appears whole.
+        """Like :meth:`replace`, but refuse to change a file.
 
         Finding the same content there is success, which makes retried tasks and reruns harmless.
         """
@@ -93,6 +111,10 @@ class Folder:
             if stored != summarise_packed(key, blocks):
                 raise FileExistsError(f"{key} exists with other content")
             return stored
+        return self.replace(key, blocks)
+
+    def replace(self, key: str, blocks: Iterable[bytes]) -> dict:
+        """Write packed blocks under a hidden name and move the file into place, so that it appears whole."""
         path = self._path(key)
         self.files.create_dir(posixpath.dirname(path))
         draft = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.draft")
@@ -107,6 +129,24 @@ class Folder:
         self.files.move(draft, path)
         return summary
 
+    def subfolders(self, key: str) -> list[str]:
+        """The names of the folders directly within one, if it exists."""
+        entries = self.files.get_file_info(fs.FileSelector(self._path(key), allow_not_found=True))
+        return [entry.base_name for entry in entries if not entry.is_file]
+
+    def move_folder(self, key: str, new_key: str) -> None:
+        """Move a folder to a new place. If it is not there, perhaps after an earlier attempt, nothing happens."""
+        source, target = self._path(key), self._path(new_key)
+        if self.files.get_file_info(source).type == fs.FileType.NotFound:
+            return
+        if self.files.type_name in _SYSTEMS_WITH_FOLDERS:
+            self.files.create_dir(posixpath.dirname(target))
+            self.files.move(source, target)
+            return
+        for entry in self.files.get_file_info(fs.FileSelector(source, recursive=True)):
+            if entry.is_file:
+                self.files.move(entry.path, target + entry.path.removeprefix(source))
+
     def _path(self, key: str) -> str:
         return posixpath.join(self.base, stored_name(key))
 

@@ -57,6 +57,16 @@ def create_files(lines: DataFrame, root: str) -> DataFrame:
     return checkpointed(_summaries(_packed_blocks(lines), create))
 
 
+def replace_files(lines: DataFrame, root: str) -> DataFrame:
+    """Like :func:`create_files`, but an earlier file of the same name gives way to the new one in a single step."""
+    location = _prepared_folder(lines.sparkSession, root)
+
+    def replace(batches):
+        return starmap(object_io.Folder(location).replace, object_io.blocks_by_file(batches))
+
+    return checkpointed(_summaries(_packed_blocks(lines), replace))
+
+
 def create_one_line_files(rows: DataFrame, key: Column, text: Column, root: str) -> DataFrame:
     """Like :func:`create_files` for rows that are each a whole file, which leaves nothing to sort or join."""
     location = _prepared_folder(rows.sparkSession, root)

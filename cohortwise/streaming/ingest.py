@@ -10,7 +10,8 @@ from cohortwise.plans.history import ingest_files
 from cohortwise.plans.incremental import refresh_models
 from cohortwise.plans.pause import wait_while_paused
 from cohortwise.sources.batches import BATCH_ENDING
-from cohortwise.sources.text_files import number_lines, scan_text
+from cohortwise.sources.text_files import list_files, unpack_lines
+from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
 
@@ -23,6 +24,7 @@ def follow_landing(
     store: Store,
     folder: str,
     *,
+    pattern: str = f"*{BATCH_ENDING}",
     refresh: bool = False,
     arrivals: DataFrame | None = None,
     every: str | None = None,
@@ -30,12 +32,15 @@ def follow_landing(
 ) -> StreamingQuery:
     """Append each new, sound batch file below ``folder`` to the raw history once, and log every file's outcome.
 
+    A file that is damaged or has a bad line adds nothing and holds up no other. The stream looks at each name once,
+    so a mended file must land under a new one. Only names that match the glob ``pattern`` are logged at all.
+
     With ``refresh``, the stored models are updated in the same commit as the history. Rows are stamped with the
     time of loading, unless a replay passes the ``landed_at`` that each line originally had as ``arrivals``.
     """
 
-    def ingest(run: Run, scanned: DataFrame) -> None:
-        lines = number_lines(scanned, folder).drop("landed_at")
+    def ingest(run: Run, files: DataFrame) -> None:
+        lines = staged(unpack_lines(files.drop("landed_at"), folder))
         if arrivals is None:
             lines = lines.withColumn("landed_at", F.current_timestamp())
         else:
@@ -45,5 +50,5 @@ def follow_landing(
         if refresh:
             refresh_models(run)
 
-    files = scan_text(store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, f"*{BATCH_ENDING}")
+    files = list_files(store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, pattern)
     return start_stream(files, store, "landing", ingest, every=every, wait_for_turn=lambda: wait_while_paused(store))

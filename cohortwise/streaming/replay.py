@@ -43,9 +43,9 @@ class LandingFeed:
         self._files = lines.groupBy("data_file").agg(F.min("landed_at").alias("landed_at"))
         self._portion = _portion_number(self._files, "landed_at")
 
-    def release(self, portion: int) -> None:
+    def release(self, portion: int) -> DataFrame:
         due = self._files.where(self._portion == portion).select("data_file")
-        write_batch_files(self._lines.join(as_lookup(due), "data_file", "semi"), self.folder)
+        return write_batch_files(self._lines.join(as_lookup(due), "data_file", "semi"), self.folder)
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: TableFeed | LandingFeed) -> None:

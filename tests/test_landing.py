@@ -11,7 +11,8 @@ from cohortwise.models.graph import LATEST, RAW
 from cohortwise.plans import load, pause, recover
 from cohortwise.plans.publish import publish_batches, write_daily_batches
 from cohortwise.sources.landing import count_operations, read_landed_days
-from cohortwise.sources.manifests import validate_manifests
+from cohortwise.sources.manifests import read_daily_manifests, validate_manifests
+from cohortwise.sources.text_files import read_lines
 from tests.rows import (
     bag,
     batch_lines,
@@ -103,6 +104,18 @@ def test_a_busy_day_is_split_into_files_that_give_the_same_envelopes_back(spark,
     assert sorted(read_back, key=str) == sorted(map(json.loads, filed), key=str)
 
 
+def test_daily_batches_are_read_and_loaded_back_to_the_same_events(spark, store, tmp_path):
+    filed = [*cohort("a", 24), envelope("later", "d", head={"source_updated_at": "2025-01-02T00:00:00Z"})]
+    root = str(tmp_path / "landing")
+    write_daily_batches(changes.type_deliveries(deliveries(spark, filed)), root, events_per_file=10)
+    landed = read_landed_days(spark, root, date(2025, 1, 1), date(2025, 1, 2))
+    assert by(count_operations(landed), "batch_id", "upsert_lines") == {"batch_20250101": 24, "batch_20250102": 1}
+
+    results = load.load_batches(store, read_daily_manifests(spark, root), read_lines(spark, root, "*.gz"))
+    assert bag(results, "status") == {("SUCCEEDED",): 4}
+    assert bag(store[RAW], "envelope") == bag(landed, "line_text") == {(line,): 1 for line in filed}
+
+
 def test_loads_are_all_or_nothing_audited_and_never_repeated(spark, store, monkeypatch):
     files = {name: [envelope(name, name, head={"batch_id": name})] for name in ("sound", "short")} | {"bad": LINES}
     manifests = [

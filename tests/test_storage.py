@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import CheckFailed, ConcurrentRun, MissingTable
 from cohortwise.sources.batches import as_file_lines, write_batch_files
-from cohortwise.sources.text_files import read_lines
+from cohortwise.sources.text_files import number_lines, read_lines, scan_text
 from cohortwise.storage import object_io
 from cohortwise.storage.objects import summarise_files
 from cohortwise.storage.scratch import staged
@@ -102,18 +102,19 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
 
 def test_files_keep_hostile_names_inside_their_root_and_read_back_exactly(spark, tmp_path):
     names = ["a.ndjson.gz", "x=1/b.GZ", "../up", "/abs", "_hidden", ".dot", "a b+c%41:*é", "d//e/", "plain.bz2"]
-    rows = [(name, n, text, day(0)) for name in names for n, text in enumerate(["é\r", "", " x"], 1)]
+    rows = [(name, n, text, day(0)) for name in names for n, text in enumerate(["\ufeffé\r", "", " x"], 1)]
     root = tmp_path / "root with space"
     write_batch_files(table(spark, "batch_lines", rows[::-1]), str(root))
     assert list(tmp_path.iterdir()) == [root]
-    assert set(bag(read_lines(spark, str(root)).drop("landed_at"))) == {row[:3] for row in rows}
+    assert set(bag(read_lines(spark, str(root)).drop("landed_at", "damage"))) == {row[:3] for row in rows}
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     (tmp_path / "long.txt").write_text("".join(f"{n}\n" for n in range(1, 1001)))
-    assert by(read_lines(session, str(tmp_path)), "line_number", "line_text") == {n: str(n) for n in range(1, 1001)}
+    lines = number_lines(scan_text(session.read, str(tmp_path), "*"), str(tmp_path))
+    assert by(lines, "line_number", "line_text") == {n: str(n) for n in range(1, 1001)}
 
 
 def test_checksums_stream_over_many_batches(spark):

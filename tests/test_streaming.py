@@ -59,20 +59,6 @@ def test_ingest_waits_while_paused_and_repeats_nothing_after_a_stop(store, tmp_p
     assert (outcome, errors, message[:6]) == ("rejected", 1, "Line 2")
 
 
-def test_a_cut_off_gzip_file_stores_nothing_until_it_is_replaced(store, tmp_path):
-    landed, lines = tmp_path / "landing/a.ndjson.gz", [envelope(f"e{n}", "d") for n in range(500)]
-    write_gzip(landed, lines)
-    # The file is deliberately cut off for this test.
-    landed.write_bytes(landed.read_bytes()[:-100])
-    with pytest.raises(StreamingQueryException, match="a.ndjson.gz"):
-        follow_landing(store, str(landed.parent)).awaitTermination()
-    assert RAW not in store.snapshot()
-
-    write_gzip(landed, lines)
-    follow_landing(store, str(landed.parent)).awaitTermination()
-    assert store[RAW].count() == 500
-
-
 def test_winners_change_only_for_higher_versions_and_tombstones_never_expire(spark, store, tmp_path):
     first = [envelope("v2", "d", 2), envelope("v1", "d", 1), withdrawal("v5", "d", 5)]
     years_later = [envelope("v3", "d", 3), envelope("v4", "d", 4), envelope("v1", "d", 9), envelope("new", "other")]
