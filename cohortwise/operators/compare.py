@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.rules import first_that_applies
+from cohortwise.operators.sieve import with_sieve_flag
+from cohortwise.operators.sizing import spark_would_broadcast
 
 CHANGE = "change_type"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -57,12 +59,20 @@ def keyed_changes(old: DataFrame, new: DataFrame, key: Sequence[str], compared:
 def without_superseded(rows: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """The rows whose key no change with a greater ``sequence`` updates or deletes. A null sequence is the oldest.
 
-    Inserts supersede nothing and stay out of the join, so its smaller side grows only with the revisions.
+    Inserts supersede nothing and stay out of the join, so its smaller side grows only with the revisions. Once
+    those are too many to broadcast, a sieve keeps the rows that none of them can touch out of the shuffle.
     """
     revisions = changes.where(F.col(CHANGE) != INSERT)
     same_key = [F.col(f"row.{column}").eqNullSafe(F.col(f"revision.{column}")) for column in key]
     is_older = F.zeroifnull(f"row.{sequence}") < F.col(f"revision.{sequence}")
-    return rows.alias("row").join(revisions.alias("revision"), [*same_key, is_older], "anti")
+
+    def current(candidates: DataFrame) -> DataFrame:
+        return candidates.alias("row").join(revisions.alias("revision"), [*same_key, is_older], "anti")
+
+    if spark_would_broadcast(revisions.select(*key, sequence)):
+        return current(rows)
+    sieved = with_sieve_flag(rows, revisions.select(*key), "_may_be_revised")
+    return sieved.where("not _may_be_revised").union(current(sieved.where("_may_be_revised"))).drop("_may_be_revised")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from cohortwise.storage.scratch import staged
 
+BROADCAST_LIMIT_SETTING = "spark.cohortwise.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 # Files that would stay within the limit even at this ratio are not worth a job to measure them.
 WORST_COMPRESSION = 256
@@ -21,6 +22,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spark_would_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer takes the rows for small enough to broadcast without being told to."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def decoded_bytes(rows: DataFrame) -> int:
     """About what the rows take in memory, found by reading them. Files can be a hundred times smaller."""
     widths = [_variable_width(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema]
@@ -44,22 +50,33 @@ def _variable_width(value: Column, kind: DataType) -> Column:
     return F.coalesce(width.cast("long"), F.lit(0))
 
 
-def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def as_lookup(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it if, and only if, its decoded size is within the limit.
 
     All but tiny inputs are staged and measured. If they exceed the limit, the join becomes a shuffle join of two
     plain scans, which is the form in which adaptive execution can split hot keys.
     """
+    return prepare_lookup(rows, limit_bytes)[0]
+
+
+def prepare_lookup(rows: DataFrame, limit_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """The result of :func:`as_lookup`, and whether it is broadcast."""
+    limit_bytes = broadcast_limit(rows) if limit_bytes is None else limit_bytes
     tiny_bytes = limit_bytes // WORST_COMPRESSION
     if estimated_bytes(rows) > tiny_bytes and not _is_plain_scan(rows):
         rows = staged(rows)
     stored_bytes = estimated_bytes(rows)
     if stored_bytes > limit_bytes:
-        return rows
+        return rows, False
     if stored_bytes <= tiny_bytes or decoded_bytes(rows) <= limit_bytes:
-        return F.broadcast(rows)
+        return F.broadcast(rows), True
     # Left to itself, Spark would go by the size of the files and broadcast these rows after all.
-    return rows.hint("merge")
+    return rows.hint("merge"), False
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most decoded bytes that the session of these rows allows a lookup to broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cohortwise.errors import CheckFailed
 from cohortwise.models import changes
-from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, LATEST, MODELS, RAW, VALID, Model
+from cohortwise.models.graph import CURRENT, DIMENSION, EVENTS, LATEST, MODELS, RAW, READ_BY_TRUST, VALID, Model
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.quality.invariants import ambiguous_answers
 from cohortwise.quality.payloads import incomplete_upserts
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Run
 
 log = logging.getLogger(__name__)
@@ -47,12 +47,19 @@ class BuildFailed(CheckFailed):
 
 
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the envelopes once and return the valid and the invalid deliveries."""
+    """Parse the envelopes once and return the valid and the invalid deliveries, which lie in separate files."""
     envelope_if_invalid = F.when(F.isnotnull("reason"), F.col("envelope"))
-    typed = checkpointed(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid))
+    typed = staged(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid), "reason")
     return changes.valid_deliveries(typed).drop("envelope"), changes.invalid_deliveries(typed)
 
 
+def store_model(run: Run, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a model. The marts that tenants read are sorted by trust, so that a read skips other trusts' files."""
+    if name in READ_BY_TRUST:
+        rows = rows.repartitionByRange("trust_id", "school_id").sortWithinPartitions("trust_id", "school_id")
+    return run.replace(name, rows)
+
+
 def store_dimension(run: Run, questions: DataFrame, scales: DataFrame) -> DataFrame:
     """Store the question-by-answer dimension, unless answers that differ only in case make it ambiguous."""
     dimension = run.replace(DIMENSION, MODELS[DIMENSION].transform(questions, scales))
@@ -93,7 +100,7 @@ def full_refresh(
             return ModelOutcome(name, SKIPPED)
         rows = model.derive(tables)
         # The live submissions are a plain filter of the latest state and not worth a second copy.
-        tables[name] = rows if name == CURRENT else run.replace(name, rows)
+        tables[name] = rows if name == CURRENT else store_model(run, name, rows)
         return _check_grain(name, tables[name], model.key)
 
     with background_actions(run.spark) as submit:

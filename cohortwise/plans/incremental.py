@@ -23,6 +23,7 @@ from cohortwise.models.changes import (
     live_submissions,
 )
 from cohortwise.models.graph import DIMENSION, EVENTS, FACT, LATEST, MODELS, RAW, TREND, DerivedModels
+from cohortwise.models.privacy import SCHOOL_PERIOD
 from cohortwise.models.responses import (
     COUNTS,
     FACT_CONTENT,
@@ -36,8 +37,9 @@ from cohortwise.models.responses import (
 from cohortwise.operators.compare import CHANGE, DELETE, INSERT, UPDATE, keyed_changes, stack
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.keyed import null_safe_join
-from cohortwise.operators.sizing import FULL_SHARE_BYTES, as_lookup, spread
-from cohortwise.plans.build import MODEL_CONSUMER, QUARANTINE, split_deliveries
+from cohortwise.operators.sieve import matching
+from cohortwise.operators.sizing import FULL_SHARE_BYTES, spread
+from cohortwise.plans.build import MODEL_CONSUMER, QUARANTINE, split_deliveries, store_model
 from cohortwise.storage.store import Run, Store
 
 INCREMENTS = "increments"
@@ -59,7 +61,7 @@ def refresh_models(run: Run) -> None:
         with background_actions(run.spark) as submit:
             for name in layer:
                 if name in run:
-                    submit(run.replace, name, MODELS[name].derive(tables))
+                    submit(store_model, run, name, MODELS[name].derive(tables))
 
 
 def run_increment(
@@ -84,7 +86,7 @@ def apply_deliveries(
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
         winners = merge_latest_state(run, valid, number)
-        replaced = matching(state_before, winners.where(F.col(CHANGE) != INSERT), "document_id")
+        replaced = matching(state_before, winners.where(F.col(CHANGE) != INSERT), ["document_id"])
         if FACT in maintain:
             submit(merge_fact, run, replaced, winners, dimension, number)
         if TREND in maintain:
@@ -109,7 +111,7 @@ def merge_latest_state(run: Run, valid: DataFrame, number: int) -> DataFrame:
     # Rare: an increment that was loaded earlier but is applied later can displace an event's first delivery.
     displaced = accepted.where(F.col(CHANGE) == UPDATE)
     if had_events and not displaced.isEmpty():
-        dethroned = matching(state, displaced, "event_id").select("document_id", "inserted_in_run")
+        dethroned = matching(state, displaced, ["event_id"]).select("document_id", "inserted_in_run")
         winners = stack([winners.join(dethroned, "document_id", "anti"), _elected_again(dethroned, run[EVENTS])])
 
     inserted_in_run = F.when(F.col(CHANGE) == INSERT, number).otherwise(F.col("inserted_in_run"))
@@ -146,7 +148,8 @@ def merge_trend(run: Run, replaced: DataFrame, winners: DataFrame, dimension: Da
         .agg(F.struct(*(F.sum(count).alias(count) for count in COUNTS)).alias("moved"))
         .where(F.greatest(*(F.abs(f"moved.{count}") for count in COUNTS)) > 0)
     )
-    stored = run.table_like(TREND, gained).select(*TREND_KEY, F.struct(*COUNTS).alias("stored"))
+    touched = matching(run.table_like(TREND, gained), stack([winners, replaced]), SCHOOL_PERIOD)
+    stored = touched.select(*TREND_KEY, F.struct(*COUNTS).alias("stored"))
     totals = null_safe_join(movement, stored, TREND_KEY, "left").withColumns(
         {count: F.zeroifnull(f"stored.{count}") + F.col(f"moved.{count}") for count in COUNTS}
     )
@@ -156,15 +159,10 @@ def merge_trend(run: Run, replaced: DataFrame, winners: DataFrame, dimension: Da
     return run.upsert(TREND, trend_from_counts(totals, change.alias(CHANGE)), TREND_KEY)
 
 
-def matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in the increment. A small increment leaves the table unshuffled."""
-    return stored.join(as_lookup(incoming.select(key).distinct()), key, "semi")
-
-
 def _first_seen(valid: DataFrame, events: DataFrame) -> DataFrame:
     """Deliveries of unknown events, and those loaded before the delivery that an event is stored with."""
     arrival = F.struct(*ARRIVAL_ORDER)
-    known = matching(events, valid, "event_id").select("event_id", arrival.alias("known_arrival"))
+    known = matching(events, valid, ["event_id"]).select("event_id", arrival.alias("known_arrival"))
     change = first_that_applies({INSERT: F.isnull("known_arrival"), UPDATE: arrival < F.col("known_arrival")})
     compared = first_deliveries(valid).join(known, "event_id", "left")
     return compared.select(*valid.columns, change.alias(CHANGE)).where(F.isnotnull(CHANGE))
@@ -173,7 +171,7 @@ def _first_seen(valid: DataFrame, events: DataFrame) -> DataFrame:
 def _outranking(events: DataFrame, state: DataFrame) -> DataFrame:
     """Each submission's best new event, if there is no stored winner or it beats that one."""
     version = F.struct(*VERSION_ORDER)
-    stored = matching(state, events, "document_id").select(
+    stored = matching(state, events, ["document_id"]).select(
         "document_id", version.alias("stored_version"), "inserted_in_run"
     )
     change = first_that_applies({INSERT: F.isnull("stored_version"), UPDATE: version > F.col("stored_version")})
@@ -186,6 +184,6 @@ def _elected_again(dethroned: DataFrame, events: DataFrame) -> DataFrame:
 
     That delivery may carry a lower version or name another submission, which can leave this one without events.
     """
-    winners = latest_versions(matching(events, dethroned, "document_id"))
+    winners = latest_versions(matching(events, dethroned, ["document_id"]))
     change = F.when(F.isnull("event_id"), DELETE).otherwise(UPDATE)
     return dethroned.join(winners, "document_id", "left").withColumn(CHANGE, change)

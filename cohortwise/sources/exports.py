@@ -91,25 +91,27 @@ def validate_exports(records: DataFrame, register: DataFrame) -> DataFrame:
     record at full width, give each response its own form number, and come from a single local authority.
     """
     is_response = F.col("record_number") > HEADER_RECORDS
-    authorities = as_lookup(register.select("export_file", "local_authority"))
+    described = with_fields(records).select(
+        "export_file",
+        is_response.alias("is_response"),
+        (F.size("fields") != FIELD_COUNT).alias("wrong_width"),
+        F.when(is_response, empty_to_null(field(FORM_NUMBER))).alias("form_number"),
+        F.when(is_response, field(LOCAL_AUTHORITY)).alias("authority"),
+    )
+    counts = {
+        "record_count": F.count("*"),
+        "response_count": F.count_if("is_response"),
+        "wrong_width_records": F.count_if("wrong_width"),
+        "distinct_ids": F.count_distinct("form_number"),
+    }
+    # Counting per file and per authority comes first, so only a few rows of each export meet the register.
+    counted = described.groupingSets([["export_file"], ["export_file", "authority"]], "export_file", "authority")
+    foreign = F.when(F.col("authority") != F.col("local_authority"), F.col("response_count"))
     observed = (
-        with_fields(records)
-        .select(
-            "export_file",
-            is_response.alias("is_response"),
-            (F.size("fields") != FIELD_COUNT).alias("wrong_width"),
-            F.when(is_response, empty_to_null(field(FORM_NUMBER))).alias("form_number"),
-            F.when(is_response, field(LOCAL_AUTHORITY)).alias("authority"),
-        )
-        .join(authorities, "export_file", "left")
+        counted.agg(*(count.alias(name) for name, count in counts.items()))
+        .join(register.select("export_file", "local_authority"), "export_file", "left")
         .groupBy("export_file")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_if("is_response").alias("response_count"),
-            F.count_if("wrong_width").alias("wrong_width_records"),
-            F.count_distinct("form_number").alias("distinct_ids"),
-            F.count_if(F.col("authority") != F.col("local_authority")).alias("foreign_responses"),
-        )
+        .agg(*(F.max(name).alias(name) for name in counts), F.sum(foreign).alias("foreign_responses"))
     )
     checksums = summarise_files(as_file_lines(records)).select(F.col("key").alias("export_file"), "sha256")
     faults = {

@@ -47,13 +47,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch table.
 
     Unlike a checkpoint, the table can be read column by column and the optimizer knows its true size.
     """
     folder = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

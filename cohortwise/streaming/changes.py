@@ -14,8 +14,9 @@ from cohortwise.models.changes import ARRIVAL_ORDER, UPSERT, VERSION_ORDER, firs
 from cohortwise.models.graph import EVENTS, TREND, Tables
 from cohortwise.operators.concurrent import background_actions
 from cohortwise.operators.ordered import Running, with_preceding
+from cohortwise.operators.sieve import matching
 from cohortwise.plans.build import QUARANTINE
-from cohortwise.plans.incremental import apply_deliveries, matching, next_increment, split_increment
+from cohortwise.plans.incremental import apply_deliveries, next_increment, split_increment
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
 
@@ -67,7 +68,7 @@ def follow_trend(
 
 def _append_new_events(run: Run, raw: DataFrame) -> DataFrame:
     valid, invalid = split_increment(raw)
-    known = matching(run.table_like(EVENTS, valid), valid, "event_id")
+    known = matching(run.table_like(EVENTS, valid), valid, ["event_id"])
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
         return run.append(EVENTS, first_deliveries(valid).join(known, "event_id", "anti"))
@@ -76,7 +77,8 @@ def _append_new_events(run: Run, raw: DataFrame) -> DataFrame:
 def _taking_the_lead(events: DataFrame, earlier_winners: DataFrame) -> DataFrame:
     """The events that outrank their submission's stored winner and all that were loaded before them."""
     version = F.struct(*VERSION_ORDER)
-    stored = matching(earlier_winners, events, "document_id").groupBy("document_id").agg(F.max(version).alias("stored"))
+    stored = matching(earlier_winners, events, ["document_id"])
+    stored = stored.groupBy("document_id").agg(F.max(version).alias("stored"))
     ordered = with_preceding(events, ["document_id"], ARRIVAL_ORDER, best_before=Running.greatest(version))
     leading = ordered.where(F.isnull("best_before") | (version > F.col("best_before")))
     compared = leading.join(stored, "document_id", "left")

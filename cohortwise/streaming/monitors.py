@@ -1,7 +1,7 @@
 """Streams over operational logs.
 
-Each is a streaming aggregation that gives the same result for any order of its input, and none has a watermark,
-so nothing is ever too late. Their state holds one small row per run, file or warehouse hour.
+Each gives the same result for any order of its input, and none has a watermark, so nothing is ever too late. They
+keep one small row per run, file or warehouse hour.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from cohortwise.functions.times import utc_hour
 from cohortwise.operations.loads import FAILED, RUNNING, SUCCEEDED
 from cohortwise.operations.spend import query_failed, watched_queries
 from cohortwise.operators.compare import stack
+from cohortwise.operators.sieve import matching
+from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
 
@@ -90,29 +92,26 @@ def follow_batch_completeness(
 def follow_failed_queries(queries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each warehouse's failed queries in every 24 hours that start on a whole hour.
 
-    The stream counts single hours. Only those counts, not the queries, are copied into their 24 windows.
+    Each portion is counted by single hours. Only those counts, not the queries, are copied into their 24 windows,
+    and only those windows are written again, however late a query comes.
     """
-    hours = (
-        watched_queries(queries)
-        .groupBy("warehouse_name", utc_hour("start_time").alias("hour"))
-        .agg(
+    key = ["warehouse_name", "window_start", "window_end"]
+    totals = [F.sum(count).alias(count) for count in ("query_count", "failed_query_count")]
+    totals.append(F.max("last_failed_query_at").alias("last_failed_query_at"))
+
+    def add_to_windows(run: Run, portion: DataFrame) -> None:
+        hours = portion.groupBy("warehouse_name", utc_hour("start_time").alias("hour")).agg(
             F.count("*").alias("query_count"),
             F.count_if(query_failed()).alias("failed_query_count"),
             F.max(F.when(query_failed(), F.col("start_time"))).alias("last_failed_query_at"),
         )
-    )
-
-    def store_windows(run: Run, all_hours: DataFrame) -> None:
-        windows = all_hours.groupBy("warehouse_name", F.window("hour", "24 hours", "1 hour")).agg(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.sum("query_count").alias("query_count"),
-            F.sum("failed_query_count").alias("failed_query_count"),
-            F.max("last_failed_query_at").alias("last_failed_query_at"),
-        )
-        run.replace(FAILED_QUERY_WINDOWS, windows.drop("window"))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        windows = hours.withColumn("window", F.window("hour", "24 hours", "1 hour")).withColumns(bounds)
+        added = staged(windows.groupBy(*key).agg(*totals))
+        earlier = matching(run.table_like(FAILED_QUERY_WINDOWS, added), added, key)
+        run.upsert(FAILED_QUERY_WINDOWS, added.unionByName(earlier).groupBy(*key).agg(*totals), key)
 
-    return start_stream(hours, store, FAILED_QUERY_WINDOWS, store_windows, output_mode="complete", every=every)
+    return start_stream(watched_queries(queries), store, FAILED_QUERY_WINDOWS, add_to_windows, every=every)
 
 
 def _keep_current(states: DataFrame, store: Store, table: str, key: str, every: str | None) -> StreamingQuery:

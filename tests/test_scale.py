@@ -9,15 +9,20 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwise.analysis import disclosure
 from cohortwise.dashboard.panels import answer_panel
 from cohortwise.models import graph
 from cohortwise.models.graph import DerivedModels
 from cohortwise.operators.ordered import with_position
+from cohortwise.operators.sieve import matching
+from cohortwise.operators.sizing import BROADCAST_LIMIT_SETTING
 from cohortwise.operators.skew import clustered, with_group_totals
+from cohortwise.plans.build import store_model
 from cohortwise.queries import inputs, operations
-from cohortwise.sources.batches import write_batch_files
+from cohortwise.sources.batches import own_run_deliveries, write_batch_files
 from cohortwise.sources.text_files import read_lines
 from cohortwise.storage.objects import LINES_PER_BLOCK, inspect_files
+from cohortwise.storage.store import Store
 from tests.rows import bag, batch_lines, by, cohort, deliveries, frame, sha256
 
 ROWS = 9_000
@@ -115,3 +120,79 @@ def test_a_large_file_is_compressed_in_blocks_and_is_still_one_gzip_file(cluster
     assert by(read_lines(cluster, str(tmp_path)), "line_number", "line_text") == dict(enumerate(lines, 1))
     inspected = inspect_files(frame(cluster, [("large.gz",)], "key string"), str(tmp_path))
     assert by(written, "key", "sha256") == by(inspected, "key", "sha256") == {"large.gz": sha256(lines)}
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[int, list[int]]]:
+    """Run the plan, and give the rows of each of its shuffles with the bytes that each receiving task got."""
+    rows.collect()
+
+    def below(node):
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            yield int(node.getRuntimeStatistics().rowCount().get()), list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@pytest.fixture
+def without_lookups(cluster):
+    """The same session, where not even a lookup is broadcast and any uneven task counts as skewed."""
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        cluster.conf.set(name, value)
+    yield cluster
+    for name in settings:
+        cluster.conf.unset(name)
+
+
+def test_an_increment_shuffles_its_own_keys_and_not_the_stored_table(without_lookups, tmp_path):
+    def states(count: int) -> DataFrame:
+        return without_lookups.range(count).selectExpr("string(id) as key", f"{count} as version")
+
+    with Store(without_lookups, str(tmp_path)).run() as run:
+        run.replace("state", states(200_000))
+        run.upsert("state", states(100), ["key"])
+    touched = matching(run["state"], states(300), ["key"])
+    assert bag(touched, "version") == {(100,): 100, (200_000,): 200}
+    assert 300 <= sum(rows for rows, _ in shuffles_of(touched)) < 3_000
+
+
+def test_the_lines_of_one_huge_file_are_loaded_by_many_tasks_without_a_broadcast(without_lookups, skewed):
+    lines = skewed.selectExpr(
+        "string(group) as data_file", "id as line_number", "md5(string(id)) as line_text", "now() as landed_at"
+    )
+    assert busiest_share(own_run_deliveries(lines, lines.select("data_file").distinct(), "run:")) < 0.3
+
+
+def test_no_task_dominates_the_suppression_of_a_trust_with_twenty_thousand_schools(cluster, dimension):
+    trend = cluster.range(40_000).selectExpr(
+        "'north' as trust_id",
+        "string(id div 2) as school_id",
+        "'2025_spring' as survey_period",
+        "'mood' as category_code",
+        "if(id % 2 = 0, 'feels_low', 'feels_on_edge') as question_code",
+        "1 + id div 2 % 24 as eligible_submission_count",
+        "eligible_submission_count as answered_response_count",
+        "pmod(hash(id), answered_response_count + 1) as adverse_response_count",
+    )
+    categories = trend.where("question_code = 'feels_low'")
+    cells = disclosure.published_cells(trend.drop("category_code"), categories, dimension)
+    mask = disclosure.complementary_suppression(cells).groupBy("suppression").count()
+    large = [sizes for rows, sizes in shuffles_of(mask) if rows > 5_000]
+    assert large and all(max(sizes) < 0.15 * sum(sizes) for sizes in large)
+    assert dict(mask.collect()) == {"primary": 3 * 7_505, "visible": 3 * 12_496}
+
+
+def test_a_trusts_rows_lie_in_few_files_of_a_stored_mart(cluster, tmp_path):
+    mart = cluster.range(ROWS).selectExpr("string(id % 40) as trust_id", "string(id) as school_id").repartition(16)
+    with Store(cluster, str(tmp_path)).run() as run:
+        stored = store_model(run, graph.INDICATORS, mart)
+    files = stored.groupBy("trust_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert len(stored.inputFiles()) == 16 and max(by(files, "trust_id", "files").values()) <= 2
