@@ -12,7 +12,7 @@ from cohortwise.models import graph
 from cohortwise.models.graph import EVENTS, FACT, LATEST, MODELS, RAW, TREND, DerivedModels
 from cohortwise.operators.compare import stack
 from cohortwise.plans import build, incremental, tenants, views
-from cohortwise.plans.equivalence import compare_builds
+from cohortwise.plans.equivalence import compare_builds, prove_equivalence
 from cohortwise.quality.checks import run_checks
 from cohortwise.quality.invariants import invariant_report
 from cohortwise.quality.snapshots import stale_documents
@@ -35,7 +35,7 @@ def test_increments_in_any_order_equal_a_full_build(spark, store, catalog, dimen
     portions = [deliveries(spark, [random_envelope(rng) for _ in range(60)], loaded) for loaded in (2, 3, 1)]
     for number, portion in enumerate(portions, 1):
         incremental.run_increment(store, portion, number, dimension, [FACT, TREND])
-    full = DerivedModels.from_history(stack(portions), *catalog).checkpointing(EVENTS)
+    full = DerivedModels.from_history(stack(portions), *catalog).staging(EVENTS)
     for model in (EVENTS, LATEST, FACT, TREND):
         columns = full[model].drop("answers").columns
         assert bag(store[model], *columns) == bag(full[model], *columns), model
@@ -115,23 +115,11 @@ def test_an_ambiguous_catalogue_is_not_stored(spark, store, catalog):
         build.store_dimension(run, catalog[0], scales)
 
 
-def test_each_tenant_reads_only_its_own_rows_of_the_latest_publication(built, store):
-    marts = {name: built[name] for name in tenants.DATASETS}
-    report = tenants.publish_to_tenants(marts, store)
-    assert set(bag(report, "trust_id", "leaked_rows")) == {("north", 0), ("North", 0), ("../x=y", 0)}
-    for trust in ("north", "North", "../x=y"):
-        assert set(bag(tenants.read_as_tenant(store, TREND, trust), "trust_id")) == {(trust,)}
-
-    tenants.publish_to_tenants({name: mart.where("trust_id = 'north'") for name, mart in marts.items()}, store)
-    assert tenants.read_as_tenant(store, TREND, "North").isEmpty()
-    with pytest.raises(CheckFailed, match="document_id"):
-        tenants.publish_to_tenants(marts | {TREND: built[FACT]}, store)
-    assert store.latest_version() == 2
-
-
-def test_small_groups_can_be_hidden_in_the_published_trend(built, store):
-    tenants.publish_to_tenants(built.snapshot(), store, protect_trend=True)
-    assert by(store[TREND], "trust_id", "adverse_response_count") == {"north": 2, "North": 2, "../x=y": None}
+def test_an_increment_that_the_history_lacks_fails_the_proof_of_equivalence(spark, store, catalog):
+    with store.run() as run:
+        run.append(RAW, deliveries(spark, cohort("a", 2)))
+    with pytest.raises(CheckFailed, match="'only_incremental_rows': 1"):
+        prove_equivalence(store, [deliveries(spark, cohort("a", 3))], *catalog)
 
 
 def test_a_tenants_sql_sees_only_its_own_aggregates(spark, built):

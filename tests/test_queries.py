@@ -12,8 +12,10 @@ from cohortwise.queries.registry import all_queries
 from tests.definitions import assert_same_rows, defined_rows, input_views
 
 QUERIES = all_queries()
-# Automatic ingest stamps rows with the present time, so its definition leaves that column out.
-DEFINITIONS = {name: name for name in QUERIES if name in sql_files()} | {"stream_auto_ingest": "ingested_lines"}
+# Definitions that leave out a column: the present time of automatic ingest, and the folder of a publication.
+PARTIAL_DEFINITIONS = {"stream_auto_ingest": "ingested_lines", "tenant_republication": "release_changes"}
+LEFT_OUT = {"stream_auto_ingest": ["loaded_at"], "tenant_republication": ["address"]}
+DEFINITIONS = {name: name for name in QUERIES if name in sql_files()} | PARTIAL_DEFINITIONS
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,7 @@ def test_query_matches_its_definition(results, folders, name, tables):
     expected = defined_rows(DEFINITIONS[name], folders[tables])
     actual = results[name, tables].result()
     assert expected.num_rows > 0
-    assert_same_rows(actual if DEFINITIONS[name] == name else actual.drop_columns("loaded_at"), expected)
+    assert_same_rows(actual.drop_columns(LEFT_OUT.get(name, [])), expected)
 
 
 def test_a_definition_gives_the_same_rows_as_one_statement_and_step_by_step(odd_dir):
