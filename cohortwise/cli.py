@@ -13,16 +13,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.dashboard import bundles, page
-from cohortwise.dashboard.export import write_exports
-from cohortwise.dashboard.options import FILTER_PATTERNS
-from cohortwise.dashboard.panels import PeriodRange, only
-from cohortwise.errors import JobError
+from cohortwise.dashboard import bundles, export, opening_pages, page
+from cohortwise.dashboard.options import FILTER_PATTERNS, resolve_request, resolve_requests
+from cohortwise.dashboard.panels import only
+from cohortwise.errors import JobError, RequestRefused
 from cohortwise.models.changes import type_deliveries
 from cohortwise.models.graph import INDICATORS, RAW
 from cohortwise.operations import feeds, health, spend
 from cohortwise.operations.loads import SUCCEEDED
-from cohortwise.plans import adapt, build, history, incremental, load, pause, publish, recover, tenants, views
+from cohortwise.operators.compare import stack
+from cohortwise.plans import adapt, build, compact, history, incremental, load, pause, publish, recover, tenants, views
 from cohortwise.quality.checks import run_checks
 from cohortwise.quality.suite import integrity_checks
 from cohortwise.queries.registry import all_queries
@@ -30,7 +30,7 @@ from cohortwise.session import get_session, local_session
 from cohortwise.sources.batches import BATCH_ENDING
 from cohortwise.sources.catalog_files import CATALOG_TABLES, read_catalog_csv
 from cohortwise.sources.exports import read_export_files
-from cohortwise.sources.manifests import read_manifests
+from cohortwise.sources.manifests import read_daily_manifests, read_manifests
 from cohortwise.sources.tables import read_table
 from cohortwise.sources.text_files import read_lines
 from cohortwise.storage.scratch import checkpointed
@@ -67,8 +67,8 @@ def publish_batches(spark: SparkSession, args: Namespace) -> int:
 
 def load_batches(spark: SparkSession, args: Namespace) -> int:
     """Load manifested batches into the raw history, with a run audit."""
-    manifests, lines = read_manifests(spark, args.batches), _batch_lines(spark, args.batches)
-    store = Store(spark, args.store)
+    manifests = stack([read_manifests(spark, args.batches), read_daily_manifests(spark, args.batches)])
+    store, lines = Store(spark, args.store), _batch_lines(spark, args.batches)
     with pause.ingest_paused(store):
         results = load.load_batches(store, manifests, lines)
     return _report(results, F.col("status") != SUCCEEDED)
@@ -130,19 +130,19 @@ def check_freshness(spark: SparkSession, args: Namespace) -> int:
 def compact_store(spark: SparkSession, args: Namespace) -> int:
     """Rewrite the tables that incremental runs have spread over many folders."""
     with pause.undisturbed_run(Store(spark, args.store)) as run:
-        compacted = [name for name in run if len(run.folders(name)) >= args.min_folders and run.compact(name)]
+        compacted = compact.compact_tables(run, args.min_folders)
     print(f"Compacted: {', '.join(compacted) or 'nothing'}")
     return 0
 
 
 def show_dashboard(spark: SparkSession, args: Namespace) -> int:
-    """Validate one reader's filters and show the five panels of the selection."""
+    """Validate one reader's filters and show, or save, the five panels of the selection."""
     marts = Store(spark, args.store).snapshot()
     selection = page.select(marts, args.trust, **{name: getattr(args, name) for name in FILTER_PATTERNS})
     print(selection)
     for name, panel in page.read_panels(marts, selection).items():
         print(name)
-        panel.show(ROWS_SHOWN, truncate=40)
+        _deliver(panel, args.save and f"{args.save}/{name}")
     return 0
 
 
@@ -155,17 +155,42 @@ def answer_requests(spark: SparkSession, args: Namespace) -> int:
 
 
 def publish_marts(spark: SparkSession, args: Namespace) -> int:
-    """Publish the aggregate marts with one folder per trust."""
+    """Publish a new release of the aggregate marts at each trust's fixed address, and show what it changed."""
     marts, publication = Store(spark, args.store).snapshot(), Store(spark, args.output)
-    report = tenants.publish_to_tenants(marts, publication, protect_trend=args.protect_trend)
-    return _report(report, F.col("leaked_rows") > 0)
+    return _deliver(tenants.republish(marts, publication, protect=args.protect), args.save)
+
+
+def publish_pages(spark: SparkSession, args: Namespace) -> int:
+    """Write each trust's opening dashboard page as a JSON file."""
+    entries = opening_pages.write_opening_pages(Store(spark, args.store).snapshot(), args.output)
+    print(entries.where(F.col("panel") == "selection").count(), "pages are stored")
+    return 0
+
+
+def export_selection(spark: SparkSession, args: Namespace) -> int:
+    """Validate one reader's filters and write the trend of the selection as a CSV file."""
+    indicators = Store(spark, args.store)[INDICATORS]
+    resolved = resolve_request(indicators, args.trust, **{name: getattr(args, name) for name in FILTER_PATTERNS})
+    result = export.export_selections(resolved, only(indicators, trust_id=args.trust), args.output).first()
+    if result.outcome != "ok":
+        raise RequestRefused(result.outcome)
+    print(f"{args.output}/{result.file} has {result.row_count} rows")
+    return 0
+
+
+def export_requests(spark: SparkSession, args: Namespace) -> int:
+    """Write a CSV file for each valid request of a backlog."""
+    indicators = Store(spark, args.store)[INDICATORS]
+    resolved = resolve_requests(read_table(spark, args.tables, "dashboard_requests"), indicators)
+    return _deliver(export.export_selections(resolved, indicators, args.output), args.save)
 
 
 def export_trends(spark: SparkSession, args: Namespace) -> int:
-    """Write each trust's protected trend for a question as a CSV file."""
-    chosen = {"question_code": args.question, "trust_id": args.trust, "school_id": args.school}
-    rows = only(Store(spark, args.store)[INDICATORS], **chosen)
-    write_exports(rows.where(PeriodRange(*args.periods).includes()) if args.periods else rows, args.output)
+    """Write every trust's whole trend for a question as a CSV file."""
+    rows = only(Store(spark, args.store)[INDICATORS], question_code=args.question)
+    if rows.isEmpty():
+        raise RequestRefused("unknown_question")
+    export.write_exports(rows, args.output)
     return 0
 
 
@@ -174,7 +199,8 @@ def report_health(spark: SparkSession, args: Namespace) -> int:
     with pause.undisturbed_run(Store(spark, args.store)) as run:
         logs = {name: run[name] if name in run else read_table(spark, args.tables, name) for name in health.SOURCES}
         logs["copy_history"] = logs["copy_history"].unionByName(history.own_copy_history(run))
-        summary = health.store_health(run, health.health_summary(logs, args.as_of, args.credit_price))
+        summary = health.health_summary(logs, args.as_of, args.credit_price)
+        summary = health.store_health(run, summary, args.credit_price, args.currency)
     summary.show(vertical=True, truncate=False)
     spend.recent_spend(logs["warehouse_metering"], args.as_of, args.credit_price).show()
     return int(summary.first().operational_status != "HEALTHY")
@@ -223,19 +249,19 @@ def parser() -> argparse.ArgumentParser:
     command("check", check_store, "store")
     freshness = command("freshness", check_freshness, "store")
     publication = command("tenants", publish_marts, "store", "output")
-    publication.add_argument("--protect-trend", action="store_true", help="hide small groups in the trend as well")
+    publication.add_argument("--protect", action="store_true", help="also hide what would give small groups away")
+    command("pages", publish_pages, "store", "output")
     dashboard = command("dashboard", show_dashboard, "store")
-    dashboard.add_argument("--trust", required=True)
-    for name in FILTER_PATTERNS:
-        dashboard.add_argument(f"--{name.replace('_', '-')}")
+    for selecting in (dashboard, command("export", export_selection, "store", "output")):
+        selecting.add_argument("--trust", required=True)
+        for name in FILTER_PATTERNS:
+            selecting.add_argument(f"--{name.replace('_', '-')}")
     command("answer", answer_requests, "store", "tables", "output")
-    export = command("export", export_trends, "store", "output")
-    export.add_argument("--question", required=True)
-    export.add_argument("--trust")
-    export.add_argument("--school")
-    export.add_argument("--periods", nargs=2, metavar=("FIRST", "LAST"))
+    downloads = command("export-requests", export_requests, "store", "tables", "output")
+    command("export-all", export_trends, "store", "output").add_argument("--question", required=True)
     status = command("health", report_health, "store", "tables")
     status.add_argument("--credit-price", type=Decimal, help="price of one credit; without it there is no cost")
+    status.add_argument("--currency", help="the currency of that price, such as GBP")
     query = command("query", run_query, "tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     sql = command("sql", run_sql, "store")
@@ -244,7 +270,7 @@ def parser() -> argparse.ArgumentParser:
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="value of :NAME")
     for timed in (freshness, status):
         timed.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-    for reading in (query, sql):
+    for reading in (query, sql, dashboard, publication, downloads):
         reading.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     return root
 

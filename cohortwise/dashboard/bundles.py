@@ -40,7 +40,7 @@ def bundle_sizes(answers: Tables) -> DataFrame:
         "trend": {"trend_rows": F.count("*"), "trend_answered": F.sum("answered_response_count")},
         "categories": {"category_rows": F.count("*")},
         "distribution": {"distribution_rows": F.count("*")},
-        "contributions": {"driver_rows": F.count("*")},
+        "drivers": {"driver_rows": F.count("*")},
         "freshness": {"logical_event_count": F.max("logical_event_count")},
     }
     per_panel = stack(

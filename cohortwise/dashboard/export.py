@@ -1,15 +1,23 @@
-"""Each trust's protected trend as a CSV file that is safe to open in a spreadsheet."""
+"""Protected trends as CSV files that are safe to open in a spreadsheet.
+
+Every trust has a folder of its own, and every question and selection a file of its own. Exporting again replaces
+that file in one step.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.dashboard.panels import rows_in_range, with_selection_id
 from cohortwise.functions.csv import spreadsheet_record
+from cohortwise.models.privacy import tenant_folder
 from cohortwise.operators.ordered import with_position
-from cohortwise.storage.objects import create_files, file_lines
-from cohortwise.storage.scratch import checkpointed
+from cohortwise.operators.sizing import as_lookup
+from cohortwise.storage.objects import file_lines, replace_files
+from cohortwise.storage.scratch import staged
 
+RECORD_ENDING = "\r\n"
 # The columns of an export, in order.
 EXPORT_COLUMNS = (
     "school_id",
@@ -34,21 +42,56 @@ EXPORT_COLUMNS = (
 )
 
 
-def export_records(indicators: DataFrame) -> DataFrame:
-    """The numbered CSV records of every trust in the given mart rows, each trust starting with the header."""
-    order = ["survey_period", "school_id", "question_code"]
+def write_exports(indicators: DataFrame, folder: str) -> DataFrame:
+    """Write a file for every trust and question in the given mart rows, and return the records written."""
+    in_file = indicators.withColumn("file", F.concat_ws("/", tenant_folder(F.col("trust_id")), _download_name()))
+    records = staged(_numbered(_as_records(in_file), ["file", "trust_id"]))
+    _write(records, folder)
+    return records.drop("file")
+
+
+def export_selections(resolved: DataFrame, indicators: DataFrame, folder: str) -> DataFrame:
+    """Write the trend of each accepted request's selection, and describe every request's ``file`` in the folder.
+
+    ``resolved`` holds requests as ``resolve_requests`` judged them. Refused ones keep their ``outcome`` and get no
+    file. Requests for the same selection share one. A selection without rows gives the header and an empty line.
+    """
+    name = F.when(F.col("outcome") == "ok", _download_name())
+    file = F.concat(tenant_folder(F.col("trust_id")), F.lit("/"), "selection_id", F.lit("/"), name)
+    requests = staged(with_selection_id(resolved).withColumns({"download_name": name, "file": file}))
+    selections = requests.where(F.isnotnull("file")).withColumn("selection_id", F.col("file")).drop("request_id")
+
+    chosen = rows_in_range(selections.distinct(), indicators, "question_code")
+    rows = staged(_as_records(chosen.withColumnRenamed("selection_id", "file")))
+    without_rows = selections.select("file").subtract(rows.select("file").distinct())
+    records = staged(_numbered(rows.unionByName(without_rows, allowMissingColumns=True), ["file"]))
+    sizes = records.groupBy("file").agg(
+        (F.count_if(F.col("csv_record") != "") - 1).alias("row_count"),
+        F.sum(F.octet_length("csv_record") + len(RECORD_ENDING)).alias("byte_count"),
+    )
+    files = sizes.join(_write(records, folder).selectExpr("key as file", "sha256 as file_sha256"), "file")
+    described = requests.join(as_lookup(files), "file", "left")
+    return described.select("request_id", "trust_id", "outcome", "download_name", *files.columns[1:], "file")
+
+
+def _download_name() -> Column:
+    return F.concat(F.lit("survey-"), "question_code", F.lit(".csv"))
+
+
+def _as_records(indicators: DataFrame) -> DataFrame:
     record = spreadsheet_record(indicators.schema[name] for name in EXPORT_COLUMNS)
-    rows = with_position(indicators.select("trust_id", *order, record.alias("record")), ["trust_id"], order)
+    return indicators.select("file", "trust_id", "survey_period", "school_id", record.alias("record"))
+
 
+def _numbered(records: DataFrame, file: list[str]) -> DataFrame:
+    """Put each file's records in order of period and school, after a header."""
+    rows = with_position(records, file, ["survey_period", "school_id"])
     position = F.col("sort_position").cast("bigint")
-    own = F.struct((position + 1).alias("record_number"), F.col("record").alias("csv_record"))
+    own = F.struct((position + 1).alias("record_number"), F.coalesce("record", F.lit("")).alias("csv_record"))
     header = F.struct(position.alias("record_number"), F.lit(",".join(EXPORT_COLUMNS)).alias("csv_record"))
-    return rows.select("trust_id", F.inline(F.when(position == 1, F.array(header, own)).otherwise(F.array(own))))
+    return rows.select(*file, F.inline(F.when(position == 1, F.array(header, own)).otherwise(F.array(own))))
 
 
-def write_exports(indicators: DataFrame, folder: str) -> DataFrame:
-    """Write ``<trust>.csv`` for every trust in the given mart rows, and return the records written."""
-    records = checkpointed(export_records(indicators))
-    file_name = F.concat(F.url_encode("trust_id"), F.lit(".csv"))
-    create_files(file_lines(records, file_name, F.col("record_number"), F.col("csv_record"), "\r\n"), folder)
-    return records
+def _write(records: DataFrame, folder: str) -> DataFrame:
+    lines = file_lines(records, F.col("file"), F.col("record_number"), F.col("csv_record"), RECORD_ENDING)
+    return replace_files(lines, folder)

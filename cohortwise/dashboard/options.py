@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +74,23 @@ def resolve_requests(requests: DataFrame, indicators: DataFrame) -> DataFrame:
 
     Sent values are only ever compared with the tenant's own options; none becomes part of a query's text.
     """
-    options = staged(offered_options(indicators))
-    rows = requests.join(as_lookup(_menus(options)), "trust_id", "left")
+    return _resolved(requests, staged(offered_options(indicators)), as_lookup)
+
+
+def resolve_request(indicators: DataFrame, trust_id: str, **filters: str | None) -> DataFrame:
+    """Like :func:`resolve_requests` for a single request. It reads only that trust's rows, and writes nothing."""
+    if unknown := set(filters).difference(FILTER_PATTERNS):
+        raise TypeError(f"Unknown filters: {', '.join(sorted(unknown))}")
+    sent = {"trust_id": trust_id, **dict.fromkeys(FILTER_PATTERNS), **filters}
+    request = indicators.sparkSession.range(1).select(
+        F.col("id").alias("request_id"), *(F.lit(value).cast("string").alias(name) for name, value in sent.items())
+    )
+    options = offered_options(indicators.where(F.col("trust_id") == F.lit(trust_id)))
+    return _resolved(request, options, lambda rows: rows)
+
+
+def _resolved(requests: DataFrame, options: DataFrame, prepared: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rows = requests.join(prepared(_menus(options)), "trust_id", "left")
     rows = rows.withColumn(
         "is_malformed",
         F.greatest(*(F.isnotnull(name) & ~matches(name, pattern) for name, pattern in FILTER_PATTERNS.items())),
@@ -97,7 +114,7 @@ def resolve_requests(requests: DataFrame, indicators: DataFrame) -> DataFrame:
     for name, kind in {"period_from": PERIOD, "period_to": PERIOD, "school_id": SCHOOL}.items():
         offered = options.where(F.col("option_kind") == kind)
         known = offered.select("trust_id", F.col("option_value").alias(name), F.lit(True).alias(f"knows_{name}"))
-        rows = rows.join(as_lookup(known), ["trust_id", name], "left")
+        rows = rows.join(prepared(known), ["trust_id", name], "left")
 
     refusals = {
         "malformed": F.col("is_malformed"),

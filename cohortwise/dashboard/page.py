@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwise.dashboard import panels
-from cohortwise.dashboard.options import FILTER_PATTERNS, resolve_requests
+from cohortwise.dashboard.options import resolve_request
 from cohortwise.dashboard.panels import PeriodRange
 from cohortwise.errors import RequestRefused
-from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DISTRIBUTION, FRESHNESS, INDICATORS, Tables
+from cohortwise.models.graph import CATEGORIES, DISTRIBUTION, FRESHNESS, INDICATORS, Tables
 
 
 @dataclass(frozen=True)
@@ -31,14 +30,7 @@ def select(marts: Tables, trust_id: str, **filters: str | None) -> Selection:
     The filters are ``school_id``, ``category_code``, ``question_code``, ``period_from`` and ``period_to``. The
     trust must come from the reader's login, never from the request.
     """
-    if unknown := set(filters).difference(FILTER_PATTERNS):
-        raise TypeError(f"Unknown filters: {', '.join(sorted(unknown))}")
-    indicators = panels.tenant_rows(marts[INDICATORS], trust_id)
-    sent = {"trust_id": trust_id, **dict.fromkeys(FILTER_PATTERNS), **filters}
-    request = indicators.sparkSession.range(1).select(
-        F.col("id").alias("request_id"), *(F.lit(value).cast("string").alias(name) for name, value in sent.items())
-    )
-    resolved = resolve_requests(request, indicators).first()
+    resolved = resolve_request(marts[INDICATORS], trust_id, **filters).first()
     if resolved.outcome != "ok":
         raise RequestRefused(resolved.outcome)
     periods = PeriodRange(resolved.period_from, resolved.period_to)
@@ -53,6 +45,6 @@ def read_panels(marts: Tables, selection: Selection) -> dict[str, DataFrame]:
         "trend": panels.indicator_trend(marts[INDICATORS], trust, question, periods, school),
         "categories": panels.category_trend(marts[CATEGORIES], trust, category, periods, school),
         "distribution": panels.answer_panel(marts[DISTRIBUTION], trust, question, periods.last, school),
-        "contributions": panels.contribution_panel(marts[CHANGE_DRIVERS], trust, category, periods.last, school),
+        "drivers": panels.driver_panel(marts, trust, category, periods.last, school),
         "freshness": panels.freshness_panel(marts[FRESHNESS], trust),
     }

@@ -11,37 +11,46 @@ from pyspark.sql import functions as F
 from cohortwise.dashboard.options import FILTER_PATTERNS
 from cohortwise.functions.numbers import rate
 from cohortwise.functions.periods import period_between, period_order
-from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DISTRIBUTION, FRESHNESS, INDICATORS, Tables
+from cohortwise.models.catalog import with_question
+from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DIMENSION, DISTRIBUTION, FRESHNESS, INDICATORS, Tables
+from cohortwise.models.indicators import BENCHMARK_KEY
 from cohortwise.operators.keyed import null_safe_join, top_per_key
 from cohortwise.operators.ordered import with_position
 from cohortwise.operators.projection import conform
+from cohortwise.operators.skew import SALTS
 
 TOP_CONTRIBUTIONS = 100
 _AUDIENCE = ("trust_id", "chosen_school")
 
-# What each panel promises its readers. Figures that suppression can hide are the nullable ones.
+_PLACE = """
+    school_id string not null, school_classification string not null, survey_period string not null,
+    category_code string not null, category_label string not null"""
+_QUESTION = "question_code string not null, indicator_label string not null, interpretation_note string not null"
+
+# What each panel promises its readers: all that it takes to draw or export it. Figures that suppression can hide
+# are the nullable ones.
 PANEL_SCHEMAS = {
-    "trend": """
-        school_id string not null, survey_period string not null, school_classification string not null,
-        eligible_submission_count bigint not null, answered_response_count bigint not null,
-        is_suppressed boolean not null, adverse_response_rate double, missing_response_rate double,
-        previous_adverse_response_rate double, period_change_pp double, trust_adverse_response_rate double,
-        trust_gap_pp double, coverage_status string not null, movement_status string not null""",
-    "categories": """
-        school_id string not null, survey_period string not null, category_label string not null,
-        eligible_submission_count bigint not null, indicator_count bigint not null,
+    "trend": f"""
+        {_PLACE}, {_QUESTION}, eligible_submission_count bigint not null, answered_response_count bigint not null,
+        missing_response_count bigint not null, is_suppressed boolean not null, adverse_response_count bigint,
+        adverse_response_rate double, missing_response_rate double, previous_adverse_response_rate double,
+        period_change_pp double, trust_adverse_response_rate double, trust_gap_pp double,
+        coverage_status string not null, movement_status string not null""",
+    "categories": f"""
+        {_PLACE}, eligible_submission_count bigint not null, indicator_count bigint not null,
         answered_question_response_count bigint not null, is_suppressed boolean not null,
         adverse_question_response_rate double, missing_question_response_rate double,
         previous_adverse_question_response_rate double, period_change_pp double,
         trust_adverse_question_response_rate double, trust_gap_pp double""",
     "distribution": """
-        answer_value string not null, answer_display_order int not null, is_suppressed boolean not null,
-        response_count bigint, answered_response_count bigint not null, response_rate double""",
-    "contributions": """
-        school_id string not null, question_code string not null, sort_position int not null,
-        indicator_label string not null, is_suppressed boolean not null, adverse_response_rate double,
-        previous_adverse_response_rate double, indicator_change_pp double, category_change_pp double,
-        category_change_contribution_pp double, driver_rank int not null""",
+        survey_period string not null, question_code string not null, answer_value string not null,
+        answer_display_order int not null, is_suppressed boolean not null, response_count bigint,
+        answered_response_count bigint not null, response_rate double""",
+    "drivers": f"""
+        {_PLACE}, {_QUESTION}, sort_position int not null, eligible_submission_count bigint not null,
+        is_suppressed boolean not null, adverse_response_rate double, previous_adverse_response_rate double,
+        indicator_change_pp double, category_change_pp double, category_change_contribution_pp double,
+        driver_rank int not null""",
     "freshness": """
         last_loaded_at timestamp not null, latest_source_updated_at timestamp not null,
         logical_event_count bigint not null""",
@@ -93,17 +102,17 @@ def answer_panel(
 ) -> DataFrame:
     """One tenant's answers to a question in one period, in the order of the scale."""
     rows = only(tenant_rows(distribution, trust_id), question_code=question_code, survey_period=period)
-    answers = combined_distribution(only(rows, school_id=school_id), ["trust_id"])
+    answers = combined_distribution(only(rows, school_id=school_id), BENCHMARK_KEY)
     return conform(answers, PANEL_SCHEMAS["distribution"]).orderBy("answer_display_order", "answer_value")
 
 
-def contribution_panel(
-    change_drivers: DataFrame, trust_id: str, category_code: str, period: str, school_id: str | None = None
+def driver_panel(
+    marts: Tables, trust_id: str, category_code: str, period: str, school_id: str | None = None
 ) -> DataFrame:
     """The schools and questions that moved one tenant's category most in one period."""
-    rows = only(tenant_rows(change_drivers, trust_id), category_code=category_code, survey_period=period)
+    rows = only(tenant_rows(marts[CHANGE_DRIVERS], trust_id), category_code=category_code, survey_period=period)
     largest = largest_contributions(only(rows, school_id=school_id), ["trust_id"])
-    return conform(largest, PANEL_SCHEMAS["contributions"])
+    return conform(_with_reading_aids(largest, marts), PANEL_SCHEMAS["drivers"])
 
 
 def freshness_panel(freshness: DataFrame, trust_id: str) -> DataFrame:
@@ -140,37 +149,58 @@ def with_selection_id(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("selection_id", F.sha2(F.to_json(F.struct("trust_id", *FILTER_PATTERNS)), 256))
 
 
+def rows_in_range(selections: DataFrame, mart: DataFrame, subject: str) -> DataFrame:
+    """Each ``selection_id`` with the mart's rows of its trust, its school if any, its ``subject`` and its periods.
+
+    The join is salted by school, so the rows of a large trust are handed out by many tasks.
+    """
+
+    def salt(school: str) -> Column:
+        return F.pmod(F.hash(school), F.lit(SALTS))
+
+    salts = F.when(F.isnull("school_id"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(salt("school_id")))
+    wanted = selections.select(
+        "selection_id",
+        "trust_id",
+        F.col("school_id").alias("chosen_school"),
+        subject,
+        period_order("period_from").alias("earliest"),
+        period_order("period_to").alias("latest"),
+        F.explode(salts).alias("salt"),
+    )
+    offered = _by_audience(mart.withColumns({"period": period_order(), "salt": salt("school_id")}))
+    paired = null_safe_join(offered, wanted, [*_AUDIENCE, subject, "salt"])
+    return paired.where("period between earliest and latest").select("selection_id", *mart.columns)
+
+
 def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFrame]:
     """The five panels of every distinct selection, as five tables keyed by ``selection_id``.
 
     The distribution and the largest contributions are reduced first and handed to the selections afterwards, so
     a large trust's rows are not copied for every selection that asks about them.
     """
-    bounded = selections.withColumns({"earliest": period_order("period_from"), "latest": period_order("period_to")})
-    chosen = bounded.withColumnsRenamed({"school_id": "chosen_school", "period_to": "survey_period"})
-
-    def for_selections(rows: DataFrame, key: list[str]) -> DataFrame:
-        return null_safe_join(rows, chosen.select("selection_id", *key, "earliest", "latest"), key)
-
-    def over_the_range(mart: str, subject: str) -> DataFrame:
-        rows = _by_audience(marts[mart].withColumn("period", period_order()))
-        return for_selections(rows, [*_AUDIENCE, subject]).where("period between earliest and latest")
+    chosen = selections.withColumnsRenamed({"school_id": "chosen_school", "period_to": "survey_period"})
 
     def in_the_last_period(mart: str, subject: str, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
         key = [*_AUDIENCE, subject, "survey_period"]
         asked_for = null_safe_join(_by_audience(marts[mart]), chosen.select(*key), key, "semi")
-        return for_selections(reduce(asked_for, key), key)
+        return null_safe_join(reduce(asked_for, key), chosen.select("selection_id", *key), key)
 
+    drivers = in_the_last_period(CHANGE_DRIVERS, "category_code", largest_contributions)
     panels = {
-        "trend": over_the_range(INDICATORS, "question_code"),
-        "categories": over_the_range(CATEGORIES, "category_code"),
+        "trend": rows_in_range(selections, marts[INDICATORS], "question_code"),
+        "categories": rows_in_range(selections, marts[CATEGORIES], "category_code"),
         "distribution": in_the_last_period(DISTRIBUTION, "question_code", combined_distribution),
-        "contributions": in_the_last_period(CHANGE_DRIVERS, "category_code", largest_contributions),
+        "drivers": _with_reading_aids(drivers, marts),
         "freshness": chosen.join(marts[FRESHNESS], "trust_id"),
     }
     return {name: conform(rows, f"selection_id string, {PANEL_SCHEMAS[name]}") for name, rows in panels.items()}
 
 
+def _with_reading_aids(drivers: DataFrame, marts: Tables) -> DataFrame:
+    return with_question(drivers, marts[DIMENSION], "category_label", "interpretation_note")
+
+
 def _by_audience(mart: DataFrame) -> DataFrame:
     """Offer each row once to the selections of its school, and once to those of the whole trust.
 

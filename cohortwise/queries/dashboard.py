@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortwise.dashboard import bundles, export, options, panels, reports
+from cohortwise.dashboard import bundles, export, opening_pages, options, panels, reports
 from cohortwise.dashboard.panels import PeriodRange
+from cohortwise.models.catalog import QUESTION_TEXTS
 from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DIMENSION, DISTRIBUTION, FRESHNESS, INDICATORS, TREND
 from cohortwise.models.indicators import BENCHMARK_KEY
-from cohortwise.operators.projection import conform
 from cohortwise.queries.inputs import LATEST_PERIOD, category_models, history_store, models
 from cohortwise.sources.tables import read_table
 from cohortwise.storage.scratch import scratch_folder
-from cohortwise.storage.store import Store
+from cohortwise.storage.store import Snapshot, Store
 
 TRUST = "trust_north"
 SCHOOLS = ("school_001", "school_002", "school_003", "school_004")
@@ -33,7 +34,7 @@ def request_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts, answer all requests from them, and give the size of each accepted request's panels."""
-    marts = history_store(spark, data_dir, build=[CHANGE_DRIVERS, DISTRIBUTION, FRESHNESS]).snapshot()
+    marts = _stored_marts(spark, data_dir)
     with Store.scratch(spark).run() as run:
         bundles.answer_requests(run, read_table(spark, data_dir, "dashboard_requests"), marts)
     return bundles.bundle_sizes(run)
@@ -45,20 +46,38 @@ def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.write_exports(trend, scratch_folder(spark, "exports"))
 
 
+def selection_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every request and write its selection as a CSV file; one row per request, refused ones too."""
+    indicators = models(spark, data_dir).staging(INDICATORS)[INDICATORS]
+    resolved = options.resolve_requests(read_table(spark, data_dir, "dashboard_requests"), indicators)
+    return export.export_selections(resolved, indicators, scratch_folder(spark, "exports")).drop("file")
+
+
+def tenant_dashboard_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts and each trust's opening page as JSON; one row per entry of the stored pages' panels."""
+    entries = opening_pages.write_opening_pages(_stored_marts(spark, data_dir), scratch_folder(spark, "pages"))
+    of_panels = entries.where(F.col("panel").isin(*panels.PANEL_SCHEMAS))
+    return of_panels.select("trust_id", "panel", "sort_position", *opening_pages.PANEL_FIELDS)
+
+
 def tenant_trend_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trust's trend for one question from one spring to the next."""
+    """One trust's rates for one question from one spring to the next."""
     periods = PeriodRange("2024_spring", "2025_spring")
-    return panels.indicator_trend(models(spark, data_dir)[INDICATORS], TRUST, QUESTION, periods)
+    panel = panels.indicator_trend(models(spark, data_dir, TRUST)[INDICATORS], TRUST, QUESTION, periods)
+    return panel.drop("question_code", *QUESTION_TEXTS, "missing_response_count", "adverse_response_count")
 
 
 def tenant_category_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trust's results for one category over the recent periods."""
-    return panels.category_trend(category_models(spark, data_dir)[CATEGORIES], TRUST, CATEGORY, RECENT_PERIODS)
+    panel = panels.category_trend(category_models(spark, data_dir, TRUST)[CATEGORIES], TRUST, CATEGORY, RECENT_PERIODS)
+    return panel.drop("school_classification", "category_code")
 
 
 def school_answer_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """One school's answers to one question in the latest period."""
-    return panels.answer_panel(models(spark, data_dir)[DISTRIBUTION], TRUST, QUESTION, LATEST_PERIOD, SCHOOLS[0])
+    distribution = models(spark, data_dir, TRUST)[DISTRIBUTION]
+    panel = panels.answer_panel(distribution, TRUST, QUESTION, LATEST_PERIOD, SCHOOLS[0])
+    return panel.drop("survey_period", "question_code")
 
 
 def trust_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +94,19 @@ def top_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trust's hundred school-and-question pairs that moved one category most in the latest period."""
     mart = category_models(spark, data_dir)[CHANGE_DRIVERS]
     rows = panels.only(mart, category_code=CATEGORY, survey_period=LATEST_PERIOD)
-    largest = panels.largest_contributions(rows, ["trust_id"])
-    return conform(largest, f"trust_id string, {panels.PANEL_SCHEMAS['contributions']}").drop("indicator_label")
+    return panels.largest_contributions(rows, ["trust_id"]).select(
+        "trust_id",
+        "school_id",
+        "question_code",
+        "sort_position",
+        "is_suppressed",
+        "adverse_response_rate",
+        "previous_adverse_response_rate",
+        "indicator_change_pp",
+        "category_change_pp",
+        "category_change_contribution_pp",
+        "driver_rank",
+    )
 
 
 def worsening_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +121,7 @@ def benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_driver_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One school's movement in one category, question by question and with reading notes."""
-    marts = category_models(spark, data_dir)
+    marts = category_models(spark, data_dir, TRUST)
     return reports.explain_category(marts[CHANGE_DRIVERS], marts[DIMENSION], TRUST, SCHOOLS[0], CATEGORY, LATEST_PERIOD)
 
 
@@ -108,3 +138,7 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_chart_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trust's rates laid out for a chart, with a column for each of four schools."""
     return reports.chart_matrix(models(spark, data_dir)[INDICATORS], TRUST, SCHOOLS)
+
+
+def _stored_marts(spark: SparkSession, data_dir: str) -> Snapshot:
+    return history_store(spark, data_dir, build=[CHANGE_DRIVERS, DISTRIBUTION, FRESHNESS]).snapshot()

@@ -1,35 +1,10 @@
-with cells as (
-    select
-        trust_id,
-        1 + row_number() over (partition by trust_id order by survey_period, school_id) as record_number,
-        [
-            school_id, school_classification, survey_period, category_code, question_code, indicator_label,
-            eligible_submission_count::varchar, answered_response_count::varchar, missing_response_count::varchar,
-            is_suppressed::varchar, adverse_response_count::varchar
-        ] || [
-            rtrim(rtrim(printf('%.4f', figure), '0'), '.')
-            for figure in [
-                adverse_response_rate, previous_adverse_response_rate, period_change_pp,
-                trust_adverse_response_rate, trust_gap_pp
-            ]
-        ] || [coverage_status, movement_status, interpretation_note] as plain,
-        [regexp_replace(coalesce(cell, ''), '^([=+@-])', '''\1') for cell in plain] as guarded
-    from {indicator_analysis}
-    where question_code = 'feels_low'
+with records as (
+    select * from {export_records} where question_code = 'feels_low'
 )
 select
     trust_id,
-    record_number,
-    array_to_string(
-        [if(regexp_matches(cell, '[,"\r\n]'), '"' || replace(cell, '"', '""') || '"', cell) for cell in guarded], ','
-    ) as csv_record
-from cells
+    1 + row_number() over (partition by trust_id order by survey_period, school_id) as record_number,
+    csv_record
+from records
 union
-select
-    trust_id,
-    1,
-    'school_id,school_classification,survey_period,category_code,question_code,indicator_label,'
-    || 'eligible_submission_count,answered_response_count,missing_response_count,is_suppressed,'
-    || 'adverse_response_count,adverse_response_rate,previous_adverse_response_rate,period_change_pp,'
-    || 'trust_adverse_response_rate,trust_gap_pp,coverage_status,movement_status,interpretation_note'
-from cells
+select trust_id, 1, (select header from {export_header}) from records

@@ -73,9 +73,9 @@ def test_a_withdrawal_leaves_the_fact_and_the_compacted_store_passes_its_checks(
 def test_a_file_that_ingest_rejected_needs_attention(workspace):
     (workspace.folder / "tables").mkdir()
     write_tables(workspace.folder / "tables", {})
-    assert workspace.run("health", "store", "tables") == 1
-    status = bag(workspace.store[HEALTH], "operational_status", "last_failed_file")
-    assert status == {("ATTENTION", "broken.ndjson.gz"): 1}
+    assert workspace.run("health --credit-price 2.5 --currency gbp", "store", "tables") == 1
+    status = bag(workspace.store[HEALTH], "operational_status", "last_failed_file", "credit_price", "currency")
+    assert status == {("ATTENTION", "broken.ndjson.gz", 2.5, "GBP"): 1}
 
 
 def test_freshness_fails_once_the_feed_has_long_been_quiet(workspace):
@@ -90,8 +90,13 @@ def test_recovery_is_refused_without_consent(workspace):
 
 
 def test_one_trust_can_be_exported_and_queried(spark, workspace):
-    assert workspace.run("export --question feels_low --trust trust_south", "store", "output") == 0
-    assert [path.name for path in (workspace.folder / "output").iterdir()] == ["trust_south.csv"]
+    for question in ("feels_low", "meal_choice", "feels_low"):
+        assert workspace.run(f"export --question-code {question} --trust trust_south", "store", "output") == 0
+    assert workspace.run("export --school-id school_999 --trust trust_south", "store", "output") == 1
+    assert workspace.run("export-all --question mistyped", "store", "output") == 1
+    (trust_folder,) = (workspace.folder / "output").iterdir()
+    names = sorted(path.name for path in trust_folder.rglob("*") if path.is_file())
+    assert names == ["survey-feels_low.csv", "survey-meal_choice.csv"]
 
     statement = "select distinct trust_id, question_code from indicator_analysis where question_code = :code"
     assert workspace.run("sql --trust trust_south --bind code feels_low", "store", "save", extra=(statement,)) == 0
