@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\n", "One", "ÉTÉ été x \U0001f600 a\x0bb"]
+ODD_TEXTS = [None, "", " \t\n", "One", "ÉTÉ été\xa0x \U0001f600 a\x0bb"]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "score words row copies rate digest text_key spans cuts kept count node start training wide".split()
 

@@ -10,7 +10,7 @@ from cohortwise.llm.words import ShingleSets, Words
 from tests.llm.corpus import plain_words
 
 examples = settings(deadline=None, database=None, derandomize=True)
-texts = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c ", max_size=30), min_size=1, max_size=8)
+texts = st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c\xa0", max_size=30), min_size=1, max_size=8)
 
 
 @examples

@@ -80,7 +80,7 @@ def test_redaction_and_odd_rows(spark):
     endless = f"{'1 ' * 100_000}{'a' * 200_000} {'b.' * 100_000}"
     cases = [
         *((text, text) for text in ODD_TEXTS),
-        ("﻿\U0001f600 a@b.example,﻿10.0.0.1", "﻿\U0001f600 [EMAIL],﻿[IP]"),
+        ("\ufeff\U0001f600 a@b.example,\ufeff10.0.0.1", "\ufeff\U0001f600 [EMAIL],\ufeff[IP]"),
         *[("to root@10.0.0.1 or +1 555 010 0100.", "to [EMAIL] or [PHONE].")] * 2,
         (f"{endless} a@b.example", f"{endless} [EMAIL]"),
         ("é 10.0.0.1, " * 20_000, "é [IP], " * 20_000),
