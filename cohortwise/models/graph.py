@@ -81,7 +81,7 @@ class DerivedModels:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._resolved:
-            self._resolved[name] = self._given[name] if name in self._given else MODELS[name].derive(self)
+            self._resolved[name] = self._given[name] if name in self._given else self._derived(name)
         return self._resolved[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -92,3 +92,8 @@ class DerivedModels:
         for name in names:
             self[name] = staged(self[name])
         return self
+
+    def _derived(self, name: str) -> DataFrame:
+        rows = MODELS[name].derive(self)
+        # The optimizer takes a join for huge, so each lookup in the tiny dimension would have to measure it anew.
+        return staged(rows) if name == DIMENSION else rows

@@ -11,7 +11,7 @@ from cohortwise.storage.scratch import staged
 BROADCAST_LIMIT_SETTING = "spark.cohortwise.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 # Files that would stay within the limit even at this ratio are not worth a job to measure them.
-WORST_COMPRESSION = 256
+WORST_COMPRESSION = 4096
 # Input per core below which a scan is sure to leave most cores idle, and from which it is sure to occupy them all.
 TINY_SHARE_BYTES = 2 * 2**20
 FULL_SHARE_BYTES = 128 * 2**20

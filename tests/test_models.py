@@ -132,6 +132,7 @@ def test_the_history_is_parsed_once_and_hot_keys_are_cut_before_each_shuffle(spa
     analysis.collect()
     analysis.explain()
     executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    assert executed.count("from_json(") == executed.count("parseJson(") == 1
+    assert executed.count("from_json(StructField(event_id") == executed.count("parseJson(") == 1
+    assert executed.count("FileScan parquet [envelope") == 1
     assert sum("WindowGroupLimit" in line and "Partial" in line for line in executed.splitlines()) == 2
     assert not any(node in executed for node in ("CartesianProduct", "NestedLoop", "SinglePartition", "Python"))
