@@ -31,8 +31,6 @@ ENVELOPE_SCHEMA = """
         trust_id: string, school_id: string, school_classification: string, year_group: string,
         survey_period: string, submitted_at: string, answers: map<string, string>
     >"""
-# How the parser writes a number that it has passed through a double.
-_DECIMAL = r"[0-9]\.[0-9]|Infinity"
 
 
 def type_deliveries(raw: DataFrame) -> DataFrame:
@@ -103,10 +101,11 @@ def invalid_deliveries(typed: DataFrame) -> DataFrame:
 
 def with_answers_as_sent(typed: DataFrame) -> DataFrame:
     """Replace the ``answers`` map by the object's JSON text, in which numbers are still numbers."""
-    rows = computed_once(typed, quick=F.when(F.isnotnull("answer_count"), _answers_in("envelope", "string")))
+    rows = computed_once(typed, quick=F.get_json_object("envelope", "$.payload.answers"))
     exact = with_decimals_restored(_answers_in(with_decimals_marked("envelope"), "string"))
-    as_sent = F.when(F.col("quick").rlike(_DECIMAL), exact).otherwise(F.col("quick"))
-    return rows.withColumn("answers", as_sent).drop("quick")
+    # The quick reading rounds decimals, and gives up on very large envelopes.
+    as_sent = F.when(~_may_be_rounded(F.col("quick")), F.col("quick")).otherwise(exact)
+    return rows.withColumn("answers", F.when(F.isnotnull("answer_count"), as_sent)).drop("quick")
 
 
 def first_deliveries(valid: DataFrame) -> DataFrame:
@@ -129,9 +128,12 @@ def _with_sent_digits(answers: Column) -> Column:
     """Read the envelope again in the rare case that an answer may be a rounded number."""
     marked = _answers_in(with_decimals_marked("envelope"), "map<string, string>")
     exact = F.transform_values(marked, lambda _, value: with_decimals_restored(value))
-    values = F.array_join(F.map_values(answers), " ")
-    may_be_rounded = (values.contains(".") | values.contains("Infinity")) & values.rlike(_DECIMAL)
-    return F.when(may_be_rounded, exact).otherwise(answers)
+    return F.when(_may_be_rounded(F.array_join(F.map_values(answers), " ")), exact).otherwise(answers)
+
+
+def _may_be_rounded(parsed: Column) -> Column:
+    """Whether the text has a number in the form that the parser gives those it has passed through a double."""
+    return (parsed.contains(".") & parsed.rlike(r"[0-9]\.[0-9]")) | parsed.contains("Infinity")
 
 
 def _answers_in(envelope: Column | str, data_type: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.keyed import null_safe_join
-from cohortwise.operators.sizing import prepare_lookup
+from cohortwise.operators.sizing import estimated_bytes, prepare_lookup
 
 # The filter is a table of at most this many 64-bit words, which bounds its broadcast. With ten million keys it lets
 # about one other row in eighty through; from a hundred million on it saves little.
@@ -35,6 +35,8 @@ def with_sieve_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs among the incoming rows, nulls being equal."""
+    if not estimated_bytes(stored):
+        return stored
     keys, is_broadcast = prepare_lookup(incoming.select(*key).distinct())
     if not is_broadcast:
         stored = with_sieve_flag(stored, keys, "_may_match").where("_may_match").drop("_may_match")

@@ -53,7 +53,7 @@ def _variable_width(value: Column, kind: DataType) -> Column:
 def as_lookup(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join: broadcast it if, and only if, its decoded size is within the limit.
 
-    All but tiny inputs are staged and measured. If they exceed the limit, the join becomes a shuffle join of two
+    All but tiny inputs are measured, and staged first if they take work. Beyond the limit the join shuffles two
     plain scans, which is the form in which adaptive execution can split hot keys.
     """
     return prepare_lookup(rows, limit_bytes)[0]
@@ -62,13 +62,15 @@ def as_lookup(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
 def prepare_lookup(rows: DataFrame, limit_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """The result of :func:`as_lookup`, and whether it is broadcast."""
     limit_bytes = broadcast_limit(rows) if limit_bytes is None else limit_bytes
-    tiny_bytes = limit_bytes // WORST_COMPRESSION
-    if estimated_bytes(rows) > tiny_bytes and not _is_plain_scan(rows):
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    seems_small = estimated_bytes(rows) <= limit_bytes
+    if seems_small and _source_bytes(plan) <= limit_bytes // WORST_COMPRESSION:
+        return F.broadcast(rows), True
+    if not _only_scans(plan, ("Project", "Filter") if seems_small else ()):
         rows = staged(rows)
-    stored_bytes = estimated_bytes(rows)
-    if stored_bytes > limit_bytes:
+    if estimated_bytes(rows) > limit_bytes:
         return rows, False
-    if stored_bytes <= tiny_bytes or decoded_bytes(rows) <= limit_bytes:
+    if estimated_bytes(rows) <= limit_bytes // WORST_COMPRESSION or decoded_bytes(rows) <= limit_bytes:
         return F.broadcast(rows), True
     # Left to itself, Spark would go by the size of the files and broadcast these rows after all.
     return rows.hint("merge"), False
@@ -79,8 +81,16 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
 
 
-def _is_plain_scan(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+def _source_bytes(plan) -> int:
+    leaves = plan.collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def _only_scans(plan, cheap_steps: tuple[str, ...]) -> bool:
+    """Whether the plan reads files and takes none but the named steps, so that reading it twice costs little."""
+    while plan.nodeName() in cheap_steps:
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def spread(rows: DataFrame, below_bytes_per_core: int = TINY_SHARE_BYTES) -> DataFrame:

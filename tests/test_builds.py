@@ -17,6 +17,7 @@ from cohortwise.quality.checks import run_checks
 from cohortwise.quality.invariants import invariant_report
 from cohortwise.quality.snapshots import stale_documents
 from cohortwise.quality.suite import INTEGRITY_CHECKS, integrity_checks
+from cohortwise.queries.quality import build_integrity_report
 from cohortwise.storage.store import Store
 from tests.rows import BAD, FINE, SCALES, bag, by, cohort, deliveries, envelope, table, withdrawal
 
@@ -77,6 +78,10 @@ def test_a_build_reports_bad_input_and_passes_every_integrity_check(built):
     assert bag(run_checks(checks, built.snapshot()), "passed") == {(True,): len(checks)}
 
 
+def test_the_integrity_report_passes_on_odd_tables(spark, built, odd_dir):
+    assert bag(build_integrity_report(spark, odd_dir), "passed") == {(True,): len(integrity_checks(built.snapshot()))}
+
+
 def test_damaged_tables_are_found(built):
     sound = {name: built[name] for name in built.snapshot()}
     revived = sound[FACT].where("document_id = 'a1'").withColumn("document_id", F.lit("a0"))

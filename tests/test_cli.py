@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cohortwise.cli import main
-from cohortwise.models.graph import FACT, LATEST
+from cohortwise.dashboard.panels import PANEL_SCHEMAS
+from cohortwise.models.graph import FACT, LATEST, RAW
 from cohortwise.operations.health import HEALTH
 from cohortwise.queries.registry import all_queries
 from cohortwise.sources.tables import SCHEMAS
@@ -103,6 +104,30 @@ def test_one_trust_can_be_exported_and_queried(spark, workspace):
     assert bag(spark.read.parquet(str(workspace.folder / "save"))) == {("trust_south", "feels_low"): 1}
 
 
+def test_releases_pages_and_panels_are_written_for_the_trusts(spark, workspace, tmp_path):
+    def run(command: str, **folders: str) -> int:
+        return workspace.run(command, "store", extra=tuple(f"--{name}={tmp_path / to}" for name, to in folders.items()))
+
+    assert run("tenants", output="releases", save="changes") == 0
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert changes.where("added_rows != current_rows or first_rows > 0").isEmpty()
+    # The withdrawal names a third trust, which has a release but no indicators to put on a page.
+    assert (changes.count(), len(list(tmp_path.glob("releases/tenants/*")))) == (21, 3)
+    assert run("pages", output="pages") == 0
+    assert len(list(tmp_path.glob("pages/*/page.json"))) == 2
+    assert run("dashboard --trust trust_south", save="panels") == 0
+    assert {path.name for path in (tmp_path / "panels").iterdir()} == set(PANEL_SCHEMAS)
+
+    write_tables(tmp_path, {"dashboard_requests": [(1, "trust_south", None, None, None, None, None)]})
+    assert run("export-requests", tables="", output="downloads") == 0
+    assert [path.name for path in tmp_path.rglob("*.csv")] == ["survey-feels_low.csv"]
+
+
+def test_the_loader_takes_the_adapted_batches_into_another_store(workspace, tmp_path):
+    assert workspace.run("load", "batches", extra=(f"--store={tmp_path}",)) == 0
+    assert Store(workspace.store.spark, str(tmp_path))[RAW].count() == 20
+
+
 def test_every_ready_made_query_is_documented():
     documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
     assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []
