@@ -200,7 +200,7 @@ def report_health(spark: SparkSession, args: Namespace) -> int:
         logs = {name: run[name] if name in run else read_table(spark, args.tables, name) for name in health.SOURCES}
         logs["copy_history"] = logs["copy_history"].unionByName(history.own_copy_history(run))
         summary = health.health_summary(logs, args.as_of, args.credit_price)
-        summary = health.store_health(run, summary, args.credit_price, args.currency)
+        summary = health.store_health(run, health.with_pricing(summary, args.credit_price, args.currency))
     summary.show(vertical=True, truncate=False)
     spend.recent_spend(logs["warehouse_metering"], args.as_of, args.credit_price).show()
     return int(summary.first().operational_status != "HEALTHY")

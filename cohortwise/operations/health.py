@@ -80,12 +80,15 @@ def health_summary(logs: Tables, as_of: datetime, credit_price: Decimal | None =
     )
 
 
-def store_health(
-    run: Run, summary: DataFrame, credit_price: Decimal | None = None, currency: str | None = None
-) -> DataFrame:
-    """Store the summary with the price behind its cost, unless it is not exactly one row or has a negative figure."""
-    pricing = {"credit_price": F.lit(credit_price).cast("decimal(18,4)"), "currency": F.upper(F.lit(currency))}
-    stored = run.replace(HEALTH, summary.withColumns(pricing))
+def with_pricing(summary: DataFrame, credit_price: Decimal | None, currency: str | None) -> DataFrame:
+    """Add the price and currency behind the summary's cost, without which a stored cost cannot be read later."""
+    price = F.lit(credit_price).cast("decimal(18,4)")
+    return summary.withColumns({"credit_price": price, "currency": F.upper(F.lit(currency))})
+
+
+def store_health(run: Run, summary: DataFrame) -> DataFrame:
+    """Store the summary for operators, unless it is not exactly one row or has a negative figure."""
+    stored = run.replace(HEALTH, summary)
     figures = [column.name for column in stored.schema if isinstance(column.dataType, NumericType)]
     row_count, smallest = stored.agg(F.count("*"), F.min(F.least(*figures))).first()
     if row_count != 1 or smallest < 0:
