@@ -33,7 +33,7 @@ from cohortwise.llm.arrays import (
     smallest_connected,
     whole_groups,
 )
-from cohortwise.llm.tables import stored
+from cohortwise.llm.tables import sorted_groups, stored
 from cohortwise.llm.words import ShingleSets, text_slices
 from cohortwise.operators.sizing import as_lookup
 
@@ -163,8 +163,8 @@ def _cells_of_small_nodes(members: DataFrame, shape: TreeShape) -> DataFrame:
             cells = pa.record_batch(columns, ["cell", "anchor", "doc_id", "n_shingles"])
             yield cells.filter(np.bincount(first)[first] > 1)
 
-    grouped = members.select("node", "doc_id", "n_shingles", "sketch").repartition("node")
-    return grouped.sortWithinPartitions("node", "doc_id").mapInArrow(search, CELLS)
+    sketched = members.select("node", "doc_id", "n_shingles", "sketch")
+    return sorted_groups(sketched, "node", "doc_id").mapInArrow(search, CELLS)
 
 
 def _close_pairs(sketches: np.ndarray, rows: np.ndarray, nodes: np.ndarray, shape: TreeShape) -> Iterator[np.ndarray]:

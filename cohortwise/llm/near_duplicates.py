@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.arrays import bounded_slices, run_bounds, smallest_adjacent, whole_groups
 from cohortwise.llm.chosen_path import TreeShape, candidate_cells, signatures
-from cohortwise.llm.tables import stored
+from cohortwise.llm.tables import sorted_groups, stored
 from cohortwise.llm.words import SLICE_BYTES, ShingleSets, byte_lengths
 from cohortwise.operators.components import connected_components
 from cohortwise.operators.keyed import first_per_key
@@ -155,7 +155,7 @@ def _confirmed_links(tiled: DataFrame, shingle_words: int, threshold: float) ->
                 ]
                 yield pa.record_batch({"doc_id": rows["doc_id"], "first": rows["doc_id"].take(np.concatenate(first))})
 
-    grouped = tiled.select("tile", "doc_id", "text").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    grouped = sorted_groups(tiled.select("tile", "doc_id", "text"), "tile", "doc_id")
     return stored(grouped.mapInArrow(confirm, "doc_id bigint, first bigint").where("doc_id != first"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.sources.tables import table_path
 from cohortwise.storage.scratch import releasing_shuffles, staged
@@ -17,3 +18,12 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, and free the shuffle files that led to them."""
     with releasing_shuffles(rows.sparkSession):
         return staged(rows)
+
+
+def sorted_groups(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Bring each group of bounded size into one task, where its rows follow one another.
+
+    After a join on the same key, Spark would skip a shuffle by that key, and still split the join's large
+    partitions in the middle of a group. It never skips a shuffle by a hash of the key.
+    """
+    return rows.repartition(F.xxhash64(key)).sortWithinPartitions(key, *order)

@@ -66,7 +66,8 @@ def screen_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     depths = entries.agg(F.coalesce(F.max("labels"), F.lit(1)), F.zeroifnull(F.max("segments"))).first()
     patterns = F.explode(_covering_patterns(*depths)).alias("pattern")
     covering = parsed.where(F.size("labels") > 0).select(*fetch, patterns)
-    probes = stored(covering.join(as_lookup(entries), "pattern").distinct())
+    # Stored first, because Spark splits a hot site's part of a join only if nothing after it reuses the partitions.
+    probes = stored(covering.join(as_lookup(entries), "pattern")).distinct()
 
     # An interval sorts before the fetches at its own start, so the latest one before a fetch is the one to test.
     openings = intervals.selectExpr(*_ENTRY, "valid_from as at", "struct(valid_from, valid_to) as span")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cohortwise.llm.tables import read_corpus_table, stored
@@ -23,7 +24,9 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_each_stage_acts_on_what_the_one_before_kept(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
     item = prose(500, 12)
     texts = {key: prose(key, 80, vocabulary=900) for key in range(40)}
     texts |= {key: prose(key, 80, vocabulary=900).replace(" ", "z ") for key in range(40, 50)}

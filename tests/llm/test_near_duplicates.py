@@ -44,11 +44,11 @@ def test_crowds_chains_and_borderline_groups_lose_no_link(spark, task_node, chun
     assert [found[number].component_id for number in range(len(texts))] == exhaustive_components(texts)
 
 
-def test_pairs_at_the_threshold_meet_although_their_nodes_must_branch_again(spark):
+def test_pairs_at_the_threshold_meet_although_nodes_branch_again_and_joins_are_split(at_scale):
     shared = " ".join(f"shared{number}" for number in range(50))
     own = [[f"pair{pair}word{number}" for number in range(50)] for pair in range(1200)]
     texts = [f"{shared} {' '.join(part)}" for words in own for part in (words[:40], words[10:])]
-    sets = stored(signatures(documents(spark, texts).select("doc_id", "text"), 1))
+    sets = stored(signatures(documents(at_scale, texts).select("doc_id", "text").repartition(8), 1))
     cells = candidate_cells(sets, TreeShape.for_recall(0.8, 0.9999), task_node=1500)
     met = cells.selectExpr("cell", "doc_id div 2 as pair").groupBy("cell", "pair").count().where("count = 2")
     assert met.select("pair").distinct().count() == len(own)

@@ -65,7 +65,7 @@ def test_hand_worked_captures(spark):
     assert verdicts(spark, changes, [case[:2] for case in expected]) == [case[2] for case in expected]
 
 
-def test_verdicts_equal_a_replay_of_the_changes_with_a_hot_entry(spark):
+def test_verdicts_equal_a_replay_of_the_changes_with_a_hot_entry(at_scale):
     draw = random.Random(1)
     hosts = ["hot.example"] * 6 + [f"site{number}.example" for number in range(9)]
     changes = [
@@ -79,7 +79,7 @@ def test_verdicts_equal_a_replay_of_the_changes_with_a_hot_entry(spark):
         state = {name: action for name, _, pattern, action, at in in_order if pattern == host and at <= fetched}
         return "blocked" if "add" in state.values() else "unlisted"
 
-    found = verdicts(spark, changes, [(f"http://www.{host}/page", fetched) for host, fetched in captures])
+    found = verdicts(at_scale, changes, [(f"http://www.{host}/page", fetched) for host, fetched in captures])
     assert found == [replayed(*capture) for capture in captures]
 
 
