@@ -105,17 +105,20 @@ def signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
 def candidate_cells(sets: DataFrame, shape: TreeShape, task_node: int) -> DataFrame:
     """The members of all ``CELLS``, given the stored signatures of distinct sets. An anchor is a cell's least id."""
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(shape.trees).cast("long")))
+    sets = sets.withColumn("set", F.xxhash64("digest"))
     frontier, cells = sets.withColumn("node", roots), []
     while True:
         placed = _branched(frontier, shape)
-        sizes = stored(placed.groupBy("node").count().where("count > 1"))
-        small, large = (sizes.where(f"count {test} {task_node}").select("node") for test in ("<=", ">"))
-        cells.append(_cells_of_small_nodes(placed.join(as_lookup(small), "node", "semi"), shape))
+        random_member = F.expr("min(set ^ node) ^ node").alias("set")
+        sizes = stored(placed.groupBy("node").agg(F.count("*").alias("size"), random_member).where("size > 1"))
+        small, large = sizes.where(F.col("size") <= task_node), sizes.where(F.col("size") > task_node)
+        cells.append(_cells_of_small_nodes(placed.join(as_lookup(small.select("node")), "node", "semi"), shape))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, cells).distinct()
-        crowds, others = _set_crowds_apart(placed.join(as_lookup(large), "node", "semi"), shape)
+        pivots = sets.join(as_lookup(large), "set").select("node", F.col("tokens").alias("pivot"))
+        crowds, others = _set_crowds_apart(placed.join(as_lookup(pivots), "node"), shape)
         cells.append(crowds)
-        frontier = others.select("node", "digest").join(sets, "digest")
+        frontier = others.select("node", "set").join(sets, "set")
 
 
 def _branched(members: DataFrame, shape: TreeShape) -> DataFrame:
@@ -128,13 +131,11 @@ def _branched(members: DataFrame, shape: TreeShape) -> DataFrame:
 def _set_crowds_apart(members: DataFrame, shape: TreeShape) -> tuple[DataFrame, DataFrame]:
     """Make a cell of the dense core of each large node that has one, and return the members that still branch.
 
-    The core is what lies within the radius of a random member. By the triangle inequality, whatever can match a
-    member of the core lies within one more radius of its edge. That fringe joins the cell, and branches as well.
+    The core is what lies within the radius of the ``pivot``, a random member. By the triangle inequality, whatever
+    can match the core lies within one more radius of its edge. That fringe joins the cell, and branches as well.
     """
-    pivots = members.groupBy("node").agg(F.min_by("tokens", F.xxhash64("node", "digest")).alias("pivot"))
     differing = F.size(F.array_remove(F.zip_with("tokens", "pivot", lambda own, other: own == other), True))
-    measured = members.join(as_lookup(pivots), "node").withColumn("distance", differing)
-    measured = stored(measured.select("node", "doc_id", "n_shingles", "digest", "distance"))
+    measured = stored(members.select("node", "doc_id", "n_shingles", "set", differing.alias("distance")))
 
     in_core = F.col("distance") <= shape.radius
     cores = measured.groupBy("node").agg(
