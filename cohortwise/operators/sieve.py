@@ -37,7 +37,8 @@ def matching(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Data
     """The stored rows whose key occurs among the incoming rows, nulls being equal."""
     if not estimated_bytes(stored):
         return stored
-    keys, is_broadcast = prepare_lookup(incoming.select(*key).distinct())
+    keys, is_broadcast = prepare_lookup(incoming.select(*key))
     if not is_broadcast:
+        keys = keys.distinct().hint("merge")
         stored = with_sieve_flag(stored, keys, "_may_match").where("_may_match").drop("_may_match")
     return null_safe_join(stored, keys, key, "semi")

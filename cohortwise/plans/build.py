@@ -47,9 +47,12 @@ class BuildFailed(CheckFailed):
 
 
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the envelopes once and return the valid and the invalid deliveries, which lie in separate files."""
+    """Parse the envelopes once and return the valid and the invalid deliveries.
+
+    Finding the invalid ones reads five narrow columns. Filing the two kinds apart would cost a sort of all the rest.
+    """
     envelope_if_invalid = F.when(F.isnotnull("reason"), F.col("envelope"))
-    typed = staged(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid), "reason")
+    typed = staged(changes.type_deliveries(raw).withColumn("envelope", envelope_if_invalid))
     return changes.valid_deliveries(typed).drop("envelope"), changes.invalid_deliveries(typed)
 
 

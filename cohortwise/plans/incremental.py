@@ -148,7 +148,8 @@ def merge_trend(run: Run, replaced: DataFrame, winners: DataFrame, dimension: Da
         .agg(F.struct(*(F.sum(count).alias(count) for count in COUNTS)).alias("moved"))
         .where(F.greatest(*(F.abs(f"moved.{count}") for count in COUNTS)) > 0)
     )
-    touched = matching(run.table_like(TREND, gained), stack([winners, replaced]), SCHOOL_PERIOD)
+    places = stack([winners, replaced]).select(*SCHOOL_PERIOD).distinct()
+    touched = matching(run.table_like(TREND, gained), places, SCHOOL_PERIOD)
     stored = touched.select(*TREND_KEY, F.struct(*COUNTS).alias("stored"))
     totals = null_safe_join(movement, stored, TREND_KEY, "left").withColumns(
         {count: F.zeroifnull(f"stored.{count}") + F.col(f"moved.{count}") for count in COUNTS}
