@@ -13,16 +13,22 @@ from cohortwise.operators.sizing import as_lookup
 from cohortwise.storage.scratch import staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Map each ``node`` of a two-column edge list to the smallest node of its component, called ``parent``.
 
-    The smallest nodes themselves, and nodes linked to nothing else, have no row.
+    The smallest nodes themselves, and nodes linked to nothing else, have no row. The edges are read twice, and
+    ``links_per_task`` bounds what a task holds in memory.
     """
     left, right = edges.columns
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    links = staged(_merged_within_batches(_without_repeats(links)))
+    links = links.where(F.col("node") != F.col("parent"))
+
+    def merged(stepped: DataFrame, at_most: DataFrame) -> DataFrame:
+        return staged(_merged_within_tasks(stepped.repartition(1 + at_most.count() // links_per_task)))
+
+    links = merged(links, at_most=links)
     while not _is_forest_of_stars(links):
-        links = staged(_merged_within_batches(_small_star(staged(_large_star(links)))))
+        links = merged(_small_star(staged(_large_star(links))), at_most=links)
     return links.distinct()
 
 
@@ -54,15 +60,16 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return undecided.where("undecided").isEmpty()
 
 
-def _merged_within_batches(links: DataFrame) -> DataFrame:
-    """Collapse whatever is already connected inside each batch of links, which saves whole steps."""
+def _merged_within_tasks(links: DataFrame) -> DataFrame:
+    """Collapse whatever is already connected among each task's links, which saves whole steps."""
 
     def merge(batches):
         import numpy as np
         import pandas as pd
 
-        for batch in batches:
-            codes, nodes = pd.factorize(pd.concat([batch["node"], batch["parent"]]), sort=True)
+        if batches := list(batches):
+            own = pd.concat(batches)
+            codes, nodes = pd.factorize(pd.concat([own["node"], own["parent"]]), sort=True)
             ends = codes.reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():

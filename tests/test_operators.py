@@ -48,12 +48,13 @@ def test_positions_without_a_key_number_all_rows(scattered):
     assert with_position(scattered.range(0), [], ["id"]).isEmpty()
 
 
-def test_components_of_a_scrambled_chain_a_hub_and_a_loop(scattered):
+@pytest.mark.parametrize("links_per_task", [8, 1_000])
+def test_components_of_a_scrambled_chain_a_hub_and_a_loop(scattered, links_per_task):
     chain = [f"c{n:02d}" for n in range(40)]
     random.Random(3).shuffle(chain)
     spokes = [f"s{n:02d}" for n in range(30)]
     edges = [*pairwise(chain), *((spoke, "z") for spoke in spokes * 2), ("alone", "alone")]
-    parents = by(connected_components(frame(scattered, edges, "a string, b string")), "node", "parent")
+    parents = by(connected_components(frame(scattered, edges, "a string, b string"), links_per_task), "node", "parent")
     assert parents == dict.fromkeys(sorted(chain)[1:], "c00") | dict.fromkeys([*spokes[1:], "z"], "s00")
 
 
@@ -65,6 +66,12 @@ def test_a_lookup_is_broadcast_only_within_its_limit(scattered, capsys):
         assert joined.count() == 50
 
 
+def test_small_files_with_large_content_are_not_broadcast(spark, capsys):
+    menus = spark.range(20_000).selectExpr("id", "array_repeat(struct(repeat('label', 40), map(1, 'a')), 10) as menu")
+    spark.range(10**9).join(as_lookup(menus), "id", "left").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_comparisons_treat_nulls_as_values(spark):
     old = frame(spark, [(1, None), (2, None), (3, "a"), (4, "a")], "key int, value string")
     new = frame(spark, [(1, None), (2, "a"), (3, "A"), (5, None)], "key int, value string")
