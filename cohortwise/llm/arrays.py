@@ -23,6 +23,23 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with its inverse, and about twice as fast for evenly spread 64-bit values.
+
+    Sorting values is far quicker than sorting indices. So each position rides in the low bits of its hash, and a
+    merge sort, which takes linear time on nearly sorted input, settles the few that differ only in those bits.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    nearly_sorted = hashes[order]
+    correction = np.argsort(nearly_sorted, kind="stable")
+    in_order = nearly_sorted[correction]
+    bounds = run_bounds(in_order)
+    inverse = np.empty(len(hashes), np.int32)
+    inverse[order[correction]] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    return in_order[bounds[:-1]], inverse
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive parts of these sizes start, followed by their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -84,7 +101,7 @@ def list_rows(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def joined_pieces(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def joined_pieces(cells: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of binary or string cells without nulls: the inverse of ``binary_pieces``."""
     cells = cells.cast(pa.large_binary())
     cells = cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells
@@ -94,16 +111,32 @@ def joined_pieces(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.nd
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def bytes_needed(largest: int) -> int:
+    """The width that holds every integer from 0 to ``largest``."""
+    return max(1, (int(largest).bit_length() + 7) // 8)
+
+
+def narrowed(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bytes of each integer, as one opaque element."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).view(f"V{width}").ravel()
+
+
+def widened(narrow: np.ndarray) -> np.ndarray:
+    """The integers that ``narrowed`` elements stand for."""
+    values = np.zeros((len(narrow), 8), np.uint8)
+    values[:, : narrow.itemsize] = narrow.view(np.uint8).reshape(-1, narrow.itemsize)
+    return values.view("<i8").ravel()
+
+
 def packed(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of equal significance are laid together, which suits small values."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    width = bytes_needed(values.max(initial=0))
+    planes = narrowed(values, width).view(np.uint8).reshape(-1, width).T
     return np.array([width, len(values)], "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(content: bytes) -> np.ndarray:
     """The inverse of ``packed``."""
     width, size = np.frombuffer(content, "<i8", 2).tolist()
-    values = np.zeros((size, 8), np.uint8)
-    values[:, :width] = np.frombuffer(pa.decompress(content[16:], width * size, "zstd"), np.uint8).reshape(width, -1).T
-    return values.view("<i8").ravel()
+    planes = np.frombuffer(pa.decompress(content[16:], width * size, "zstd"), np.uint8).reshape(width, size)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))

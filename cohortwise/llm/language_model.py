@@ -8,6 +8,7 @@ counts in turn and predicted from the others, so every training token takes part
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import unpacked
+from cohortwise.llm.arrays import run_bounds, unpacked
 from cohortwise.llm.ngram_counts import Block, block_rows, ngram_totals, token_blocks
 from cohortwise.operators.sizing import spread
 from cohortwise.storage.scratch import releasing_shuffles
@@ -25,6 +26,7 @@ SCORES = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,
     score double, deleted_score double"""
 
+_PART_TOKENS = 2**15
 _BUCKETS_PER_ORDER = 64
 # Tokens whose estimates stand in the same ratios, to within a factor of two, enter the tuning as their mean.
 _RATIO_LEVELS = 12
@@ -65,9 +67,8 @@ def learn_weights(counted: DataFrame, size: CorpusSize) -> np.ndarray:
     columns = [f"estimate_{n}" for n in range(size.order + 1)]
 
     def tally(batches):
-        for row in block_rows(batches):
-            block = Block.of(row)
-            buckets, estimates = _estimates(block, _token_counts(block, row, size.order)[1], size, deleted=True)
+        for block, _, deleted_counts in _counted_parts(batches, size.order):
+            buckets, estimates = _estimates(block, deleted_counts, size, deleted=True)
             trains = block.per_token(block.training)
             yield pa.record_batch(_histogram(buckets[trains], estimates[:, trains]), ["bucket", "cell", "n", *columns])
 
@@ -115,9 +116,7 @@ def score_blocks(counted: DataFrame, size: CorpusSize, weights: np.ndarray) -> D
         return np.add.reduceat(np.log10(mixture), block.starts)
 
     def score(batches):
-        for row in block_rows(batches):
-            block = Block.of(row)
-            counts, deleted_counts = _token_counts(block, row, size.order)
+        for block, counts, deleted_counts in _counted_parts(batches, size.order):
             base = np.log10((counts[0] + 0.5) / (size.tokens + 0.5 * (size.vocabulary + 1)))
             yield pa.record_batch(
                 {
@@ -149,17 +148,29 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
     return score_blocks(counted, size, learn_weights(counted, size))
 
 
-def _token_counts(block: Block, row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """By order and token, the count of the n-gram that ends there: in all training documents, and in the others."""
-    counts = np.empty((order, len(block.tokens)), np.int64)
-    deleted_counts = np.empty_like(counts)
-    document, trains = block.per_token(np.arange(len(block.lengths))), block.per_token(block.training)
-    for index in range(order):
-        ngram_at = block.ngrams(index + 1)[1]
-        _, pair_at, repeats = np.unique(document << 32 | ngram_at, return_inverse=True, return_counts=True)
-        counts[index] = unpacked(row[f"totals_{index + 1}"])[ngram_at]
-        deleted_counts[index] = counts[index] - repeats[pair_at] * trains
-    return counts, deleted_counts
+def _counted_parts(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+    """Small parts of counted blocks, with two counts of the n-gram of each order that ends at each token.
+
+    The first is over all training documents, and the second over all but the token's own.
+    """
+    for row in block_rows(batches):
+        block = Block.of(row)
+        ngram_at = [block.ngrams(n)[1] for n in range(1, order + 1)]
+        totals = [unpacked(row[f"totals_{n}"]) for n in range(1, order + 1)]
+        for part, span in block.parts(_PART_TOKENS):
+            counts = np.array([total[at[span]] for total, at in zip(totals, ngram_at)])
+            own_counts = np.array([_repeats_within_documents(part, at[span]) for at in ngram_at])
+            yield part, counts, counts - own_counts * part.per_token(part.training)
+
+
+def _repeats_within_documents(block: Block, ngram_at: np.ndarray) -> np.ndarray:
+    """For each token, how often its n-gram occurs in its own document."""
+    by_ngram = np.sort(ngram_at.astype(np.int64) << 32 | np.arange(len(ngram_at)))
+    places, documents = by_ngram & 0xFFFFFFFF, block.per_token(np.arange(len(block.lengths)))
+    runs = np.diff(run_bounds(by_ngram - places + documents[places]))
+    repeats = np.empty(len(places), np.int64)
+    repeats[places] = np.repeat(runs, runs)
+    return repeats
 
 
 def _estimates(block: Block, counts: np.ndarray, size: CorpusSize, deleted: bool) -> tuple[np.ndarray, np.ndarray]:

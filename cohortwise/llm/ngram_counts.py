@@ -18,11 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.arrays import binary_pieces, joined_pieces, mixed, offsets_of, packed, run_bounds, unpacked
+from cohortwise.llm.arrays import (
+    binary_pieces,
+    bounded_slices,
+    bytes_needed,
+    distinct_hashes,
+    joined_pieces,
+    mixed,
+    narrowed,
+    offsets_of,
+    packed,
+    run_bounds,
+    unpacked,
+    widened,
+)
 from cohortwise.llm.tables import stored
 from cohortwise.llm.words import Words, text_slices
 
 _START_HASH, _END_HASH = np.uint64(1), np.uint64(2)
+# A key need only be told from the million or so others of its shard, so with six bytes four in a billion are confused,
+# however large the corpus. Words keep all eight.
+_PHRASE_KEY_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -43,6 +59,13 @@ class Block:
     def starts(self) -> np.ndarray:
         return offsets_of(self.lengths)[:-1]
 
+    def parts(self, tokens: int) -> Iterator[tuple[Block, slice]]:
+        """Smaller blocks of whole documents and about so many tokens, each with the place of its tokens in this one."""
+        bounds = offsets_of(self.lengths)
+        for some in bounded_slices(self.lengths, tokens):
+            span = slice(bounds[some.start], bounds[some.stop])
+            yield Block(self.doc_ids[some], self.training[some], self.lengths[some], self.tokens[span]), span
+
     def per_token(self, value_of_each_document: np.ndarray) -> np.ndarray:
         return np.repeat(value_of_each_document, self.lengths)
 
@@ -57,7 +80,7 @@ class Block:
         keys = self.tokens
         for _ in range(1, order):
             keys = mixed(self.preceding(keys, _START_HASH)) + self.tokens
-        return np.unique(keys, return_inverse=True)
+        return distinct_hashes(keys)
 
 
 def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -97,6 +120,7 @@ def ngram_totals(blocks: DataFrame, order: int) -> DataFrame:
     """
     all_tokens, largest_block = blocks.agg(F.sum("n_tokens"), F.max("n_tokens")).first()
     shards = math.ceil(all_tokens / largest_block) if all_tokens else 1
+    key_bytes, total_bytes = 8 if order == 1 else _PHRASE_KEY_BYTES, bytes_needed(all_tokens or 0)
 
     def ask(batches):
         for row in block_rows(batches):
@@ -109,34 +133,32 @@ def ngram_totals(blocks: DataFrame, order: int) -> DataFrame:
                 {
                     "shard": owners[bounds[:-1]],
                     "block": np.full(len(bounds) - 1, row["block"]),
-                    "keys": binary_pieces(keys, bounds),
+                    "keys": binary_pieces(narrowed(keys, key_bytes), bounds),
                     "counts": binary_pieces(counts.astype(np.uint32), bounds),
                 }
             )
 
+    def answer(questions: pa.Table) -> pa.Table:
+        keys, bounds = joined_pieces(questions["keys"], f"V{key_bytes}")
+        ngram_at = distinct_hashes(mixed(widened(keys).view(np.uint64)))[1]
+        totals = np.bincount(ngram_at, joined_pieces(questions["counts"], np.uint32)[0]).astype(np.int64)
+        is_first = np.arange(len(questions)) == 0
+        return pa.table(
+            {
+                "shard": questions["shard"],
+                "block": questions["block"],
+                "totals": binary_pieces(narrowed(totals[ngram_at], total_bytes), bounds),
+                "distinct_ngrams": is_first * np.count_nonzero(totals),
+                "all_ngrams": is_first * totals.sum(),
+            }
+        )
+
+    def gather(answers: pa.Table) -> pa.Table:
+        totals, _ = joined_pieces(answers.sort_by("shard")["totals"], f"V{total_bytes}")
+        sums = {name: [answers[name].to_numpy().sum()] for name in ("distinct_ngrams", "all_ngrams")}
+        return pa.table({"block": answers["block"][:1], "totals": [packed(widened(totals))], **sums})
+
     sizes = "distinct_ngrams bigint, all_ngrams bigint"
     questions = blocks.mapInArrow(ask, "shard bigint, block bigint, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, f"shard bigint, block bigint, totals binary, {sizes}")
-    return stored(answers.groupBy("block").applyInArrow(_gather, f"block bigint, totals binary, {sizes}"))
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    keys, bounds = joined_pieces(questions["keys"], np.uint64)
-    ngram_at = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(ngram_at, joined_pieces(questions["counts"], np.uint32)[0]).astype(np.int64)
-    is_first = np.arange(len(questions)) == 0
-    return pa.table(
-        {
-            "shard": questions["shard"],
-            "block": questions["block"],
-            "totals": binary_pieces(totals[ngram_at], bounds),
-            "distinct_ngrams": is_first * np.count_nonzero(totals),
-            "all_ngrams": is_first * totals.sum(),
-        }
-    )
-
-
-def _gather(answers: pa.Table) -> pa.Table:
-    totals, _ = joined_pieces(answers.sort_by("shard")["totals"], np.int64)
-    sizes = {name: [answers[name].to_numpy().sum()] for name in ("distinct_ngrams", "all_ngrams")}
-    return pa.table({"block": answers["block"][:1], "totals": [packed(totals)], **sizes})
+    answers = questions.groupBy("shard").applyInArrow(answer, f"shard bigint, block bigint, totals binary, {sizes}")
+    return stored(answers.groupBy("block").applyInArrow(gather, f"block bigint, totals binary, {sizes}"))

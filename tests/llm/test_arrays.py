@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.llm.arrays import packed, smallest_adjacent, unpacked, whole_groups
+from cohortwise.llm.arrays import distinct_hashes, packed, smallest_adjacent, unpacked, whole_groups
 from cohortwise.llm.words import ShingleSets, Words
 from tests.llm.corpus import plain_words
 
@@ -39,6 +39,13 @@ def test_packed_integers_come_back(values):
     assert unpacked(packed(np.array(values))).tolist() == values
 
 
+@examples
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_distinct_hashes_equal_those_of_a_plain_sort(values):
+    hashes = np.array(values, np.uint64)
+    assert all(map(np.array_equal, distinct_hashes(hashes), np.unique(hashes, return_inverse=True)))
+
+
 @examples
 @given(st.lists(st.integers(0, 5)), st.integers(1, 4))
 def test_recut_batches_hold_whole_groups(keys, batch_rows):
