@@ -24,6 +24,10 @@ LONGEST_KEY = 24_000
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+# A brace or a key (group 1), and the first character of the key's value (group 2).
+_NEXT_TOKEN = rf'\G(?:[^"{{}}]++|{_STRING}(?!\s*+:))*+([{{}}]|{_STRING}(?=\s*+:\s*+(.)))'
+# The smallest value that begins with each character. Any other character begins a number.
+_SMALLEST_VALUES = {"{": "{}", "[": "[]", '"': '""', "t": "true", "f": "false", "n": "null"}
 # A code point that Unicode reserves for use within a program. It marks numbers while they travel as strings.
 _NUMBER_MARK = "\ufdd0"
 
@@ -78,24 +82,69 @@ def _with_keys_cut(text: Column | str) -> Column:
 
 def _has_unique_keys(well_formed: Column | str) -> Column:
     """Walk the braces and keys with a stack of the open objects' keys, which becomes null at the first repeat."""
-    next_token = rf'\G(?:[^"{{}}]++|{_STRING}(?!\s*+:))*+([{{}}]|{_STRING})'
     no_keys = F.array().cast("array<bigint>")
 
     def step(stack: Column, token: Column) -> Column:
         innermost, outer = F.get(stack, 0), F.slice(stack, 2, F.size(stack))
-        key = F.xxhash64(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _STRICT_AND_UNLIMITED))
+        key = F.xxhash64(_unquoted(token))
         return (
             F.when(token == "{", F.array_prepend(stack, no_keys))
             .when(token == "}", outer)
             .when(~F.array_contains(innermost, key), F.array_prepend(outer, F.array_append(innermost, key)))
         )
 
-    return F.isnotnull(F.aggregate(F.regexp_extract_all(well_formed, F.lit(next_token)), F.array(no_keys), step))
+    return F.isnotnull(F.aggregate(F.regexp_extract_all(well_formed, F.lit(_NEXT_TOKEN)), F.array(no_keys), step))
 
 
-def canonical_json(text: Column | str, path: str) -> Column:
-    """The value at ``path`` with sorted keys and uniform spacing and escapes; null if the path is absent."""
-    return F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+def _unquoted(string: Column) -> Column:
+    return F.get(F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _STRICT_AND_UNLIMITED), 0)
+
+
+def canonical_json(text: Column, key: str) -> Column:
+    """A text that is the same for equal values of an object's ``key``; null if the key is absent.
+
+    Keys are sorted, spacing and escapes are uniform, and very long strings are replaced by their digests.
+    """
+    shortened = _with_long_strings_digested(text)
+    within_whole = F.try_variant_get(F.try_parse_json(shortened), f"$.{key}", "variant")
+    # For an object whose other fields are too much for the variant parser.
+    cut_out = F.try_parse_json(F.from_json(shortened, f"{key} string", _STRICT_AND_UNLIMITED)[key])
+    return F.to_json(F.coalesce(within_whole, cut_out))
+
+
+def _with_long_strings_digested(text: Column) -> Column:
+    def digested(piece: Column) -> Column:
+        is_long = piece.startswith('"') & (F.length(piece) > LONGEST_KEY) & (F.length(_unquoted(piece)) > LONGEST_KEY)
+        return F.when(is_long, F.format_string('"%s"', F.sha2(_unquoted(piece), 256))).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf'{_STRING}|[^"]++'), 0)
+    return F.when(F.octet_length(text) > LONGEST_KEY, F.array_join(F.transform(pieces, digested), "")).otherwise(text)
+
+
+def member_outline(text: Column | str, within: str | None = None) -> Column:
+    """The keys of a strict JSON object of any size, each mapped to a small variant of the type that its value has.
+
+    With ``within``, the keys are those of the object under that key, and there are none if it holds anything else.
+    """
+
+    def step(walk: Column, token: Column) -> Column:
+        key = _unquoted(token.text)
+        is_wanted = (walk.depth == 1) if within is None else (walk.depth == 2) & walk.is_inside
+        smallest = F.coalesce(*(F.when(token.opens == mark, value) for mark, value in _SMALLEST_VALUES.items()))
+        member = F.struct(key.alias("key"), F.parse_json(F.coalesce(smallest, F.lit("0"))).alias("value"))
+        return (
+            F.when(token.text == "{", walk.withField("depth", walk.depth + 1))
+            .when(token.text == "}", walk.withField("depth", walk.depth - 1))
+            .when(is_wanted, walk.withField("members", F.array_append(walk.members, member)))
+            .when(walk.depth == 1, walk.withField("is_inside", (key == within) & (token.opens == "{")))
+            .otherwise(walk)
+        )
+
+    texts, openings = (F.regexp_extract_all(text, F.lit(_NEXT_TOKEN), group) for group in (1, 2))
+    tokens = F.arrays_zip(texts, openings).cast("array<struct<text: string, opens: string>>")
+    no_members = F.array().cast("array<struct<key: string, value: variant>>")
+    outside = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("is_inside"), no_members.alias("members"))
+    return F.map_from_entries(F.aggregate(tokens, outside, step).members)
 
 
 def json_type_name(variant_schema: Column) -> Column:

@@ -57,7 +57,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """
     deliveries = checkpointed(valid_deliveries(type_deliveries(raw)).select(*_LINEAGE))
     repeats = staged(deliveries.join(as_lookup(repeated_keys(deliveries, ["event_id"])), "event_id", "semi"))
-    payload = F.sha2(F.coalesce(canonical_json("envelope", "$.payload"), F.lit("")), 256)
+    payload = F.sha2(F.coalesce(canonical_json(F.col("envelope"), "payload"), F.lit("")), 256)
     physical = (
         raw.join(as_lookup(repeats.distinct()), list(ARRIVAL_ORDER))
         .withColumn("payload", payload)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.json import is_json_object, json_type_name, object_fields
+from cohortwise.functions.json import is_json_object, json_type_name, member_outline, object_fields
 from cohortwise.operators.projection import computed_once
 from cohortwise.operators.sizing import spread
 
@@ -31,14 +31,16 @@ def revision_counts(raw: DataFrame) -> DataFrame:
 def field_inventory(raw: DataFrame) -> DataFrame:
     """Every key of the envelopes and of their payloads with each JSON type it has had, and since when."""
 
-    def level(name: str, path: str) -> Column:
-        members = F.try_variant_get("document", path, "map<string, variant>")
-        return F.struct(F.lit(name).alias("level"), members.alias("members"))
+    def level(within: str | None) -> Column:
+        parsed = F.try_variant_get("document", f"$.{within}" if within else "$", "map<string, variant>")
+        # An envelope that is too large for the variant parser is the very kind that an operator wants to hear of.
+        members = F.when(F.isnotnull("document"), parsed).otherwise(member_outline("envelope", within))
+        return F.struct(F.lit(within or "envelope").alias("level"), members.alias("members"))
 
-    document = F.when(is_json_object("envelope"), F.try_parse_json("envelope"))
     per_file = (
-        computed_once(spread(raw), document=document)
-        .select("source_file", "loaded_at", F.inline(F.array(level("envelope", "$"), level("payload", "$.payload"))))
+        computed_once(spread(raw), is_object=is_json_object("envelope"), document=F.try_parse_json("envelope"))
+        .where("is_object")
+        .select("source_file", "loaded_at", F.inline(F.array(level(None), level("payload"))))
         .select("source_file", "loaded_at", "level", F.explode("members").alias("field_name", "value"))
         .groupBy("level", "field_name", F.schema_of_variant("value").alias("value_schema"), "source_file")
         .agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))

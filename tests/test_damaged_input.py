@@ -10,6 +10,8 @@ import pytest
 from cohortwise.errors import CheckFailed
 from cohortwise.models import changes
 from cohortwise.models.graph import LATEST, RAW
+from cohortwise.operations.deliveries import duplicate_deliveries
+from cohortwise.operations.drift import field_inventory
 from cohortwise.plans.adapt import first_build
 from cohortwise.plans.compact import compact_tables
 from cohortwise.plans.history import FILE_LOG
@@ -92,6 +94,39 @@ def test_huge_unknown_fields_cost_no_event(spark):
     assert bag(assess_files(batch_lines(spark, {"file": lines})), "line_count", "bad_line_count") == {(3, 0): 1}
 
 
+def test_payloads_of_huge_envelopes_are_compared_as_json_values(spark):
+    long_key = "k" * 60_000
+    huge = {long_key: 1}
+    lines = [envelope("same", "d"), envelope("same", "d", head=huge)]
+    lines += [envelope("other", "d", head=huge, school_id=school) for school in "ab"]
+    lines += [envelope("reordered", "d", extra=extra) for extra in (huge | {"a": 2}, {"a": 2} | huge)]
+    lines += [envelope("other_ending", "d", extra={long_key + ending: 1}) for ending in "ab"]
+    differs = by(duplicate_deliveries(deliveries(spark, lines)), "event_id", "payload_differs")
+    assert differs == {"same": False, "other": True, "reordered": False, "other_ending": True}
+
+
+def test_the_inventory_lists_the_fields_of_huge_envelopes(spark):
+    payload = {"text": '}"a": {', "none": None, "flag": False, "inner": {"hidden": 1}}
+    usual = json.dumps({"list": [{"hidden": 1}], "payload": payload, "é": -1.5, "other": {"payload": {"hidden": 1}}})
+    long_key, deep = "k" * 60_000, "[" * 1_200 + "]" * 1_200
+    lines = [usual, f'{{"{long_key}" : true, {usual[1:]}', f'{{"deep": {deep}, {usual[1:]}']
+    lines += [f'{{"deep": {deep}, "payload": [{{"hidden": 1}}]}}', f'{{"cut_off": {deep}']
+    found = bag(field_inventory(deliveries(spark, lines)), "level", "field_name", "json_type", "delivery_count")
+    assert set(found) == {
+        ("envelope", "list", "array", 3),
+        ("envelope", "payload", "object", 3),
+        ("envelope", "payload", "array", 1),
+        ("envelope", "é", "number", 3),
+        ("envelope", "other", "object", 3),
+        ("envelope", long_key, "boolean", 1),
+        ("envelope", "deep", "array", 2),
+        ("payload", "text", "string", 3),
+        ("payload", "none", "null", 3),
+        ("payload", "flag", "boolean", 3),
+        ("payload", "inner", "object", 3),
+    }
+
+
 def test_numbers_among_the_answers_keep_the_digits_that_were_sent(spark):
     sent = {"a": "12345678.9", "b": "0.12345678901234567890123", "c": "[1.50,-2E3,7]", "d": "1e999"}
     answers = "{" + ",".join(f'"{key}":{value}' for key, value in sent.items()) + ',"e":"say \\"1.50\\""}'

@@ -55,7 +55,7 @@ def test_size_alone_never_makes_a_text_malformed(spark):
 
 def test_canonical_json_ignores_order_spacing_and_escapes_but_not_nulls(spark):
     inputs = ['{"p":{"b":"é","a":1}}', '{"p": {"a": 1, "b": "\\u00e9"}}', '{"p":{"a":1,"b":"é","c":null}}', "{}"]
-    one, same, other, absent = map(applied(spark, lambda value: canonical_json(value, "$.p"), inputs).get, inputs)
+    one, same, other, absent = map(applied(spark, lambda value: canonical_json(value, "p"), inputs).get, inputs)
     assert one == same != other
     assert absent is None
 
