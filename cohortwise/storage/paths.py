@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """Of the folder's file names that match the glob, the one that sorts last."""
     file_system, resolved = _resolve(spark, f"{glob_literal(folder)}/{pattern}")

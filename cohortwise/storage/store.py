@@ -215,6 +215,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._version_seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -245,9 +246,18 @@ class Store:
         return is_new
 
     def latest_version(self) -> int:
-        """The number of the newest commit; 0 for an empty store."""
-        newest = paths.last_name(self.spark, f"{self.root}/commits", "*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of the newest commit; 0 for an empty store.
+
+        The commits are listed once. From then on only newer ones are looked for, so a stream does not slow with age.
+        """
+        version = self._version_seen
+        if not paths.exists(self.spark, self.commit_file(version)):
+            newest = paths.last_name(self.spark, f"{self.root}/commits", "*.json")
+            version = int(newest.removesuffix(".json")) if newest else 0
+        while paths.exists(self.spark, self.commit_file(version + 1)):
+            version += 1
+        self._version_seen = version
+        return version
 
     def commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}.json"

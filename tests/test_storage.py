@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortwise.errors import CheckFailed, ConcurrentRun, MissingTable
 from cohortwise.sources.batches import as_file_lines, write_batch_files
 from cohortwise.sources.text_files import number_lines, read_lines, scan_text
-from cohortwise.storage import object_io
+from cohortwise.storage import object_io, paths
 from cohortwise.storage.objects import summarise_files
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
@@ -65,6 +65,17 @@ def test_a_numbered_portion_is_applied_once_and_the_latest_commit_is_found(store
     assert len(applied) == 11
 
 
+def test_a_reader_follows_new_commits_without_listing_the_old_ones_again(spark, store, monkeypatch):
+    reader = Store(spark, store.root)
+    for number in range(2):
+        store.apply_once("feed", number, lambda run: None)
+    assert reader.latest_version() == 2
+    monkeypatch.delattr(paths, "last_name")
+    for number in range(2, 5):
+        store.apply_once("feed", number, lambda run: None)
+    assert reader.snapshot().marks == {"feed": 4}
+
+
 def test_a_consumer_takes_each_appended_row_once(spark, store):
     with store.run() as run:
         run.append("log", spark.range(2))
