@@ -54,8 +54,8 @@ def test_large_groups_are_raked_by_joins_to_the_same_weights(spark):
     rows = [("large", rng.choice("pq"), rng.choice("aabcd"), rng.choice(["5", "6", None])) for _ in range(200)]
     rows += [("small", rng.choice("pq"), "a", rng.choice(["5", "6"])) for _ in range(20)]
     submissions = frame(spark, rows, ", ".join(f"{name} string" for name in cell))
-    weights = mix.raking_weights(submissions, passes=2, max_cells_per_task=4).collect()
-    expected = dict(zip(rows, raked(pd.DataFrame(rows, columns=cell), 2), strict=True))
+    weights = mix.raking_weights(submissions, max_cells_per_task=4).collect()
+    expected = dict(zip(rows, raked(pd.DataFrame(rows, columns=cell), mix.RAKING_PASSES), strict=True))
     assert {tuple(row[name] for name in cell): row.weight for row in weights} == pytest.approx(expected)
 
 

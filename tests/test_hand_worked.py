@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.analysis.persistence import elevated_runs
 from cohortwise.dashboard.panels import largest_contributions
+from cohortwise.dashboard.reports import benchmark_gaps, rate_increases, worsening_schools
 from cohortwise.operations.loads import file_load_evidence
 from cohortwise.operations.spend import credits_by_workload
 from cohortwise.quality.reconcile import contribution_totals, distribution_mismatches
@@ -22,6 +23,14 @@ def placed(spark, rows, schema: str):
     return given.withColumns({name: F.lit(value) for name, value in constants.items() if name not in given.columns})
 
 
+def indicators(spark, rows, schema: str):
+    """Rows of the indicator mart, in which the columns that a report only passes on are null."""
+    given = placed(spark, rows, schema)
+    labels = ["category_label", "indicator_label", "movement_status", "coverage_status"]
+    rates = [f"{whose}adverse_response_rate" for whose in ("", "previous_", "trust_")]
+    return given.withColumns(dict.fromkeys([*labels, *rates, "answered_response_count"], F.lit(None).cast("string")))
+
+
 def test_contributions_may_miss_the_change_by_six_hundredths_of_a_point(spark):
     seconds = {"at_limit": 0.26, "over": 0.27, "at_lower_limit": 0.14, "under": 0.13, "one_hidden": None}
     rows = [(school, part, 0.3) for school, second in seconds.items() for part in (0.1, second)]
@@ -63,6 +72,29 @@ def test_contributions_rank_by_size_in_either_direction_with_hidden_ones_last(sp
     assert by(largest_contributions(rows, ["trust_id"], 3), "school_id", "sort_position") == {"c": 1, "d": 2, "b": 3}
 
 
+def test_the_school_that_worsened_most_leads_and_one_without_a_change_comes_last(spark):
+    changes = {"a": None, "b": -3.0, "c": 2.5, "Z": 2.5, "d": 0.0}
+    rows = [(school, "2025_spring", change) for school, change in changes.items()] + [("e", "2024_spring", 9.0)]
+    given = indicators(spark, rows, "survey_period string, period_change_pp double")
+    ranked = worsening_schools(given, "feels_low", "2025_spring")
+    assert by(ranked, "school_id", "sort_position") == {"Z": 1, "c": 2, "d": 3, "b": 4, "a": 5}
+
+
+def test_equal_gaps_rank_by_their_change_and_hidden_schools_are_left_out(spark):
+    figures = {"a": (None, 9.0), "b": (4.0, None), "c": (4.0, -1.0), "d": (-2.0, 5.0), "hidden": (None, None)}
+    rows = [(school, *pair, school == "hidden") for school, pair in figures.items()]
+    given = indicators(spark, rows, "trust_gap_pp double, period_change_pp double, is_suppressed boolean")
+    assert by(benchmark_gaps(given, "2025_spring"), "school_id", "sort_position") == {"c": 1, "b": 2, "d": 3, "a": 4}
+
+
+def test_a_rise_needs_a_lower_rate_in_the_period_just_before(spark):
+    rates = {"2023_autumn": 0.1, "2023_spring": 0.3, "2023_summer": 0.3, "2024_autumn": None, "2024_spring": 0.9}
+    rows = [("a", None, period, rate, 10) for period, rate in rates.items()]
+    figures = "survey_period string, adverse_response_rate double, answered_response_count long"
+    rises = rate_increases(placed(spark, rows, f"school_classification string, {figures}"))
+    assert by(rises, "survey_period", "previous_rate", "rate_change") == {"2023_spring": (0.1, 0.2)}
+
+
 def test_elevated_runs_follow_the_seasons_and_pass_over_hidden_periods(spark):
     adverse = {"2023_winter": 2000, "2023_spring": None, "2023_summer": 3000, "2023_autumn": 1999}
     adverse |= {"2024_winter": 2500, "2024_spring": 2500, "2024_summer": None}
