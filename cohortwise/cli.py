@@ -62,7 +62,9 @@ def adapt_exports(spark: SparkSession, args: Namespace) -> int:
 def publish_batches(spark: SparkSession, args: Namespace) -> int:
     """Validate batches and copy them into the landing area, never overwriting."""
     manifests, lines = read_manifests(spark, args.batches), _batch_lines(spark, args.batches)
-    return _report(publish.publish_batches(manifests, lines, args.landing), F.col("action").isin("invalid", "reject"))
+    single = publish.publish_batches(manifests, lines, args.landing)
+    daily = publish.publish_daily_batches(spark, args.batches, args.landing)
+    return _report(stack([single, daily]), F.col("action").isin("invalid", "reject"))
 
 
 def load_batches(spark: SparkSession, args: Namespace) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.errors import CheckFailed
@@ -14,7 +14,16 @@ from cohortwise.operators.sizing import as_lookup
 from cohortwise.sources import landing
 from cohortwise.sources.batches import as_file_lines
 from cohortwise.sources.envelopes import SCHEMA_VERSION
-from cohortwise.sources.manifests import manifest_json, validate_manifests, write_manifests
+from cohortwise.sources.manifests import (
+    PART_FOLDER,
+    manifest_json,
+    read_daily_manifests,
+    read_manifest_texts,
+    validate_manifests,
+    validate_parts,
+    write_manifests,
+)
+from cohortwise.sources.text_files import read_lines
 from cohortwise.storage.objects import create_files, create_one_line_files, file_lines, inspect_files
 from cohortwise.storage.scratch import checkpointed, staged
 
@@ -107,8 +116,37 @@ def write_daily_batches(events: DataFrame, root: str, events_per_file: int = EVE
     return batches
 
 
+def publish_daily_batches(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Copy the daily batches below ``source`` to the same keys below ``root``, and return each manifest's action.
+
+    A batch is judged as a whole: one unsound part makes it invalid, and one key that holds other content rejects
+    it. Files that a stopped run left out are added. As ever, the manifest is written before the data.
+    """
+    lines = read_lines(spark, source, landing.PART_NAME % "*")
+    parts = staged(validate_parts(read_daily_manifests(spark, source), lines))
+    manifest_key = F.concat(PART_FOLDER, F.lit(landing.MANIFEST_NAME))
+    batches = parts.groupBy(PART_FOLDER).agg(F.bool_and("is_sound").alias("is_sound"))
+    sound = batches.where("is_sound").withColumn("key", manifest_key)
+    manifests = sound.join(read_manifest_texts(spark, source), "key").withColumn("sha256", _manifest_checksum())
+    files = staged(parts.join(sound, PART_FOLDER, "semi").unionByName(manifests, allowMissingColumns=True))
+
+    files = files.join(inspect_files(files, root).select("key", F.col("sha256").alias("found")), "key", "left")
+    is_absent, is_foreign = F.isnull("found"), F.isnotnull("found") & (F.col("found") != F.col("sha256"))
+    action = first_that_applies({"reject": F.bool_or(is_foreign), "publish": F.bool_or(is_absent)}, "noop")
+    actions = staged(files.groupBy(PART_FOLDER).agg(action.alias("action")))
+    absent = staged(files.where(is_absent).join(actions.where(F.col("action") == "publish"), PART_FOLDER, "semi"))
+    create_one_line_files(absent.where(F.isnotnull("text")), F.col("key"), F.col("text"), root)
+    create_files(as_file_lines(lines).join(as_lookup(absent.select("key")), "key", "semi"), root)
+
+    judged = batches.join(actions, PART_FOLDER, "left").fillna({"action": "invalid"})
+    return judged.select(manifest_key.alias("manifest_file"), "action")
+
+
+def _manifest_checksum() -> Column:
+    return F.sha2(F.concat("text", F.lit("\n")), 256)
+
+
 def _unclaimed(valid: DataFrame, found: DataFrame) -> DataFrame:
     """The uploads whose key is free. A manifest left without data by a stopped run is free only for itself."""
-    own_checksum = F.sha2(F.concat("text", F.lit("\n")), 256)
-    foreign_manifest = (F.col("manifest_key") == F.col("key")) & (F.col("sha256") != own_checksum)
+    foreign_manifest = (F.col("manifest_key") == F.col("key")) & (F.col("sha256") != _manifest_checksum())
     return valid.join(found, F.col("data_key") == F.col("key"), "anti").join(found, foreign_manifest, "anti")
