@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.operators.sizing import prepare_lookup
+
 # As many as a bigint has bits, so that the set of a group's salts is an ordinary, fixed-size aggregate.
 SALTS = 64
 
@@ -20,6 +22,19 @@ def clustered(rows: DataFrame, group: Sequence[str], identity: str) -> DataFrame
     return rows.repartitionByRange(*group, identity)
 
 
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a table that has far fewer rows than ``rows``, without sending all rows of a key to one task.
+
+    A lookup that is too large to broadcast is copied once per salt, and the rows are salted by ``spread_by``.
+    """
+    lookup, is_broadcast = prepare_lookup(lookup)
+    if is_broadcast:
+        return rows.join(lookup, list(key), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates over its whole group to every row. The key must not be null.
 

@@ -11,6 +11,7 @@ from cohortwise.functions.text import empty_to_null, snake_case, trimmed
 from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.projection import computed_once
 from cohortwise.operators.sizing import as_lookup, spread
+from cohortwise.operators.skew import with_lookup
 from cohortwise.sources.text_files import number_lines, scan_text
 from cohortwise.storage.objects import file_lines, summarise_files
 
@@ -93,25 +94,18 @@ def validate_exports(records: DataFrame, register: DataFrame) -> DataFrame:
     is_response = F.col("record_number") > HEADER_RECORDS
     described = with_fields(records).select(
         "export_file",
-        is_response.alias("is_response"),
+        "record_number",
         (F.size("fields") != FIELD_COUNT).alias("wrong_width"),
         F.when(is_response, empty_to_null(field(FORM_NUMBER))).alias("form_number"),
         F.when(is_response, field(LOCAL_AUTHORITY)).alias("authority"),
     )
-    counts = {
-        "record_count": F.count("*"),
-        "response_count": F.count_if("is_response"),
-        "wrong_width_records": F.count_if("wrong_width"),
-        "distinct_ids": F.count_distinct("form_number"),
-    }
-    # Counting per file and per authority comes first, so only a few rows of each export meet the register.
-    counted = described.groupingSets([["export_file"], ["export_file", "authority"]], "export_file", "authority")
-    foreign = F.when(F.col("authority") != F.col("local_authority"), F.col("response_count"))
-    observed = (
-        counted.agg(*(count.alias(name) for name, count in counts.items()))
-        .join(register.select("export_file", "local_authority"), "export_file", "left")
-        .groupBy("export_file")
-        .agg(*(F.max(name).alias(name) for name in counts), F.sum(foreign).alias("foreign_responses"))
+    pinned = with_lookup(described, register.select("export_file", "local_authority"), ["export_file"], "record_number")
+    observed = pinned.groupBy("export_file").agg(
+        F.count("*").alias("record_count"),
+        F.count_if(is_response).alias("response_count"),
+        F.count_if("wrong_width").alias("wrong_width_records"),
+        F.count_distinct("form_number").alias("distinct_ids"),
+        F.count_if(F.col("authority") != F.col("local_authority")).alias("foreign_responses"),
     )
     checksums = summarise_files(as_file_lines(records)).select(F.col("key").alias("export_file"), "sha256")
     faults = {

@@ -16,7 +16,7 @@ from cohortwise.models.graph import DerivedModels
 from cohortwise.operators.ordered import with_position
 from cohortwise.operators.sieve import matching
 from cohortwise.operators.sizing import BROADCAST_LIMIT_SETTING
-from cohortwise.operators.skew import clustered, with_group_totals
+from cohortwise.operators.skew import clustered, with_group_totals, with_lookup
 from cohortwise.plans.build import store_model
 from cohortwise.queries import inputs, operations
 from cohortwise.sources.batches import own_run_deliveries, write_batch_files
@@ -68,6 +68,18 @@ def test_group_totals_cost_nothing_unless_they_are_selected(skewed, capsys):
     assert "Exchange" not in plan_of(unused, capsys)
 
 
+def test_a_lookup_too_large_to_broadcast_leaves_no_hot_task(cluster, skewed):
+    lookup = cluster.range(-1, 600).selectExpr("id as group", "2 * id as value")
+    cluster.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    try:
+        salted = with_lookup(skewed, lookup, ["group"], "id")
+    finally:
+        cluster.conf.unset(BROADCAST_LIMIT_SETTING)
+    plain = skewed.join(lookup, "group", "left")
+    assert bag(salted) == bag(plain) == bag(with_lookup(skewed, lookup, ["group"], "id"))
+    assert busiest_share(salted) < 0.15 < 0.5 <= busiest_share(plain)
+
+
 def test_clustering_splits_a_hot_group_and_keeps_small_ones_together(skewed):
     rows = clustered(skewed, ["group"], "id")
     pieces = rows.select("group", F.spark_partition_id()).distinct().count()
