@@ -6,6 +6,10 @@ starts, one window of the document lines up with one of the item, and an unchang
 multi-index yields every pair of fingerprints within the Hamming radius. The words around such a pair are then
 compared with the item exactly, by weighted shingles.
 
+A shortened or edited copy can lie beyond any useful radius. So the same scan also looks up every shingle of the
+document among the item's anchors: its heaviest shingles, so many that no window reaches the similarity without one.
+All windows around an anchor are compared, and so no copy that is similar enough is missed.
+
 The corpus is scanned and never shuffled; only candidate windows leave the scan.
 """
 
@@ -21,6 +25,7 @@ from cohortwise.llm.simhash import (
     STRIDE,
     WINDOW_LENGTHS,
     block_flips,
+    shingle_hash,
     window_fingerprints,
     with_index_keys,
     with_probe_keys,
@@ -33,6 +38,8 @@ PASSAGE_WORDS = WINDOW_LENGTHS[-1] + STRIDE - 1
 
 # Words compared on either side of a candidate, for copies that insertions have stretched.
 _MARGIN = 4
+# More than rounding and the order of summing can change a similarity by.
+_ROUNDING = 1e-8
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     ``PASSAGE_WORDS`` words is cut into equal passages, any of which matches. The best match is reported; ties go to
     the closer fingerprint, then to the earlier place, counted in words from 0.
 
+    A passage is found just if some window, up to eight words longer than it, reaches the similarity. Where only an
+    anchor led to the best window, ``hamming_distance`` is null and ``start_word`` is its first shared shingle.
+
     Null and empty texts match nothing, on either side. Texts of any length are searched whole. Rows that share an
     id, be it null, are reported once. Other columns are ignored.
     """
@@ -71,7 +81,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     words = spread(docs.select("doc_id", "text")).select("doc_id", _words(F.col("text")).alias("words"))
     found = reduce(DataFrame.union, (stored(_search(words, some, matching)) for some in _slices(passages, matching)))
 
-    rank = F.struct((-F.col("similarity")).alias("negated"), "hamming_distance", "start_word")
+    rank = F.struct((-F.col("similarity")).alias("negated"), "anchored", "hamming_distance", "start_word")
     items = as_lookup(parts.select("passage", "item_id"))
     best = found.join(items, "passage").groupBy("doc_id", "item_id").agg(F.min(rank).alias("best"))
     similarity = (-F.col("best.negated")).alias("similarity")
@@ -91,7 +101,16 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: str, size: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
+
+
+def _share(weights: Column) -> Column:
+    """The part that some of a passage's ``weights`` are of them all."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    return F.round(total(weights) / total(F.map_values("weights")), 9)
 
 
 def _item_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -106,7 +125,8 @@ def _item_passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _weighted_passages(parts: DataFrame, matching: Matching) -> DataFrame:
     """Each distinct passage with its window ``length`` and the inverse-frequency ``weights`` of its shingles."""
     passages = parts.select("passage", "words").distinct()
-    shingles = passages.select("passage", F.explode(_shingles("words", matching.shingle_words)).alias("shingle"))
+    distinct = F.array_distinct(_shingles("words", matching.shingle_words))
+    shingles = passages.select("passage", F.explode(distinct).alias("shingle"))
     repeated = stored(shingles.groupBy("shingle").count().where("count > 1"))
     weight = F.log1p(F.lit(passages.count()) / F.coalesce("count", F.lit(1)))
     by_shingle = F.map_from_entries(F.array_sort(F.collect_list(F.struct("shingle", weight))))
@@ -117,7 +137,8 @@ def _weighted_passages(parts: DataFrame, matching: Matching) -> DataFrame:
 
 def _slices(passages: DataFrame, matching: Matching) -> list[DataFrame]:
     """Parts of the benchmark whose index has at most ``max_index_rows`` rows."""
-    size = max(1, matching.max_index_rows // ((2 * STRIDE - 1) * len(block_flips(matching.radius))))
+    most_anchors = int((1 - matching.similarity + _ROUNDING) * PASSAGE_WORDS) + 1
+    size = max(1, matching.max_index_rows // ((2 * STRIDE - 1) * len(block_flips(matching.radius)) + most_anchors))
     total = passages.count()
     if total <= size:
         return [passages]
@@ -125,31 +146,60 @@ def _slices(passages: DataFrame, matching: Matching) -> list[DataFrame]:
     return [numbered.where(F.col("number").between(first, first + size - 1)) for first in range(1, total + 1, size)]
 
 
+def _anchors(passages: DataFrame, matching: Matching) -> DataFrame:
+    """The ``fingerprint`` of each passage's heaviest shingles, until the rest weigh too little for a match."""
+    entries = F.arrays_zip(F.map_values("weights").alias("weight"), F.map_keys("weights").alias("shingle"))
+    ranked = passages.withColumn("ranked", F.sort_array(entries, asc=False))
+    ranked = ranked.select("*", F.posexplode("ranked").alias("rank", "entry"))
+    from_here = F.slice("ranked.weight", F.col("rank") + 1, F.size("ranked"))
+    anchors = ranked.where(_share(from_here) >= matching.similarity - _ROUNDING)
+    hashes = F.transform(F.split("entry.shingle", " "), lambda word: F.xxhash64(word))
+    fingerprint = shingle_hash(hashes, F.lit(0), matching.shingle_words)
+    return anchors.select("passage", "words", fingerprint.alias("fingerprint"))
+
+
 def _search(docs: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
     """The verified matches of one slice of passages, in one scan of the documents."""
     lengths = sorted(passages.agg(F.collect_set("length")).first()[0]) or WINDOW_LENGTHS[:1]
     own_windows = window_fingerprints(passages.select("passage", "words", "length"), lengths, 1).where(
         (F.get(F.lit(list(lengths)), "size_class") == F.col("length")) & F.expr("start + length <= size(words)")
     )
-    index = with_index_keys(own_windows, matching.radius).selectExpr(
-        "key", "fingerprint as indexed", "passage", "start as offset", "size(words) as n_words"
-    )
-
-    start = F.col("start") - F.col("offset")
-    surroundings = F.slice("words", F.greatest(start - _MARGIN, F.lit(0)) + 1, F.col("n_words") + 2 * _MARGIN)
+    anchors = with_index_keys(_anchors(passages, matching).withColumn("size_class", F.lit(len(lengths))), 0)
+    index = with_index_keys(own_windows, matching.radius).unionByName(anchors, allowMissingColumns=True)
+    index = index.selectExpr("key", "fingerprint as indexed", "passage", "start as offset", "size(words) as n_words")
+
+    anchored, width = F.col("anchored"), F.col("n_words") + 2 * _MARGIN
+    # The anchors within one width of text share a candidate, which spans every window that holds any of them.
+    before_anchors = F.col("start") - F.col("start") % width - width
+    start = F.greatest(F.when(anchored, before_anchors).otherwise(F.col("start") - F.col("offset")), F.lit(0))
+    aligned = F.slice("words", F.greatest(start - _MARGIN, F.lit(0)) + 1, width)
+    surroundings = F.when(anchored, F.slice("words", start + 1, 3 * width + STRIDE)).otherwise(aligned)
     candidates = (
-        with_probe_keys(window_fingerprints(docs, lengths, STRIDE))
+        with_probe_keys(window_fingerprints(docs, lengths, STRIDE, matching.shingle_words))
         .join(F.broadcast(index), "key")
+        .withColumn("anchored", F.col("size_class") == len(lengths))
         .withColumn("hamming_distance", F.expr("bit_count(fingerprint ^ indexed)"))
-        .where(F.col("hamming_distance") <= matching.radius)
-        .groupBy("doc_id", "passage", F.greatest(start, F.lit(0)).alias("start_word"), surroundings.alias("window"))
-        .agg(F.min("hamming_distance").alias("hamming_distance"))
+        .where(F.col("hamming_distance") <= F.when(anchored, 0).otherwise(matching.radius))
+        .groupBy("doc_id", "passage", "anchored", start.alias("start_word"), surroundings.alias("window"))
+        .agg(F.min(F.when(~anchored, F.col("hamming_distance"))).alias("hamming_distance"))
     )
-
-    def weight_of(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
-
-    shared = F.array_intersect(F.map_keys("weights"), _shingles("window", matching.shingle_words))
-    verified = candidates.join(F.broadcast(passages.select("passage", "weights")), "passage")
-    verified = verified.withColumn("similarity", F.round(weight_of(shared) / weight_of(F.map_keys("weights")), 9))
-    return verified.where(F.col("similarity") >= matching.similarity).drop("window", "weights")
+    return _verified(candidates, passages, matching)
+
+
+def _verified(candidates: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that are similar enough: the aligned one, or around anchors any that starts with a shared shingle."""
+    span = F.size("words") + 2 * _MARGIN - matching.shingle_words + 1
+    rows = candidates.join(F.broadcast(passages.select("passage", "weights", span.alias("span"))), "passage")
+    own, shingles = F.map_keys("weights"), _shingles("window", matching.shingle_words)
+    shared = F.transform(F.array_intersect(own, shingles), lambda shingle: F.col("weights")[shingle])
+    rows = rows.where(_share(shared) >= matching.similarity)
+
+    # Each shingle's number among those of the passage, or 0.
+    rows = rows.withColumn("numbers", F.transform(shingles, lambda one: F.array_position(own, one).cast("int")))
+    windows = rows.select("*", F.posexplode_outer("numbers").alias("place", "number"))
+    windows = windows.where("if(anchored, number > 0, place = 0)")
+    held = F.sort_array(F.array_distinct(F.array_remove(F.slice("numbers", F.col("place") + 1, F.col("span")), 0)))
+    similarity = _share(F.transform(held, lambda number: F.element_at(F.map_values("weights"), number)))
+    windows = windows.withColumns({"similarity": similarity, "start_word": F.col("start_word") + F.col("place")})
+    similar = windows.where(F.col("similarity") >= matching.similarity)
+    return similar.select("doc_id", "passage", "similarity", "anchored", "hamming_distance", "start_word")

@@ -21,16 +21,19 @@ _EACH_BYTE = 0x0101010101010101
 _LANES = range(8)
 
 
-def window_fingerprints(rows: DataFrame, lengths: Sequence[int], stride: int) -> DataFrame:
+def window_fingerprints(rows: DataFrame, lengths: Sequence[int], stride: int, shingle_words: int = 0) -> DataFrame:
     """Turn each row into one for each window over its array ``words``: ``start``, ``size_class``, ``fingerprint``.
 
     Windows start at every ``stride``-th word, counted from 0, and the size class is a position in the ascending
     ``lengths``. Each length continues the count of the one before, so a word is read once per start. Words beyond
     the end of the text vote for no bit.
+
+    With ``shingle_words``, one further size class holds the ``shingle_hash`` at every word, whatever the stride.
+    Its ``start`` is that of the last window to begin at or before the shingle.
     """
     kept = [*rows.columns, "start"]
     rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    last_start = F.size("hashes") - lengths[0]
+    last_start = F.size("hashes") - min(lengths[0], shingle_words or lengths[0])
     rows = rows.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(stride)))))
     rows = rows.selectExpr("*", *(f"0L as votes_{lane}" for lane in _LANES))
     fingerprints: list[str] = []
@@ -43,7 +46,15 @@ def window_fingerprints(rows: DataFrame, lengths: Sequence[int], stride: int) ->
             rows = rows.selectExpr("*", f"{_majority(length)} as {fingerprints[-1]}")
         # A generator starts a new method in the generated code. As one method, it is too long for the JIT compiler.
         rows = rows.selectExpr("*", "explode(array(0)) as unused")
-    return rows.select(*kept, F.posexplode(F.array(*fingerprints)).alias("size_class", "fingerprint"))
+    shifts = range(stride if shingle_words else 0)
+    shingles = [shingle_hash(F.col("hashes"), F.col("start") + shift, shingle_words) for shift in shifts]
+    windows = rows.select(*kept, F.posexplode(F.array(*fingerprints, *shingles)).alias("size_class", "fingerprint"))
+    return windows.withColumn("size_class", F.least("size_class", F.lit(len(lengths))))
+
+
+def shingle_hash(hashes: Column, start: Column, size: int) -> Column:
+    """One hash of ``size`` word hashes in their order, from ``start``, counted from 0."""
+    return F.xxhash64(*(F.get(hashes, start + n) for n in range(size)))
 
 
 def _votes_with(words: range, lane: int) -> str:

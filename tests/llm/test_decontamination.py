@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -20,6 +22,34 @@ def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def altered_copies(words: list[str]) -> list[list[str]]:
+    """Shortened, edited, stretched and rearranged copies, all made up for the tests."""
+    kept, half = math.ceil(0.85 * len(words)), len(words) // 2
+    copies = [words[:kept], words[-kept:], words[:half], words[half:] + words[:half]]
+    for at in (1, half, len(words) - 4):
+        copies += [words[:at] + ["other"] * count + words[at + count :] for count in (1, 2, 3)]
+        copies += [words[:at] + ["other"] * count + words[at:] for count in (1, 8, 30)]
+        copies.append(words[:at] + words[at + 2 :])
+    return copies
+
+
+def exhaustive_matches(texts: list[str], benchmark: list[str], matching: Matching) -> dict:
+    """Compare each item with every window that is eight words longer than it."""
+
+    def shingles(words: list[str]) -> set:
+        return set(zip(*(words[shift:] for shift in range(matching.shingle_words))))
+
+    counts = Counter(shingle for item in benchmark for shingle in shingles(item.split()))
+    best = {}
+    for item_id, item in enumerate(map(str.split, benchmark)):
+        weights = {shingle: math.log1p(len(benchmark) / counts[shingle]) for shingle in shingles(item)}
+        for doc_id, words in enumerate(map(str.split, texts)):
+            windows = (shingles(words[start : start + len(item) + 8]) for start in range(len(words)))
+            held = max(sum(map(weights.get, window & weights.keys())) for window in windows)
+            best[doc_id, item_id] = round(held / sum(weights.values()), 9)
+    return {pair: share for pair, share in best.items() if share >= matching.similarity}
+
+
 def test_fingerprints_are_the_bitwise_majority_of_the_word_hashes(spark):
     words, lengths = prose(1, 90, vocabulary=30).split() + ["same"] * 70, [3, 15, 63]
     hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words]
@@ -58,6 +88,25 @@ def test_copies_of_every_size_are_found_at_every_alignment_in_several_scans(spar
     assert sorted(found.collect()) == [(number, item, 1.0, 0, lead) for number, (item, lead) in enumerate(cases)]
 
 
+@pytest.mark.parametrize(
+    "sizes, matching", [([8, 13, 30, 51, 66], Matching()), ([60], Matching(shingle_words=3, similarity=0.45))]
+)
+def test_altered_copies_are_found_at_every_alignment_as_by_exhaustive_search(spark, sizes, matching):
+    benchmark = [prose(size, size) for size in sizes] + [f"{prose(1, 30)} {prose(seed, 25)}" for seed in (2, 3)]
+    copies = [" ".join(copy) for item in benchmark for copy in altered_copies(item.split())]
+    places = [*((lead, 0) for lead in range(4)), *((lead, 20) for lead in range(69, 73))]
+    texts = [f"{prose(1000, lead)} {copy} {prose(1001, tail)}" for copy in copies for lead, tail in places]
+    expected = exhaustive_matches(texts, benchmark, matching)
+    matches = benchmark_matches(documents(spark, texts), items(spark, benchmark), matching).collect()
+    found = {(row.doc_id, row.item_id): row.similarity for row in matches}
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+    assert {row.hamming_distance is None for row in matches} == {True, False}
+    beginnings = [row for row in matches if benchmark[row.item_id].startswith(copies[row.doc_id // len(places)])]
+    unaligned = [row for row in beginnings if row.hamming_distance is None]
+    assert unaligned and all(row.start_word == places[row.doc_id % len(places)][0] for row in unaligned)
+
+
 def test_exact_similarity_decides_among_close_fingerprints(spark):
     words, preamble = prose(1, 60).split(), prose(2, 50)
     benchmark = [" ".join(words), *(f"{preamble} {prose(seed, 6)}" for seed in range(10, 40))]
