@@ -54,7 +54,7 @@ def mixture_rates(
     model: DomainModel,
     weights: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
     seed: int = 0,
@@ -64,6 +64,7 @@ def mixture_rates(
     ``token_budget``, by default the size of the corpus, is shared by ``weights`` among the model's domains; one
     without a weight gets nothing. Targets out of reach are met as closely as the rates allow. The descent ends when
     a step moves no domain by ``tolerance`` of the budget. If no weighted domain has tokens, the rates stay equal.
+    Rates have no upper bound unless ``max_rate`` sets one, so a rare domain is repeated until it has its share.
 
     A rate of 2.3 gives two copies, and a third with probability 0.3, drawn by a hash of ``doc_id`` and ``seed``.
     Null and empty texts have rate 0. Repeated rows each count, and get the same result. Other columns are ignored.

@@ -7,7 +7,7 @@ import pytest
 
 from cohortwise.llm.domains import fit_domain_model
 from cohortwise.llm.mixing import draw_mixture, mixture_rates
-from cohortwise.llm.queries import LANGUAGE_WEIGHTS, language_mixture
+from cohortwise.llm.queries import LANGUAGE_WEIGHTS, language_mixture, language_rates
 from tests.llm.corpus import by_id, documents, sample_rows
 
 DOMAINS = ["law", "sport"]
@@ -75,6 +75,16 @@ def test_no_labels_and_no_documents(spark, blended, model):
         mixture_rates(blended, model, {"law": -1})
 
 
+def test_rare_languages_get_their_whole_share(spark):
+    counts = {"en": 875, "de": 100, "es": 20, "fr": 5}
+    words = {"en": "the house ", "de": "das Haus ", "es": "una casa ", "fr": "cette maison "}
+    languages = [language for language, count in counts.items() for _ in range(count)]
+    rows = [(number, words[language] * 10, language) for number, language in enumerate(languages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = Counter(row.lang for row in draw_mixture(docs, language_rates(docs, docs.select("doc_id"))).collect())
+    assert {language: drawn[language] / len(rows) for language in counts} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.03)
+
+
 def test_the_query_gives_each_true_language_its_share(spark, data_dir):
     languages = {row["doc_id"]: row["lang"] for row in sample_rows(data_dir, "documents")}
     unlabelled = languages.keys() - {row["doc_id"] for row in sample_rows(data_dir, "labels")}
