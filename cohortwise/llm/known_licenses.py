@@ -38,14 +38,21 @@ _RESERVATIONS = [
     "Todos los derechos reservados",
     "Tous droits réservés",
 ]
+# What follows only says how to apply the licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def license_wordings() -> list[tuple[str, str]]:
     """Pairs of an SPDX identifier and a text that states that licence."""
     wordings = [("LicenseRef-All-Rights-Reserved", notice) for notice in _RESERVATIONS]
-    for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+    folder = Path(__file__).with_name("license_texts")
+    for path in sorted(folder.glob("*.txt")):
         titled = path.read_text(encoding="utf-8")
         wordings += [(path.stem, titled), (path.stem, titled.partition("\n")[2])]
+    for path in sorted(folder.glob("verbatim/*.txt")):
+        entire = path.read_text(encoding="utf-8")
+        terms, end, _ = entire.partition(_END_OF_TERMS)
+        wordings += [(path.stem, text) for text in dict.fromkeys([entire, terms + end, terms])]
     for license_id, names in _license_names().items():
         wordings.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         parts = product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [license_id, f"{license_id} License", *names])

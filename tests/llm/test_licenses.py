@@ -38,6 +38,34 @@ def test_layout_holder_and_spelling_do_not_matter_but_wording_does(spark, catalo
     assert all(row.is_license_text == bool(row.licenses) for row in found.values())
 
 
+def test_long_licences_are_recognised_with_and_without_their_appendix(spark, catalogue):
+    clauses = {
+        "Apache-2.0": "Grant of Patent License",
+        "CC-BY-3.0": "Limitation on Liability",
+        "CC-BY-SA-3.0": "Limitation on Liability",
+        "CC-BY-SA-4.0": "Sui Generis Database Rights",
+        "CC0-1.0": "Public License Fallback",
+        "GPL-2.0-only": "NO WARRANTY",
+        "GPL-3.0-only": "Conveying Non-Source Forms",
+        "LGPL-2.1-only": "work that uses the Library",
+        "LGPL-3.0-only": "Combined Libraries",
+        "MPL-2.0": "Distribution of a Larger Work",
+        "Unlicense": "free and unencumbered software",
+    }
+    assert [name for name, clause in clauses.items() if clause not in full_text(name)] == []
+    cases = [(name, full_text(name)) for name in clauses]
+    cases += [(name, text.partition("END OF TERMS")[0].upper()) for name, text in cases]
+    apache = full_text("Apache-2.0")
+    cases.append(("Apache-2.0", apache.partition("APPENDIX")[0]))
+    cases.append(("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Made-up Ltd")))
+    # This change of the terms is made up for the test.
+    altered = apache.replace("irrevocable", "revocable")
+    found = by_id(scan_licenses(documents(spark, [*(text for _, text in cases), altered]), catalogue))
+    assert not found.pop(len(cases)).is_license_text
+    assert all(row.is_license_text for row in found.values())
+    assert [found[number].licenses for number in range(len(cases))] == [[name] for name, _ in cases]
+
+
 def test_notices_are_found_as_entire_lines_and_paragraphs(spark, catalogue):
     long_work = f"{prose(1, 200_000)}\n// SPDX-License-Identifier: ISC\n\nLicenced under\nCC BY-SA 4.0\n\nMore."
     mention = "It was never released under the MIT License."
