@@ -17,7 +17,9 @@ from cohortwise.models.indicators import BENCHMARK_KEY
 from cohortwise.operators.keyed import null_safe_join, top_per_key
 from cohortwise.operators.ordered import with_position
 from cohortwise.operators.projection import conform
+from cohortwise.operators.sieve import matching
 from cohortwise.operators.skew import SALTS
+from cohortwise.storage.scratch import staged
 
 TOP_CONTRIBUTIONS = 100
 _AUDIENCE = ("trust_id", "chosen_school")
@@ -152,14 +154,17 @@ def with_selection_id(accepted: DataFrame) -> DataFrame:
 def rows_in_range(selections: DataFrame, mart: DataFrame, subject: str) -> DataFrame:
     """Each ``selection_id`` with the mart's rows of its trust, its school if any, its ``subject`` and its periods.
 
-    The join is salted by school, so the rows of a large trust are handed out by many tasks.
+    The join is salted by school, so the rows of a large trust are handed out by many tasks. A selection of a whole
+    trust, whose ``chosen_school`` is null, is copied only for the salts of that trust's schools. Neither side is
+    ever broadcast: both grow with the data, and are hundreds of times larger in memory than their files suggest.
     """
 
     def salt(school: str) -> Column:
         return F.pmod(F.hash(school), F.lit(SALTS))
 
-    salts = F.when(F.isnull("school_id"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(salt("school_id")))
-    wanted = selections.select(
+    in_use = mart.groupBy("trust_id").agg(F.collect_set(salt("school_id")).alias("trust_salts"))
+    salts = F.when(F.isnull("school_id"), F.col("trust_salts")).otherwise(F.array(salt("school_id")))
+    wanted = null_safe_join(selections, in_use.hint("merge"), ["trust_id"]).select(
         "selection_id",
         "trust_id",
         F.col("school_id").alias("chosen_school"),
@@ -169,8 +174,8 @@ def rows_in_range(selections: DataFrame, mart: DataFrame, subject: str) -> DataF
         F.explode(salts).alias("salt"),
     )
     offered = _by_audience(mart.withColumns({"period": period_order(), "salt": salt("school_id")}))
-    paired = null_safe_join(offered, wanted, [*_AUDIENCE, subject, "salt"])
-    return paired.where("period between earliest and latest").select("selection_id", *mart.columns)
+    paired = null_safe_join(offered, wanted.hint("merge"), [*_AUDIENCE, subject, "salt"])
+    return paired.where("period between earliest and latest").select("selection_id", "chosen_school", *mart.columns)
 
 
 def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFrame]:
@@ -179,12 +184,13 @@ def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFram
     The distribution and the largest contributions are reduced first and handed to the selections afterwards, so
     a large trust's rows are not copied for every selection that asks about them.
     """
+    selections = staged(selections)
     chosen = selections.withColumnsRenamed({"school_id": "chosen_school", "period_to": "survey_period"})
 
     def in_the_last_period(mart: str, subject: str, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
         key = [*_AUDIENCE, subject, "survey_period"]
-        asked_for = null_safe_join(_by_audience(marts[mart]), chosen.select(*key), key, "semi")
-        return null_safe_join(reduce(asked_for, key), chosen.select("selection_id", *key), key)
+        asked_for = matching(_by_audience(marts[mart]), chosen, key)
+        return null_safe_join(reduce(asked_for, key), chosen.select("selection_id", *key).hint("merge"), key)
 
     drivers = in_the_last_period(CHANGE_DRIVERS, "category_code", largest_contributions)
     panels = {
@@ -192,7 +198,7 @@ def selection_panels(selections: DataFrame, marts: Tables) -> dict[str, DataFram
         "categories": rows_in_range(selections, marts[CATEGORIES], "category_code"),
         "distribution": in_the_last_period(DISTRIBUTION, "question_code", combined_distribution),
         "drivers": _with_reading_aids(drivers, marts),
-        "freshness": chosen.join(marts[FRESHNESS], "trust_id"),
+        "freshness": chosen.hint("merge").join(marts[FRESHNESS], "trust_id"),
     }
     return {name: conform(rows, f"selection_id string, {PANEL_SCHEMAS[name]}") for name, rows in panels.items()}
 
