@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cohortwise.dashboard import panels
+from cohortwise.models import graph
+from cohortwise.plans import tenants
+from tests import rows as made_up
 from tests.rows import bag
+from tests.traffic import traffic
 
 
 def test_selections_meet_their_rows_without_a_broadcast(spark, capsys):
@@ -22,3 +28,18 @@ def test_selections_meet_their_rows_without_a_broadcast(spark, capsys):
     chosen.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert bag(chosen, "selection_id") == {("0",): 100, ("1",): 1}
+
+
+def test_republishing_takes_fewer_tasks_than_there_are_tenants(spark, store):
+    def marts(figure: str) -> dict:
+        trusts = spark.range(600, numPartitions=1).selectExpr("string(id) as trust_id", f"{figure} as figure")
+        names = {name for dataset in tenants.DATASETS for name in graph.MODELS[dataset].key} - {"trust_id"}
+        rows = trusts.withColumns(dict.fromkeys(sorted(names), F.lit(None).cast("string")))
+        return dict.fromkeys(tenants.DATASETS, rows.withColumn("latest_source_updated_at", F.lit(made_up.day(0))))
+
+    first = tenants.republish(marts("if(id < 10, null, 1)"), store)
+    with traffic(spark) as used:
+        second = bag(tenants.republish(marts("1"), store), "first_rows", "current_rows", "changed_rows")
+    assert bag(first, "first_rows", "added_rows") == {(0, 1): 7 * 600}
+    assert second == {(1, 1, 1): 7 * 10, (1, 1, 0): 7 * 590}
+    assert 0 < used["tasks"] < 600
