@@ -11,6 +11,7 @@ from pyspark.sql.types import MapType
 from cohortwise.errors import CheckFailed
 from cohortwise.models.catalog import answer_dimension
 from cohortwise.models.graph import FACT, LATEST, TREND
+from cohortwise.operators.checksums import differing_parts
 from cohortwise.operators.compare import stack
 from cohortwise.plans.build import full_refresh, needed_for
 from cohortwise.plans.incremental import run_increment
@@ -54,14 +55,15 @@ def compare_builds(incremental: DataFrame, full: DataFrame) -> DataFrame:
 
     columns = [comparable(name) for name in full.columns]
     sides = {"incremental": incremental, "full": full}
-    tagged = stack(rows.select(*columns, F.lit(True).alias(f"in_{side}")) for side, rows in sides.items())
+    differing = differing_parts(**{side: rows.select(*columns) for side, rows in sides.items()})
+    tagged = stack(rows.withColumn(f"in_{side}", F.lit(True)) for side, rows in differing.items())
     per_row = tagged.groupBy(*full.columns).agg(*(F.count(f"in_{side}").alias(f"in_{side}") for side in sides))
     surplus = F.col("in_incremental") - F.col("in_full")
     totals = {
-        "incremental_rows": F.col("in_incremental"),
-        "full_rows": F.col("in_full"),
         "only_incremental_rows": F.greatest(surplus, F.lit(0)),
         "only_full_rows": F.greatest(-surplus, F.lit(0)),
     }
     counted = per_row.agg(*(F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()))
+    sizes = [rows.select(F.count("*")).scalar().alias(f"{side}_rows") for side, rows in sides.items()]
+    counted = counted.select(*sizes, *totals)
     return counted.withColumn("is_equivalent", F.col("only_incremental_rows") + F.col("only_full_rows") == 0)

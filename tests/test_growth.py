@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from cohortwise.dashboard import panels
 from cohortwise.models import graph
 from cohortwise.plans import tenants
+from cohortwise.plans.equivalence import compare_builds
 from tests import rows as made_up
 from tests.rows import bag
 from tests.traffic import traffic
 
+# Text that does not compress, so that the bytes of a shuffle show whether whole rows were in it.
+BALLAST = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 512)), '')"
+BALLAST_BYTES = 2_048
+
 
 def test_selections_meet_their_rows_without_a_broadcast(spark, capsys):
     mart = spark.range(300).selectExpr(
@@ -43,3 +48,12 @@ def test_republishing_takes_fewer_tasks_than_there_are_tenants(spark, store):
     assert bag(first, "first_rows", "added_rows") == {(0, 1): 7 * 600}
     assert second == {(1, 1, 1): 7 * 10, (1, 1, 0): 7 * 590}
     assert 0 < used["tasks"] < 600
+
+
+def test_builds_are_compared_without_shuffling_their_equal_rows(spark):
+    full = spark.range(2_000).selectExpr("id", f"{BALLAST} as text", "'x' as a", "string(null) as b")
+    swapped = full.where("id = 0").selectExpr("id", "text", "b as a", "a as b")
+    with traffic(spark) as used:
+        found = bag(compare_builds(full.where("id > 1").union(swapped).union(full.where("id = 2")), full))
+    assert found == {(2_000, 2_000, 2, 2, False): 1}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
