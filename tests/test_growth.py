@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.dashboard import panels
-from cohortwise.models import graph
+from cohortwise.models import changes, graph
+from cohortwise.models.responses import flatten_answers
+from cohortwise.operators.compare import repeated_keys
 from cohortwise.plans import tenants
 from cohortwise.plans.equivalence import compare_builds
+from cohortwise.quality.lineage import diverging_answers
+from cohortwise.storage.scratch import staged
 from tests import rows as made_up
 from tests.rows import bag
-from tests.traffic import traffic
+from tests.traffic import strict_session, traffic
 
 # Text that does not compress, so that the bytes of a shuffle show whether whole rows were in it.
 BALLAST = "array_join(transform(sequence(1, 16), n -> sha2(concat(id, '/', n), 512)), '')"
 BALLAST_BYTES = 2_048
 
 
+@pytest.fixture(scope="module")
+def strict(spark):
+    return strict_session(spark)
+
+
 def test_selections_meet_their_rows_without_a_broadcast(spark, capsys):
     mart = spark.range(300).selectExpr(
         "string(id % 3) as trust_id", "string(id) as school_id", "'q' as subject", "'2025_spring' as survey_period"
@@ -57,3 +67,37 @@ def test_builds_are_compared_without_shuffling_their_equal_rows(spark):
         found = bag(compare_builds(full.where("id > 1").union(swapped).union(full.where("id = 2")), full))
     assert found == {(2_000, 2_000, 2, 2, False): 1}
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+@pytest.fixture(scope="module")
+def events(strict):
+    """Two thousand submissions of one version each, and a late older version of ten of them."""
+    typed = changes.type_deliveries(made_up.deliveries(strict, [made_up.envelope("e", "d")]))
+    own = {
+        "event_id": "concat('e', id)",
+        "document_id": "string(id % 2000)",
+        "source_version": "2 - id div 2000",
+        "source_file_row_number": "id",
+        "year_group": BALLAST,
+    }
+    rows = strict.range(2_010, numPartitions=2).crossJoin(F.broadcast(typed.drop("envelope", "reason")))
+    return staged(rows.withColumns({name: F.expr(value) for name, value in own.items()}).drop("id"))
+
+
+def test_answers_are_traced_without_shuffling_those_that_agree(events):
+    latest = events.where("source_version = 2")
+    tables = {graph.LATEST: latest, graph.FACT: flatten_answers(latest).where("document_id != '7'")}
+    with traffic(events.sparkSession) as used:
+        assert bag(diverging_answers(tables), "side", "document_id") == {("expected", "7"): 1}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+def test_repeats_of_common_rare_and_null_values_are_found_without_shuffling_every_key(strict):
+    usual = strict.range(200_000).selectExpr("md5(string(id div 50)) as document", "string(id % 50) as question")
+    rare = [("d", f"rare{number}") for number in range(40)]
+    repeats = [*rare, ("a", "1"), ("b", None), (None, "2")]
+    odd = made_up.frame(strict, [*repeats, *repeats, ("c", None), ("c", "x")], "document string, question string")
+    rows = staged(usual.union(odd))
+    with traffic(strict) as used:
+        assert bag(repeated_keys(rows, rows.columns)) == {(*key, 2): 1 for key in repeats}
+    assert 0 < used["shuffled"] < 600_000
