@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortwise.operators.sizing import as_lookup
 from cohortwise.plans.history import ingest_files
 from cohortwise.plans.incremental import refresh_models
 from cohortwise.plans.pause import wait_while_paused
 from cohortwise.sources.batches import BATCH_ENDING
-from cohortwise.sources.text_files import list_files, unpack_lines
+from cohortwise.sources.text_files import unpack_lines, watch_files
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Run, Store
 from cohortwise.streaming.sink import start_stream
@@ -45,10 +46,10 @@ def follow_landing(
             lines = lines.withColumn("landed_at", F.current_timestamp())
         else:
             line = ["data_file", "line_number"]
-            lines = lines.join(arrivals.select(*line, "landed_at"), line, "left")
+            lines = staged(lines.join(as_lookup(arrivals.select(*line, "landed_at")), line, "left"))
         ingest_files(run, lines, AUTO_RUN_PREFIX)
         if refresh:
             refresh_models(run)
 
-    files = list_files(store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, pattern)
+    files = watch_files(store.spark, folder, pattern, files_per_batch)
     return start_stream(files, store, "landing", ingest, every=every, wait_for_turn=lambda: wait_while_paused(store))

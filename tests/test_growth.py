@@ -13,6 +13,7 @@ from cohortwise.plans import tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.storage.scratch import staged
+from cohortwise.streaming.ingest import follow_landing
 from tests import rows as made_up
 from tests.rows import bag
 from tests.traffic import strict_session, traffic
@@ -101,3 +102,13 @@ def test_repeats_of_common_rare_and_null_values_are_found_without_shuffling_ever
     with traffic(strict) as used:
         assert bag(repeated_keys(rows, rows.columns)) == {(*key, 2): 1 for key in repeats}
     assert 0 < used["shuffled"] < 600_000
+
+
+def test_a_stream_takes_fewer_tasks_than_it_has_landed_files(spark, store, tmp_path):
+    for number in range(300):
+        made_up.write_gzip(tmp_path / "landing" / f"{number}.ndjson.gz", ["{}"])
+    settings = spark.conf.getAll
+    with traffic(spark) as used:
+        follow_landing(store, str(tmp_path / "landing")).awaitTermination()
+    assert store[graph.RAW].count() == 300 and spark.conf.getAll == settings
+    assert 0 < used["tasks"] < 300
