@@ -112,3 +112,13 @@ def test_a_stream_takes_fewer_tasks_than_it_has_landed_files(spark, store, tmp_p
         follow_landing(store, str(tmp_path / "landing")).awaitTermination()
     assert store[graph.RAW].count() == 300 and spark.conf.getAll == settings
     assert 0 < used["tasks"] < 300
+
+
+def test_tasks_write_a_folder_per_value_that_spark_reads_unchanged(spark, tmp_path):
+    rows = spark.range(25_000).selectExpr(
+        "timestamp_micros(id) as moment", "nullif(id % 7, 0) / 3 as rate", "concat('t', least(id, 200)) as tenant"
+    )
+    with traffic(spark) as used:
+        files = tenants.write_partitioned(rows, "tenant", str(tmp_path))
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(rows)
+    assert files.count() == 201 and 0 < used["tasks"] < 100
