@@ -19,6 +19,7 @@ from cohortwise.models.privacy import tenant_folder
 from cohortwise.operators.compare import stack
 from cohortwise.operators.ordered import with_position
 from cohortwise.sources.manifests import manifest_json
+from cohortwise.sources.text_files import find_files, unpack_lines
 from cohortwise.storage.objects import file_lines, replace_files
 from cohortwise.storage.scratch import staged
 
@@ -70,7 +71,7 @@ def write_opening_pages(marts: Tables, folder: str) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all stored pages. One that breaks its list's types or lacks a required field fails the read."""
     declared = {name: StructType.fromDDL(f"{_ENTRY}, {fields}") for name, fields in SECTIONS.items()}
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=PAGE_NAME, recursiveFileLookup=True)
+    lines = unpack_lines(find_files(spark, folder, PAGE_NAME), folder).select(F.col("line_text").alias("value"))
     schema = _all_fields().add("unreadable", "string")
     entry = F.from_json(F.ltrim("value", F.lit(",")), schema, {"columnNameOfCorruptRecord": "unreadable"})
     entries = staged(lines.where(~F.col("value").isin(_frame())).select(F.inline(F.array(entry))))

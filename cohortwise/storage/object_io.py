@@ -162,6 +162,13 @@ class Folder:
         with self.files.open_input_file(self._path(key)) as stored:
             return stored.read().decode()
 
+    def entries(self, name: str = "", *, recursive: bool = False) -> Iterator[tuple[str, bool]]:
+        """The stored name of everything within a folder that is not hidden, and whether it is a file."""
+        for entry in self.files.get_file_info(fs.FileSelector(posixpath.join(self.base, name), recursive=recursive)):
+            found = entry.path.removeprefix(self.base).lstrip("/")
+            if not any(part.startswith((".", "_")) for part in found.split("/")):
+                yield found, entry.is_file
+
     def subfolders(self, key: str) -> list[str]:
         """The names of the folders directly within one, if it exists."""
         entries = self.files.get_file_info(fs.FileSelector(self._path(key), allow_not_found=True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.dashboard import panels
+from cohortwise.dashboard import opening_pages, panels
 from cohortwise.models import changes, graph
 from cohortwise.models.responses import flatten_answers
 from cohortwise.operators.compare import repeated_keys
@@ -122,3 +122,13 @@ def test_tasks_write_a_folder_per_value_that_spark_reads_unchanged(spark, tmp_pa
         files = tenants.write_partitioned(rows, "tenant", str(tmp_path))
     assert bag(spark.read.parquet(str(tmp_path))) == bag(rows)
     assert files.count() == 201 and 0 < used["tasks"] < 100
+
+
+def test_reading_pages_takes_fewer_tasks_than_there_are_trusts(spark, tmp_path):
+    for number in range(300):
+        entry = f'"trust_id":"{number}","panel":"options","sort_position":1,"option_kind":"k","option_value":"v"'
+        (tmp_path / f"t{number}").mkdir()
+        (tmp_path / f"t{number}" / opening_pages.PAGE_NAME).write_text(f"{{{entry}}}\n")
+    with traffic(spark) as used:
+        assert len(bag(opening_pages.read_pages(spark, str(tmp_path)), "trust_id")) == 300
+    assert 0 < used["tasks"] < 300
