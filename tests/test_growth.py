@@ -132,3 +132,11 @@ def test_reading_pages_takes_fewer_tasks_than_there_are_trusts(spark, tmp_path):
     with traffic(spark) as used:
         assert len(bag(opening_pages.read_pages(spark, str(tmp_path)), "trust_id")) == 300
     assert 0 < used["tasks"] < 300
+
+
+def test_only_rows_that_share_a_key_are_shuffled_to_choose_among_them(events):
+    with traffic(events.sparkSession) as used:
+        latest = staged(changes.latest_versions(staged(changes.first_deliveries(events))))
+    assert latest.columns == events.columns
+    assert bag(latest, "event_id") == {(f"e{number}",): 1 for number in range(2_000)}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
