@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwise.models.changes import ARRIVAL_ORDER, UPSERT, VERSION_ORDER, first_deliveries, latest_versions
 from cohortwise.models.graph import EVENTS, TREND, Tables
 from cohortwise.operators.concurrent import background_actions
+from cohortwise.operators.contested import resolve_contested
 from cohortwise.operators.ordered import Running, with_preceding
 from cohortwise.operators.sieve import matching
 from cohortwise.plans.build import QUARANTINE
@@ -68,10 +69,13 @@ def follow_trend(
 
 def _append_new_events(run: Run, raw: DataFrame) -> DataFrame:
     valid, invalid = split_increment(raw)
-    known = matching(run.table_like(EVENTS, valid), valid, ["event_id"])
+    known = matching(run.table_like(EVENTS, valid), valid, ["event_id"]).select("event_id")
+    unseen = resolve_contested(
+        valid, ["event_id"], lambda rows, rivals: first_deliveries(rows).join(rivals, "event_id", "anti"), known
+    )
     with background_actions(run.spark) as submit:
         submit(run.append, QUARANTINE, invalid)
-        return run.append(EVENTS, first_deliveries(valid).join(known, "event_id", "anti"))
+        return run.append(EVENTS, unseen)
 
 
 def _taking_the_lead(events: DataFrame, earlier_winners: DataFrame) -> DataFrame:
@@ -79,7 +83,11 @@ def _taking_the_lead(events: DataFrame, earlier_winners: DataFrame) -> DataFrame
     version = F.struct(*VERSION_ORDER)
     stored = matching(earlier_winners, events, ["document_id"])
     stored = stored.groupBy("document_id").agg(F.max(version).alias("stored"))
-    ordered = with_preceding(events, ["document_id"], ARRIVAL_ORDER, best_before=Running.greatest(version))
-    leading = ordered.where(F.isnull("best_before") | (version > F.col("best_before")))
-    compared = leading.join(stored, "document_id", "left")
-    return compared.where(F.isnull("stored") | (version > F.col("stored"))).select(*events.columns)
+
+    def in_the_lead(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        ordered = with_preceding(rows, ["document_id"], ARRIVAL_ORDER, best_before=Running.greatest(version))
+        leading = ordered.where(F.isnull("best_before") | (version > F.col("best_before")))
+        compared = leading.join(rivals, "document_id", "left")
+        return compared.where(F.isnull("stored") | (version > F.col("stored"))).select(*events.columns)
+
+    return resolve_contested(events, ["document_id"], in_the_lead, stored)

@@ -13,6 +13,7 @@ from cohortwise.plans import tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.storage.scratch import staged
+from cohortwise.streaming.changes import _taking_the_lead
 from cohortwise.streaming.ingest import follow_landing
 from tests import rows as made_up
 from tests.rows import bag
@@ -140,3 +141,11 @@ def test_only_rows_that_share_a_key_are_shuffled_to_choose_among_them(events):
     assert latest.columns == events.columns
     assert bag(latest, "event_id") == {(f"e{number}",): 1 for number in range(2_000)}
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+def test_winner_changes_are_found_without_shuffling_unopposed_events(events):
+    earlier = events.where("document_id = '50'").withColumn("source_version", F.lit(3).cast("bigint"))
+    with traffic(events.sparkSession) as used:
+        leading = staged(_taking_the_lead(events, earlier))
+    assert bag(leading, "event_id") == {(f"e{number}",): 1 for number in range(2_000) if number != 50}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
