@@ -10,7 +10,11 @@ from cohortwise.models.changes import WITHDRAWAL
 from cohortwise.models.graph import FACT, LATEST, Tables
 from cohortwise.models.privacy import COHORT_KEY
 from cohortwise.models.responses import FACT_CONTENT, FACT_KEY
+from cohortwise.operators.checksums import sides_differ
 from cohortwise.operators.compare import CHANGE, INSERT, keyed_changes, stack
+from cohortwise.operators.keyed import null_safe_join
+from cohortwise.operators.sieve import matching
+from cohortwise.storage.scratch import staged
 
 
 def fact_changes(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
@@ -31,17 +35,22 @@ def stale_documents(snapshot: Tables, truth: Tables) -> DataFrame:
     """
     sides = stack([snapshot[FACT].withColumn("is_stored", F.lit(True)), truth[FACT].withColumn("is_true", F.lit(True))])
     stored, true = F.col("stored"), F.col("true")
-    # A submission has one row per question, so a single shuffle by submission serves both groupings and the joins.
-    fact_rows = (
-        sides.repartition("document_id")
+    counts = F.count("is_stored").alias("stored"), F.count("is_true").alias("true")
+    differs = sides_differ([*FACT_KEY, *FACT_CONTENT], F.col("is_stored")).alias("differs")
+    documents = staged(sides.groupBy("document_id").agg(*counts, differs))
+    # Answers are shuffled only for the submissions that both sides have, and with other content.
+    revised = documents.where(F.col("differs") & (stored > 0) & (true > 0))
+    in_common = (
+        matching(sides, revised, ["document_id"])
+        .repartition("document_id")
         .groupBy(*FACT_KEY, *FACT_CONTENT)
-        .agg(F.count("is_stored").alias("stored"), F.count("is_true").alias("true"))
+        .agg(*counts)
         .groupBy("document_id")
-        .agg(
-            F.sum(F.greatest(true - stored, F.lit(0))).alias("missing_fact_rows"),
-            F.sum(F.greatest(stored - true, F.lit(0))).alias("surplus_fact_rows"),
-            F.sum(stored).alias("stored"),
-        )
+        .agg(F.sum(F.least(stored, true)).alias("shared"))
+    )
+    shared = F.when(F.col("differs"), F.zeroifnull("shared")).otherwise(stored)
+    fact_rows = null_safe_join(documents, in_common, ["document_id"], "left").select(
+        "document_id", (true - shared).alias("missing_fact_rows"), (stored - shared).alias("surplus_fact_rows"), stored
     )
     stored_winners = snapshot[LATEST].select("document_id", F.col("event_id").alias("snapshot_event_id"))
     true_winners = truth[LATEST].select("document_id", F.col("event_id").alias("history_event_id"), "operation")

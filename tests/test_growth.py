@@ -12,6 +12,7 @@ from cohortwise.operators.compare import repeated_keys
 from cohortwise.plans import tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
+from cohortwise.quality.snapshots import stale_documents
 from cohortwise.storage.scratch import staged
 from cohortwise.streaming.changes import _taking_the_lead
 from cohortwise.streaming.ingest import follow_landing
@@ -149,3 +150,13 @@ def test_winner_changes_are_found_without_shuffling_unopposed_events(events):
         leading = staged(_taking_the_lead(events, earlier))
     assert bag(leading, "event_id") == {(f"e{number}",): 1 for number in range(2_000) if number != 50}
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+def test_an_audit_shuffles_only_the_answers_of_revised_submissions(events):
+    now, then = events.where("source_version = 2"), events.where("source_version = 2 and document_id != '1'")
+    stored = flatten_answers(then).withColumn("answer_value", F.expr("if(document_id = '2', null, answer_value)"))
+    snapshot, truth = {graph.LATEST: then, graph.FACT: stored}, {graph.LATEST: now, graph.FACT: flatten_answers(now)}
+    with traffic(events.sparkSession) as used:
+        stale = bag(stale_documents(snapshot, truth), "document_id", "missing_fact_rows", "surplus_fact_rows")
+    assert stale == {("1", 1, 0): 1, ("2", 1, 1): 1}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
