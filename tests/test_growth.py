@@ -9,11 +9,12 @@ from cohortwise.dashboard import opening_pages, panels
 from cohortwise.models import changes, graph
 from cohortwise.models.responses import flatten_answers
 from cohortwise.operators.compare import repeated_keys
-from cohortwise.plans import tenants
+from cohortwise.plans import incremental, tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.quality.snapshots import stale_documents
 from cohortwise.storage.scratch import staged
+from cohortwise.storage.store import Store
 from cohortwise.streaming.changes import _taking_the_lead
 from cohortwise.streaming.ingest import follow_landing
 from tests import rows as made_up
@@ -160,3 +161,11 @@ def test_an_audit_shuffles_only_the_answers_of_revised_submissions(events):
         stale = bag(stale_documents(snapshot, truth), "document_id", "missing_fact_rows", "surplus_fact_rows")
     assert stale == {("1", 1, 0): 1, ("2", 1, 1): 1}
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+def test_an_increment_shuffles_only_the_events_that_meet_another(events, tmp_path):
+    with traffic(events.sparkSession) as used, Store(events.sparkSession, str(tmp_path)).run() as run:
+        incremental.merge_latest_state(run, events.where("source_file_row_number >= 1990"), 1)
+        winners = incremental.merge_latest_state(run, events.where("source_version = 2"), 2)
+    assert bag(winners, "change_type", "inserted_in_run") == {("insert", 2): 1_980, ("update", 1): 10}
+    assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
