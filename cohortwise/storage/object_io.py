@@ -47,10 +47,10 @@ def pack(content: bytes) -> bytes:
 
 
 def blocks_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """Each ``key`` of the sorted rows with a stream of its ``packed`` blocks."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for key, blocks in groupby(rows, itemgetter("key")):
-        yield key, map(itemgetter("packed"), blocks)
+    """Each ``key`` of the sorted rows with a stream of its ``packed`` blocks, copied out one at a time."""
+    rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["packed"]))
+    for key, blocks in groupby(rows, itemgetter(0)):
+        yield key, (packed.as_py() for _, packed in blocks)
 
 
 def summarise(key: str, chunks: Iterable[bytes]) -> dict:

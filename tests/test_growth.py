@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from cohortwise.plans import incremental, tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.quality.snapshots import stale_documents
+from cohortwise.storage.object_io import blocks_by_file
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
 from cohortwise.streaming.changes import _taking_the_lead
@@ -169,3 +173,14 @@ def test_an_increment_shuffles_only_the_events_that_meet_another(events, tmp_pat
         winners = incremental.merge_latest_state(run, events.where("source_version = 2"), 2)
     assert bag(winners, "change_type", "inserted_in_run") == {("insert", 2): 1_980, ("update", 1): 10}
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
+
+
+def test_the_blocks_of_a_file_are_copied_out_one_at_a_time():
+    batch = pa.record_batch({"key": ["a"] * 49 + ["b"], "packed": [bytes(100_000)] * 50})
+    tracemalloc.start()
+    try:
+        sizes = {key: sum(map(len, blocks)) for key, blocks in blocks_by_file([batch])}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == {"a": 4_900_000, "b": 100_000} and peak < 500_000
