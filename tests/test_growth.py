@@ -16,6 +16,7 @@ from cohortwise.plans import incremental, tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.quality.snapshots import stale_documents
+from cohortwise.queries.quality import mart_invariant_checks
 from cohortwise.storage.object_io import blocks_by_file
 from cohortwise.storage.scratch import staged
 from cohortwise.storage.store import Store
@@ -184,3 +185,22 @@ def test_the_blocks_of_a_file_are_copied_out_one_at_a_time():
     finally:
         tracemalloc.stop()
     assert sizes == {"a": 4_900_000, "b": 100_000} and peak < 500_000
+
+
+@pytest.fixture(scope="module")
+def wide_history(spark, catalog, tmp_path_factory) -> str:
+    """Input tables with two thousand submissions, each with a long answer in free text."""
+    folder = tmp_path_factory.mktemp("wide")
+    text = made_up.envelope("e%1$s", "d%1$s", answers={"feels_low": made_up.FINE, "remark": "%2$s"})
+    own = {"envelope": F.format_string(text, "id", F.expr(BALLAST)), "source_file_row_number": F.col("id")}
+    raw = spark.range(2_000).crossJoin(made_up.deliveries(spark, [""])).withColumns(own).drop("id")
+    for name, rows in zip(("raw_deliveries", "indicator_catalog", "answer_scales"), (raw, *catalog)):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_checking_the_marts_moves_submissions_only_to_parse_and_to_cluster_them(strict, wide_history):
+    with traffic(strict) as used:
+        report = bag(mart_invariant_checks(strict, wide_history))
+    assert ("grain", graph.FACT, 4_000, 0) in report
+    assert 0 < used["shuffled"] < 3 * 2_000 * BALLAST_BYTES
