@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortwise.dashboard import opening_pages, panels
 from cohortwise.models import changes, graph
 from cohortwise.models.responses import flatten_answers
+from cohortwise.operators import sizing
 from cohortwise.operators.compare import repeated_keys
 from cohortwise.plans import incremental, tenants
 from cohortwise.plans.equivalence import compare_builds
@@ -176,6 +177,15 @@ def test_an_increment_shuffles_only_the_events_that_meet_another(events, tmp_pat
     assert 0 < used["shuffled"] < 2_000 * BALLAST_BYTES / 4
 
 
+def test_an_increment_is_dealt_out_only_if_its_files_leave_cores_idle(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TINY_SHARE_BYTES", 0)
+    even, lopsided = (staged(spark.range(8_000, numPartitions=files)) for files in (8, 1))
+    assert sizing.spread(even, sizing.FULL_SHARE_BYTES, by=["id"]) is even
+    dealt = sizing.spread(lopsided, sizing.FULL_SHARE_BYTES, by=["id"])
+    shares = bag(dealt.withColumn("task", F.spark_partition_id()), "task")
+    assert shares.total() == 8_000 and max(shares.values()) < 2_000
+
+
 def test_the_blocks_of_a_file_are_copied_out_one_at_a_time():
     batch = pa.record_batch({"key": ["a"] * 49 + ["b"], "packed": [bytes(100_000)] * 50})
     tracemalloc.start()
