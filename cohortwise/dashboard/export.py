@@ -6,7 +6,7 @@ that file in one step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.dashboard.panels import rows_in_range, with_selection_id
@@ -61,15 +61,19 @@ def export_selections(resolved: DataFrame, indicators: DataFrame, folder: str) -
     requests = staged(with_selection_id(resolved).withColumns({"download_name": name, "file": file}))
     selections = requests.where(F.isnotnull("file")).withColumn("selection_id", F.col("file")).drop("request_id")
 
-    chosen = rows_in_range(selections.distinct(), indicators, "question_code")
-    rows = staged(_as_records(chosen.withColumnRenamed("selection_id", "file")))
-    without_rows = selections.select("file").subtract(rows.select("file").distinct())
-    records = staged(_numbered(rows.unionByName(without_rows, allowMissingColumns=True), ["file"]))
-    sizes = records.groupBy("file").agg(
-        (F.count_if(F.col("csv_record") != "") - 1).alias("row_count"),
-        F.sum(F.octet_length("csv_record") + len(RECORD_ENDING)).alias("byte_count"),
+    chosen = rows_in_range(selections.distinct(), _placed_records(indicators), "question_code")
+    place = F.when(F.isnull("chosen_school"), F.col("place_in_trust")).otherwise(F.col("place_in_school"))
+    rows = staged(chosen.select(F.col("selection_id").alias("file"), place.alias("record_number"), "csv_record"))
+    counted = rows.groupBy("file").agg(
+        F.count("*").alias("row_count"), F.sum(F.octet_length("csv_record") + len(RECORD_ENDING)).alias("row_bytes")
     )
-    files = sizes.join(_write(records, folder).selectExpr("key as file", "sha256 as file_sha256"), "file")
+    header = F.concat(F.lit(",".join(EXPORT_COLUMNS)), F.when(F.isnull("row_count"), RECORD_ENDING).otherwise(""))
+    heads = selections.select("file").distinct().join(counted.hint("merge"), "file", "left")
+    heads = staged(heads.withColumns({"record_number": F.lit(0), "csv_record": header}))
+    byte_count = F.octet_length("csv_record") + len(RECORD_ENDING) + F.zeroifnull("row_bytes")
+    sizes = heads.select("file", F.zeroifnull("row_count").alias("row_count"), byte_count.alias("byte_count"))
+    written = _write(rows.union(heads.select(*rows.columns)), folder)
+    files = sizes.hint("merge").join(written.selectExpr("key as file", "sha256 as file_sha256"), "file")
     described = requests.join(as_lookup(files), "file", "left")
     return described.select("request_id", "trust_id", "outcome", "download_name", *files.columns[1:], "file")
 
@@ -83,6 +87,18 @@ def _as_records(indicators: DataFrame) -> DataFrame:
     return indicators.select("file", "trust_id", "survey_period", "school_id", record.alias("record"))
 
 
+def _placed_records(indicators: DataFrame) -> DataFrame:
+    """Each mart row as a record, with its place in the files of its whole trust and in those of its school.
+
+    A range of periods only leaves records out, so they are put in order once and not once for every selection.
+    """
+    record = spreadsheet_record(indicators.schema[name] for name in EXPORT_COLUMNS)
+    rows = indicators.select("trust_id", "question_code", "survey_period", "school_id", record.alias("csv_record"))
+    rows = with_position(rows, ["trust_id", "question_code"], ["survey_period", "school_id"], "place_in_trust")
+    in_school = Window.partitionBy("trust_id", "question_code", "school_id").orderBy("survey_period")
+    return staged(rows.withColumn("place_in_school", F.row_number().over(in_school)))
+
+
 def _numbered(records: DataFrame, file: list[str]) -> DataFrame:
     """Put each file's records in order of period and school, after a header."""
     rows = with_position(records, file, ["survey_period", "school_id"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.dashboard import bundles, export, opening_pages, options, panels, reports
 from cohortwise.dashboard.panels import PeriodRange
+from cohortwise.models import graph
 from cohortwise.models.catalog import QUESTION_TEXTS
 from cohortwise.models.graph import CATEGORIES, CHANGE_DRIVERS, DIMENSION, DISTRIBUTION, FRESHNESS, INDICATORS, TREND
 from cohortwise.models.indicators import BENCHMARK_KEY
@@ -48,7 +49,7 @@ def dashboard_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every request and write its selection as a CSV file; one row per request, refused ones too."""
-    indicators = models(spark, data_dir).staging(INDICATORS)[INDICATORS]
+    indicators = models(spark, data_dir).staging(graph.VALID, graph.EVENTS, graph.CURRENT, INDICATORS)[INDICATORS]
     resolved = options.resolve_requests(read_table(spark, data_dir, "dashboard_requests"), indicators)
     return export.export_selections(resolved, indicators, scratch_folder(spark, "exports")).drop("file")
 

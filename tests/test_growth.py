@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.dashboard import opening_pages, panels
+from cohortwise.dashboard import export, opening_pages, panels
 from cohortwise.models import changes, graph
 from cohortwise.models.responses import flatten_answers
 from cohortwise.operators import sizing
@@ -214,3 +214,15 @@ def test_checking_the_marts_moves_submissions_only_to_parse_and_to_cluster_them(
         report = bag(mart_invariant_checks(strict, wide_history))
     assert ("grain", graph.FACT, 4_000, 0) in report
     assert 0 < used["shuffled"] < 3 * 2_000 * BALLAST_BYTES
+
+
+def test_records_are_put_in_order_once_however_many_selections_export_them(spark, tmp_path):
+    columns = dict.fromkeys(["trust_id", *export.EXPORT_COLUMNS], "'x'")
+    columns |= {"school_id": "string(id)", "survey_period": "'2025_spring'", "interpretation_note": BALLAST}
+    mart = staged(spark.range(1_000).selectExpr(*(f"{value} as {name}" for name, value in columns.items())))
+    sent = [(year, "x", None, "x", "x", f"{year}_spring", "2025_spring") for year in range(2000, 2020)]
+    resolved = made_up.table(spark, "dashboard_requests", sent).withColumn("outcome", F.lit("ok"))
+    with traffic(spark) as used:
+        files = bag(export.export_selections(resolved, mart, str(tmp_path)), "row_count", "file_sha256")
+    assert [(count, copies) for (count, _), copies in files.items()] == [(1_000, 20)]
+    assert 0 < used["shuffled"] < 2.5 * 20 * 1_000 * BALLAST_BYTES
