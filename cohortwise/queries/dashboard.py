@@ -83,7 +83,8 @@ def school_answer_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trust_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible schools' answers combined per trust, period and question."""
-    return panels.combined_distribution(models(spark, data_dir)[DISTRIBUTION], BENCHMARK_KEY)
+    marts = models(spark, data_dir).staging(graph.VALID, graph.EVENTS, graph.CURRENT)
+    return panels.combined_distribution(marts[DISTRIBUTION], BENCHMARK_KEY)
 
 
 def latest_category_by_school(spark: SparkSession, data_dir: str) -> DataFrame:

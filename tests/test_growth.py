@@ -17,6 +17,7 @@ from cohortwise.plans import incremental, tenants
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.quality.snapshots import stale_documents
+from cohortwise.queries.dashboard import trust_answer_distribution
 from cohortwise.queries.quality import mart_invariant_checks
 from cohortwise.storage.object_io import blocks_by_file
 from cohortwise.storage.scratch import staged
@@ -226,3 +227,10 @@ def test_records_are_put_in_order_once_however_many_selections_export_them(spark
         files = bag(export.export_selections(resolved, mart, str(tmp_path)), "row_count", "file_sha256")
     assert [(count, copies) for (count, _), copies in files.items()] == [(1_000, 20)]
     assert 0 < used["shuffled"] < 2.5 * 20 * 1_000 * BALLAST_BYTES
+
+
+def test_the_trusts_distribution_moves_submissions_only_to_parse_and_to_cluster_them(strict, wide_history):
+    with traffic(strict) as used:
+        answers = bag(trust_answer_distribution(strict, wide_history), "answer_value", "response_count")
+    assert answers == {(made_up.FINE, 2_000): 1}
+    assert 0 < used["shuffled"] < 3 * 2_000 * BALLAST_BYTES
