@@ -234,3 +234,10 @@ def test_the_trusts_distribution_moves_submissions_only_to_parse_and_to_cluster_
         answers = bag(trust_answer_distribution(strict, wide_history), "answer_value", "response_count")
     assert answers == {(made_up.FINE, 2_000): 1}
     assert 0 < used["shuffled"] < 3 * 2_000 * BALLAST_BYTES
+
+
+def test_wide_builds_that_differ_are_compared_without_exhausting_the_optimizer(spark):
+    def build(start, end):
+        return staged(spark.range(start, end).select(*((F.col("id") + n).alias(f"value_{n}") for n in range(40))))
+
+    assert tuple(compare_builds(build(0, 10), build(2, 13)).first()) == (10, 11, 2, 3, False)
