@@ -14,6 +14,7 @@ from cohortwise.models.responses import flatten_answers
 from cohortwise.operators import sizing
 from cohortwise.operators.compare import repeated_keys
 from cohortwise.plans import incremental, tenants
+from cohortwise.plans.build import store_model
 from cohortwise.plans.equivalence import compare_builds
 from cohortwise.quality.lineage import diverging_answers
 from cohortwise.quality.snapshots import stale_documents
@@ -241,3 +242,35 @@ def test_wide_builds_that_differ_are_compared_without_exhausting_the_optimizer(s
         return staged(spark.range(start, end).select(*((F.col("id") + n).alias(f"value_{n}") for n in range(40))))
 
     assert tuple(compare_builds(build(0, 10), build(2, 13)).first()) == (10, 11, 2, 3, False)
+
+
+def test_a_mart_is_computed_once_and_stored_in_ranges_of_trusts(strict, tmp_path):
+    computed = strict.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    schools = strict.range(4_000).selectExpr("string(nullif(id % 40, 0)) as trust_id", "string(id) as school_id")
+    with Store(strict, str(tmp_path)).run() as run:
+        run.replace(graph.LATEST, schools.union(schools).where("school_id != '40'"))
+        stored = store_model(run, graph.INDICATORS, schools.mapInArrow(counted, schools.schema))
+    assert computed.value == 4_000 and bag(stored) == bag(schools)
+    assert len(stored.inputFiles()) == 8 and len(bag(stored.select("trust_id", "_metadata.file_path"))) < 40 + 8
+
+
+def test_a_table_stored_by_tenant_is_published_without_shuffling_its_rows(strict, tmp_path):
+    rows = strict.range(2_000).selectExpr(f"{BALLAST} as text", "concat('t', least(id div 20, 50)) as tenant")
+    stored = staged(rows)
+    with traffic(strict) as used:
+        files = tenants.write_partitioned(stored, "tenant", str(tmp_path))
+    assert bag(strict.read.parquet(str(tmp_path))) == bag(rows)
+    assert files.count() < 51 + 8 and used["shuffled"] < 2_000 * BALLAST_BYTES / 40
+
+
+@pytest.mark.parametrize("stored_files", [1, 8])
+def test_tenants_scattered_within_or_across_stored_files_get_one_file_each(strict, tmp_path, stored_files):
+    rows = staged(strict.range(400, numPartitions=stored_files).selectExpr("id", "concat('t', id % 50) as tenant"))
+    assert tenants.write_partitioned(rows, "tenant", str(tmp_path)).count() == 50
+    assert bag(strict.read.parquet(str(tmp_path))) == bag(rows)
